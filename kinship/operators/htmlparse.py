@@ -139,15 +139,19 @@ def page_rows(body: str, link_pattern: str = vocab.PAGE_LINK_PATTERN) -> list[tu
 EDGE_SCHEMA = "fetch_id bigint, band_id bigint, similar_band_id bigint, similar_band_name string, score bigint"
 
 
-def extract_page_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def batch_parser(link_pattern: str = vocab.PAGE_LINK_PATTERN):
     """``mapInPandas`` body: pages ``(fetch_id, band_id, body)`` to edge rows."""
     cols = ["fetch_id", "band_id", "similar_band_id", "similar_band_name", "score"]
-    for pdf in batches:
-        recs = []
-        for fid, bid, body in zip(pdf["fetch_id"], pdf["band_id"], pdf["body"]):
-            if body is None:
-                continue
-            for sid, name, score in page_rows(body):
-                recs.append((fid, bid, sid, name, score))
-        yield pd.DataFrame.from_records(recs, columns=cols).astype(
-            {"fetch_id": "int64", "band_id": "int64", "similar_band_id": "int64", "score": "int64"})
+
+    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            recs = []
+            for fid, bid, body in zip(pdf["fetch_id"], pdf["band_id"], pdf["body"]):
+                if body is None:
+                    continue
+                for sid, name, score in page_rows(body, link_pattern):
+                    recs.append((fid, bid, sid, name, score))
+            yield pd.DataFrame.from_records(recs, columns=cols).astype(
+                {"fetch_id": "int64", "band_id": "int64", "similar_band_id": "int64", "score": "int64"})
+
+    return parse

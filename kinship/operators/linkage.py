@@ -83,3 +83,19 @@ def _order_window():
     from pyspark.sql import Window
     # Ranks a bounded (top-n) result; a single partition is fine at that size.
     return Window.orderBy(F.desc("n_releases"), F.asc("ma_band_id"))
+
+
+def similar_for_names(probes: DataFrame, index: DataFrame, knn: DataFrame, names: DataFrame) -> DataFrame:
+    """The recommender as a user calls it: per probe name, its band's neighbours.
+
+    Each probe resolves through the name index (trimmed, lower-cased); a probe
+    that does not resolve, or whose band has no vector, gives no rows. Output
+    ``(probe, band_id, rank, similar_band_id, similar_band_name, cosine_similarity)``.
+    """
+    from kinship.functions.text import name_key
+    p = probes.select("probe", name_key("probe").alias("name_key")).join(index, "name_key")
+    j = p.join(knn.withColumnRenamed("source_band_id", "band_id"), "band_id")
+    j = j.join(names.select(F.col("band_id").alias("predicted_band_id"), F.col("band_name").alias("similar_band_name")),
+               "predicted_band_id", "left")
+    return j.select("probe", "band_id", "rank", F.col("predicted_band_id").alias("similar_band_id"),
+                    "similar_band_name", "cosine_similarity")
