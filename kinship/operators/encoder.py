@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from kinship.functions import mlp
 from kinship.functions.vectors import l2_normalize
+from kinship.sources.scratch import materialize
 
 GENRE_SPLIT = 20
 
@@ -35,7 +36,7 @@ def global_positions(df: DataFrame, order: list, name: str = "pos") -> DataFrame
     small table of partition sizes. Checkpointed so positions are stable."""
     sorted_df = df.orderBy(*order).select("*", F.spark_partition_id().alias("_p"),
                                           F.monotonically_increasing_id().alias("_m"))
-    sorted_df = sorted_df.checkpoint(eager=True)
+    sorted_df = materialize(sorted_df, "positions")
     sizes = sorted_df.groupBy("_p").agg(F.count(F.lit(1)).alias("_n"), F.min("_m").alias("_m0"))
     from pyspark.sql import Window
     before = Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
@@ -231,7 +232,8 @@ def _average(rows) -> tuple[dict, dict]:
 def fit_encoder(train_examples: DataFrame, val_examples: DataFrame, input_dim: int, *,
                 split: int | None = GENRE_SPLIT, hidden: int = 64, embed: int = 32, dropout: float = 0.2,
                 lr: float = 1e-3, batch_size: int = 256, max_epochs: int = 100, patience: int = 10,
-                temperature: float = 0.07, noise: float = 0.01, shards: int = 1, seed: int = 0):
+                temperature: float = 0.07, noise: float = 0.01, shards: int = 1, seed: int = 0,
+                max_pairs_per_shard: int = 65536):
     """Train the encoder; returns ``(best_params, history)``.
 
     ``train_examples`` and ``val_examples`` are ``(band_id_a, band_id_b, anchor,
@@ -240,13 +242,18 @@ def fit_encoder(train_examples: DataFrame, val_examples: DataFrame, input_dim: i
     in inference mode. Only a strictly lower validation loss is progress;
     ``patience`` epochs without it stop training and the best epoch's weights
     are returned. An empty validation set is an error.
+
+    ``shards`` is a lower bound: the shard count grows so that no shard holds
+    more than ``max_pairs_per_shard`` pairs, since a shard is one pandas group
+    in one task. With few pairs and ``shards=1`` training is sequential.
     """
     if split is not None and split >= input_dim:
         split = None
     params = mlp.init_params(input_dim, split, hidden, embed, seed)
     adam: dict = {}
-    train = with_occurrence(train_examples).checkpoint(eager=True)
-    val_batched = assign_batches(val_examples, batch_size, 0, training=False).checkpoint(eager=True)
+    train = materialize(with_occurrence(train_examples), "train-examples")
+    shards = max(shards, -(-train.count() // max_pairs_per_shard))
+    val_batched = materialize(assign_batches(val_examples, batch_size, 0, training=False), "val-batches")
     if val_batched.isEmpty():
         raise ValueError("the validation set is empty: training cannot select an epoch")
     history = []

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinship.functions.vectors import l2_normalize
+from kinship.sources.scratch import materialize
 
 KNN_SCHEMA = "source_band_id bigint, predicted_band_id bigint, rank bigint, cosine_similarity double"
 _TILE_SCHEMA = "source_band_id bigint, predicted_band_id bigint, cosine_similarity double"
@@ -126,19 +127,20 @@ def knn_queries(query_ids: DataFrame, vectors: DataFrame, k: int = 10, block_row
     return knn_tiled(q, u, k, block_rows)
 
 
-def pairwise_cosine(vectors: DataFrame) -> DataFrame:
+def pairwise_cosine(vectors: DataFrame, block_rows: int = 2048) -> DataFrame:
     """Cosine of every ordered pair of different bands (0 with a zero vector).
 
-    Quadratic by definition; the pairs come from a self-join on a block key, so
-    each task compares two bounded blocks.
+    Quadratic by definition. Both sides are hashed into blocks and replicated
+    across the other side's block ids, so the equi-join on (block a, block b)
+    gives every task one bounded tile of ``block_rows`` x ``block_rows`` pairs.
     """
     u = unit_vectors(vectors)
-    n = _block_count(u.count(), 2048)
+    n = _block_count(u.count(), block_rows)
     blk = F.pmod(F.xxhash64("band_id"), F.lit(n)).cast("int")
-    a = u.select(blk.alias("ba"), F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("bb"),
-                 F.col("band_id").alias("band_id_a"), F.col("v").alias("va"))
-    b = u.select(blk.alias("bb"), F.col("band_id").alias("band_id_b"), F.col("v").alias("vb"))
-    j = a.join(b, "bb").filter(F.col("band_id_a") != F.col("band_id_b"))
+    every = F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    a = u.select(blk.alias("ba"), every.alias("bb"), F.col("band_id").alias("band_id_a"), F.col("v").alias("va"))
+    b = u.select(every.alias("ba"), blk.alias("bb"), F.col("band_id").alias("band_id_b"), F.col("v").alias("vb"))
+    j = a.join(b, ["ba", "bb"]).filter(F.col("band_id_a") != F.col("band_id_b"))
     dot = F.aggregate(F.zip_with("va", "vb", lambda x, y: x * y), F.lit(0.0), lambda s, x: s + x)
     return j.select("band_id_a", "band_id_b", dot.alias("cosine"))
 
@@ -208,49 +210,56 @@ def _assign_batches_fn(centroids: np.ndarray, probes: int = 1):
     return run
 
 
-def _list_sums(assigned: DataFrame, dim: int) -> dict[int, tuple[int, np.ndarray]]:
-    """Per list: member count and vector sum, as partial sums per partition
-    merged by one aggregate; at most lists x dim numbers reach the driver."""
-    def partial(batches):
+def _lloyd_pass(previous: np.ndarray | None, current: np.ndarray, far: int):
+    """``mapInPandas`` body of one k-means round over unit vectors.
+
+    Per partition: the vector sum and count of each list under ``current``,
+    how many vectors changed list since ``previous``, and the ``far`` vectors
+    least similar to their list (candidates to re-seed empty lists). At most
+    (lists + far) rows per partition leave the task.
+    """
+    def run(batches):
         for pdf in batches:
             if pdf.empty:
                 continue
             m = np.vstack(pdf["v"].to_numpy()).astype(np.float64)
-            lists = pdf["list"].to_numpy()
+            sims = m @ current.T
+            best = np.argmax(sims, axis=1)
+            cos = sims[np.arange(len(best)), best]
+            changed = 0 if previous is None else int((np.argmax(m @ previous.T, axis=1) != best).sum())
             rows = []
-            for l in np.unique(lists):
-                sel = lists == l
-                rows.append((int(l), int(sel.sum()), m[sel].sum(axis=0).tolist()))
-            yield pd.DataFrame(rows, columns=["list", "n", "s"])
-
-    parts = assigned.select("list", "v").mapInPandas(partial, "list int, n bigint, s array<double>")
-    exploded = parts.select("list", "n", F.posexplode("s").alias("d", "x"))
-    sums = exploded.groupBy("list", "d").agg(F.sum("x").alias("x"))
-    counts = parts.groupBy("list").agg(F.sum("n").alias("n"))
-    out: dict[int, tuple[int, np.ndarray]] = {}
-    cnt = {int(r["list"]): int(r["n"]) for r in counts.collect()}
-    vecs: dict[int, np.ndarray] = {l: np.zeros(dim) for l in cnt}
-    for r in sums.collect():
-        vecs[int(r["list"])][int(r["d"])] = float(r["x"])
-    for l, n in cnt.items():
-        out[l] = (n, vecs[l])
-    return out
-
-
-def fit_ivf(vectors: DataFrame, lists: int = 100, max_iter: int = 100, seed: int = 42):
+            for l in np.unique(best):
+                sel = best == l
+                rows.append(("sum", int(l), int(sel.sum()), changed, m[sel].sum(axis=0).tolist(), 0.0, 0))
+                changed = 0
+            if changed:
+                rows.append(("sum", -1, 0, changed, [0.0] * m.shape[1], 0.0, 0))
+            ids = pdf["band_id"].to_numpy(dtype=np.int64)
+            for i in np.lexsort((ids, cos))[:far]:
+                rows.append(("far", int(best[i]), 0, 0, m[i].tolist(), float(cos[i]), int(ids[i])))
+            yield pd.DataFrame(rows, columns=["kind", "list", "n", "changed", "v", "cos", "band_id"])
+    return run
+
+
+_PASS_SCHEMA = "kind string, list int, n bigint, changed bigint, v array<double>, cos double, band_id bigint"
+
+
+def fit_ivf(vectors: DataFrame, lists: int = 100, max_iter: int = 300, seed: int = 42):
     """Spherical k-means to a fixed point: ``(assignment, centroids)``.
 
     ``assignment`` is ``(band_id, list)``, all-zero vectors in list -1.
-    Centroids start at the vectors with the smallest seeded hash; each round
-    assigns every vector to its most similar centroid (ties to the lower list)
-    and moves each centroid to the unit mean of its members; an empty list is
-    re-seeded with the member farthest from its centroid. Stops when the
-    assignment no longer changes. Only centroids and counts reach the driver.
+    Centroids start at the vectors with the smallest seeded hash. Each round is
+    one Spark pass that assigns every vector to its most similar centroid
+    (ties to the lower list) and returns per-partition list sums, the number
+    of vectors that changed list and re-seeding candidates; the driver moves
+    each centroid to the unit mean of its members and re-seeds an empty list
+    with the vector least similar to its own centroid. Training stops when no
+    vector changes list, so the assignment and centroids are a fixed point.
+    Only centroids, counts and a few candidates reach the driver.
     """
-    spark = vectors.sparkSession
     u = unit_vectors(vectors)
     norm = F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x)
-    nonzero = u.filter(norm > 0).checkpoint(eager=True)
+    nonzero = materialize(u.filter(norm > 0), "ivf-vectors")
     zero = u.filter(~(norm > 0)).select("band_id", F.lit(-1).cast("int").alias("list"))
     n = nonzero.count()
     if n == 0:
@@ -259,33 +268,29 @@ def fit_ivf(vectors: DataFrame, lists: int = 100, max_iter: int = 100, seed: int
     h = F.md5(F.concat(F.lit(f"{seed}:ivf:"), F.col("band_id").cast("string")))
     init = nonzero.orderBy(h, "band_id").limit(k).collect()
     cents = np.vstack([np.asarray(r["v"], dtype=np.float64) for r in init])
-    dim = cents.shape[1]
-    prev = None
-    assigned = None
+    previous = None
     for _ in range(max_iter):
-        assigned = nonzero.mapInPandas(_assign_batches_fn(cents), "band_id bigint, list int, cos double") \
-            .join(nonzero, "band_id").checkpoint(eager=True)
-        sums = _list_sums(assigned, dim)
+        rows = nonzero.mapInPandas(_lloyd_pass(previous, cents, k), _PASS_SCHEMA).collect()
+        changed = sum(r["changed"] for r in rows if r["kind"] == "sum")
+        sums = {}
+        for r in rows:
+            if r["kind"] == "sum" and r["list"] >= 0:
+                cnt, acc = sums.get(r["list"], (0, 0.0))
+                sums[r["list"]] = (cnt + r["n"], acc + np.asarray(r["v"], dtype=np.float64))
         new = cents.copy()
         for l, (cnt, s) in sums.items():
             nrm = np.linalg.norm(s)
-            if nrm > 0:
+            if cnt > 0 and nrm > 0:
                 new[l] = s / nrm
-        empty = [l for l in range(k) if l not in sums]
+        empty = [l for l in range(k) if sums.get(l, (0, None))[0] == 0]
+        if previous is not None and changed == 0 and not empty:
+            cents = new
+            break
         if empty:
-            far = assigned.orderBy("cos", "band_id").limit(len(empty)).collect()
+            far = sorted((r for r in rows if r["kind"] == "far"), key=lambda r: (r["cos"], r["band_id"]))
             for l, r in zip(empty, far):
                 new[l] = np.asarray(r["v"], dtype=np.float64)
-        if prev is None or empty:
-            changed = True
-        else:
-            moved = assigned.select("band_id", "list").join(
-                prev.select("band_id", F.col("list").alias("before")), "band_id")
-            changed = moved.filter(F.col("list") != F.col("before")).limit(1).count() > 0
-        cents = new
-        prev = assigned
-        if not changed:
-            break
+        previous, cents = cents, new
     final = nonzero.mapInPandas(_assign_batches_fn(cents), "band_id bigint, list int, cos double")
     return final.select("band_id", "list").union(zero), cents
 

@@ -60,7 +60,11 @@ def merge_families(lowlevel: DataFrame, rhythm: DataFrame, tonal: DataFrame,
     for df, fam in ((lowlevel, "lowlevel"), (rhythm, "rhythm"), (tonal, "tonal")):
         cols = vocab.FAMILY_COLUMNS[fam]
         ties = [c for c in df.columns if c not in ("mbid", "submission_offset")]
+        # Reduce to one row per recording first: the partial aggregate combines a
+        # hot recording's rows before any shuffle. Restricting afterwards keeps
+        # the same recordings, since the restriction is per recording.
+        first = earliest_submission(df, ties).select("mbid", *cols)
         if keys is not None:
-            df = restrict_to_keys(df, keys, "mbid", "recording_mbid")
-        parts.append(earliest_submission(df, ties).select("mbid", *cols))
+            first = restrict_to_keys(first, keys, "mbid", "recording_mbid")
+        parts.append(first)
     return parts[0].join(parts[1], "mbid").join(parts[2], "mbid")

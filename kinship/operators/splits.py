@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from kinship.functions import genres as G
 from kinship.functions import vocab
+from kinship.sources.scratch import materialize
 
 SPLITS = ("train", "val", "test")
 _BUCKET_CHARS = 3
@@ -134,7 +135,7 @@ def split_stratified(pairs: DataFrame, genres: DataFrame, seed: int = 42) -> Dat
     that adaptive execution splits when one source owns a large share of pairs.
     """
     sources = pairs.select(F.col("band_id_a").alias("band_id")).distinct()
-    strata = source_strata(sources, genres).checkpoint(eager=True)
+    strata = materialize(source_strata(sources, genres), "strata")
     assigned = assign_sources(strata, seed)
     return pairs.join(assigned.withColumnRenamed("band_id", "band_id_a"), "band_id_a") \
         .select("band_id_a", "band_id_b", "score", "split")

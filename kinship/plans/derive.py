@@ -4,10 +4,10 @@ Every function takes a ``SparkSession`` and the folder that holds the input
 tables, and returns a DataFrame. Light steps stay lazy plans, so Catalyst
 prunes columns and pushes filters into the scans. The pipeline's stage tables
 (linkage, band recordings, recording features, band features, vectors, edges)
-are each computed once per Spark application and input folder and written by
-a reliable ``checkpoint()`` below ``spark.checkpoint.dir``: later jobs read the
-written table instead of re-planning the whole upstream, lineage is cut, and
-the loss of an executor never forces a recomputation from the raw dumps.
+are each computed once per Spark application and input folder and written as
+Parquet below ``spark.checkpoint.dir``: later jobs read the written table
+instead of re-planning the whole upstream, lineage is cut, and the loss of an
+executor never forces a recomputation from the raw dumps.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from kinship.operators import labels as L
 from kinship.operators import linkage as LK
 from kinship.operators import neighbours as N
 from kinship.operators import recordings as R
-from kinship.sources.scratch import checkpoint_root
+from kinship.sources.scratch import materialize
 from kinship.sources.tables import SCHEMAS, read_table
 
 
@@ -35,8 +35,7 @@ def stage(spark: SparkSession, base: str, name: str, build) -> DataFrame:
     key = (spark.sparkContext.applicationId, base, name)
     df = _STAGES.get(key)
     if df is None:
-        checkpoint_root(spark)
-        df = build().checkpoint(eager=True)
+        df = materialize(build(), f"stage-{name}")
         _STAGES[key] = df
     return df
 

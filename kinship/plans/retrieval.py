@@ -14,6 +14,7 @@ from kinship.operators import neighbours as N
 from kinship.operators import reports as RP
 from kinship.plans import derive as D
 from kinship.plans import labeling as LB
+from kinship.sources.scratch import materialize
 
 
 def _queries(spark: SparkSession, base: str) -> DataFrame:
@@ -57,7 +58,7 @@ def _ivf(spark: SparkSession, base: str, lists: int = 100):
     got = _IVF.get(key)
     if got is None:
         assignment, cents = N.fit_ivf(D.vectors(spark, base), lists)
-        got = (assignment.checkpoint(eager=True), cents)
+        got = (materialize(assignment, "ivf-lists"), cents)
         _IVF[key] = got
     return got
 

@@ -230,3 +230,145 @@ SELECT mbid, submission_offset, CASE WHEN isnan(bpm) THEN NULL ELSE bpm END AS b
   CASE WHEN isnan(danceability) THEN NULL ELSE danceability END AS danceability,
   CASE WHEN isnan(onset_rate) THEN NULL ELSE onset_rate END AS onset_rate
 FROM ab_rhythm"""
+
+
+def _vocab():
+    from kinship.functions import vocab
+    return vocab
+
+
+def _sql_text(s: str) -> str:
+    return "'" + s.replace("'", "''") + "'"
+
+
+def _trim(x: str) -> str:
+    return f"regexp_replace({x}, '^{WS}+|{WS}+$', '', 'g')"
+
+
+# Genre tags: split on "/", trimmed, exact synonyms applied.
+TAG_EXPR = "list_transform(string_split(genre, '/'), lambda t: CASE " + " ".join(
+    f"WHEN {_trim('t')} = {_sql_text(k)} THEN {_sql_text(v)}" for k, v in _vocab().GENRE_SYNONYMS.items()
+) + f" ELSE {_trim('t')} END)"
+
+# Fifty genre indicators in vocabulary order.
+MULTI_HOT_EXPR = "[" + ", ".join(
+    f"CASE WHEN list_contains(tags, {_sql_text(g)}) THEN CAST(1.0 AS DOUBLE) ELSE CAST(0.0 AS DOUBLE) END" for g in _vocab().GENRE_VOCABULARY) + "]"
+
+
+def _coarse_expr(n_keywords: int) -> str:
+    head = "lower(" + _trim("split_part(split_part(genre, '/', 1), ',', 1)") + ")"
+    cases = " ".join(f"WHEN contains({head}, {_sql_text(k.lower())}) THEN {_sql_text(k)}"
+                     for k in _vocab().COARSE_KEYWORDS[:n_keywords])
+    return (f"CASE WHEN genre IS NULL OR NOT regexp_matches(genre, '[^\\t\\n\\x0b\\f\\r\\x{{85}}\\p{{Z}}]') "
+            f"THEN 'Unknown' ELSE (CASE {cases} ELSE 'Other' END) END")
+
+
+def _base_expr() -> str:
+    g = "coalesce(genre, '')"
+    for sep in (";", "(", "/"):
+        g = _trim(f"split_part({g}, {_sql_text(sep)}, 1)")
+    cases = " ".join(f"WHEN starts_with(b0, {_sql_text(p)}) THEN substr(b0, {len(p) + 1})"
+                     for p in _vocab().BASE_GENRE_PREFIXES)
+    return g, f"{_trim(f'CASE {cases} ELSE b0 END')}"
+
+
+LATEST_GENRES_CTE = CATALOG_CTE + r""",
+genre_last AS (
+  SELECT band_id, arg_max(genre, line_no) AS genre FROM catalog
+  WHERE band_id IS NOT NULL AND genre IS NOT NULL AND genre <> '' GROUP BY band_id),
+genre_last_all AS (
+  SELECT band_id, arg_max(genre, line_no) AS genre FROM catalog WHERE band_id IS NOT NULL GROUP BY band_id)"""
+
+TOKENIZE_GENRE_TAGS = "WITH " + LATEST_GENRES_CTE + f"\nSELECT band_id, {TAG_EXPR} AS tags FROM genre_last"
+
+GENRE_MULTI_HOT = "WITH " + LATEST_GENRES_CTE + f""",
+tagged AS (SELECT band_id, {TAG_EXPR} AS tags FROM genre_last)
+SELECT band_id, {MULTI_HOT_EXPR} AS genre FROM tagged"""
+
+COARSE_GENRE = "WITH " + LATEST_GENRES_CTE + f"\nSELECT band_id, {_coarse_expr(26)} AS coarse FROM genre_last_all"
+
+COARSE_GENRE_SHORT = "WITH " + LATEST_GENRES_CTE + f"\nSELECT band_id, {_coarse_expr(20)} AS coarse FROM genre_last_all"
+
+BASE_GENRE = "WITH " + LATEST_GENRES_CTE + f"""
+SELECT band_id, {_base_expr()[1]} AS base FROM (SELECT band_id, {_base_expr()[0]} AS b0 FROM genre_last_all)"""
+
+SCALED_CTE = FEATURES_CTE + r""",
+scaler AS (
+  SELECT avg(average_loudness) AS m0, CASE WHEN stddev_pop(average_loudness) = 0 THEN 1.0 ELSE stddev_pop(average_loudness) END AS s0,
+         avg(bpm) AS m1, CASE WHEN stddev_pop(bpm) = 0 THEN 1.0 ELSE stddev_pop(bpm) END AS s1,
+         avg(danceability) AS m2, CASE WHEN stddev_pop(danceability) = 0 THEN 1.0 ELSE stddev_pop(danceability) END AS s2,
+         avg(dynamic_complexity) AS m3, CASE WHEN stddev_pop(dynamic_complexity) = 0 THEN 1.0 ELSE stddev_pop(dynamic_complexity) END AS s3,
+         avg(mfcc_zero_mean) AS m4, CASE WHEN stddev_pop(mfcc_zero_mean) = 0 THEN 1.0 ELSE stddev_pop(mfcc_zero_mean) END AS s4,
+         avg(onset_rate) AS m5, CASE WHEN stddev_pop(onset_rate) = 0 THEN 1.0 ELSE stddev_pop(onset_rate) END AS s5,
+         avg(tuning_frequency) AS m6, CASE WHEN stddev_pop(tuning_frequency) = 0 THEN 1.0 ELSE stddev_pop(tuning_frequency) END AS s6
+  FROM complete),
+scaled AS (
+  SELECT c.ma_band_id, (average_loudness - m0) / s0 AS average_loudness, (bpm - m1) / s1 AS bpm,
+         (danceability - m2) / s2 AS danceability, (dynamic_complexity - m3) / s3 AS dynamic_complexity,
+         (mfcc_zero_mean - m4) / s4 AS mfcc_zero_mean, (onset_rate - m5) / s5 AS onset_rate,
+         (tuning_frequency - m6) / s6 AS tuning_frequency, key_key, key_scale
+  FROM complete c, scaler)"""
+
+KEY_ONEHOT_EXPR = "[" + ", ".join(f"CASE WHEN key_key = {_sql_text(k)} THEN CAST(1.0 AS DOUBLE) ELSE CAST(0.0 AS DOUBLE) END"
+                                  for k in _vocab().PITCH_CLASSES) + "]"
+
+STANDARDIZE = "WITH " + SCALED_CTE + r"""
+SELECT ma_band_id, average_loudness, bpm, danceability, dynamic_complexity, mfcc_zero_mean, onset_rate,
+       tuning_frequency FROM scaled"""
+
+ONE_HOT_KEY = "WITH " + FEATURES_CTE + f"\nSELECT ma_band_id, {KEY_ONEHOT_EXPR} AS key_onehot FROM complete"
+
+SCALE_FLAG = "WITH " + FEATURES_CTE + \
+    "\nSELECT ma_band_id, CASE WHEN key_scale = 'major' THEN CAST(1.0 AS DOUBLE) ELSE CAST(0.0 AS DOUBLE) END AS scale_major FROM complete"
+
+SCALE_FLAG_IGNORE_CASE = "WITH " + FEATURES_CTE + \
+    "\nSELECT ma_band_id, CASE WHEN lower(key_scale) = 'major' THEN CAST(1.0 AS DOUBLE) ELSE CAST(0.0 AS DOUBLE) END AS scale_major FROM complete"
+
+VECTORS_CTE = SCALED_CTE + "," + LATEST_GENRES_CTE.replace(CATALOG_CTE + ",", "", 1) + f""",
+tagged AS (SELECT band_id, {TAG_EXPR} AS tags FROM genre_last),
+any_genre AS (SELECT count(*) > 0 AS has FROM scaled s JOIN tagged t ON t.band_id = s.ma_band_id),
+vectors AS (
+  SELECT s.ma_band_id AS band_id,
+    CASE WHEN (SELECT has FROM any_genre) THEN list_concat(
+        [s.average_loudness, s.bpm, s.danceability, s.dynamic_complexity, s.mfcc_zero_mean, s.onset_rate,
+         s.tuning_frequency], {KEY_ONEHOT_EXPR.replace('key_key', 's.key_key')},
+        [CASE WHEN s.key_scale = 'major' THEN CAST(1.0 AS DOUBLE) ELSE CAST(0.0 AS DOUBLE) END],
+        {MULTI_HOT_EXPR.replace('tags', 'coalesce(t.tags, [])')})
+      ELSE list_concat(
+        [s.average_loudness, s.bpm, s.danceability, s.dynamic_complexity, s.mfcc_zero_mean, s.onset_rate,
+         s.tuning_frequency], {KEY_ONEHOT_EXPR.replace('key_key', 's.key_key')},
+        [CASE WHEN s.key_scale = 'major' THEN CAST(1.0 AS DOUBLE) ELSE CAST(0.0 AS DOUBLE) END]) END AS features
+  FROM scaled s LEFT JOIN tagged t ON t.band_id = s.ma_band_id)"""
+
+BUILD_FEATURE_VECTORS = "WITH " + VECTORS_CTE + "\nSELECT band_id, features FROM vectors"
+
+L2_NORMALIZE = "WITH " + VECTORS_CTE + r"""
+SELECT band_id, CASE WHEN n > 0 THEN list_transform(features, lambda x: x / n) ELSE features END AS features
+FROM (SELECT band_id, features, sqrt(list_sum(list_transform(features, lambda x: x * x))) AS n FROM vectors)"""
+
+COSINES_CTE = VECTORS_CTE + r""",
+unit AS (
+  SELECT band_id, CASE WHEN n > 0 THEN list_transform(features, lambda x: x / n) ELSE features END AS v
+  FROM (SELECT band_id, features, sqrt(list_sum(list_transform(features, lambda x: x * x))) AS n FROM vectors)),
+cosines AS (
+  SELECT a.band_id AS band_id_a, b.band_id AS band_id_b, list_dot_product(a.v, b.v) AS cosine
+  FROM unit a JOIN unit b ON a.band_id <> b.band_id)"""
+
+PAIRWISE_COSINE = "WITH " + COSINES_CTE + "\nSELECT band_id_a, band_id_b, cosine FROM cosines"
+
+SIMILARITY_STATS = "WITH " + COSINES_CTE + r"""
+SELECT count(*) AS n, min(cosine) AS min, max(cosine) AS max, avg(cosine) AS mean
+FROM cosines WHERE cosine > -1 + 1e-12"""
+
+KNN_ALL = "WITH " + COSINES_CTE + r"""
+SELECT band_id_a AS source_band_id, band_id_b AS predicted_band_id, CAST(rank AS BIGINT) AS rank,
+       cosine AS cosine_similarity
+FROM (SELECT *, row_number() OVER (PARTITION BY band_id_a ORDER BY round(cosine, 9) DESC, band_id_b) AS rank
+      FROM cosines) WHERE rank <= 10"""
+
+VECTOR_PROFILE_NAMES = "[" + ", ".join(_sql_text(n) for n in _vocab().vector_dimension_names(True)) + "]"
+
+VECTOR_PROFILE = "WITH " + VECTORS_CTE + f"""
+SELECT CAST(i - 1 AS INTEGER) AS dim, {VECTOR_PROFILE_NAMES}[i] AS name, avg(x) AS mean, stddev_pop(x) AS std,
+       min(x) AS min, max(x) AS max
+FROM (SELECT unnest(features) AS x, generate_subscripts(features, 1) AS i FROM vectors) GROUP BY i"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -28,3 +28,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_scratch(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder path below the checkpoint folder (not created yet)."""
     return os.path.join(checkpoint_root(spark), f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once as Parquet below the checkpoint folder and read it back.
+
+    Cuts lineage like a reliable checkpoint but computes the plan only once,
+    and later readers get column pruning and filter pushdown on the table.
+    """
+    spark = df.sparkSession
+    path = new_scratch(spark, label)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -36,6 +36,21 @@ CASES = [
     ("latest_genre_all", build.latest_genre_all, S.LATEST_GENRE_ALL),
     ("triage_pages", labeling.triage_pages, S.TRIAGE_PAGES),
     ("scan_measurements", build.scan_measurements, S.SCAN_MEASUREMENTS),
+    ("tokenize_genre_tags", build.tokenize_genre_tags, S.TOKENIZE_GENRE_TAGS),
+    ("genre_multi_hot", build.genre_multi_hot, S.GENRE_MULTI_HOT),
+    ("coarse_genre", build.coarse_genre, S.COARSE_GENRE),
+    ("coarse_genre_short", build.coarse_genre_short, S.COARSE_GENRE_SHORT),
+    ("base_genre", build.base_genre, S.BASE_GENRE),
+    ("standardize", build.standardize, S.STANDARDIZE),
+    ("one_hot_key", build.one_hot_key, S.ONE_HOT_KEY),
+    ("scale_flag", build.scale_flag, S.SCALE_FLAG),
+    ("scale_flag_ignore_case", build.scale_flag_ignore_case, S.SCALE_FLAG_IGNORE_CASE),
+    ("build_feature_vectors", build.build_feature_vectors, S.BUILD_FEATURE_VECTORS),
+    ("l2_normalize", build.l2_normalize, S.L2_NORMALIZE),
+    ("vector_profile", retrieval.vector_profile, S.VECTOR_PROFILE),
+    ("pairwise_cosine", retrieval.pairwise_cosine, S.PAIRWISE_COSINE),
+    ("similarity_stats", retrieval.similarity_stats, S.SIMILARITY_STATS),
+    ("knn_all", retrieval.knn_all, S.KNN_ALL),
 ]
 
 
