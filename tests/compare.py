@@ -21,7 +21,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return ("nan",)
-        return round(v, 6) + 0.0
+        return v + 0.0
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "item"):
@@ -29,8 +29,16 @@ def _norm(v):
     return v
 
 
+def _sort_value(x):
+    if isinstance(x, float):
+        return repr(round(x, 6) + 0.0)
+    if isinstance(x, tuple):
+        return repr(tuple(_sort_value(y) for y in x))
+    return repr(x)
+
+
 def _key(row):
-    return tuple((x is None, repr(x)) for x in row)
+    return tuple((x is None, _sort_value(x)) for x in row)
 
 
 def rows_of_spark(df):
@@ -41,7 +49,7 @@ def rows_of_sql(con, sql):
     return [tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall()]
 
 
-def close(a, b, tol=1e-6):
+def close(a, b, tol=1e-9):
     if isinstance(a, float) and isinstance(b, float):
         return abs(a - b) <= tol * max(1.0, abs(a), abs(b))
     if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
@@ -51,7 +59,7 @@ def close(a, b, tol=1e-6):
     return a == b
 
 
-def assert_same(spark_rows, sql_rows, tol=1e-6):
+def assert_same(spark_rows, sql_rows, tol=1e-9):
     a = sorted(spark_rows, key=_key)
     b = sorted(sql_rows, key=_key)
     assert len(a) == len(b), f"row counts differ: spark {len(a)} vs sql {len(b)}"

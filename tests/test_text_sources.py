@@ -80,4 +80,5 @@ def test_pipeline_jobs_write_their_tables(spark, scratch_dir):
     rep = P.run_splits(spark, base, out)
     assert {r["pair"]: r["shared"] for r in rep["split_leakage"].collect()} == \
         {"train_val": 0, "train_test": 0, "val_test": 0}
-    assert sorted(os.listdir(os.path.join(out, "pairs")))[0].startswith(("split=", "_SUCCESS"))
+    folders = {f for f in os.listdir(os.path.join(out, "pairs")) if f.startswith("split=")}
+    assert folders and folders <= {"split=train", "split=val", "split=test"}
