@@ -31,49 +31,67 @@ def triage_pages(pages: DataFrame, markers: list[str] = vocab.CHALLENGE_MARKERS)
     return pages.select("fetch_id", "band_id", cls.alias("class"))
 
 
-def _api_payload(body):
-    return F.try_parse_json(body)
+def _is_object(v):
+    """True when a variant holds a JSON object (cheap: reads only its top level)."""
+    return F.try_variant_get(v, "$", "map<string,variant>").isNotNull()
 
 
 def _artist_list(v):
     return F.try_variant_get(v, "$.similarartists.artist", "variant")
 
 
-def triage_api(responses: DataFrame) -> DataFrame:
-    """``(fetch_id, band_id, class)`` per distinct stored API response.
+def api_class(status, v):
+    """Class of one API response from its status and parsed body ``v`` (see ``triage_api``).
 
-    ``retry``: status 429, 5xx, or body error 29. ``not_found``: other non-200
-    statuses, other body errors, bodies that are not JSON. ``empty``: no
-    artist list, or an empty string or empty list. Otherwise ``ok``.
+    ``v`` must be a column already holding ``try_parse_json(body)``, so the body
+    is parsed once however often the class refers to it.
     """
-    distinct = responses.select("fetch_id", "band_id", "status", "body").distinct()
-    return distinct.select("fetch_id", "band_id", api_class(F.col("status"), F.col("body")).alias("class"))
-
-
-def api_class(status, body):
-    """Class expression of one API response (see ``triage_api``)."""
-    v = _api_payload(body)
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
-    err = F.when(is_object, F.try_variant_get(v, "$.error", "variant"))
-    has_err = err.isNotNull()
+    is_object = _is_object(v)
+    has_err = is_object & F.try_variant_get(v, "$.error", "variant").isNotNull()
     err29 = F.coalesce(F.try_variant_get(v, "$.error", "double") == 29, F.lit(False))
-    artists = F.when(is_object, _artist_list(v))
-    kind = F.schema_of_variant(artists)
-    empty_str = kind.startswith("STRING") & (F.try_variant_get(artists, "$", "string") == "")
-    empty_arr = kind.startswith("ARRAY") & (F.array_size(F.try_variant_get(artists, "$", "array<variant>")) == 0)
-    falsy = F.coalesce(F.is_variant_null(artists), F.lit(False)) | \
-        (kind == "BOOLEAN") & ~F.coalesce(F.try_variant_get(artists, "$", "boolean"), F.lit(True))
-    no_list = artists.isNull() | F.coalesce(empty_str | empty_arr | falsy, F.lit(False))
+    artists = _artist_list(v)
+    arr = F.try_variant_get(artists, "$", "array<variant>")
+    as_text = F.try_variant_get(artists, "$", "string")
+    as_bool = F.try_variant_get(artists, "$", "boolean")
+    empty = (artists.isNull() | F.coalesce(F.is_variant_null(artists), F.lit(False))
+             | F.coalesce(F.array_size(arr) == 0, F.lit(False))
+             | (arr.isNull() & ~_is_object(artists) & F.coalesce((as_text == "") | ~as_bool, F.lit(False))))
     return (F.when((status == 429) | (status >= 500), "retry")
             .when(status != 200, "not_found")
             .when(v.isNull(), "not_found")
-            .when(err29, "retry")
+            .when(has_err & err29, "retry")
             .when(has_err, "not_found")
             .when(~is_object, "not_found")
-            .when(no_list, "empty")
+            .when(empty, "empty")
             .otherwise("ok"))
 
 
+def parsed_responses(responses: DataFrame) -> DataFrame:
+    """Distinct stored responses with the body parsed once into variant ``v``."""
+    distinct = responses.select("fetch_id", "band_id", "status", "body").distinct()
+    return distinct.select("fetch_id", "band_id", "status", F.try_parse_json("body").alias("v"))
+
+
+def triage_api(responses: DataFrame) -> DataFrame:
+    """``(fetch_id, band_id, class)`` per distinct stored API response.
+
+    ``retry``: status 429, 5xx, or body error 29. ``not_found``: other non-200
+    statuses, other body errors, bodies that are not JSON. ``empty``: no
+    artist list, or an empty string or empty list. Otherwise ``ok``.
+    """
+    parsed = parsed_responses(responses)
+    return parsed.select("fetch_id", "band_id", api_class(F.col("status"), F.col("v")).alias("class"))
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when it arrives in fewer
+    partitions than that (a small input file); otherwise leave it as read."""
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < want:
+        return df.repartition(want)
+    return df
+
+
 # ---------------------------------------------------------------- html pages
 
 def html_edges(pages: DataFrame, link_pattern: str = vocab.PAGE_LINK_PATTERN) -> DataFrame:
@@ -83,8 +101,8 @@ def html_edges(pages: DataFrame, link_pattern: str = vocab.PAGE_LINK_PATTERN) ->
     One pass of ``mapInPandas`` over Arrow batches; pages never move between
     tasks, so a page-heavy band is spread over its input partitions.
     """
-    src = pages.filter((F.col("status") == 200) & F.col("body").isNotNull()) \
-        .select("fetch_id", "band_id", "body")
+    src = spread(pages.filter((F.col("status") == 200) & F.col("body").isNotNull())
+                 .select("fetch_id", "band_id", "body"))
     return src.mapInPandas(htmlparse.batch_parser(link_pattern), htmlparse.EDGE_SCHEMA)
 
 
@@ -146,6 +164,14 @@ def _match_field(elem):
     return val, raw.isNotNull() & val.isNull()
 
 
+def _element_fields(elem):
+    """(name, mbid, match, bad) of one list element that is a JSON object."""
+    name, bad_name = _text_field(elem, "name")
+    mbid, bad_mbid = _text_field(elem, "mbid")
+    match, bad_match = _match_field(elem)
+    return name, mbid, match, bad_name | bad_mbid | bad_match
+
+
 def json_edges(responses: DataFrame) -> DataFrame:
     """Entries of every distinct API response classed ``ok``:
     ``(fetch_id, band_id, position, name, match, mbid)``.
@@ -153,22 +179,20 @@ def json_edges(responses: DataFrame) -> DataFrame:
     Non-object list elements are skipped; names and mbids are trimmed and
     default to ""; match defaults to 0 and is rounded to 6 decimals. A null
     name or mbid, or an unparsable match, anywhere in a response discards the
-    whole response. Entries with an empty name are dropped.
+    whole response; that check runs over the response's own array, so no
+    shuffle is needed. Entries with an empty name are dropped.
     """
-    distinct = responses.select("fetch_id", "band_id", "status", "body").distinct()
-    ok = distinct.filter(api_class(F.col("status"), F.col("body")) == "ok")
-    arr = F.try_variant_get(_artist_list(F.try_parse_json(F.col("body"))), "$", "array<variant>")
-    exploded = ok.select("fetch_id", "band_id", F.posexplode(arr).alias("position", "elem"))
-    objects = exploded.filter(F.schema_of_variant("elem").startswith("OBJECT"))
-    name, bad_name = _text_field(F.col("elem"), "name")
-    mbid, bad_mbid = _text_field(F.col("elem"), "mbid")
-    match, bad_match = _match_field(F.col("elem"))
+    parsed = parsed_responses(responses)
+    ok = parsed.filter(api_class(F.col("status"), F.col("v")) == "ok").select(
+        "fetch_id", "band_id", F.try_variant_get(_artist_list(F.col("v")), "$", "array<variant>").alias("arr"))
+    spoiled = F.exists("arr", lambda e: _is_object(e) & _element_fields(e)[3])
+    clean = ok.filter(~F.coalesce(spoiled, F.lit(False)))
+    exploded = clean.select("fetch_id", "band_id", F.posexplode("arr").alias("position", "elem"))
+    objects = exploded.filter(_is_object(F.col("elem")))
+    name, mbid, match, _ = _element_fields(F.col("elem"))
     rows = objects.select("fetch_id", "band_id", F.col("position").cast("int"),
-                          name.alias("name"), F.bround(match, 6).alias("match"), mbid.alias("mbid"),
-                          (bad_name | bad_mbid | bad_match).alias("bad"))
-    spoiled = F.max(F.col("bad").cast("int")).over(Window.partitionBy("fetch_id"))
-    return (rows.withColumn("spoiled", spoiled).filter((F.col("spoiled") == 0) & (F.col("name") != ""))
-            .select("fetch_id", "band_id", "position", "name", "match", "mbid"))
+                          name.alias("name"), F.bround(match, 6).alias("match"), mbid.alias("mbid"))
+    return rows.filter(F.col("name") != "")
 
 
 def resolve_names(edges: DataFrame, index: DataFrame) -> DataFrame:
