@@ -35,12 +35,13 @@ def genre_tags(genre: Column | str, synonyms: dict[str, str] | None = None) -> C
 def multi_hot(tags: Column | str, vocabulary: list[str] | None = None, weight: float = 1.0) -> Column:
     """One indicator per vocabulary entry: ``weight`` if some tag equals it exactly, else 0.
 
-    A null tag array gives all zeros.
+    A null tag array gives all zeros. One higher-order function over the
+    vocabulary as a literal array.
     """
     vocabulary = vocab.GENRE_VOCABULARY if vocabulary is None else vocabulary
     tags = F.coalesce(col_of(tags), F.array().cast("array<string>"))
-    return F.array(*[F.when(F.array_contains(tags, F.lit(g)), F.lit(float(weight))).otherwise(F.lit(0.0))
-                     for g in vocabulary])
+    return F.transform(F.lit(list(vocabulary)),
+                       lambda g: F.when(F.array_contains(tags, g), F.lit(float(weight))).otherwise(F.lit(0.0)))
 
 
 def coarse_genre(genre: Column | str, keywords: list[str] | None = None) -> Column:
@@ -50,10 +51,8 @@ def coarse_genre(genre: Column | str, keywords: list[str] | None = None) -> Colu
     keywords = vocab.COARSE_KEYWORDS if keywords is None else keywords
     g = col_of(genre)
     head = F.lower(strip_space(F.substring_index(F.substring_index(g, "/", 1), ",", 1)))
-    out = F.lit("Other")
-    for kw in reversed(keywords):
-        out = F.when(F.instr(head, kw.lower()) > 0, F.lit(kw)).otherwise(out)
-    return F.when(~has_visible_char(g), F.lit("Unknown")).otherwise(out)
+    found = F.try_element_at(F.filter(F.lit(list(keywords)), lambda k: F.instr(head, F.lower(k)) > 0), F.lit(1))
+    return F.when(~has_visible_char(g), F.lit("Unknown")).otherwise(F.coalesce(found, F.lit("Other")))
 
 
 def base_genre(genre: Column | str, prefixes: list[str] | None = None) -> Column:
@@ -63,7 +62,6 @@ def base_genre(genre: Column | str, prefixes: list[str] | None = None) -> Column
     g = F.coalesce(col_of(genre), F.lit(""))
     for sep in (";", "(", "/"):
         g = strip_space(F.substring_index(g, sep, 1))
-    out = g
-    for p in reversed(prefixes):
-        out = F.when(g.startswith(p), F.substring(g, len(p) + 1, 1 << 30)).otherwise(out)
-    return strip_space(out)
+    first = F.try_element_at(F.filter(F.lit(list(prefixes)), lambda p: g.startswith(p)), F.lit(1))
+    rest = F.substr(g, F.length(first) + F.lit(1))
+    return strip_space(F.when(first.isNull(), g).otherwise(rest))

@@ -101,7 +101,8 @@ def standardize(complete: DataFrame, scaler_row: DataFrame, key: str = "ma_band_
 
 def one_hot(c: str, classes: list[str] = vocab.PITCH_CLASSES):
     """Exact-match indicators of ``classes``; anything else gives zeros."""
-    return F.array(*[F.when(F.col(c) == F.lit(k), F.lit(1.0)).otherwise(F.lit(0.0)) for k in classes])
+    return F.transform(F.lit(list(classes)),
+                       lambda k: F.when(F.col(c) == k, F.lit(1.0)).otherwise(F.lit(0.0)))
 
 
 def binary_flag(c: str, positive: str = "major", ignore_case: bool = False):
