@@ -207,25 +207,28 @@ def _train_shard(params: dict, adam: dict, lr: float, temperature: float, dropou
     return run
 
 
-def _average(rows) -> tuple[dict, dict]:
-    total = {}
-    weight = {}
-    shapes = {}
-    for r in rows:
-        w = float(r["n_batches"])
-        v = np.asarray(r["values"], dtype=np.float64)
-        total[r["name"]] = total.get(r["name"], 0.0) + w * v
-        weight[r["name"]] = weight.get(r["name"], 0.0) + w
-        shapes[r["name"]] = tuple(r["shape"])
-    params, adam = {}, {}
-    for k, v in total.items():
-        avg = (v / weight[k]) if weight[k] > 0 else v
-        if k == "adam.t":
-            adam["t"] = int(round(max(float(r["values"][0]) for r in rows if r["name"] == "adam.t")))
-        elif k.startswith("adam."):
-            adam[k[5:]] = avg.reshape(shapes[k])
+def average_states(states: DataFrame) -> tuple[dict, dict]:
+    """Batch-weighted mean of the shards' parameters, moments and batch-norm
+    statistics, reduced by a Spark aggregate per array element; one copy of the
+    model reaches the driver however many shards there are. The Adam step count
+    is the largest of the shards'."""
+    active = states.filter(F.col("n_batches") > 0)
+    w = F.col("n_batches").cast("double")
+    cells = active.select("name", "shape", w.alias("w"), F.posexplode("values").alias("i", "x"))
+    means = cells.groupBy("name", "i").agg((F.sum(F.col("x") * F.col("w")) / F.sum("w")).alias("x"),
+                                          F.max("x").alias("mx"), F.first("shape").alias("shape"))
+    params, adam, parts = {}, {}, {}
+    for r in means.collect():
+        parts.setdefault(r["name"], (r["shape"], {}))[1][r["i"]] = (r["x"], r["mx"])
+    for name, (shape, cells_) in parts.items():
+        if name == "adam.t":
+            adam["t"] = int(round(cells_[0][1]))
+            continue
+        arr = np.array([cells_[i][0] for i in range(len(cells_))], dtype=np.float64).reshape(tuple(shape))
+        if name.startswith("adam."):
+            adam[name[5:]] = arr
         else:
-            params[k] = avg.reshape(shapes[k])
+            params[name] = arr
     return params, adam
 
 
@@ -263,10 +266,11 @@ def fit_encoder(train_examples: DataFrame, val_examples: DataFrame, input_dim: i
         noisy = add_noise(train, noise, seed, epoch)
         batched = assign_batches(noisy, batch_size, epoch, training=True, seed=seed)
         dealt = batched.withColumn("shard", F.pmod(F.col("batch"), F.lit(shards)).cast("int"))
-        rows = dealt.groupBy("shard").applyInPandas(
-            _train_shard(params, adam, rate, temperature, dropout, seed, epoch), _STATE_SCHEMA).collect()
-        if rows and sum(r["n_batches"] for r in rows if r["name"] == "adam.t") > 0:
-            params, adam = _average([r for r in rows if r["n_batches"] > 0])
+        states = dealt.groupBy("shard").applyInPandas(
+            _train_shard(params, adam, rate, temperature, dropout, seed, epoch), _STATE_SCHEMA)
+        new_params, new_adam = average_states(states)
+        if new_params:
+            params, adam = new_params, new_adam
         train_loss = model_loss(batched, params, temperature)
         val_loss = model_loss(val_batched, params, temperature)
         improved = val_loss is not None and val_loss < best_loss

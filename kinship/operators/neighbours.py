@@ -215,8 +215,7 @@ def _lloyd_pass(previous: np.ndarray | None, current: np.ndarray, far: int):
 
     Per partition: the vector sum and count of each list under ``current``,
     how many vectors changed list since ``previous``, and the ``far`` vectors
-    least similar to their list (candidates to re-seed empty lists). At most
-    (lists + far) rows per partition leave the task.
+    least similar to their list (candidates to re-seed empty lists).
     """
     def run(batches):
         for pdf in batches:
@@ -227,35 +226,51 @@ def _lloyd_pass(previous: np.ndarray | None, current: np.ndarray, far: int):
             best = np.argmax(sims, axis=1)
             cos = sims[np.arange(len(best)), best]
             changed = 0 if previous is None else int((np.argmax(m @ previous.T, axis=1) != best).sum())
-            rows = []
+            rows = [("changed", -1, changed, [], 0.0, 0)]
             for l in np.unique(best):
                 sel = best == l
-                rows.append(("sum", int(l), int(sel.sum()), changed, m[sel].sum(axis=0).tolist(), 0.0, 0))
-                changed = 0
-            if changed:
-                rows.append(("sum", -1, 0, changed, [0.0] * m.shape[1], 0.0, 0))
+                rows.append(("sum", int(l), int(sel.sum()), m[sel].sum(axis=0).tolist(), 0.0, 0))
             ids = pdf["band_id"].to_numpy(dtype=np.int64)
             for i in np.lexsort((ids, cos))[:far]:
-                rows.append(("far", int(best[i]), 0, 0, m[i].tolist(), float(cos[i]), int(ids[i])))
-            yield pd.DataFrame(rows, columns=["kind", "list", "n", "changed", "v", "cos", "band_id"])
+                rows.append(("far", int(best[i]), 0, m[i].tolist(), float(cos[i]), int(ids[i])))
+            yield pd.DataFrame(rows, columns=["kind", "list", "n", "v", "cos", "band_id"])
     return run
 
 
-_PASS_SCHEMA = "kind string, list int, n bigint, changed bigint, v array<double>, cos double, band_id bigint"
+_PASS_SCHEMA = "kind string, list int, n bigint, v array<double>, cos double, band_id bigint"
+
+
+def _round_summary(parts: DataFrame, far: int):
+    """(changed, {list: (count, sum vector)}, re-seeding candidates) of one round.
+
+    Sums are reduced per (list, dimension) by an aggregate, so the driver
+    receives one centroid table and ``far`` candidates, not one row per
+    partition."""
+    changed = parts.filter(F.col("kind") == "changed").agg(F.sum("n").alias("c")).first()["c"] or 0
+    sums = parts.filter(F.col("kind") == "sum")
+    counts = {r["list"]: int(r["n"]) for r in sums.groupBy("list").agg(F.sum("n").alias("n")).collect()}
+    cells = (sums.select("list", F.posexplode("v").alias("d", "x"))
+             .groupBy("list", "d").agg(F.sum("x").alias("x")).collect())
+    vecs: dict[int, dict[int, float]] = {}
+    for r in cells:
+        vecs.setdefault(r["list"], {})[r["d"]] = r["x"]
+    totals = {l: (counts[l], np.array([vecs[l][d] for d in range(len(vecs[l]))])) for l in counts}
+    candidates = parts.filter(F.col("kind") == "far").orderBy("cos", "band_id").limit(far).collect()
+    return changed, totals, candidates
 
 
 def fit_ivf(vectors: DataFrame, lists: int = 100, max_iter: int = 300, seed: int = 42):
     """Spherical k-means to a fixed point: ``(assignment, centroids)``.
 
     ``assignment`` is ``(band_id, list)``, all-zero vectors in list -1.
-    Centroids start at the vectors with the smallest seeded hash. Each round is
-    one Spark pass that assigns every vector to its most similar centroid
-    (ties to the lower list) and returns per-partition list sums, the number
-    of vectors that changed list and re-seeding candidates; the driver moves
-    each centroid to the unit mean of its members and re-seeds an empty list
-    with the vector least similar to its own centroid. Training stops when no
-    vector changes list, so the assignment and centroids are a fixed point.
-    Only centroids, counts and a few candidates reach the driver.
+    Centroids start at the vectors with the smallest seeded hash. Each round
+    assigns every vector to its most similar centroid (ties to the lower list)
+    in one pass, and aggregates list sums, the number of vectors that changed
+    list and re-seeding candidates; each centroid moves to the unit mean of
+    its members and an empty list is re-seeded with the vector least similar
+    to its own centroid. Rounds stop when no vector changes list, so the
+    assignment and centroids are a fixed point. Only centroids, counts and a
+    few candidates reach the driver.
     """
     u = unit_vectors(vectors)
     norm = F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x)
@@ -270,13 +285,9 @@ def fit_ivf(vectors: DataFrame, lists: int = 100, max_iter: int = 300, seed: int
     cents = np.vstack([np.asarray(r["v"], dtype=np.float64) for r in init])
     previous = None
     for _ in range(max_iter):
-        rows = nonzero.mapInPandas(_lloyd_pass(previous, cents, k), _PASS_SCHEMA).collect()
-        changed = sum(r["changed"] for r in rows if r["kind"] == "sum")
-        sums = {}
-        for r in rows:
-            if r["kind"] == "sum" and r["list"] >= 0:
-                cnt, acc = sums.get(r["list"], (0, 0.0))
-                sums[r["list"]] = (cnt + r["n"], acc + np.asarray(r["v"], dtype=np.float64))
+        parts = nonzero.mapInPandas(_lloyd_pass(previous, cents, k), _PASS_SCHEMA).persist()
+        changed, sums, far = _round_summary(parts, k)
+        parts.unpersist()
         new = cents.copy()
         for l, (cnt, s) in sums.items():
             nrm = np.linalg.norm(s)
@@ -286,10 +297,8 @@ def fit_ivf(vectors: DataFrame, lists: int = 100, max_iter: int = 300, seed: int
         if previous is not None and changed == 0 and not empty:
             cents = new
             break
-        if empty:
-            far = sorted((r for r in rows if r["kind"] == "far"), key=lambda r: (r["cos"], r["band_id"]))
-            for l, r in zip(empty, far):
-                new[l] = np.asarray(r["v"], dtype=np.float64)
+        for l, r in zip(empty, far):
+            new[l] = np.asarray(r["v"], dtype=np.float64)
         previous, cents = cents, new
     final = nonzero.mapInPandas(_assign_batches_fn(cents), "band_id bigint, list int, cos double")
     return final.select("band_id", "list").union(zero), cents
