@@ -243,27 +243,62 @@ _PASS_SCHEMA = "kind string, list int, n bigint, v array<double>, cos double, ba
 def _round_summary(parts: DataFrame, far: int):
     """(changed, {list: (count, sum vector)}, re-seeding candidates) of one round.
 
-    Sums are reduced per (list, dimension) by an aggregate, so the driver
-    receives one centroid table and ``far`` candidates, not one row per
+    Sums are reduced per (list, dimension) by an aggregate, and the change
+    count, list sizes, sums and the ``far`` candidates come back in one
+    collect, so the driver receives one centroid table, not one row per
     partition."""
-    changed = parts.filter(F.col("kind") == "changed").agg(F.sum("n").alias("c")).first()["c"] or 0
+    empty_v = F.lit(None).cast("array<double>")
+    null_d, null_l = F.lit(None).cast("double"), F.lit(None).cast("bigint")
+    changed = parts.filter(F.col("kind") == "changed").agg(F.sum("n").cast("double").alias("x")).select(
+        F.lit("changed").alias("kind"), F.lit(-1).alias("list"), F.lit(-1).alias("d"), "x", empty_v.alias("v"),
+        null_d.alias("cos"), null_l.alias("band_id"))
     sums = parts.filter(F.col("kind") == "sum")
-    counts = {r["list"]: int(r["n"]) for r in sums.groupBy("list").agg(F.sum("n").alias("n")).collect()}
-    cells = (sums.select("list", F.posexplode("v").alias("d", "x"))
-             .groupBy("list", "d").agg(F.sum("x").alias("x")).collect())
+    counts = sums.groupBy("list").agg(F.sum("n").cast("double").alias("x")).select(
+        F.lit("count").alias("kind"), "list", F.lit(-1).alias("d"), "x", empty_v.alias("v"),
+        null_d.alias("cos"), null_l.alias("band_id"))
+    cells = (sums.select("list", F.posexplode("v").alias("d", "x")).groupBy("list", "d").agg(F.sum("x").alias("x"))
+             .select(F.lit("cell").alias("kind"), "list", F.col("d").cast("int").alias("d"), "x", empty_v.alias("v"),
+                     null_d.alias("cos"), null_l.alias("band_id")))
+    cands = (parts.filter(F.col("kind") == "far").orderBy("cos", "band_id").limit(far)
+             .select(F.lit("far").alias("kind"), "list", F.lit(-1).alias("d"), null_d.alias("x"), "v", "cos",
+                     "band_id"))
+    rows = changed.unionByName(counts).unionByName(cells).unionByName(cands).collect()
+    n_changed = int(sum(r["x"] or 0 for r in rows if r["kind"] == "changed"))
+    sizes = {r["list"]: int(r["x"]) for r in rows if r["kind"] == "count"}
     vecs: dict[int, dict[int, float]] = {}
-    for r in cells:
-        vecs.setdefault(r["list"], {})[r["d"]] = r["x"]
-    totals = {l: (counts[l], np.array([vecs[l][d] for d in range(len(vecs[l]))])) for l in counts}
-    candidates = parts.filter(F.col("kind") == "far").orderBy("cos", "band_id").limit(far).collect()
-    return changed, totals, candidates
+    for r in rows:
+        if r["kind"] == "cell":
+            vecs.setdefault(r["list"], {})[r["d"]] = r["x"]
+    totals = {l: (sizes[l], np.array([vecs[l][d] for d in range(len(vecs[l]))])) for l in sizes}
+    candidates = sorted((r for r in rows if r["kind"] == "far"), key=lambda r: (r["cos"], r["band_id"]))
+    return n_changed, totals, candidates
+
+
+def _seed_centroids(nonzero: DataFrame, k: int, seed: int) -> np.ndarray:
+    """Starting centroids from MLlib's cosine k-means (k-means|| seeding and
+    cheap RDD iterations), topped up with the vectors of smallest seeded hash
+    when it returns fewer than ``k`` centres."""
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.functions import array_to_vector
+
+    feats = nonzero.select(array_to_vector("v").alias("features"))
+    cents: list[np.ndarray] = []
+    if k > 1:
+        model = KMeans(k=k, distanceMeasure="cosine", seed=seed, maxIter=50).fit(feats)
+        cents = [np.asarray(c, dtype=np.float64) for c in model.clusterCenters()]
+        cents = [c / np.linalg.norm(c) for c in cents if np.linalg.norm(c) > 0]
+    if len(cents) < k:
+        h = F.md5(F.concat(F.lit(f"{seed}:ivf:"), F.col("band_id").cast("string")))
+        extra = nonzero.orderBy(h, "band_id").limit(k - len(cents)).collect()
+        cents += [np.asarray(r["v"], dtype=np.float64) for r in extra]
+    return np.vstack(cents[:k])
 
 
 def fit_ivf(vectors: DataFrame, lists: int = 100, max_iter: int = 300, seed: int = 42):
     """Spherical k-means to a fixed point: ``(assignment, centroids)``.
 
     ``assignment`` is ``(band_id, list)``, all-zero vectors in list -1.
-    Centroids start at the vectors with the smallest seeded hash. Each round
+    Centroids start from MLlib's cosine k-means. Each exact round
     assigns every vector to its most similar centroid (ties to the lower list)
     in one pass, and aggregates list sums, the number of vectors that changed
     list and re-seeding candidates; each centroid moves to the unit mean of
@@ -280,11 +315,9 @@ def fit_ivf(vectors: DataFrame, lists: int = 100, max_iter: int = 300, seed: int
     if n == 0:
         return zero, np.zeros((0, 0))
     k = min(lists, n)
-    h = F.md5(F.concat(F.lit(f"{seed}:ivf:"), F.col("band_id").cast("string")))
-    init = nonzero.orderBy(h, "band_id").limit(k).collect()
-    cents = np.vstack([np.asarray(r["v"], dtype=np.float64) for r in init])
+    cents = _seed_centroids(nonzero, k, seed)
     previous = None
-    for _ in range(max_iter):
+    for _round in range(max_iter):
         parts = nonzero.mapInPandas(_lloyd_pass(previous, cents, k), _PASS_SCHEMA).persist()
         changed, sums, far = _round_summary(parts, k)
         parts.unpersist()
