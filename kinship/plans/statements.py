@@ -372,3 +372,27 @@ VECTOR_PROFILE = "WITH " + VECTORS_CTE + f"""
 SELECT CAST(i - 1 AS INTEGER) AS dim, {VECTOR_PROFILE_NAMES}[i] AS name, avg(x) AS mean, stddev_pop(x) AS std,
        min(x) AS min, max(x) AS max
 FROM (SELECT unnest(features) AS x, generate_subscripts(features, 1) AS i FROM vectors) GROUP BY i"""
+
+PENDING_WORK = "WITH " + CATALOG_CTE + rf""",
+named AS (
+  SELECT line_no, band_id, band_name FROM catalog
+  WHERE band_id IS NOT NULL AND band_name IS NOT NULL AND regexp_matches(band_name, '[^\t\n\x0b\f\r\x{{85}}\p{{Z}}]')),
+first_candidates AS (SELECT * FROM named ORDER BY line_no LIMIT 10000),
+finished AS (SELECT DISTINCT band_id FROM similar_api)
+SELECT CAST(row_number() OVER (ORDER BY line_no) AS BIGINT) AS position, band_id, band_name
+FROM first_candidates WHERE band_id NOT IN (SELECT band_id FROM finished)"""
+
+FETCH_WORK_LIST = "WITH " + LINKAGE_CTE + r""",
+counts AS (SELECT band_id AS ma_band_id, count(*) AS n FROM band_releases GROUP BY band_id),
+bands AS (SELECT k.ma_band_id, coalesce(c.n, 0) AS n_releases FROM (SELECT DISTINCT ma_band_id FROM linkage) k
+          LEFT JOIN counts c USING (ma_band_id)),
+candidates AS (
+  SELECT row_number() OVER (ORDER BY n_releases DESC, ma_band_id) AS cand_pos, ma_band_id, n_releases FROM bands
+  QUALIFY cand_pos <= 10000),
+finished AS (
+  SELECT DISTINCT band_id FROM similar_pages
+  WHERE status = 200 AND NOT coalesce(contains(body, 'Just a moment'), false)
+    AND NOT coalesce(contains(body, 'challenge-platform'), false))
+SELECT CAST(row_number() OVER (ORDER BY cand_pos) AS BIGINT) AS position, ma_band_id, CAST(n_releases AS BIGINT) AS n_releases
+FROM candidates WHERE ma_band_id NOT IN (SELECT band_id FROM finished)
+QUALIFY position <= 10000"""

@@ -51,6 +51,8 @@ CASES = [
     ("pairwise_cosine", retrieval.pairwise_cosine, S.PAIRWISE_COSINE),
     ("similarity_stats", retrieval.similarity_stats, S.SIMILARITY_STATS),
     ("knn_all", retrieval.knn_all, S.KNN_ALL),
+    ("pending_work", labeling.pending_work, S.PENDING_WORK),
+    ("fetch_work_list", labeling.fetch_work_list, S.FETCH_WORK_LIST),
 ]
 
 
