@@ -396,3 +396,61 @@ finished AS (
 SELECT CAST(row_number() OVER (ORDER BY cand_pos) AS BIGINT) AS position, ma_band_id, CAST(n_releases AS BIGINT) AS n_releases
 FROM candidates WHERE ma_band_id NOT IN (SELECT band_id FROM finished)
 QUALIFY position <= 10000"""
+
+API_PARSED_CTE = r"""
+api_distinct AS (SELECT DISTINCT fetch_id, band_id, status, body FROM similar_api),
+api_parsed AS (
+  SELECT fetch_id, band_id, status, body,
+         CASE WHEN body IS NOT NULL AND json_valid(body) THEN body END AS j
+  FROM api_distinct),
+api_class AS (
+  SELECT fetch_id, band_id, status, j,
+    CASE WHEN status = 429 OR status >= 500 THEN 'retry'
+         WHEN status <> 200 THEN 'not_found'
+         WHEN j IS NULL THEN 'not_found'
+         WHEN json_type(j) = 'OBJECT' AND json_type(j, '$.error') IS NOT NULL
+              AND json_type(j, '$.error') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+              AND CAST(json_extract(j, '$.error') AS DOUBLE) = 29 THEN 'retry'
+         WHEN json_type(j) = 'OBJECT' AND json_type(j, '$.error') IS NOT NULL THEN 'not_found'
+         WHEN json_type(j) <> 'OBJECT' THEN 'not_found'
+         WHEN json_type(j, '$.similarartists.artist') IS NULL
+              OR json_type(j, '$.similarartists.artist') = 'NULL'
+              OR (json_type(j, '$.similarartists.artist') = 'ARRAY' AND json_array_length(j, '$.similarartists.artist') = 0)
+              OR (json_type(j, '$.similarartists.artist') = 'VARCHAR' AND json_extract_string(j, '$.similarartists.artist') = '')
+              OR (json_type(j, '$.similarartists.artist') = 'BOOLEAN' AND NOT CAST(json_extract(j, '$.similarartists.artist') AS BOOLEAN))
+              OR (json_type(j, '$.similarartists.artist') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+                  AND CAST(json_extract(j, '$.similarartists.artist') AS DOUBLE) = 0)
+              THEN 'empty'
+         ELSE 'ok' END AS class
+  FROM api_parsed)"""
+
+TRIAGE_API = "WITH " + API_PARSED_CTE + "\nSELECT fetch_id, band_id, class FROM api_class"
+
+JSON_EDGES = "WITH " + API_PARSED_CTE + rf""",
+elements AS (
+  SELECT fetch_id, band_id, CAST(i AS INTEGER) AS position,
+         json_extract(j, '$.similarartists.artist[' || i || ']') AS e
+  FROM api_class, range(0, CAST(json_array_length(j, '$.similarartists.artist') AS BIGINT)) AS r(i)
+  WHERE class = 'ok' AND json_type(j, '$.similarartists.artist') = 'ARRAY'),
+objects AS (SELECT * FROM elements WHERE json_type(e) = 'OBJECT'),
+fields AS (
+  SELECT fetch_id, band_id, position,
+    json_type(e, '$.name') AS name_t, json_type(e, '$.mbid') AS mbid_t, json_type(e, '$.match') AS match_t,
+    json_extract_string(e, '$.name') AS name_s, json_extract_string(e, '$.mbid') AS mbid_s,
+    json_extract_string(e, '$.match') AS match_s
+  FROM objects),
+values_ AS (
+  SELECT fetch_id, band_id, position,
+    CASE WHEN name_t IS NULL THEN '' WHEN name_t = 'VARCHAR' THEN regexp_replace(name_s, '^{WS}+|{WS}+$', '', 'g') END AS name,
+    CASE WHEN mbid_t IS NULL THEN '' WHEN mbid_t = 'VARCHAR' THEN regexp_replace(mbid_s, '^{WS}+|{WS}+$', '', 'g') END AS mbid,
+    CASE WHEN match_t IS NULL THEN 0.0
+         WHEN match_t IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(match_s AS DOUBLE)
+         WHEN match_t = 'BOOLEAN' THEN CASE WHEN match_s = 'true' THEN 1.0 ELSE 0.0 END
+         WHEN match_t = 'VARCHAR' AND regexp_matches(regexp_replace(match_s, '^{WS}+|{WS}+$', '', 'g'),
+              '^[+-]?(([0-9](_?[0-9])*)?\.?[0-9](_?[0-9])*([eE][+-]?[0-9]+)?|[0-9]+\.|(?i:nan|inf|infinity))$')
+              THEN TRY_CAST(replace(regexp_replace(match_s, '^{WS}+|{WS}+$', '', 'g'), '_', '') AS DOUBLE)
+    END AS match
+  FROM fields),
+spoiled AS (SELECT DISTINCT fetch_id FROM values_ WHERE name IS NULL OR mbid IS NULL OR match IS NULL)
+SELECT fetch_id, band_id, position, name, round_even(match, 6) AS match, mbid FROM values_
+WHERE fetch_id NOT IN (SELECT fetch_id FROM spoiled) AND name <> ''"""

@@ -53,6 +53,8 @@ CASES = [
     ("knn_all", retrieval.knn_all, S.KNN_ALL),
     ("pending_work", labeling.pending_work, S.PENDING_WORK),
     ("fetch_work_list", labeling.fetch_work_list, S.FETCH_WORK_LIST),
+    ("triage_api", labeling.triage_api, S.TRIAGE_API),
+    ("json_edges", labeling.json_edges, S.JSON_EDGES),
 ]
 
 
