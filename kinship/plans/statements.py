@@ -426,7 +426,7 @@ api_class AS (
 
 TRIAGE_API = "WITH " + API_PARSED_CTE + "\nSELECT fetch_id, band_id, class FROM api_class"
 
-JSON_EDGES = "WITH " + API_PARSED_CTE + rf""",
+JSON_EDGES_CTE = API_PARSED_CTE + rf""",
 elements AS (
   SELECT fetch_id, band_id, CAST(i AS INTEGER) AS position,
          json_extract(j, '$.similarartists.artist[' || i || ']') AS e
@@ -451,6 +451,46 @@ values_ AS (
               THEN TRY_CAST(replace(regexp_replace(match_s, '^{WS}+|{WS}+$', '', 'g'), '_', '') AS DOUBLE)
     END AS match
   FROM fields),
-spoiled AS (SELECT DISTINCT fetch_id FROM values_ WHERE name IS NULL OR mbid IS NULL OR match IS NULL)
-SELECT fetch_id, band_id, position, name, round_even(match, 6) AS match, mbid FROM values_
-WHERE fetch_id NOT IN (SELECT fetch_id FROM spoiled) AND name <> ''"""
+spoiled AS (SELECT DISTINCT fetch_id FROM values_ WHERE name IS NULL OR mbid IS NULL OR match IS NULL),
+json_edges AS (
+  SELECT fetch_id, band_id, position, name, round_even(match, 6) AS match, mbid FROM values_
+  WHERE fetch_id NOT IN (SELECT fetch_id FROM spoiled) AND name <> '')"""
+
+JSON_EDGES = "WITH " + JSON_EDGES_CTE + "\nSELECT fetch_id, band_id, position, name, match, mbid FROM json_edges"
+
+NAME_INDEX_CTE = rf"""
+name_index AS (
+  SELECT name_key, arg_min(band_id, line_no) AS band_id FROM (
+    SELECT line_no, band_id, lower(regexp_replace(band_name, '^{WS}+|{WS}+$', '', 'g')) AS name_key
+    FROM catalog WHERE band_id IS NOT NULL AND band_name IS NOT NULL
+      AND regexp_matches(band_name, '[^\t\n\x0b\f\r\x{{85}}\p{{Z}}]'))
+  GROUP BY name_key)"""
+
+RESOLVED_CTE = CATALOG_CTE + "," + NAME_INDEX_CTE + "," + JSON_EDGES_CTE + rf""",
+resolved AS (
+  SELECT e.fetch_id, e.band_id, e.name AS similar_name, n.band_id AS similar_band_id, e.match AS match_score
+  FROM json_edges e LEFT JOIN name_index n ON n.name_key = lower(regexp_replace(e.name, '^{WS}+|{WS}+$', '', 'g'))),
+finishing AS (SELECT band_id, min(fetch_id) AS fetch_id FROM similar_api GROUP BY band_id),
+sent AS (SELECT DISTINCT fetch_id, band_name FROM similar_api),
+api_edges AS (
+  SELECT r.band_id, s.band_name, r.similar_name, r.similar_band_id, r.match_score
+  FROM resolved r JOIN finishing f ON f.fetch_id = r.fetch_id JOIN sent s ON s.fetch_id = r.fetch_id)"""
+
+RESOLVE_NEIGHBOUR_NAMES = "WITH " + RESOLVED_CTE + \
+    "\nSELECT fetch_id, band_id, similar_name, similar_band_id, match_score FROM resolved"
+
+INGEST_API_LABELS = "WITH " + RESOLVED_CTE + \
+    "\nSELECT band_id, band_name, similar_name, similar_band_id, match_score FROM api_edges"
+
+HELDOUT_TOP_K = "WITH " + RESOLVED_CTE + r"""
+SELECT DISTINCT band_id, similar_band_id FROM (
+  SELECT band_id, similar_band_id,
+         row_number() OVER (PARTITION BY band_id ORDER BY match_score DESC NULLS LAST, similar_band_id) AS r
+  FROM api_edges WHERE similar_band_id IS NOT NULL) WHERE r <= 10"""
+
+HELDOUT_STATS = "WITH " + RESOLVED_CTE + r"""
+SELECT count(*) AS n_edges, count(DISTINCT band_id) AS n_sources,
+       CASE WHEN count(DISTINCT band_id) > 0 THEN count(*) / count(DISTINCT band_id) END AS edges_per_source,
+       count(similar_band_id) AS n_resolved,
+       CASE WHEN count(*) > 0 THEN 100.0 * count(similar_band_id) / count(*) END AS pct_resolved
+FROM api_edges"""

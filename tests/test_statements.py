@@ -55,6 +55,10 @@ CASES = [
     ("fetch_work_list", labeling.fetch_work_list, S.FETCH_WORK_LIST),
     ("triage_api", labeling.triage_api, S.TRIAGE_API),
     ("json_edges", labeling.json_edges, S.JSON_EDGES),
+    ("resolve_neighbour_names", labeling.resolve_neighbour_names, S.RESOLVE_NEIGHBOUR_NAMES),
+    ("ingest_api_labels", labeling.ingest_api_labels, S.INGEST_API_LABELS),
+    ("heldout_top_k", labeling.heldout_top_k, S.HELDOUT_TOP_K),
+    ("heldout_stats", labeling.heldout_stats, S.HELDOUT_STATS),
 ]
 
 
