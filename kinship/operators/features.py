@@ -111,17 +111,20 @@ def binary_flag(c: str, positive: str = "major", ignore_case: bool = False):
 
 
 def build_vectors(features: DataFrame, genres: DataFrame | None, precision: str = "double",
-                  ignore_case_scale: bool = False, genre_always: bool = False) -> tuple[DataFrame, DataFrame]:
+                  ignore_case_scale: bool = False, genre_always: bool = False,
+                  scaler: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Feature vectors ``(band_id, features)`` and the one-row scaler they used.
 
     Layout: 7 z-scores, 12 key indicators, 1 major flag, then 50 genre
     indicators. ``genres`` is ``(band_id, genre)`` of the last non-empty genre
     per band. Unless ``genre_always``, the genre block is left out when no kept
     band has a genre; that decision is a one-row aggregate joined back by
-    broadcast, so the plan stays lazy.
+    broadcast, so the plan stays lazy. A ``scaler`` already fitted on the
+    same complete bands may be passed in.
     """
     complete = drop_incomplete(features)
-    scaler = fit_scaler(complete, precision=precision)
+    if scaler is None:
+        scaler = fit_scaler(complete, precision=precision)
     z = standardize(complete, scaler, precision=precision)
     dtype = "float" if precision == "float" else "double"
     base = F.concat(

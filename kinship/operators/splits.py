@@ -83,11 +83,12 @@ def _stratifiable(counts: dict[str, int], take: int) -> bool:
     return min(counts.values()) >= 2 and take >= len(counts) and n - take >= len(counts)
 
 
-def _take(strata: DataFrame, take: int, stratified: bool, seed: int, stage: str) -> DataFrame:
+def _take(strata: DataFrame, take: int, stratified: bool, seed: int, stage: str,
+          counts: dict[str, int] | None = None) -> DataFrame:
     """``(band_id, picked)``: ``take`` members chosen by seeded hash, per-stratum
-    quotas when ``stratified``."""
+    quotas when ``stratified`` (from ``counts`` when already known)."""
     if stratified:
-        quotas = largest_remainder(_counts(strata), take)
+        quotas = largest_remainder(counts if counts is not None else _counts(strata), take)
         qt = strata.sparkSession.createDataFrame(list(quotas.items()), "stratum string, quota bigint")
         r = ranked(strata, "stratum", "band_id", seed, stage).join(F.broadcast(qt), "stratum")
         return r.select("band_id", (F.col("pos") <= F.col("quota")).alias("picked"))
@@ -116,12 +117,13 @@ def assign_sources(strata: DataFrame, seed: int = 42, holdout: float = 0.3) -> D
     s1 = collapse_rare(strata)
     c1 = _counts(s1)
     strat1 = _stratifiable(c1, h)
-    first = _take(s1, h, strat1, seed, "holdout")
+    first = materialize(_take(s1, h, strat1, seed, "holdout", c1), "split-holdout")
     held = s1.join(first.filter("picked").select("band_id"), "band_id", "left_semi")
     n_test = math.ceil(h / 2)
     s2 = collapse_rare(held)
-    strat2 = strat1 and _stratifiable(_counts(s2), n_test)
-    second = _take(s2, n_test, strat2, seed, "test")
+    c2 = _counts(s2)
+    strat2 = strat1 and _stratifiable(c2, n_test)
+    second = _take(s2, n_test, strat2, seed, "test", c2)
     return (first.join(second.withColumnRenamed("picked", "to_test"), "band_id", "left")
             .select("band_id", F.when(~F.col("picked"), "train").when(F.col("to_test"), "test")
                     .otherwise("val").alias("split")))

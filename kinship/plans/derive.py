@@ -123,36 +123,22 @@ def genres(spark: SparkSession, base: str, skip_empty: bool) -> DataFrame:
 
 
 def vectors_and_scaler(spark: SparkSession, base: str, model_path: bool = False):
-    """Vectors and the one-row scaler that standardized them, both written once.
+    """Vectors and the one-row scaler that standardized them, both written once;
+    the vectors are built against the written scaler.
 
     ``model_path`` selects the training variant: single precision, a
     case-insensitive major flag and an always-present genre block.
     """
     tag = "model_" if model_path else ""
-
-    def build():
-        return build_vectors(spark, base, model_path)
-
-    cache: dict = {}
-
-    def part(i):
-        if "pair" not in cache:
-            cache["pair"] = build()
-        return cache["pair"][i]
-
-    scaler = stage(spark, base, tag + "scaler", lambda: part(1))
-    vecs = stage(spark, base, tag + "vectors", lambda: part(0))
+    precision = "float" if model_path else "double"
+    scaler = stage(spark, base, tag + "scaler", lambda: FE.fit_scaler(
+        FE.drop_incomplete(band_features(spark, base)), precision=precision))
+    vecs = stage(spark, base, tag + "vectors", lambda: FE.build_vectors(
+        band_features(spark, base), genres(spark, base, skip_empty=True), precision=precision,
+        ignore_case_scale=model_path, genre_always=model_path, scaler=scaler)[0])
     return vecs, scaler
 
 
-def build_vectors(spark: SparkSession, base: str, model_path: bool):
-    feats = band_features(spark, base)
-    g = genres(spark, base, skip_empty=True)
-    if model_path:
-        return FE.build_vectors(feats, g, precision="float", ignore_case_scale=True, genre_always=True)
-    return FE.build_vectors(feats, g)
-
-
 def vectors(spark: SparkSession, base: str) -> DataFrame:
     """``(band_id, features array<double>)``: standardized 70-wide vectors."""
     return vectors_and_scaler(spark, base)[0]
