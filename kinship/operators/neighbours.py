@@ -114,10 +114,75 @@ def knn_tiled(queries: DataFrame, corpus: DataFrame, k: int = 10, block_rows: in
     return rank_neighbours(tiles, k)
 
 
+def _top_rows(sims: np.ndarray, keyed: np.ndarray, src: np.ndarray, dst: np.ndarray, k: int):
+    """Top-k columns of each row of ``keyed`` by (rounded cosine desc, id asc)."""
+    take = min(k, len(dst))
+    out_src, out_dst, out_sim = [], [], []
+    for i in range(len(src)):
+        row = keyed[i]
+        if len(row) > 4 * take:
+            cand = np.argpartition(-row, take - 1)[:take]
+            cand = np.nonzero(row >= row[cand].min())[0]
+        else:
+            cand = np.arange(len(row))
+        order = cand[np.lexsort((dst[cand], -row[cand]))][:take]
+        order = order[np.isfinite(row[order])]
+        out_src.append(np.full(len(order), src[i], dtype=np.int64))
+        out_dst.append(dst[order])
+        out_sim.append(sims[i, order])
+    return out_src, out_dst, out_sim
+
+
+def _symmetric_tile(k: int):
+    def run(key, left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        diagonal = key[0] == key[1]
+        if left.empty or (right.empty and not diagonal):
+            return pd.DataFrame({"source_band_id": pd.Series([], dtype="int64"),
+                                 "predicted_band_id": pd.Series([], dtype="int64"),
+                                 "cosine_similarity": pd.Series([], dtype="float64")})
+        lids = left["band_id"].to_numpy(dtype=np.int64)
+        lm = np.vstack(left["v"].to_numpy()).astype(np.float64)
+        if diagonal:
+            rids, rm = lids, lm
+        else:
+            rids = right["band_id"].to_numpy(dtype=np.int64)
+            rm = np.vstack(right["v"].to_numpy()).astype(np.float64)
+        sims = lm @ rm.T
+        keyed = np.round(sims, RANK_DECIMALS)
+        keyed[lids[:, None] == rids[None, :]] = -np.inf
+        a, b, c = _top_rows(sims, keyed, lids, rids, k)
+        if not diagonal:
+            a2, b2, c2 = _top_rows(sims.T, keyed.T, rids, lids, k)
+            a, b, c = a + a2, b + b2, c + c2
+        return pd.DataFrame({"source_band_id": np.concatenate(a), "predicted_band_id": np.concatenate(b),
+                             "cosine_similarity": np.concatenate(c)})
+    return run
+
+
+def knn_self_tiled(u: DataFrame, k: int = 10, block_rows: int = 2048) -> DataFrame:
+    """Exact top-k of every row of ``u`` against all other rows, with symmetric tiles.
+
+    Rows are hashed into ``nb`` blocks; only tiles (i, j) with i <= j are
+    formed, and each off-diagonal tile ranks both ways (i against j and j
+    against i) from one matrix product. A vector is copied to ``nb`` tiles
+    instead of ``2 nb``, and the products are computed once per pair of blocks.
+    """
+    nb = _block_count(u.count(), block_rows)
+    blk = F.pmod(F.xxhash64("band_id"), F.lit(nb)).cast("int")
+    x = u.select("band_id", "v", blk.alias("b"))
+    left = x.select(F.col("b").alias("lo"), F.explode(F.sequence(F.col("b"), F.lit(nb - 1))).alias("hi"),
+                    "band_id", "v")
+    lower = F.when(F.col("b") > 0, F.sequence(F.lit(0), F.col("b") - 1)).otherwise(F.array().cast("array<int>"))
+    right = x.select(F.explode(lower).alias("lo"), F.col("b").alias("hi"),
+                     (F.col("band_id") + F.lit(0)).alias("band_id"), F.transform("v", lambda t: t).alias("v"))
+    tiles = (left.groupBy("lo", "hi").cogroup(right.groupBy("lo", "hi"))
+             .applyInPandas(_symmetric_tile(k), _TILE_SCHEMA))
+    return rank_neighbours(tiles, k)
+
+
 def knn_all(vectors: DataFrame, k: int = 10, block_rows: int = 2048) -> DataFrame:
     """Top-k neighbours of every band by cosine; a band never lists itself."""
-    u = unit_vectors(vectors)
-    return knn_tiled(u, u, k, block_rows)
+    return knn_self_tiled(unit_vectors(vectors), k, block_rows)
 
 
 def knn_queries(query_ids: DataFrame, vectors: DataFrame, k: int = 10, block_rows: int = 2048) -> DataFrame:
