@@ -219,30 +219,39 @@ def similarity_stats(cosines: DataFrame, floor: float = -1.0, tol: float = 1e-12
 
 def similarity_stats_tiled(vectors: DataFrame, floor: float = -1.0, tol: float = 1e-12,
                            block_rows: int = 2048) -> DataFrame:
-    """``similarity_stats`` of all off-diagonal cosines, with per-tile partials:
-    each tile reduces its block product to (n, sum, min, max) before the shuffle."""
+    """``similarity_stats`` of all off-diagonal cosines, from symmetric tiles:
+    each tile (i, j), i <= j, reduces its block product to (n, sum, min, max)
+    before the shuffle, counting an off-diagonal tile's cosines once for each
+    direction of the ordered pairs."""
     u = unit_vectors(vectors)
-    n = _block_count(u.count(), block_rows)
-    blk = F.pmod(F.xxhash64("band_id"), F.lit(n)).cast("int")
-    q = u.select(blk.alias("qb"), F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("cb"), "band_id", "v")
-    c = u.select(F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("qb"), blk.alias("cb"),
-                 (F.col("band_id") + F.lit(0)).alias("band_id"), F.transform("v", lambda x: x).alias("v"))
+    nb = _block_count(u.count(), block_rows)
+    blk = F.pmod(F.xxhash64("band_id"), F.lit(nb)).cast("int")
+    x = u.select("band_id", "v", blk.alias("b"))
+    left = x.select(F.col("b").alias("lo"), F.explode(F.sequence(F.col("b"), F.lit(nb - 1))).alias("hi"),
+                    "band_id", "v")
+    lower = F.when(F.col("b") > 0, F.sequence(F.lit(0), F.col("b") - 1)).otherwise(F.array().cast("array<int>"))
+    right = x.select(F.explode(lower).alias("lo"), F.col("b").alias("hi"),
+                     (F.col("band_id") + F.lit(0)).alias("band_id"), F.transform("v", lambda t: t).alias("v"))
     lo = floor + tol
+    nothing = pd.DataFrame({"n": [0], "s": [0.0], "mn": [np.nan], "mx": [np.nan]})
 
-    def tile(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
-        if a.empty or b.empty:
-            return pd.DataFrame({"n": [0], "s": [0.0], "mn": [np.nan], "mx": [np.nan]})
+    def tile(key, a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
+        diagonal = key[0] == key[1]
+        if a.empty or (b.empty and not diagonal):
+            return nothing
         am = np.vstack(a["v"].to_numpy()).astype(np.float64)
-        bm = np.vstack(b["v"].to_numpy()).astype(np.float64)
+        bm = am if diagonal else np.vstack(b["v"].to_numpy()).astype(np.float64)
+        ids_b = a["band_id"].to_numpy() if diagonal else b["band_id"].to_numpy()
         sims = am @ bm.T
-        mask = (a["band_id"].to_numpy()[:, None] != b["band_id"].to_numpy()[None, :]) & (sims > lo)
+        mask = (a["band_id"].to_numpy()[:, None] != ids_b[None, :]) & (sims > lo)
         vals = sims[mask]
         if vals.size == 0:
-            return pd.DataFrame({"n": [0], "s": [0.0], "mn": [np.nan], "mx": [np.nan]})
-        return pd.DataFrame({"n": [int(vals.size)], "s": [float(vals.sum())],
+            return nothing
+        times = 1 if diagonal else 2
+        return pd.DataFrame({"n": [times * int(vals.size)], "s": [times * float(vals.sum())],
                              "mn": [float(vals.min())], "mx": [float(vals.max())]})
 
-    parts = q.groupBy("qb", "cb").cogroup(c.groupBy("qb", "cb")).applyInPandas(
+    parts = left.groupBy("lo", "hi").cogroup(right.groupBy("lo", "hi")).applyInPandas(
         tile, "n bigint, s double, mn double, mx double")
     total = F.sum("n")
     return parts.agg(total.alias("n"), F.min(F.when(F.col("n") > 0, F.col("mn"))).alias("min"),
