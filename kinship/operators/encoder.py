@@ -185,6 +185,7 @@ def _train_shard(params: dict, adam: dict, lr: float, temperature: float, dropou
         st = {k: (v.copy() if isinstance(v, np.ndarray) else v) for k, v in adam.items()}
         rng = np.random.default_rng([seed, epoch, shard])
         batches = 0
+        loss_sum = 0.0
         for _, grp in pdf.sort_values(["batch", "band_id_a", "band_id_b", "occurrence"]).groupby("batch", sort=True):
             a = np.vstack(grp["anchor"].to_numpy()).astype(np.float64)
             b = np.vstack(grp["positive"].to_numpy()).astype(np.float64)
@@ -192,7 +193,8 @@ def _train_shard(params: dict, adam: dict, lr: float, temperature: float, dropou
             mlp.update_running(p, sa)
             eb, cb, sb = mlp.forward(p, b, split, training=True, dropout=dropout, rng=rng)
             mlp.update_running(p, sb)
-            _, dea, deb = mlp.info_nce(ea, eb, temperature)
+            loss, dea, deb = mlp.info_nce(ea, eb, temperature)
+            loss_sum += loss
             ga = mlp.backward(p, ca, dea)
             gb = mlp.backward(p, cb, deb)
             grads = {k: ga[k] + gb[k] for k in ga}
@@ -203,33 +205,38 @@ def _train_shard(params: dict, adam: dict, lr: float, temperature: float, dropou
             key = k if k in p and not k.startswith(("m.", "v.")) else "adam." + k
             rows.append((shard, key, list(v.shape), v.ravel().tolist(), batches))
         rows.append((shard, "adam.t", [], [float(st.get("t", 0))], batches))
+        rows.append((shard, "metric.train_loss", [], [loss_sum / batches if batches else 0.0], batches))
         return pd.DataFrame(rows, columns=["shard", "name", "shape", "values", "n_batches"])
     return run
 
 
-def average_states(states: DataFrame) -> tuple[dict, dict]:
+def average_states(states: DataFrame) -> tuple[dict, dict, dict]:
     """Batch-weighted mean of the shards' parameters, moments and batch-norm
     statistics, reduced by a Spark aggregate per array element; one copy of the
     model reaches the driver however many shards there are. The Adam step count
-    is the largest of the shards'."""
+    is the largest of the shards'. Metrics (the mean training loss of the
+    epoch's batches) are averaged the same way."""
     active = states.filter(F.col("n_batches") > 0)
     w = F.col("n_batches").cast("double")
     cells = active.select("name", "shape", w.alias("w"), F.posexplode("values").alias("i", "x"))
     means = cells.groupBy("name", "i").agg((F.sum(F.col("x") * F.col("w")) / F.sum("w")).alias("x"),
                                           F.max("x").alias("mx"), F.first("shape").alias("shape"))
-    params, adam, parts = {}, {}, {}
+    params, adam, metrics, parts = {}, {}, {}, {}
     for r in means.collect():
         parts.setdefault(r["name"], (r["shape"], {}))[1][r["i"]] = (r["x"], r["mx"])
     for name, (shape, cells_) in parts.items():
         if name == "adam.t":
             adam["t"] = int(round(cells_[0][1]))
             continue
+        if name.startswith("metric."):
+            metrics[name[7:]] = float(cells_[0][0])
+            continue
         arr = np.array([cells_[i][0] for i in range(len(cells_))], dtype=np.float64).reshape(tuple(shape))
         if name.startswith("adam."):
             adam[name[5:]] = arr
         else:
             params[name] = arr
-    return params, adam
+    return params, adam, metrics
 
 
 def fit_encoder(train_examples: DataFrame, val_examples: DataFrame, input_dim: int, *,
@@ -268,10 +275,10 @@ def fit_encoder(train_examples: DataFrame, val_examples: DataFrame, input_dim: i
         dealt = batched.withColumn("shard", F.pmod(F.col("batch"), F.lit(shards)).cast("int"))
         states = dealt.groupBy("shard").applyInPandas(
             _train_shard(params, adam, rate, temperature, dropout, seed, epoch), _STATE_SCHEMA)
-        new_params, new_adam = average_states(states)
+        new_params, new_adam, metrics = average_states(states)
         if new_params:
             params, adam = new_params, new_adam
-        train_loss = model_loss(batched, params, temperature)
+        train_loss = metrics.get("train_loss")
         val_loss = model_loss(val_batched, params, temperature)
         improved = val_loss is not None and val_loss < best_loss
         if improved:
