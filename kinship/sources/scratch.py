@@ -14,15 +14,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder; an error when the session names none."""
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+    """The session's checkpoint folder.
+
+    Read from the session (``spark.checkpoint.dir``). When it is unset and the
+    session runs in local mode, where every task shares one machine, a fresh
+    local folder is taken; on a cluster an unset folder is an error, since
+    scratch tables must live on storage that outlives an executor.
+    """
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError("set spark.checkpoint.dir (a shared folder) before running jobs that write scratch tables")
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    return root
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir (a shared folder) before running jobs that write scratch tables")
+        import tempfile
+        root = tempfile.mkdtemp(prefix="kinship-scratch-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
+    return sc.getCheckpointDir() or root
 
 
 def new_scratch(spark: SparkSession, label: str) -> str:
