@@ -1,7 +1,7 @@
 """Record linkage from catalogue bands to registry artists through band-page urls.
 
 Every "first"/"preferred" choice is a ``min`` over a struct whose leading
-fields encode the preference. That is a hash aggregate with map-side partial
+fields encode the preference. That is an aggregate with map-side partial
 aggregation, so a band id repeated on a third of all links is combined before
 the shuffle instead of being sorted inside one window task.
 """

@@ -150,8 +150,8 @@ def test_pair_and_edge_stats(spark, base, tables):
     assert [(r["similar_band_id"], r["similar_band_name"], r["n"]) for r in top] == [(k[0], k[1], n) for k, n in want]
 
 
-def _reference_json_entries(body):
-    """Entries of one response as the label source reads them, or None when it yields nothing."""
+def _python_json_entries(body):
+    """Entries of one response read with the json module, or None when the response yields nothing."""
     try:
         data = json.loads(body)
     except (TypeError, ValueError):
@@ -188,7 +188,7 @@ def test_json_edges_against_python(spark, base):
         seen.add(key)
         if r["status"] != 200:
             continue
-        entries = _reference_json_entries(r["body"])
+        entries = _python_json_entries(r["body"])
         for pos, name, match, mbid in entries or []:
             want.append((r["fetch_id"], r["band_id"], pos, name, match, mbid))
     got = [tuple(x) for x in LB.json_edges(spark, base).collect()]
