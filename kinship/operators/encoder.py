@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from kinship.functions import mlp
 from kinship.functions.vectors import l2_normalize
+from kinship.operators.splits import ranked
 from kinship.sources.scratch import materialize
 
 GENRE_SPLIT = 20
@@ -54,18 +55,22 @@ def with_occurrence(pairs: DataFrame) -> DataFrame:
 
 
 def assign_batches(pairs: DataFrame, size: int = 256, epoch: int = 0, training: bool = False,
-                   seed: int = 0) -> DataFrame:
+                   seed: int = 0, n_rows: int | None = None) -> DataFrame:
     """``pairs`` with ``epoch`` and ``batch``.
 
     Evaluation: input order (band_id_a, band_id_b, occurrence), batch =
     (position - 1) div size, the short last batch kept. Training: a seeded
-    permutation per epoch; rows beyond the last full batch are dropped.
+    permutation per epoch; rows beyond the last full batch are dropped
+    (``n_rows``, the row count, is counted when not given).
     """
     p = pairs if "occurrence" in pairs.columns else with_occurrence(pairs)
     if training:
-        key = F.md5(F.concat_ws(":", F.lit(seed), F.lit(epoch), "band_id_a", "band_id_b", "occurrence"))
-        pos = global_positions(p.withColumn("_k", key), [F.col("_k")]).drop("_k")
-        n = pos.count()
+        # A seeded permutation: ranks by a hash of (seed, epoch, pair), computed
+        # inside hash buckets with bucket offsets; deterministic, so nothing
+        # needs to be written to keep positions stable.
+        keyed = p.withColumn("_k", F.concat_ws(":", "band_id_a", "band_id_b", "occurrence"))
+        pos = ranked(keyed, None, "_k", seed, f"batches-{epoch}").drop("_k")
+        n = p.count() if n_rows is None else n_rows
         keep = (n // size) * size
         pos = pos.filter(F.col("pos") <= keep)
     else:
@@ -221,17 +226,17 @@ def average_states(states: DataFrame) -> tuple[dict, dict, dict]:
     cells = active.select("name", "shape", w.alias("w"), F.posexplode("values").alias("i", "x"))
     means = cells.groupBy("name", "i").agg((F.sum(F.col("x") * F.col("w")) / F.sum("w")).alias("x"),
                                           F.max("x").alias("mx"), F.first("shape").alias("shape"))
-    params, adam, metrics, parts = {}, {}, {}, {}
-    for r in means.collect():
-        parts.setdefault(r["name"], (r["shape"], {}))[1][r["i"]] = (r["x"], r["mx"])
-    for name, (shape, cells_) in parts.items():
+    params, adam, metrics = {}, {}, {}
+    table = means.toArrow().to_pandas().sort_values(["name", "i"])
+    for name, grp in table.groupby("name", sort=False):
         if name == "adam.t":
-            adam["t"] = int(round(cells_[0][1]))
+            adam["t"] = int(round(float(grp["mx"].iloc[0])))
             continue
         if name.startswith("metric."):
-            metrics[name[7:]] = float(cells_[0][0])
+            metrics[name[7:]] = float(grp["x"].iloc[0])
             continue
-        arr = np.array([cells_[i][0] for i in range(len(cells_))], dtype=np.float64).reshape(tuple(shape))
+        shape = tuple(int(d) for d in grp["shape"].iloc[0])
+        arr = grp["x"].to_numpy(dtype=np.float64).reshape(shape)
         if name.startswith("adam."):
             adam[name[5:]] = arr
         else:
@@ -262,7 +267,8 @@ def fit_encoder(train_examples: DataFrame, val_examples: DataFrame, input_dim: i
     params = mlp.init_params(input_dim, split, hidden, embed, seed)
     adam: dict = {}
     train = materialize(with_occurrence(train_examples), "train-examples")
-    shards = max(shards, -(-train.count() // max_pairs_per_shard))
+    n_train = train.count()
+    shards = max(shards, -(-n_train // max_pairs_per_shard))
     val_batched = materialize(assign_batches(val_examples, batch_size, 0, training=False), "val-batches")
     if val_batched.isEmpty():
         raise ValueError("the validation set is empty: training cannot select an epoch")
@@ -271,7 +277,7 @@ def fit_encoder(train_examples: DataFrame, val_examples: DataFrame, input_dim: i
     for epoch in range(1, max_epochs + 1):
         rate = mlp.cosine_lr(epoch, lr, 1e-6, max_epochs)
         noisy = add_noise(train, noise, seed, epoch)
-        batched = assign_batches(noisy, batch_size, epoch, training=True, seed=seed)
+        batched = assign_batches(noisy, batch_size, epoch, training=True, seed=seed, n_rows=n_train)
         dealt = batched.withColumn("shard", F.pmod(F.col("batch"), F.lit(shards)).cast("int"))
         states = dealt.groupBy("shard").applyInPandas(
             _train_shard(params, adam, rate, temperature, dropout, seed, epoch), _STATE_SCHEMA)
