@@ -89,14 +89,20 @@ def scaler_table(scaler_row: DataFrame, cols: list[str] = vocab.NUMERIC_FEATURES
 
 def standardize(complete: DataFrame, scaler_row: DataFrame, key: str = "ma_band_id",
                 cols: list[str] = vocab.NUMERIC_FEATURES, precision: str = "double") -> DataFrame:
-    """``(x - mean) / scale`` per column, joined to the broadcast one-row scaler."""
-    j = complete.crossJoin(F.broadcast(scaler_row))
+    """``(x - mean) / scale`` per column.
+
+    The one-row scaler (two numbers per column) is read once and applied as
+    literals, so the projection stays a narrow, code-generated map.
+    """
+    row = scaler_row.first()
     out = [F.col(key)]
     for c in cols:
         x = F.col(c).cast(precision)
-        out.append(((x - F.col(f"{c}__mean")) / F.col(f"{c}__scale")).cast(precision).alias(c))
+        mean = F.lit(row[f"{c}__mean"]).cast(precision)
+        scale = F.lit(row[f"{c}__scale"]).cast(precision)
+        out.append(((x - mean) / scale).cast(precision).alias(c))
     rest = [c for c in complete.columns if c not in cols and c != key]
-    return j.select(*out, *rest)
+    return complete.select(*out, *rest)
 
 
 def one_hot(c: str, classes: list[str] = vocab.PITCH_CLASSES):
@@ -118,9 +124,9 @@ def build_vectors(features: DataFrame, genres: DataFrame | None, precision: str
     Layout: 7 z-scores, 12 key indicators, 1 major flag, then 50 genre
     indicators. ``genres`` is ``(band_id, genre)`` of the last non-empty genre
     per band. Unless ``genre_always``, the genre block is left out when no kept
-    band has a genre; that decision is a one-row aggregate joined back by
-    broadcast, so the plan stays lazy. A ``scaler`` already fitted on the
-    same complete bands may be passed in.
+    band has a genre; that decision is one boolean aggregate read before the
+    projection is built. A ``scaler`` already fitted on the same complete
+    bands may be passed in.
     """
     complete = drop_incomplete(features)
     if scaler is None:
@@ -140,7 +146,6 @@ def build_vectors(features: DataFrame, genres: DataFrame | None, precision: str
     gvec = G.multi_hot("tags").cast(f"array<{dtype}>")
     if genre_always:
         return withg.select("band_id", F.concat(base, gvec).alias("features")), scaler
-    flag = withg.agg(F.max(F.col("tags").isNotNull().cast("int")).alias("any_genre"))
-    j = withg.crossJoin(F.broadcast(flag))
-    vec = F.when(F.col("any_genre") == 1, F.concat(base, gvec)).otherwise(base)
-    return j.select("band_id", vec.alias("features")), scaler
+    any_genre = withg.filter(F.col("tags").isNotNull()).limit(1).count() > 0
+    vec = F.concat(base, gvec) if any_genre else base
+    return withg.select("band_id", vec.alias("features")), scaler

@@ -1,7 +1,7 @@
 """Reports over the pipeline's tables, returned as small DataFrames.
 
-Each report is one aggregation (partial aggregates before any shuffle) or a
-cross join of one-row aggregates; exact medians use ``median``. Nothing is
+Each report is one aggregation (partial aggregates before any shuffle) or
+several one-row aggregates merged by a union; exact medians use ``median``. Nothing is
 collected: callers decide whether to show, write or assert on the rows.
 """
 
@@ -13,6 +13,18 @@ from pyspark.sql import functions as F
 from kinship.functions import vocab
 
 
+def one_row(*parts: DataFrame) -> DataFrame:
+    """Merge one-row aggregates with different columns into one row (a union
+    and a ``first`` per column, no join)."""
+    merged = parts[0]
+    for p in parts[1:]:
+        merged = merged.unionByName(p, allowMissingColumns=True)
+    cols = []
+    for p in parts:
+        cols += [c for c in p.columns if c not in cols]
+    return merged.agg(*[F.first(c, ignorenulls=True).alias(c) for c in cols])
+
+
 def _pct(num, den):
     return F.when(den > 0, F.lit(100.0) * num / den)
 
@@ -27,7 +39,7 @@ def linkage_coverage(catalog: DataFrame, linkage: DataFrame, sufficient: int = 3
     counted) against linked bands."""
     t = catalog.agg(F.count(F.lit(1)).alias("total"))
     m = linkage.agg(F.count(F.lit(1)).alias("matched"))
-    j = t.crossJoin(m)
+    j = one_row(t, m)
     verdict = (F.when(F.col("matched") >= sufficient, "sufficient")
                .when(F.col("matched") >= marginal, "marginal").otherwise("low"))
     return j.select("total", "matched", _pct(F.col("matched"), F.col("total")).alias("percent"),
@@ -43,7 +55,7 @@ def coverage_funnel(linkage: DataFrame, band_recordings: DataFrame, recording_fe
     recs = band_recordings.select(F.col("recording_mbid").alias("mbid")).distinct()
     matched = recs.join(recording_features.select("mbid"), "mbid", "left_semi") \
         .agg(F.count(F.lit(1)).alias("recordings_matched"))
-    j = linked.crossJoin(with_rec).crossJoin(with_feat).crossJoin(matched)
+    j = one_row(linked, with_rec, with_feat, matched)
     ex, good, marg = thresholds
     wf = F.col("with_features")
     verdict = (F.when(wf >= ex, "excellent").when(wf >= good, "good").when(wf >= marg, "marginal").otherwise("low"))
@@ -92,7 +104,7 @@ def pair_stats(pairs: DataFrame) -> DataFrame:
     bands = pairs.select(F.col("band_id_a").alias("b")).union(pairs.select(F.col("band_id_b").alias("b"))) \
         .agg(F.count_distinct("b").alias("n_bands"))
     deg = pairs.groupBy("band_id_a").agg(F.count(F.lit(1)).alias("d")).agg(*_degree_stats(pairs))
-    j = base.crossJoin(bands).crossJoin(deg)
+    j = one_row(base, bands, deg)
     return j.select("n_pairs", "n_sources", "n_targets", "n_bands", "degree_mean", "degree_median",
                     "degree_min", "degree_max", "degree_std", "score_mean", "score_median", "score_min", "score_max")
 
@@ -177,7 +189,7 @@ def training_readiness(split_pairs: DataFrame, vectors: DataFrame, max_batch: in
               .join(ids.withColumnRenamed("band_id", "band_id_b"), "band_id_b", "left_semi"))
     raw = split_pairs.agg(F.count(F.lit(1)).alias("n_raw"))
     per = usable.agg(*[F.count_if(F.col("split") == s).alias(f"n_{s}") for s in ("train", "val", "test")])
-    j = raw.crossJoin(per)
+    j = one_row(raw, per)
     return j.select("n_raw", "n_train", "n_val", "n_test", (F.col("n_raw") < 100).alias("warn_under_100"),
                     (F.col("n_raw") < 1000).alias("warn_under_1000"),
                     F.least(F.lit(max_batch).cast("bigint"), F.col("n_train")).alias("batch_size"),
@@ -186,7 +198,6 @@ def training_readiness(split_pairs: DataFrame, vectors: DataFrame, max_batch: in
 
 def split_stats(split_pairs: DataFrame) -> DataFrame:
     """Per split and in total: pairs, share, distinct sources and targets, out-degree stats."""
-    total = split_pairs.agg(F.count(F.lit(1)).alias("all"))
     tagged = split_pairs.select("band_id_a", "band_id_b", "split").union(
         split_pairs.select("band_id_a", "band_id_b", F.lit("total").alias("split")))
     base = tagged.groupBy("split").agg(F.count(F.lit(1)).alias("n_pairs"),
@@ -194,6 +205,8 @@ def split_stats(split_pairs: DataFrame) -> DataFrame:
                                        F.count_distinct("band_id_b").alias("n_targets"))
     deg = (tagged.groupBy("split", "band_id_a").agg(F.count(F.lit(1)).alias("d"))
            .groupBy("split").agg(*_degree_stats(tagged, sample_std=False)))
-    j = base.join(deg, "split").crossJoin(total)
-    return j.select("split", "n_pairs", (F.col("n_pairs") / F.col("all")).alias("share"), "n_sources", "n_targets",
+    j = base.join(deg, "split")
+    # At most four rows (three splits and the total): the window sees only them.
+    everything = F.max(F.when(F.col("split") == "total", F.col("n_pairs"))).over(Window.partitionBy())
+    return j.select("split", "n_pairs", (F.col("n_pairs") / everything).alias("share"), "n_sources", "n_targets",
                     "degree_mean", "degree_median", "degree_min", "degree_max")
