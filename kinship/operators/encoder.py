@@ -48,10 +48,20 @@ def global_positions(df: DataFrame, order: list, name: str = "pos") -> DataFrame
 
 
 def with_occurrence(pairs: DataFrame) -> DataFrame:
-    """Adds ``occurrence``: 1, 2, ... among rows repeating the same (a, b) pair."""
-    from pyspark.sql import Window
-    w = Window.partitionBy("band_id_a", "band_id_b").orderBy(F.lit(0))
-    return pairs.select("*", F.row_number().over(w).alias("occurrence"))
+    """Adds ``occurrence``, distinct among rows that repeat the same (a, b) pair.
+
+    Exact copies are counted by an aggregate (partial aggregation, so a pair
+    repeated on a third of all rows is combined before the shuffle) and
+    expanded again, numbered 1..m; rows of one pair that differ in other
+    columns are told apart by a hash of those columns in the high bits.
+    """
+    cols = pairs.columns
+    others = [c for c in cols if c not in ("band_id_a", "band_id_b")]
+    counted = pairs.groupBy(*cols).agg(F.count(F.lit(1)).alias("_m"))
+    variant = (F.pmod(F.xxhash64(*[F.col(c) for c in others]), F.lit(1 << 20)) if others
+               else F.lit(0).cast("bigint"))
+    expanded = counted.select(*cols, variant.alias("_v"), F.explode(F.sequence(F.lit(1), F.col("_m"))).alias("_i"))
+    return expanded.select(*cols, (F.col("_v") * F.lit(1 << 32) + F.col("_i")).alias("occurrence"))
 
 
 def assign_batches(pairs: DataFrame, size: int = 256, epoch: int = 0, training: bool = False,
