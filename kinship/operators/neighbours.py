@@ -41,6 +41,18 @@ def _block_count(n: int, block_rows: int) -> int:
     return max(1, math.ceil(n / max(1, block_rows)))
 
 
+def _with_boundary_ties(order: np.ndarray, row: np.ndarray, take: int) -> np.ndarray:
+    """The first ``take`` of ``order`` plus any later candidate within one rounding
+    unit of the last kept score: the merge ranks with Spark's rounding, which
+    may break a tie at the last decimal differently, so it must see them all."""
+    order = order[np.isfinite(row[order])]
+    if len(order) <= take:
+        return order
+    floor = row[order[take - 1]] - 10.0 ** -RANK_DECIMALS
+    extra = order[take:][row[order[take:]] >= floor]
+    return np.concatenate([order[:take], extra])
+
+
 def _tile_top_k(k: int, exclude_self: bool):
     def run(q: pd.DataFrame, c: pd.DataFrame) -> pd.DataFrame:
         if q.empty or c.empty:
@@ -63,12 +75,12 @@ def _tile_top_k(k: int, exclude_self: bool):
             row = keyed[i]
             if len(row) > 4 * take:
                 cand = np.argpartition(-row, take - 1)[:take]
-                thr = row[cand].min()
+                thr = row[cand].min() - 10.0 ** -RANK_DECIMALS
                 cand = np.nonzero(row >= thr)[0]
             else:
                 cand = np.arange(len(row))
-            order = cand[np.lexsort((cids[cand], -row[cand]))][:take]
-            order = order[np.isfinite(row[order])]
+            order = cand[np.lexsort((cids[cand], -row[cand]))]
+            order = _with_boundary_ties(order, row, take)
             out_src.append(np.full(len(order), qids[i], dtype=np.int64))
             out_dst.append(cids[order])
             out_sim.append(sims[i, order])
@@ -105,12 +117,6 @@ def knn_tiled(queries: DataFrame, corpus: DataFrame, k: int = 10, block_rows: in
                       (F.col("band_id") + F.lit(0)).alias("band_id"), F.transform("v", lambda x: x).alias("v"))
     tiles = (q.groupBy("qb", "cb").cogroup(c.groupBy("qb", "cb"))
              .applyInPandas(_tile_top_k(k, exclude_self), _TILE_SCHEMA))
-    if nc == 1:
-        # One corpus block: every query's candidates come from a single tile.
-        w = Window.partitionBy("source_band_id").orderBy(
-            F.desc(F.round("cosine_similarity", RANK_DECIMALS)), F.asc("predicted_band_id"))
-        return tiles.select("source_band_id", "predicted_band_id",
-                            F.row_number().over(w).cast("bigint").alias("rank"), "cosine_similarity")
     return rank_neighbours(tiles, k)
 
 
@@ -122,11 +128,11 @@ def _top_rows(sims: np.ndarray, keyed: np.ndarray, src: np.ndarray, dst: np.ndar
         row = keyed[i]
         if len(row) > 4 * take:
             cand = np.argpartition(-row, take - 1)[:take]
-            cand = np.nonzero(row >= row[cand].min())[0]
+            cand = np.nonzero(row >= row[cand].min() - 10.0 ** -RANK_DECIMALS)[0]
         else:
             cand = np.arange(len(row))
-        order = cand[np.lexsort((dst[cand], -row[cand]))][:take]
-        order = order[np.isfinite(row[order])]
+        order = cand[np.lexsort((dst[cand], -row[cand]))]
+        order = _with_boundary_ties(order, row, take)
         out_src.append(np.full(len(order), src[i], dtype=np.int64))
         out_dst.append(dst[order])
         out_sim.append(sims[i, order])
