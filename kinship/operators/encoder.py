@@ -18,11 +18,12 @@ from typing import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kinship.functions import mlp
 from kinship.functions.vectors import l2_normalize
+from kinship.operators.ordering import global_positions
 from kinship.operators.splits import ranked
 from kinship.sources.scratch import materialize
 
@@ -31,22 +32,6 @@ GENRE_SPLIT = 20
 
 # ---------------------------------------------------------------- batches
 
-def global_positions(df: DataFrame, order: list, name: str = "pos") -> DataFrame:
-    """``df`` with a 1-based position in ``order``, computed without one partition:
-    a range-partitioned sort, per-partition row indexes, and offsets from the
-    small table of partition sizes. Checkpointed so positions are stable."""
-    sorted_df = df.orderBy(*order).select("*", F.spark_partition_id().alias("_p"),
-                                          F.monotonically_increasing_id().alias("_m"))
-    sorted_df = materialize(sorted_df, "positions")
-    sizes = sorted_df.groupBy("_p").agg(F.count(F.lit(1)).alias("_n"), F.min("_m").alias("_m0"))
-    from pyspark.sql import Window
-    before = Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per partition: the window runs over a table of partition sizes only.
-    offs = sizes.select("_p", "_m0", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    j = sorted_df.join(F.broadcast(offs), "_p")
-    return j.select(*[c for c in df.columns], (F.col("_off") + F.col("_m") - F.col("_m0") + 1).alias(name))
-
-
 def with_occurrence(pairs: DataFrame) -> DataFrame:
     """Adds ``occurrence``, distinct among rows that repeat the same (a, b) pair.
 

@@ -8,11 +8,11 @@ the shuffle instead of being sorted inside one window task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinship.functions import vocab
-from kinship.functions.text import extract_id
+from kinship.functions.text import extract_id, name_key
 
 
 def extract_url_ids(urls: DataFrame, pattern: str = vocab.LINKAGE_URL_PATTERN,
@@ -75,14 +75,9 @@ def rank_by_popularity(linkage: DataFrame, releases: DataFrame, n: int = 10000)
     bands = linkage.select("ma_band_id").distinct().join(counts, "ma_band_id", "left").select(
         "ma_band_id", F.coalesce("n_releases", F.lit(0)).cast("bigint").alias("n_releases"))
     top = bands.orderBy(F.desc("n_releases"), F.asc("ma_band_id")).limit(n)
-    return top.select(F.row_number().over(_order_window()).alias("position"), "ma_band_id", "n_releases") \
-        .select(F.col("position").cast("bigint"), "ma_band_id", "n_releases")
-
-
-def _order_window():
-    from pyspark.sql import Window
     # Ranks a bounded (top-n) result; a single partition is fine at that size.
-    return Window.orderBy(F.desc("n_releases"), F.asc("ma_band_id"))
+    w = Window.orderBy(F.desc("n_releases"), F.asc("ma_band_id"))
+    return top.select(F.row_number().over(w).cast("bigint").alias("position"), "ma_band_id", "n_releases")
 
 
 def similar_for_names(probes: DataFrame, index: DataFrame, knn: DataFrame, names: DataFrame) -> DataFrame:
@@ -92,7 +87,6 @@ def similar_for_names(probes: DataFrame, index: DataFrame, knn: DataFrame, names
     that does not resolve, or whose band has no vector, gives no rows. Output
     ``(probe, band_id, rank, similar_band_id, similar_band_name, cosine_similarity)``.
     """
-    from kinship.functions.text import name_key
     p = probes.select("probe", name_key("probe").alias("name_key")).join(index, "name_key")
     j = p.join(knn.withColumnRenamed("source_band_id", "band_id"), "band_id")
     j = j.join(names.select(F.col("band_id").alias("predicted_band_id"), F.col("band_name").alias("similar_band_name")),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from kinship.functions import genres as G
 from kinship.functions import vocab
+from kinship.functions.vectors import l2_normalize as unit_length
 from kinship.operators import catalog as C
 from kinship.operators import features as FE
 from kinship.operators import linkage as LK
@@ -203,8 +204,7 @@ def build_model_vectors(spark: SparkSession, base: str) -> DataFrame:
 
 def l2_normalize(spark: SparkSession, base: str) -> DataFrame:
     """Every vector at unit length; zero vectors unchanged."""
-    from kinship.functions.vectors import l2_normalize as unit
-    return D.vectors(spark, base).select("band_id", unit("features").alias("features"))
+    return D.vectors(spark, base).select("band_id", unit_length("features").alias("features"))
 
 
 def attach_names(spark: SparkSession, base: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kinship.operators import catalog as C
@@ -112,7 +112,6 @@ def pending_work(spark: SparkSession, base: str, limit: int = 10000) -> DataFram
     named = C.drop_blank_names(D.catalog(spark, base))
     first = named.orderBy("line_no").limit(limit)
     left = first.join(finished_api_bands(spark, base), "band_id", "left_anti")
-    from pyspark.sql import Window
     # Ranks at most ``limit`` rows: the candidate list was bounded above.
     w = Window.orderBy("line_no")
     return left.select(F.row_number().over(w).cast("bigint").alias("position"), "band_id", "band_name")
@@ -124,7 +123,6 @@ def fetch_work_list(spark: SparkSession, base: str, n: int = 10000, candidates:
     cand = LK.rank_by_popularity(D.linkage(spark, base), releases, candidates)
     done = finished_page_bands(spark, base).withColumnRenamed("band_id", "ma_band_id")
     left = cand.join(done, "ma_band_id", "left_anti").orderBy("position").limit(n)
-    from pyspark.sql import Window
     w = Window.orderBy("position")
     return left.select(F.row_number().over(w).cast("bigint").alias("position"), "ma_band_id", "n_releases")
 

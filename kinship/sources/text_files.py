@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinship.functions.text import parse_id, strip_space
+from kinship.operators.ordering import global_positions
 
 # Column positions of the registry dumps the linkage and roll-up read.
 DUMP_COLUMNS = {
@@ -126,7 +127,6 @@ def scan_catalog(spark: SparkSession, path: str) -> DataFrame:
     for the name. ``line_no`` keeps file order: rows are sorted by file, block
     position and increasing id, then numbered without one partition.
     """
-    from kinship.operators.encoder import global_positions
     raw = read_headered_csv(spark, path)
     headers = {h.strip().lower(): h for h in raw.columns}
 
