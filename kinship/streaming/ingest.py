@@ -6,14 +6,17 @@ Fetches arrive as Parquet files in a folder. A file stream, triggered with
 1. picks the fetch that finishes each band not finished by an *earlier*
    batch (anti-join against the ledger's earlier partitions),
 2. extracts that fetch's edges,
-3. writes the edges, then the finished band ids, into partitions keyed by the
-   batch id with dynamic partition overwrite.
+3. writes the edges and the finished band ids as one batch of an append-only
+   batch table (``sources.batch_table``): the rows go to a new run folder and
+   become visible with one commit row.
 
 A replayed batch (after a crash, or from the checkpoint's last uncommitted
-offset) rewrites its own partitions, so edges are neither lost nor doubled,
-and a restart from the checkpoint resumes after the last committed batch. No
-state store or watermark is needed: the ledger is the state, kept as a table
-in the output folder, and bands with no edges are recorded as finished too.
+offset) finds itself committed and writes nothing, or, if its earlier attempt
+never committed, writes a new run; so edges are neither lost nor doubled, and
+nothing is ever overwritten. A restart from the checkpoint resumes after the
+last committed batch. No state store or watermark is needed: the ledger is
+the state, kept as a table in the output folder, and bands with no edges are
+recorded as finished too.
 """
 
 from __future__ import annotations
@@ -24,45 +27,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinship.operators import labels as L
+from kinship.sources import batch_table as BT
 from kinship.sources.tables import schema_ddl
 
 EDGE_DIR = "edges"
 LEDGER_DIR = "ledger"
 
 
-def _earlier(spark: SparkSession, path: str, batch_id: int, cols: list[str]) -> DataFrame | None:
-    try:
-        df = spark.read.parquet(path)
-    except Exception:
-        return None
-    return df.filter(F.col("batch_id") < batch_id).select(*cols)
+LEDGER_SCHEMA = "band_id bigint, fetch_id bigint"
 
 
-def _write_partition(df: DataFrame, path: str, batch_id: int) -> None:
-    (df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(path))
-
-
-def _unfinished(spark: SparkSession, firsts: DataFrame, ledger: str, batch_id: int) -> DataFrame:
-    prior = _earlier(spark, ledger, batch_id, ["band_id"])
-    if prior is None:
-        return firsts
+def _unfinished(spark: SparkSession, firsts: DataFrame, out: str, batch_id: int) -> DataFrame:
+    prior = BT.read_table(spark, out, LEDGER_DIR, LEDGER_SCHEMA, before_batch=batch_id).select("band_id")
     return firsts.join(prior, "band_id", "left_anti")
 
 
 def page_batch_writer(out: str):
     """``foreachBatch`` body for stored HTML pages."""
-    edges_path, ledger_path = os.path.join(out, EDGE_DIR), os.path.join(out, LEDGER_DIR)
-
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        if BT.is_committed(spark, os.path.join(out, "_commits"), batch_id):
+            return
         fetches = batch.select("fetch_id", "band_id", "status", "body")
-        firsts = _unfinished(spark, L.finishing_page_fetches(fetches), ledger_path, batch_id).cache()
+        firsts = _unfinished(spark, L.finishing_page_fetches(fetches), out, batch_id).cache()
         chosen = fetches.join(firsts.select("fetch_id"), "fetch_id", "left_semi")
         edges = L.html_edges(chosen).select("band_id", "similar_band_id", "similar_band_name", "score")
-        _write_partition(edges, edges_path, batch_id)
-        _write_partition(firsts.select("band_id", "fetch_id"), ledger_path, batch_id)
+        BT.write_batch({EDGE_DIR: edges, LEDGER_DIR: firsts.select("band_id", "fetch_id")}, out, batch_id)
         firsts.unpersist()
 
     return process
@@ -70,18 +60,17 @@ def page_batch_writer(out: str):
 
 def api_batch_writer(out: str, index: DataFrame):
     """``foreachBatch`` body for stored API responses; ``index`` maps name keys to band ids."""
-    edges_path, ledger_path = os.path.join(out, EDGE_DIR), os.path.join(out, LEDGER_DIR)
-
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        if BT.is_committed(spark, os.path.join(out, "_commits"), batch_id):
+            return
         fetches = batch.select("fetch_id", "band_id", "band_name", "status", "body").distinct()
-        firsts = _unfinished(spark, L.finishing_api_fetches(fetches), ledger_path, batch_id).cache()
+        firsts = _unfinished(spark, L.finishing_api_fetches(fetches), out, batch_id).cache()
         chosen = fetches.join(firsts.select("fetch_id"), "fetch_id", "left_semi")
         sent = chosen.select("fetch_id", "band_name").distinct()
         edges = (L.resolve_names(L.json_edges(chosen), index).join(sent, "fetch_id")
                  .select("band_id", "band_name", "similar_name", "similar_band_id", "match_score"))
-        _write_partition(edges, edges_path, batch_id)
-        _write_partition(firsts.select("band_id", "fetch_id"), ledger_path, batch_id)
+        BT.write_batch({EDGE_DIR: edges, LEDGER_DIR: firsts.select("band_id", "fetch_id")}, out, batch_id)
         firsts.unpersist()
 
     return process
@@ -127,20 +116,11 @@ PAGE_EDGE_SCHEMA = "band_id bigint, similar_band_id bigint, similar_band_name st
 API_EDGE_SCHEMA = "band_id bigint, band_name string, similar_name string, similar_band_id bigint, match_score double"
 
 
-def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    full = schema + ", batch_id bigint"
-    try:
-        return spark.read.schema(full).parquet(path)
-    except Exception:
-        return spark.createDataFrame([], full)
-
-
 def read_edges(spark: SparkSession, out: str, schema: str = PAGE_EDGE_SCHEMA) -> DataFrame:
-    """The ingested edge table without its batch partition column."""
-    return _read(spark, os.path.join(out, EDGE_DIR), schema).drop("batch_id")
+    """The ingested edge table (committed batches only), without batch columns."""
+    return BT.read_table(spark, out, EDGE_DIR, schema).drop("batch_id")
 
 
 def read_finished(spark: SparkSession, out: str) -> DataFrame:
     """Distinct finished band ids from the ledger table."""
-    return _read(spark, os.path.join(out, LEDGER_DIR), "band_id bigint, fetch_id bigint") \
-        .select("band_id").distinct()
+    return BT.read_table(spark, out, LEDGER_DIR, LEDGER_SCHEMA).select("band_id").distinct()
