@@ -1,4 +1,8 @@
-"""Label extraction from stored pages and API responses, on rows built here."""
+"""Label extraction from stored pages and API responses, on rows built here.
+
+The pages and API bodies below are made up for the tests; the host name is
+the test tables' example host.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Raw text readers and the end-to-end pipeline jobs."""
+"""Raw text readers and the end-to-end pipeline jobs.
+
+The dump lines, catalogue rows and CSV files written here are made up for the tests.
+"""
 
 from __future__ import annotations
 
