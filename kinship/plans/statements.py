@@ -494,3 +494,26 @@ SELECT count(*) AS n_edges, count(DISTINCT band_id) AS n_sources,
        count(similar_band_id) AS n_resolved,
        CASE WHEN count(*) > 0 THEN 100.0 * count(similar_band_id) / count(*) END AS pct_resolved
 FROM api_edges"""
+
+VECTORS_AND_HELDOUT_CTE = VECTORS_CTE + "," + RESOLVED_CTE.replace(CATALOG_CTE + ",", "", 1)
+
+HELDOUT_PAIRS = "WITH " + VECTORS_AND_HELDOUT_CTE + r"""
+SELECT band_id AS band_id_a, similar_band_id AS band_id_b, match_score AS score FROM api_edges
+WHERE similar_band_id IS NOT NULL
+  AND band_id IN (SELECT band_id FROM vectors) AND similar_band_id IN (SELECT band_id FROM vectors)"""
+
+ATTACH_NAMES = "WITH " + VECTORS_CTE + r"""
+SELECT v.band_id, coalesce(f.ma_name, 'Unknown') AS band_name
+FROM vectors v LEFT JOIN band_features f ON f.ma_band_id = v.band_id"""
+
+EMBEDDING_AUDIT = "WITH " + VECTORS_CTE + r""",
+unit AS (
+  SELECT band_id, CASE WHEN n > 0 THEN list_transform(features, lambda x: x / n) ELSE features END AS v
+  FROM (SELECT band_id, features, sqrt(list_sum(list_transform(features, lambda x: x * x))) AS n FROM vectors)),
+named AS (
+  SELECT u.band_id, sqrt(list_sum(list_transform(u.v, lambda x: x * x))) AS norm,
+         coalesce(f.ma_name, 'Unknown') AS band_name
+  FROM unit u LEFT JOIN band_features f ON f.ma_band_id = u.band_id)
+SELECT count(*) AS n_rows, min(norm) AS min_norm, max(norm) AS max_norm,
+       count(*) FILTER (WHERE band_name <> 'Unknown') AS n_named
+FROM named"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from kinship.plans import build, labeling, retrieval
+from kinship.plans import build, labeling, modeling, retrieval
 from kinship.plans import statements as S
 from tests.compare import assert_same, duck, rows_of_spark, rows_of_sql
 from tests.conftest import data_dir
@@ -59,6 +59,9 @@ CASES = [
     ("ingest_api_labels", labeling.ingest_api_labels, S.INGEST_API_LABELS),
     ("heldout_top_k", labeling.heldout_top_k, S.HELDOUT_TOP_K),
     ("heldout_stats", labeling.heldout_stats, S.HELDOUT_STATS),
+    ("heldout_pairs", labeling.heldout_pairs, S.HELDOUT_PAIRS),
+    ("attach_names", build.attach_names, S.ATTACH_NAMES),
+    ("embedding_audit", modeling.embedding_audit, S.EMBEDDING_AUDIT),
 ]
 
 
