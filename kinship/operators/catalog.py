@@ -49,14 +49,6 @@ def genre_tags(genres: DataFrame, synonyms: dict[str, str] | None = None) -> Dat
     return genres.select("band_id", G.genre_tags("genre", synonyms).alias("tags"))
 
 
-def genre_multi_hot(band_ids: DataFrame, tags: DataFrame, vocabulary: list[str] | None = None,
-                    weight: float = 1.0) -> DataFrame:
-    """``(band_id, genre)`` indicators for every band of ``band_ids``; bands without
-    tags get zeros."""
-    joined = band_ids.select("band_id").join(tags, "band_id", "left")
-    return joined.select("band_id", G.multi_hot("tags", vocabulary, weight).alias("genre"))
-
-
 def coarse_genres(genres: DataFrame, n_keywords: int = 26) -> DataFrame:
     kws = vocab.COARSE_KEYWORDS[:n_keywords]
     return genres.select("band_id", G.coarse_genre("genre", kws).alias("coarse"))

@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kinship.functions import mlp
-from kinship.functions.vectors import l2_normalize
 from kinship.operators.ordering import global_positions
 from kinship.operators.splits import ranked
 from kinship.sources.scratch import materialize
@@ -297,7 +296,3 @@ HISTORY_SCHEMA = "epoch int, lr double, train_loss double, val_loss double, impr
 
 def history_frame(spark: SparkSession, history) -> DataFrame:
     return spark.createDataFrame(history, HISTORY_SCHEMA)
-
-
-def unit_rows(vectors: DataFrame, col: str = "features") -> DataFrame:
-    return vectors.select("band_id", l2_normalize(col).alias(col))
