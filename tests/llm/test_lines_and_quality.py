@@ -69,3 +69,9 @@ def test_boilerplate_depletes_but_copies_do_not(spark):
     kept = {r["doc_id"]: r["kept"] for r in judge_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
     assert not any(kept[i] for i in range(40))
     assert all(kept[i] for i in kept if i >= 100)
+
+
+def test_line_dedup_can_spare_copies(spark):
+    rows = [(i, "a copied text\nof two lines") for i in range(30)] + [(100 + i, f"own line {i}\nanother {i}\nshared footer") for i in range(30)]
+    out = drop_frequent_lines(spark.createDataFrame(rows, "doc_id long, text string"), min_spread=0.5)
+    assert {r["doc_id"]: r["kept_text"] for r in out.collect()} == {i: t.removesuffix("\nshared footer") for i, t in rows}
