@@ -11,18 +11,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinship.llm.lines import line_key, text_lines
+from kinship.llm.lines import line_key, shared_lines, text_lines
 
 
 def drop_frequent_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_docs: int = 10,
-                        min_chars: int = 1, min_spread: float = 0.0) -> DataFrame:
+                        min_chars: int = 1, spare_copies: bool = False) -> DataFrame:
     """``(id, n_lines, n_dropped, kept_text)``: each document without the lines found in ``min_docs`` documents or more.
 
     Lines are compared without white space at their ends and with A-Z in lower
     case. A line shorter than ``min_chars`` in that form always stays. Copies of one
-    document share all their lines, and would all be emptied; ``min_spread`` above 0
-    leaves a line alone unless that share of its documents differ in the least hash
-    of their lines, which copies have in common. A null or
+    document share all their lines, and would all be emptied; with ``spare_copies``
+    only lines that unrelated documents share are dropped (see ``lines.shared_lines``),
+    which leaves copies to document deduplication. A null or
     empty text is one empty line. Every row counts as a document, also a repeated
     one; rows with a null id are left out. An empty table gives no rows. Only the
     id and text columns are read, so other columns may have any name.
@@ -30,16 +30,14 @@ def drop_frequent_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     data = docs.select(F.col(id_col).cast("long").alias("_id"), F.col(text_col).alias("_text")).filter("_id is not null")
     keys = data.select("_id", F.transform(text_lines(F.col("_text")), line_key).alias("keys"))
     hashed = keys.select("_id", F.transform("keys", lambda k: F.when(F.length(k) >= min_chars, F.xxhash64(k))).alias("hashes"))
-    mark = F.array_min("hashes") if min_spread else F.lit(0)
-    held = hashed.select(mark.alias("mark"), F.explode(F.array_distinct("hashes")).alias("hash")).filter("hash is not null")
-    if min_spread:
-        counts = held.groupBy("hash", "mark").agg(F.count("*").alias("n")).groupBy("hash").agg(F.sum("n").alias("n"), F.count("*").alias("marks"))
-        counts = counts.filter(F.col("marks") >= min_spread * F.col("n"))
-    else:
-        counts = held.groupBy("hash").agg(F.count("*").alias("n"))
-    frequent = counts.filter(F.col("n") >= min_docs).select("hash")
     places = hashed.select("_id", F.posexplode("hashes").alias("at", "hash")).filter("hash is not null")
-    gone = places.join(frequent, "hash").groupBy("_id").agg(F.collect_set("at").alias("gone"))
+    if spare_copies:
+        sized = keys.select("_id", F.lit(0).alias("host"), F.transform(F.filter("keys", lambda k: F.length(k) >= F.lit(max(1, min_chars))), lambda k: F.struct(F.xxhash64(k).alias("hash"), F.length(k).alias("n"))).alias("lines"))
+        gone = places.join(shared_lines(sized, min_docs).select("_id", "hash"), ["_id", "hash"])
+    else:
+        counts = hashed.select(F.explode(F.array_distinct("hashes")).alias("hash")).filter("hash is not null").groupBy("hash").agg(F.count("*").alias("n"))
+        gone = places.join(counts.filter(F.col("n") >= min_docs).select("hash"), "hash")
+    gone = gone.groupBy("_id").agg(F.collect_set("at").alias("gone"))
 
     lines = data.join(gone, "_id", "left").select("_id", text_lines(F.col("_text")).alias("lines"),
                                                   F.coalesce(F.sort_array("gone"), F.array().cast("array<int>")).alias("gone"))

@@ -6,9 +6,11 @@ anything else.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kinship.sources.scratch import materialize
+
 SPACE = " \t\n\x0b\x0c\r"
 WORD = r"[^\x20\x09-\x0D]+"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -28,3 +30,20 @@ def line_key(line: Column) -> Column:
 
 def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
+
+
+def shared_lines(docs: DataFrame, min_docs: int) -> DataFrame:
+    """``(_id, host, hash, n)``: the lines of each document that unrelated documents of its host share.
+
+    ``docs`` has ``_id``, ``host`` and ``lines``, an array of ``{hash, n}`` with each
+    line's size. A line is shared if at least ``min_docs`` documents of the host hold
+    it. Copies of one document also share lines, namely most of what they have, so at
+    least half of a line's documents must consist mostly of lines that aren't shared.
+    """
+    counts = docs.select("host", F.explode(F.array_distinct("lines.hash")).alias("hash")).groupBy("host", "hash").agg(F.count("*").alias("docs"))
+    every = docs.select("_id", "host", F.aggregate("lines", F.lit(0).cast("long"), lambda a, x: a + x["n"]).alias("size"), F.explode("lines").alias("x"))
+    common = every.select("_id", "host", "size", "x.hash", "x.n").join(counts.filter(F.col("docs") >= min_docs), ["host", "hash"])
+    common = materialize(common.groupBy("_id", "host", "size", "hash").agg(F.sum("n").alias("n")), "common-lines")
+    own = common.groupBy("_id").agg((2 * F.sum("n") <= F.first("size")).cast("int").alias("own"))
+    spread = common.join(own, "_id").groupBy("host", "hash").agg(F.avg("own").alias("spread")).filter("spread >= 0.5")
+    return common.join(spread, ["host", "hash"]).select("_id", "host", "hash", "n")

@@ -2,13 +2,11 @@
 
 Rules on the text itself reject documents that are short or repeat themselves.
 Then lines are counted across documents: a line that many documents of one host
-hold, most of them in other surroundings, is boilerplate. A document that has
+hold beside text of their own is boilerplate. A document that has
 lost most of its words once such lines are gone is depleted, and is rejected.
 
-Copies of one document also share their lines, but with the same surroundings.
-Each document is therefore marked by the least hash of its lines, which copies
-have in common, and a line counts as boilerplate only if its documents carry
-mostly different marks. Removing copies is left to deduplication.
+Copies of one document share their lines too, but then most of what they have;
+such lines don't count, and removing copies is left to deduplication.
 """
 
 from __future__ import annotations
@@ -16,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kinship.llm.lines import SPACE, WORD, line_key, text_lines, word_count
+from kinship.llm.lines import SPACE, WORD, line_key, shared_lines, text_lines, word_count
 from kinship.sources.scratch import materialize
 
 SYMBOL = r"[#*$%&|<>]"
@@ -55,8 +53,8 @@ def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ``base_failed``: fewer than ``min_words`` words, or more than the share
     ``max_repeated`` of them in three-word runs that the text repeats. ``kept``
     is false for those, and for documents of which more than the share
-    ``max_depleted`` is boilerplate: lines held by more than ``line_docs``
-    documents of the same host, at least half of them in other surroundings.
+    ``max_depleted`` is boilerplate: lines that at least ``line_docs``
+    unrelated documents of the same host share (see ``lines.shared_lines``).
     ``n_boilerplate_words`` counts the words of such lines.
 
     A null text has no words and is rejected. Documents with a null host form a
@@ -65,12 +63,7 @@ def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     are read, so other columns may have any name.
     """
     measured = materialize(_measured(docs, id_col, text_col, host_col), "measured")
-    mark = F.array_min(F.col("lines.hash")).alias("mark")
-    held = measured.select("host", mark, F.explode(F.array_distinct("lines.hash")).alias("hash"))
-    common = (held.groupBy("host", "hash", "mark").agg(F.count("*").alias("docs")).groupBy("host", "hash")
-              .agg(F.sum("docs").alias("docs"), F.count("*").alias("marks")).filter((F.col("docs") > line_docs) & (2 * F.col("marks") >= F.col("docs"))))
-    lines = measured.select("_id", "host", F.explode("lines").alias("line")).select("_id", "host", "line.hash", "line.n")
-    lost = lines.join(common.select("host", "hash"), ["host", "hash"]).groupBy("_id").agg(F.sum("n").alias("lost"))
+    lost = shared_lines(measured, line_docs).groupBy("_id").agg(F.sum("n").alias("lost"))
     failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > max_repeated * F.col("n_words"))
     lost_words = F.coalesce("lost", F.lit(0)).cast("long")
     return (measured.drop("host", "lines").join(lost, "_id", "left")

@@ -73,5 +73,5 @@ def test_boilerplate_depletes_but_copies_do_not(spark):
 
 def test_line_dedup_can_spare_copies(spark):
     rows = [(i, "a copied text\nof two lines") for i in range(30)] + [(100 + i, f"own line {i}\nanother {i}\nshared footer") for i in range(30)]
-    out = drop_frequent_lines(spark.createDataFrame(rows, "doc_id long, text string"), min_spread=0.5)
+    out = drop_frequent_lines(spark.createDataFrame(rows, "doc_id long, text string"), spare_copies=True)
     assert {r["doc_id"]: r["kept_text"] for r in out.collect()} == {i: t.removesuffix("\nshared footer") for i, t in rows}
