@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from kinship.llm.wordhash import text_chunks, window_hashes, word_hashes
 
 RANGE_BYTES = 16 << 20  # text bytes whose windows make up one hash range
-_PACKED = "bucket int, first long, ids binary, starts binary, steps binary, high binary, low binary"
-_FOUND = "_id long, _at array<int>"
+_PACKED = "bucket int, chunk long, ids binary, starts binary, steps binary, high binary, low binary"
+_FOUND = "chunk long, ids binary, counts binary, places binary"
 
 
 def _narrow(values: np.ndarray) -> bytes:
@@ -37,22 +37,26 @@ def _wide(packed: bytes) -> np.ndarray:
     return np.frombuffer(packed, f"<u{packed[0]}", offset=1).astype(np.int64)
 
 
-def _by_document(ids: np.ndarray, at: np.ndarray) -> pa.RecordBatch:
-    """Positions gathered into one row for each run of equal ids."""
-    cuts = np.flatnonzero(np.r_[True, ids[1:] != ids[:-1]]) if len(ids) else np.empty(0, np.int64)
-    lists = pa.ListArray.from_arrays(pa.array(np.r_[cuts, len(ids)].astype(np.int32)), pa.array(at.astype(np.int32)))
-    return pa.RecordBatch.from_arrays([pa.array(ids[cuts].astype(np.int64)), lists], ["_id", "_at"])
+def _groups(keys: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Distinct keys with the indexes of each, in order."""
+    order = np.argsort(keys, kind="stable")
+    cuts = np.flatnonzero(np.r_[True, keys[order][1:] != keys[order][:-1]]) if len(keys) else np.empty(0, np.int64)
+    return keys[order][cuts], np.split(order, cuts[1:]) if len(keys) else []
+
+
+def _rows(rows: list[tuple], names: list[str]) -> pa.RecordBatch:
+    kinds = {"bucket": pa.int32(), "chunk": pa.int64()}
+    columns = zip(*rows) if rows else [[] for _ in names]
+    return pa.RecordBatch.from_arrays([pa.array(c, kinds.get(n, pa.binary())) for c, n in zip(columns, names)], names)
 
 
 def _pack(batches: Iterator[pa.RecordBatch], width: int, ranges: int) -> Iterator[pa.RecordBatch]:
     """Hash the windows of each chunk of documents and pack them by hash range.
 
-    ``first`` is null in these rows. A window that an earlier document of the
-    chunk holds is already known to be repeated: such rows carry the id in
-    ``first`` and the positions in ``steps``, and only pass through.
+    A window that an earlier document of the chunk holds is known to be repeated.
+    Such windows make one row without hashes that only passes through.
     """
-    schema = pa.schema([("bucket", pa.int32()), ("first", pa.int64()), *[(c, pa.binary()) for c in
-                        ("ids", "starts", "steps", "high", "low")]])
+    names = ["bucket", "chunk", "ids", "starts", "steps", "high", "low"]
     for batch in batches:
         for part in text_chunks(batch, "_text"):
             ids = part.column("_id").to_numpy(zero_copy_only=False)
@@ -67,60 +71,61 @@ def _pack(batches: Iterator[pa.RecordBatch], width: int, ranges: int) -> Iterato
             new = np.r_[True, hashes[by_hash][1:] != hashes[by_hash][:-1]]
             holder = np.empty(len(hashes), np.int64)  # the first document of the chunk with this window
             holder[by_hash] = doc[by_hash][np.flatnonzero(new)[np.cumsum(new) - 1]]
-            rows = []
-            known = np.flatnonzero(ids[holder] != ids[doc])
-            for d, i in zip(*_groups(doc[known])):
-                rows.append((int(hashes[known[i[0]]] % np.uint64(ranges)), int(ids[d]), None, None,
-                             _narrow(at[known[i]] - offsets[d]), None, None))
-            sent = np.flatnonzero(ids[holder] == ids[doc])
-            bucket = (hashes[sent] % np.uint64(ranges)).astype(np.int64)
-            for b, i in zip(*_groups(bucket, sort=True)):
-                k = sent[i]
+            known = ids[holder] != ids[doc]
+
+            def places(k: np.ndarray) -> tuple[bytes, bytes, bytes]:
                 docs = np.unique(doc[k])
-                rest = hashes[k] // np.uint64(ranges) & np.uint64((1 << 56) - 1)
-                rows.append((int(b), None, ids[docs].astype("<i8").tobytes(), offsets[docs].astype("<i8").tobytes(),
-                             _narrow(np.diff(at[k], prepend=0)), (rest >> np.uint64(32)).astype("<u4").view("u1").reshape(-1, 4)[:, :3].tobytes(),
-                             rest.astype("<u4").tobytes()))
+                return ids[docs].astype("<i8").tobytes(), offsets[docs].astype("<i8").tobytes(), _narrow(np.diff(at[k], prepend=0))
+
+            rows = [(int(ids[0] % ranges), int(ids[0]), *places(np.flatnonzero(known)), None, None)] if known.any() else []
+            sent = np.flatnonzero(~known)
+            for bucket, i in zip(*_groups((hashes[sent] % np.uint64(ranges)).astype(np.int64))):
+                rest = hashes[sent[i]] // np.uint64(ranges)  # 56 bits of it, as the range tells the others
+                high = (rest >> np.uint64(32)).astype("<u4").view(np.uint8).reshape(-1, 4)[:, :3]
+                rows.append((int(bucket), int(ids[0]), *places(sent[i]), high.tobytes(), rest.astype("<u4").tobytes()))
             for i in range(0, len(rows), 1024):
-                yield pa.RecordBatch.from_arrays([pa.array(c, t.type) for c, t in zip(zip(*rows[i:i + 1024]), schema)],
-                                                 schema=schema)
-
-
-def _groups(keys: np.ndarray, sort: bool = False) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Distinct keys with the indexes of each; keys that come unordered are sorted stably."""
-    order = np.argsort(keys, kind="stable") if sort else np.arange(len(keys))
-    if not len(keys):
-        return keys, []
-    cuts = np.flatnonzero(np.r_[True, keys[order][1:] != keys[order][:-1]])
-    return keys[order][cuts], np.split(order, cuts[1:])
+                yield _rows(rows[i:i + 1024], names)
 
 
 def _resolve(table: pa.Table) -> pa.Table:
-    """Windows of one hash range that a document with a smaller id also holds."""
-    hashes, ids, at, out = [], [], [], []
-    for row in table.to_pylist():
-        if row["first"] is not None:
-            where = _wide(row["steps"])
-            out.append(_by_document(np.full(len(where), row["first"]), where))
-            continue
+    """Of the windows of one hash range those that a document with a smaller id also holds, a row for each chunk."""
+    hashes, ids, at, source, chunks = [], [], [], [], table.column("chunk").to_pylist()
+    repeated = []
+    for n, row in enumerate(table.to_pylist()):
         where = np.cumsum(_wide(row["steps"]))
         starts = np.frombuffer(row["starts"], "<i8")
         doc = np.searchsorted(starts, where, side="right") - 1
-        ids.append(np.frombuffer(row["ids"], "<i8")[doc])
-        at.append(where - starts[doc])
+        found = np.frombuffer(row["ids"], "<i8")[doc], where - starts[doc]
+        if row["low"] is None:
+            repeated.append((n, *found))
+            continue
         high = np.zeros((len(where), 4), np.uint8)
         high[:, :3] = np.frombuffer(row["high"], np.uint8).reshape(-1, 3)
         hashes.append(high.view("<u4")[:, 0].astype(np.uint64) << np.uint64(32) | np.frombuffer(row["low"], "<u4"))
+        ids.append(found[0])
+        at.append(found[1])
+        source.append(np.full(len(where), n, np.int32))
     if hashes:
-        hashes, ids, at = np.concatenate(hashes), np.concatenate(ids), np.concatenate(at)
+        hashes, ids, at, source = map(np.concatenate, (hashes, ids, at, source))
         order = np.argsort(hashes)
         new = np.r_[True, hashes[order][1:] != hashes[order][:-1]]
         least = np.minimum.reduceat(ids[order], np.flatnonzero(new))[np.cumsum(new) - 1]
-        later = order[ids[order] > least]
-        later = later[np.argsort(ids[later], kind="stable")]
-        out.append(_by_document(ids[later], at[later]))
-    empty = _by_document(np.empty(0, np.int64), np.empty(0, np.int64))
-    return pa.Table.from_batches(out or [empty])
+        later = np.sort(order[ids[order] > least])
+        repeated += [(n, ids[later[k]], at[later[k]]) for n, k in zip(*_groups(source[later]))]
+    rows = []
+    for n, i, where in repeated:
+        cuts = np.flatnonzero(np.r_[True, i[1:] != i[:-1]])
+        rows.append((chunks[n], i[cuts].astype("<i8").tobytes(), _narrow(np.diff(np.r_[cuts, len(i)])), _narrow(where)))
+    return pa.Table.from_batches([_rows(rows, ["chunk", "ids", "counts", "places"])])
+
+
+def _gather(table: pa.Table) -> pa.Table:
+    """One row per document of a chunk with the places of all its repeated windows."""
+    rows = table.to_pylist()
+    ids = np.concatenate([np.repeat(np.frombuffer(r["ids"], "<i8"), _wide(r["counts"])) for r in rows])
+    places = np.concatenate([_wide(r["places"]) for r in rows])
+    found, where = _groups(ids)
+    return pa.table({"_id": pa.array(found, pa.int64()), "_at": pa.array([np.sort(places[k]).astype(np.int32) for k in where], pa.list_(pa.int32()))})
 
 
 def removal_intervals(at: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -168,7 +173,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     size = data.agg(F.sum(F.octet_length("_text"))).first()[0] or 0
     ranges = int(size // RANGE_BYTES) + 1
     packed = data.mapInArrow(lambda batches: _pack(batches, width, ranges), _PACKED)
-    found = packed.groupBy("bucket").applyInArrow(_resolve, _FOUND)
+    found = packed.groupBy("bucket").applyInArrow(_resolve, _FOUND).groupBy("chunk").applyInArrow(_gather, "_id long, _at array<int>")
     repeated = found.groupBy("_id").agg(F.collect_list("_at").alias("_found"))
     cut = data.join(repeated, "_id", "left").mapInArrow(
         lambda batches: _cut(batches, width),

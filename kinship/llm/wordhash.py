@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 
 BASE = 0x9E3779B97F4A7C15  # odd, so powers can be inverted modulo 2**64
 SPACES = b" \t\n\x0b\x0c\r"
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 
 
 @lru_cache(maxsize=1)
@@ -31,14 +31,17 @@ def _is_space() -> np.ndarray:
     return table
 
 
-@lru_cache(maxsize=4)
-def _powers(exponent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of BASE and of its inverse, for arrays of up to 2**exponent values."""
-    def run(x: int) -> np.ndarray:
-        values = np.full(1 << exponent, x, dtype=np.uint64)
-        values[0] = 1
-        return np.multiply.accumulate(values)
-    return run(BASE), run(pow(BASE, -1, 1 << 64))
+_POWERS: list[np.ndarray] = [np.empty(0, np.uint64)] * 2
+
+
+def _powers(count: int) -> list[np.ndarray]:
+    """The first powers of BASE and of its inverse, at least ``count`` of each; a longer table replaces a shorter one."""
+    if len(_POWERS[0]) < count:
+        for i, x in enumerate((BASE, pow(BASE, -1, 1 << 64))):
+            values = np.full(-(-count // (1 << 20)) << 20, x, dtype=np.uint64)
+            values[0] = 1
+            _POWERS[i] = np.multiply.accumulate(values)
+    return _POWERS
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -54,7 +57,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 def slice_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Polynomial hash of each slice ``values[start:end]`` from one prefix sum."""
-    power, inverse = _powers(max(12, int(len(values)).bit_length()))
+    power, inverse = _powers(len(values) + 1)
     sums = np.zeros(len(values) + 1, dtype=np.uint64)
     np.cumsum(values * power[:len(values)], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * inverse[starts])
