@@ -16,13 +16,15 @@ from kinship.llm.line_dedup import drop_frequent_lines
 from kinship.llm.mixing import repeat_documents
 from kinship.llm.near_dedup import keep_one_of_each
 from kinship.llm.quality import judge_documents
+from kinship.llm.sieve import without
 from kinship.llm.subwords import round_trip
 from kinship.sources.scratch import materialize
 
 
 def reject_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that pass the quality rules."""
-    return docs.join(judge_documents(docs).filter("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    rejected = materialize(judge_documents(docs).filter("not kept").select("doc_id"), "rejected")
+    return without(docs, rejected, "doc_id")
 
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from kinship.llm.components import connected_components
 from kinship.llm.order_minhash import aligned_similarity, sketches, text_kmers
+from kinship.llm.sieve import likely, without
 from kinship.llm.wordhash import mix, slice_hashes, text_chunks, word_hashes
 from kinship.sources.scratch import materialize
 
@@ -103,7 +104,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     clusters = materialize(connected_components(stars).select(F.col("id").alias("_id"), F.col("component").alias("cluster")), "clusters")
 
     size = clusters.groupBy("cluster").agg(F.count("*").alias("size"))
-    texts = data.join(clusters.join(size, "cluster"), "_id").dropDuplicates(["_id"])
+    texts = likely(data, clusters, "_id").join(clusters.join(size, "cluster"), "_id").dropDuplicates(["_id"])
     texts = materialize(texts.select("*", F.ceil(F.col("size") / TILE).cast("int").alias("parts")), "candidates")
     bins = int(texts.count() // TILE) + 1
     part = F.pmod(F.xxhash64("_id"), F.col("parts")).cast("int")
@@ -140,5 +141,4 @@ def group_documents(spark, base: str) -> DataFrame:
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """The documents without all but the first of each near-duplicate group."""
-    dropped = near_duplicates(docs).filter("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    return without(docs, materialize(near_duplicates(docs).filter("not kept").select("doc_id"), "copies"), "doc_id")

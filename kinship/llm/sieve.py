@@ -1,0 +1,39 @@
+"""Picking documents by id without shuffling the texts of all the others.
+
+The wanted ids set bits in a bitmap of fixed size, which every task gets whole. A
+document whose bit is unset is certainly not wanted; only the few that pass meet
+the exact list in a join. However many ids are wanted, the bitmap stays below
+``BITS / 8`` bytes: with too many it merely sorts out fewer documents.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+BITS = 1 << 23
+
+
+def _place(c: str) -> Column:
+    return F.pmod(F.xxhash64(F.col(c).cast("long")), F.lit(BITS))
+
+
+def _sifted(docs: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, Column]:
+    """``docs`` with the bitmap's word for each, and the test whether its bit is set."""
+    place = wanted.select(_place(key).alias("p")).distinct()
+    bitmap = place.groupBy(F.shiftright("p", 6).alias("_word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(p & 63 as int))")).alias("_bits"))
+    marked = docs.withColumn("_place", _place(key)).withColumn("_word", F.shiftright("_place", 6))
+    held = F.col("_bits").bitwiseAND(F.expr("shiftleft(1L, cast(_place & 63 as int))")) != 0
+    return marked.join(F.broadcast(bitmap), "_word", "left"), F.coalesce(held, F.lit(False))
+
+
+def likely(docs: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """All of ``docs`` whose ``key`` is in ``wanted``, and few others."""
+    sifted, held = _sifted(docs, wanted, key)
+    return sifted.filter(held).select(docs.columns)
+
+
+def without(docs: DataFrame, unwanted: DataFrame, key: str) -> DataFrame:
+    """``docs`` whose ``key`` is not in ``unwanted``; a null key is in no list."""
+    sifted, held = _sifted(docs, unwanted, key)
+    return sifted.filter(~held).select(docs.columns).union(sifted.filter(held).select(docs.columns).join(unwanted.select(key), key, "left_anti").select(docs.columns))
