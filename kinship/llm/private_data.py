@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinship.llm.lines import text_lines
+from kinship.llm.sieve import likely
 from kinship.sources.scratch import materialize
 
 _LOCAL, _HOST = r"[A-Za-z0-9._%+-]", r"[A-Za-z0-9-]"
@@ -70,8 +71,9 @@ def find_entities(texts: DataFrame) -> DataFrame:
 def revealing_terms(texts: DataFrame, entities: DataFrame, min_support: int, min_disclosure: float, min_bits: float) -> DataFrame:
     """``(term)``: lower-case words that disclose a protected entity.
 
-    A word next to an entity in at least ``min_support`` documents with different
-    surroundings is a candidate. Its disclosure is the share of all its documents in
+    A word next to an entity in at least ``min_support`` documents is a candidate.
+    Documents with the same least line hash count once, as they may be copies, and
+    a candidate's documents must mostly differ in it. Its disclosure is the share of all its documents in
     which that entity stands beside it, and it must raise the entity's probability
     by ``min_bits`` bits (their pointwise mutual information).
     """
@@ -83,7 +85,7 @@ def revealing_terms(texts: DataFrame, entities: DataFrame, min_support: int, min
     often = materialize(often, "entities")
     beside = materialize(beside.join(often, "entity"), "beside")
     pairs = (beside.join(marked, "_id").groupBy("entity", "term", "n_entity", "mark").agg(F.count("*").alias("n")).groupBy("entity", "term", "n_entity")
-             .agg(F.sum("n").alias("n"), F.count("*").alias("marks")).filter(F.col("marks") >= min_support))
+             .agg(F.sum("n").alias("n"), F.count("*").alias("marks")).filter((F.col("marks") >= min_support) & (2 * F.col("marks") >= F.col("n"))))
     pairs = materialize(pairs, "pairs")
     words = texts.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("_text"), F.lit(_NAME), F.lit(0)))).alias("term"))
     total = texts.count()
@@ -110,9 +112,9 @@ def find_private_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     spans = entities.select("_id", "start", "kind", "end")
     if not terms.isEmpty():
         words = F.explode(F.array_distinct(F.regexp_extract_all(F.lower("_text"), F.lit(_NAME), F.lit(0))))
-        holders = texts.select("_id", words.alias("term")).join(terms, "term").select("_id").distinct()
+        holders = materialize(texts.select("_id", words.alias("term")).join(terms, "term").select("_id").distinct(), "holders")
         every = _matches(F.col("_text"), len(PATTERNS), _NAME, ".")
-        found = _placed(texts.join(holders, "_id").select("_id", F.explode(every).alias("x")).select("_id", "x.*"))
+        found = _placed(likely(texts, holders, "_id").join(holders, "_id").select("_id", F.explode(every).alias("x")).select("_id", "x.*"))
         spans = spans.union(found.withColumn("term", F.lower("match")).join(terms, "term").select("_id", "start", "kind", "end"))
     spans = spans.groupBy("_id").agg(F.sort_array(F.collect_list(F.struct("start", "kind", "end"))).alias("spans"))
     return (data.select("_id").join(spans, "_id", "left")
