@@ -14,6 +14,7 @@ from __future__ import annotations
 import json
 import os
 import unicodedata
+from array import array
 
 import numpy as np
 import regex
@@ -177,9 +178,8 @@ class WordEncoder:
     def _learn(self, words: list[str]) -> None:
         places = look_up(self.lexicon, [w.encode() for w in words])
         ids, bounds = self.lexicon["ids"], 4 * self.lexicon["bounds"]
-        for word, place in zip(words, places.tolist()):
-            if place < 0:
-                self.seen[word] = self.vocabulary.encode(word).astype("<u4").tobytes()
+        merge = self.vocabulary.merges.encode_ordinary  # a single word needs none of the checks of a whole text
+        self.seen.update((words[k], array("I", merge(words[k])).tobytes()) for k in np.flatnonzero(places < 0).tolist())
         known = np.flatnonzero(places >= 0)
         data = memoryview(ids).cast("B")
         cuts = zip(bounds[places[known]].tolist(), bounds[places[known] + 1].tolist())
