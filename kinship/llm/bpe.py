@@ -22,7 +22,7 @@ import tiktoken
 from tokenizers import Tokenizer
 
 PRETOKEN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
-CACHED = 1 << 19  # words that an encoder remembers
+CACHED = 3 << 17  # words that an encoder remembers
 
 
 def pretokens(text: str) -> list[str] | None:

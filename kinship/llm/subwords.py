@@ -25,7 +25,7 @@ from kinship.llm.wordhash import text_chunks
 from kinship.sources.scratch import materialize
 
 LEXICON_WORDS = 100_000
-_COUNTED = 1 << 19  # distinct words that a task counts before it passes them on
+_COUNTED = 1 << 18  # distinct words that a task counts before it passes them on
 
 
 def read_definition(spark: SparkSession, path: str) -> str:
