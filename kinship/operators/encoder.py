@@ -5,8 +5,8 @@
 * ``contrastive_loss`` scores batches of pairs: one group per batch, bounded
   by the batch size, so no group grows with the data.
 * ``fit_encoder`` trains by model averaging: each epoch deals whole batches to
-  ``shards`` groups; each group runs Adam over its batches from the broadcast
-  state; the driver averages the returned parameters, moments and batch-norm
+  ``shards`` models; each runs Adam over its batches, one at a time, from the
+  same state; the driver averages the returned parameters, moments and batch-norm
   statistics weighted by batch count. One shard is plain sequential training.
   Only parameters (about 15 thousand numbers) and scalars reach the driver.
 """
@@ -14,6 +14,7 @@
 from __future__ import annotations
 
 import math
+from itertools import groupby
 from typing import Iterator
 
 import numpy as np
@@ -175,37 +176,51 @@ def model_loss(batched: DataFrame, params: dict, temperature: float = 0.07) -> f
 _STATE_SCHEMA = "shard int, name string, shape array<int>, values array<double>, n_batches bigint"
 
 
-def _train_shard(params: dict, adam: dict, lr: float, temperature: float, dropout: float, seed: int, epoch: int):
+def _whole_batches(frames: Iterator[pd.DataFrame]) -> Iterator[tuple[int, pd.DataFrame]]:
+    """``(shard, rows)`` of one training batch after another, from rows sorted by shard and batch."""
+    rest = None
+    for pdf in frames:
+        pdf = pdf if rest is None else pd.concat([rest, pdf], ignore_index=True)
+        if pdf.empty:
+            continue
+        key = pdf[["shard", "batch"]].to_numpy()
+        cuts = np.flatnonzero((key[1:] != key[:-1]).any(axis=1)) + 1
+        for start, end in zip(np.r_[0, cuts[:-1]], cuts) if len(cuts) else []:
+            yield int(key[start, 0]), pdf.iloc[start:end]
+        rest = pdf.iloc[cuts[-1] if len(cuts) else 0:]  # its batch may go on in the next frame
+    if rest is not None:
+        yield int(rest["shard"].iloc[0]), rest
+
+
+def _train_shards(params: dict, adam: dict, lr: float, temperature: float, dropout: float, seed: int, epoch: int):
+    """``mapInPandas`` body: each shard runs through its batches, holding one at a time, and returns its state."""
     split = _split_of(params)
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        shard = int(pdf["shard"].iloc[0])
-        p = {k: v.copy() for k, v in params.items()}
-        st = {k: (v.copy() if isinstance(v, np.ndarray) else v) for k, v in adam.items()}
-        rng = np.random.default_rng([seed, epoch, shard])
-        batches = 0
-        loss_sum = 0.0
-        for _, grp in pdf.sort_values(["batch", "band_id_a", "band_id_b", "occurrence"]).groupby("batch", sort=True):
-            a = np.vstack(grp["anchor"].to_numpy()).astype(np.float64)
-            b = np.vstack(grp["positive"].to_numpy()).astype(np.float64)
-            ea, ca, sa = mlp.forward(p, a, split, training=True, dropout=dropout, rng=rng)
-            mlp.update_running(p, sa)
-            eb, cb, sb = mlp.forward(p, b, split, training=True, dropout=dropout, rng=rng)
-            mlp.update_running(p, sb)
-            loss, dea, deb = mlp.info_nce(ea, eb, temperature)
-            loss_sum += loss
-            ga = mlp.backward(p, ca, dea)
-            gb = mlp.backward(p, cb, deb)
-            grads = {k: ga[k] + gb[k] for k in ga}
-            mlp.adam_step(p, grads, st, lr)
-            batches += 1
-        rows = []
-        for k, v in list(p.items()) + [(k, v) for k, v in st.items() if k != "t"]:
-            key = k if k in p and not k.startswith(("m.", "v.")) else "adam." + k
-            rows.append((shard, key, list(v.shape), v.ravel().tolist(), batches))
-        rows.append((shard, "adam.t", [], [float(st.get("t", 0))], batches))
-        rows.append((shard, "metric.train_loss", [], [loss_sum / batches if batches else 0.0], batches))
-        return pd.DataFrame(rows, columns=["shard", "name", "shape", "values", "n_batches"])
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for shard, group in groupby(_whole_batches(frames), key=lambda x: x[0]):
+            p = {k: v.copy() for k, v in params.items()}
+            st = {k: (v.copy() if isinstance(v, np.ndarray) else v) for k, v in adam.items()}
+            rng = np.random.default_rng([seed, epoch, shard])
+            batches = 0
+            loss_sum = 0.0
+            for _, grp in group:
+                a = np.vstack(grp["anchor"].to_numpy()).astype(np.float64)
+                b = np.vstack(grp["positive"].to_numpy()).astype(np.float64)
+                ea, ca, sa = mlp.forward(p, a, split, training=True, dropout=dropout, rng=rng)
+                mlp.update_running(p, sa)
+                eb, cb, sb = mlp.forward(p, b, split, training=True, dropout=dropout, rng=rng)
+                mlp.update_running(p, sb)
+                loss, dea, deb = mlp.info_nce(ea, eb, temperature)
+                loss_sum += loss
+                ga = mlp.backward(p, ca, dea)
+                gb = mlp.backward(p, cb, deb)
+                mlp.adam_step(p, {k: ga[k] + gb[k] for k in ga}, st, lr)
+                batches += 1
+            rows = [(shard, k, list(v.shape), v.ravel().tolist(), batches) for k, v in p.items()]
+            rows += [(shard, "adam." + k, list(v.shape), v.ravel().tolist(), batches) for k, v in st.items() if k != "t"]
+            rows.append((shard, "adam.t", [], [float(st.get("t", 0))], batches))
+            rows.append((shard, "metric.train_loss", [], [loss_sum / batches], batches))
+            yield pd.DataFrame(rows, columns=["shard", "name", "shape", "values", "n_batches"])
     return run
 
 
@@ -241,9 +256,8 @@ def average_states(states: DataFrame) -> tuple[dict, dict, dict]:
 def fit_encoder(train_examples: DataFrame, val_examples: DataFrame, input_dim: int, *,
                 split: int | None = GENRE_SPLIT, hidden: int = 64, embed: int = 32, dropout: float = 0.2,
                 lr: float = 1e-3, batch_size: int = 256, max_epochs: int = 100, patience: int = 10,
-                temperature: float = 0.07, noise: float = 0.01, shards: int = 1, seed: int = 0,
-                max_pairs_per_shard: int = 65536):
-    """Train the encoder; returns ``(best_params, history)``.
+                temperature: float = 0.07, noise: float = 0.01, shards: int = 1, seed: int = 0):
+    """Train the encoder; returns ``(params, history, optimizer)``, all as of the best epoch.
 
     ``train_examples`` and ``val_examples`` are ``(band_id_a, band_id_b, anchor,
     positive)``. Each epoch: noise, a seeded reshuffle into full batches, one
@@ -252,9 +266,11 @@ def fit_encoder(train_examples: DataFrame, val_examples: DataFrame, input_dim: i
     ``patience`` epochs without it stop training and the best epoch's weights
     are returned. An empty validation set is an error.
 
-    ``shards`` is a lower bound: the shard count grows so that no shard holds
-    more than ``max_pairs_per_shard`` pairs, since a shard is one pandas group
-    in one task. With few pairs and ``shards=1`` training is sequential.
+    Batches have ``batch_size`` pairs, or all pairs if there are fewer; fewer than
+    two training pairs are an error. ``shards`` is the number of models trained side
+    by side and averaged after each epoch. It never depends on the data: one shard is
+    plain sequential training, and more shards take less time on a cluster. A shard
+    reads its batches one at a time, so its size is no matter of memory.
     """
     if split is not None and split >= input_dim:
         split = None
@@ -262,19 +278,20 @@ def fit_encoder(train_examples: DataFrame, val_examples: DataFrame, input_dim: i
     adam: dict = {}
     train = materialize(with_occurrence(train_examples), "train-examples")
     n_train = train.count()
-    shards = max(shards, -(-n_train // max_pairs_per_shard))
+    if n_train < 2:
+        raise ValueError("training needs at least two pairs to tell apart")
     val_batched = materialize(assign_batches(val_examples, batch_size, 0, training=False), "val-batches")
     if val_batched.isEmpty():
         raise ValueError("the validation set is empty: training cannot select an epoch")
     history = []
-    best, best_loss, stale = None, math.inf, 0
+    best, best_loss, stale = (params, adam), math.inf, 0
     for epoch in range(1, max_epochs + 1):
         rate = mlp.cosine_lr(epoch, lr, 1e-6, max_epochs)
         noisy = add_noise(train, noise, seed, epoch)
-        batched = assign_batches(noisy, batch_size, epoch, training=True, seed=seed, n_rows=n_train)
+        batched = assign_batches(noisy, min(batch_size, n_train), epoch, training=True, seed=seed, n_rows=n_train)
         dealt = batched.withColumn("shard", F.pmod(F.col("batch"), F.lit(shards)).cast("int"))
-        states = dealt.groupBy("shard").applyInPandas(
-            _train_shard(params, adam, rate, temperature, dropout, seed, epoch), _STATE_SCHEMA)
+        ordered = dealt.repartition(shards, "shard").sortWithinPartitions("shard", "batch", "band_id_a", "band_id_b", "occurrence")
+        states = ordered.mapInPandas(_train_shards(params, adam, rate, temperature, dropout, seed, epoch), _STATE_SCHEMA)
         new_params, new_adam, metrics = average_states(states)
         if new_params:
             params, adam = new_params, new_adam
@@ -282,13 +299,13 @@ def fit_encoder(train_examples: DataFrame, val_examples: DataFrame, input_dim: i
         val_loss = model_loss(val_batched, params, temperature)
         improved = val_loss is not None and val_loss < best_loss
         if improved:
-            best, best_loss, stale = {k: v.copy() for k, v in params.items()}, val_loss, 0
+            best, best_loss, stale = (params, adam), val_loss, 0
         else:
             stale += 1
         history.append((epoch, rate, train_loss, val_loss, improved))
         if stale >= patience:
             break
-    return best if best is not None else params, history
+    return best[0], history, best[1]
 
 
 HISTORY_SCHEMA = "epoch int, lr double, train_loss double, val_loss double, improved boolean"

@@ -88,10 +88,16 @@ class _TreeBuilder(HTMLParser):
         if n is not self.root:
             self.cur = n.parent
 
+    def parse_marked_section(self, i, report=1):
+        return self.parse_bogus_comment(i, report)  # unknown sections are comments, as in browsers
+
     def handle_data(self, data):
         self.cur.children.append(data)
 
 
+_LONG = (1 << 63) - 1
+
+
 def _parse_int(text: str) -> int:
     try:
         return int(text)
@@ -108,11 +114,8 @@ def page_rows(body: str, link_pattern: str = vocab.PAGE_LINK_PATTERN) -> list[tu
     name and id; cell 3 gives an integer score, 0 when it is not one.
     """
     builder = _TreeBuilder()
-    try:
-        builder.feed(body)
-        builder.close()
-    except Exception:
-        return []
+    builder.feed(body)
+    builder.close()
     table = builder.root.find("table", id="artist_list")
     if table is None:
         return []
@@ -132,7 +135,9 @@ def page_rows(body: str, link_pattern: str = vocab.PAGE_LINK_PATTERN) -> list[tu
         m = rx.search(link.attrs.get("href", ""))
         if m is None:
             continue
-        out.append((int(m.group(1)), link.stripped_text(), _parse_int(cells[3].stripped_text())))
+        band_id, score = int(m.group(1)), _parse_int(cells[3].stripped_text())
+        if band_id <= _LONG:  # a longer number is no id
+            out.append((band_id, link.stripped_text(), score if abs(score) <= _LONG else 0))
     return out
 
 

@@ -52,14 +52,12 @@ def api_class(status, v):
     artists = _artist_list(v)
     arr = F.try_variant_get(artists, "$", "array<variant>")
     as_text = F.try_variant_get(artists, "$", "string")
-    as_bool = F.try_variant_get(artists, "$", "boolean")
     empty = (artists.isNull() | F.coalesce(F.is_variant_null(artists), F.lit(False))
              | F.coalesce(F.array_size(arr) == 0, F.lit(False))
-             | (arr.isNull() & ~_is_object(artists) & F.coalesce((as_text == "") | ~as_bool, F.lit(False))))
-    return (F.when((status == 429) | (status >= 500), "retry")
+             | (arr.isNull() & ~_is_object(artists) & F.coalesce(as_text == "", F.lit(False))))
+    return (F.when((status == 429) | (status >= 500) | F.coalesce(has_err & err29, F.lit(False)), "retry")
             .when(status != 200, "not_found")
             .when(v.isNull(), "not_found")
-            .when(has_err & err29, "retry")
             .when(has_err, "not_found")
             .when(~is_object, "not_found")
             .when(empty, "empty")
@@ -67,7 +65,12 @@ def api_class(status, v):
 
 
 def parsed_responses(responses: DataFrame) -> DataFrame:
-    """Distinct stored responses with the body parsed once into variant ``v``."""
+    """Distinct stored responses with the body parsed once into variant ``v``.
+
+    A repeated key is valid JSON, and its last value counts; Spark accepts that by a
+    session setting, which this turns on.
+    """
+    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     distinct = responses.select("fetch_id", "band_id", "status", "body").distinct()
     return distinct.select("fetch_id", "band_id", "status", F.try_parse_json("body").alias("v"))
 

@@ -26,7 +26,7 @@ from kinship.functions.vectors import l2_normalize
 from kinship.sources.scratch import materialize
 
 KNN_SCHEMA = "source_band_id bigint, predicted_band_id bigint, rank bigint, cosine_similarity double"
-_TILE_SCHEMA = "source_band_id bigint, predicted_band_id bigint, cosine_similarity double"
+_TILE_SCHEMA = "source_band_id bigint, predicted_band_id bigint, cosine_similarity double, rank_score double"
 # Cosines are compared after rounding to this many places, then by id, so that
 # float noise never reorders equal scores.
 RANK_DECIMALS = 9
@@ -41,24 +41,12 @@ def _block_count(n: int, block_rows: int) -> int:
     return max(1, math.ceil(n / max(1, block_rows)))
 
 
-def _with_boundary_ties(order: np.ndarray, row: np.ndarray, take: int) -> np.ndarray:
-    """The first ``take`` of ``order`` plus any later candidate within one rounding
-    unit of the last kept score: the merge ranks with Spark's rounding, which
-    may break a tie at the last decimal differently, so it must see them all."""
-    order = order[np.isfinite(row[order])]
-    if len(order) <= take:
-        return order
-    floor = row[order[take - 1]] - 10.0 ** -RANK_DECIMALS
-    extra = order[take:][row[order[take:]] >= floor]
-    return np.concatenate([order[:take], extra])
-
-
 def _tile_top_k(k: int, exclude_self: bool):
     def run(q: pd.DataFrame, c: pd.DataFrame) -> pd.DataFrame:
         if q.empty or c.empty:
             return pd.DataFrame({"source_band_id": pd.Series([], dtype="int64"),
                                  "predicted_band_id": pd.Series([], dtype="int64"),
-                                 "cosine_similarity": pd.Series([], dtype="float64")})
+                                 "cosine_similarity": pd.Series([], dtype="float64"), "rank_score": pd.Series([], dtype="float64")})
         qids = q["band_id"].to_numpy(dtype=np.int64)
         cids = c["band_id"].to_numpy(dtype=np.int64)
         qm = np.vstack(q["v"].to_numpy()).astype(np.float64)
@@ -67,34 +55,16 @@ def _tile_top_k(k: int, exclude_self: bool):
         keyed = np.round(sims, RANK_DECIMALS)
         if exclude_self:
             keyed[qids[:, None] == cids[None, :]] = -np.inf
-        take = min(k, len(cids))
-        out_src, out_dst, out_sim = [], [], []
-        # Rank each query row by (rounded cosine desc, id asc): lexsort on the
-        # row's keys; argpartition first when the tile is much wider than k.
-        for i in range(len(qids)):
-            row = keyed[i]
-            if len(row) > 4 * take:
-                cand = np.argpartition(-row, take - 1)[:take]
-                thr = row[cand].min() - 10.0 ** -RANK_DECIMALS
-                cand = np.nonzero(row >= thr)[0]
-            else:
-                cand = np.arange(len(row))
-            order = cand[np.lexsort((cids[cand], -row[cand]))]
-            order = _with_boundary_ties(order, row, take)
-            out_src.append(np.full(len(order), qids[i], dtype=np.int64))
-            out_dst.append(cids[order])
-            out_sim.append(sims[i, order])
-        return pd.DataFrame({"source_band_id": np.concatenate(out_src),
-                             "predicted_band_id": np.concatenate(out_dst),
-                             "cosine_similarity": np.concatenate(out_sim)})
+        return _candidates([_top_rows(sims, keyed, qids, cids, k)])
     return run
 
 
 def rank_neighbours(candidates: DataFrame, k: int) -> DataFrame:
     """Keep the first ``k`` candidates per source by (rounded cosine desc, id asc),
-    with a 1-based rank. A per-source ranking window with a group limit."""
+    with a 1-based rank. Tiles have ranked by the same rounded value, so each needs to
+    return no more than ``k`` candidates, however many tie. A per-source ranking window with a group limit."""
     w = Window.partitionBy("source_band_id").orderBy(
-        F.desc(F.round("cosine_similarity", RANK_DECIMALS)), F.asc("predicted_band_id"))
+        F.desc("rank_score"), F.asc("predicted_band_id"))
     ranked = candidates.select("*", F.row_number().over(w).alias("rank")).filter(F.col("rank") <= k)
     return ranked.select("source_band_id", "predicted_band_id", F.col("rank").cast("bigint"), "cosine_similarity")
 
@@ -120,23 +90,24 @@ def knn_tiled(queries: DataFrame, corpus: DataFrame, k: int = 10, block_rows: in
     return rank_neighbours(tiles, k)
 
 
-def _top_rows(sims: np.ndarray, keyed: np.ndarray, src: np.ndarray, dst: np.ndarray, k: int):
-    """Top-k columns of each row of ``keyed`` by (rounded cosine desc, id asc)."""
+def _top_rows(sims: np.ndarray, keyed: np.ndarray, src: np.ndarray, dst: np.ndarray, k: int) -> tuple:
+    """The best ``k`` columns of each row of ``keyed`` by (rounded cosine desc, id asc)."""
     take = min(k, len(dst))
-    out_src, out_dst, out_sim = [], [], []
-    for i in range(len(src)):
-        row = keyed[i]
+    picked, lengths = [], []
+    for row in keyed:
+        cand = np.arange(len(row))
         if len(row) > 4 * take:
-            cand = np.argpartition(-row, take - 1)[:take]
-            cand = np.nonzero(row >= row[cand].min() - 10.0 ** -RANK_DECIMALS)[0]
-        else:
-            cand = np.arange(len(row))
-        order = cand[np.lexsort((dst[cand], -row[cand]))]
-        order = _with_boundary_ties(order, row, take)
-        out_src.append(np.full(len(order), src[i], dtype=np.int64))
-        out_dst.append(dst[order])
-        out_sim.append(sims[i, order])
-    return out_src, out_dst, out_sim
+            cand = np.flatnonzero(row >= np.partition(row, len(row) - take)[len(row) - take])
+        order = cand[np.lexsort((dst[cand], -row[cand]))][:take]
+        picked.append(order[np.isfinite(row[order])])
+        lengths.append(len(picked[-1]))
+    row, col = np.repeat(np.arange(len(src)), lengths), np.concatenate(picked)
+    return src[row], dst[col], sims[row, col], keyed[row, col]
+
+
+def _candidates(parts: list[tuple]) -> pd.DataFrame:
+    columns = ["source_band_id", "predicted_band_id", "cosine_similarity", "rank_score"]
+    return pd.DataFrame(dict(zip(columns, map(np.concatenate, zip(*parts)))))
 
 
 def _symmetric_tile(k: int):
@@ -145,7 +116,7 @@ def _symmetric_tile(k: int):
         if left.empty or (right.empty and not diagonal):
             return pd.DataFrame({"source_band_id": pd.Series([], dtype="int64"),
                                  "predicted_band_id": pd.Series([], dtype="int64"),
-                                 "cosine_similarity": pd.Series([], dtype="float64")})
+                                 "cosine_similarity": pd.Series([], dtype="float64"), "rank_score": pd.Series([], dtype="float64")})
         lids = left["band_id"].to_numpy(dtype=np.int64)
         lm = np.vstack(left["v"].to_numpy()).astype(np.float64)
         if diagonal:
@@ -156,12 +127,10 @@ def _symmetric_tile(k: int):
         sims = lm @ rm.T
         keyed = np.round(sims, RANK_DECIMALS)
         keyed[lids[:, None] == rids[None, :]] = -np.inf
-        a, b, c = _top_rows(sims, keyed, lids, rids, k)
+        parts = [_top_rows(sims, keyed, lids, rids, k)]
         if not diagonal:
-            a2, b2, c2 = _top_rows(sims.T, keyed.T, rids, lids, k)
-            a, b, c = a + a2, b + b2, c + c2
-        return pd.DataFrame({"source_band_id": np.concatenate(a), "predicted_band_id": np.concatenate(b),
-                             "cosine_similarity": np.concatenate(c)})
+            parts.append(_top_rows(sims.T, keyed.T, rids, lids, k))
+        return _candidates(parts)
     return run
 
 
@@ -267,26 +236,13 @@ def similarity_stats_tiled(vectors: DataFrame, floor: float = -1.0, tol: float =
 
 # ---------------------------------------------------------------- inverted lists
 
-def _assign_batches_fn(centroids: np.ndarray, probes: int = 1):
-    """``mapInPandas`` body: each unit vector's best list (or ``probes`` best lists)."""
+def _assign_batches_fn(centroids: np.ndarray):
+    """``mapInPandas`` body: each unit vector's most similar list (ties to the lower one)."""
     def run(batches):
         for pdf in batches:
-            if pdf.empty:
-                continue
-            m = np.vstack(pdf["v"].to_numpy()).astype(np.float64)
-            sims = m @ centroids.T
-            if probes == 1:
-                best = np.argmax(sims, axis=1)
-                yield pd.DataFrame({"band_id": pdf["band_id"].to_numpy(dtype=np.int64),
-                                    "list": best.astype(np.int32),
-                                    "cos": sims[np.arange(len(best)), best]})
-            else:
-                take = min(probes, centroids.shape[0])
-                # Stable sort on the negated cosine keeps ties in list order.
-                order = np.argsort(-sims, axis=1, kind="stable")[:, :take]
-                ids = np.repeat(pdf["band_id"].to_numpy(dtype=np.int64), take)
-                yield pd.DataFrame({"band_id": ids, "list": order.ravel().astype(np.int32),
-                                    "cos": np.take_along_axis(sims, order, axis=1).ravel()})
+            if not pdf.empty:
+                best = np.argmax(np.vstack(pdf["v"].to_numpy()).astype(np.float64) @ centroids.T, axis=1)
+                yield pd.DataFrame({"band_id": pdf["band_id"].to_numpy(dtype=np.int64), "list": best.astype(np.int32)})
     return run
 
 
@@ -407,36 +363,99 @@ def fit_ivf(vectors: DataFrame, lists: int = 100, max_iter: int = 300, seed: int
             if cnt > 0 and nrm > 0:
                 new[l] = s / nrm
         empty = [l for l in range(k) if sums.get(l, (0, None))[0] == 0]
-        if previous is not None and changed == 0 and not empty:
+        # With fewer distinct vectors than lists, nothing is left to seed an empty list with.
+        exhausted = all(r["cos"] > 1 - 1e-12 for r in far[:len(empty)])
+        if previous is not None and changed == 0 and exhausted:
             cents = new
             break
         for l, r in zip(empty, far):
             new[l] = np.asarray(r["v"], dtype=np.float64)
         previous, cents = cents, new
-    final = nonzero.mapInPandas(_assign_batches_fn(cents), "band_id bigint, list int, cos double")
+    else:
+        raise RuntimeError(f"no fixed point of the inverted lists after {max_iter} rounds")
+    final = nonzero.mapInPandas(_assign_batches_fn(cents), "band_id bigint, list int")
     return final.select("band_id", "list").union(zero), cents
 
 
-def knn_ivf(vectors: DataFrame, assignment: DataFrame, centroids: np.ndarray, k: int = 10, probes: int = 1,
-            block_rows: int = 2048) -> DataFrame:
-    """Approximate top-k: each query searches only its ``probes`` most similar
-    lists (all-zero vectors, list -1, are searched only when every list is
-    probed). Candidates meet in ``(list, query block)`` tiles, so each tile is
-    one matrix product; returned cosines are exact for their pairs."""
+def list_order(vectors: DataFrame, assignment: DataFrame, probes: int, representatives: int = 64) -> DataFrame:
+    """``(band_id, list, place)``: the ``probes`` lists each band searches, best first, from place 1.
+
+    A list is as near as the nearest of its representatives, the members with the
+    least hashes. Unlike a centroid they show how far a list reaches, so the lists
+    that hold a band's neighbours come first. At most ``representatives`` vectors per
+    list reach the driver and the tasks.
+    """
     u = unit_vectors(vectors)
-    n_lists = centroids.shape[0]
-    corpus = u.join(assignment, "band_id")
-    q = u.mapInPandas(_assign_batches_fn(centroids, probes), "band_id bigint, list int, cos double") \
-        .select("band_id", "list")
+    w = Window.partitionBy("list").orderBy(F.xxhash64("band_id"), "band_id")
+    chosen = (u.join(assignment.filter("list >= 0"), "band_id").withColumn("n", F.row_number().over(w)).filter(F.col("n") <= representatives)
+              .orderBy("list", "n").select("list", "v").collect())
+    if not chosen:
+        return u.select("band_id", F.lit(0).alias("list"), F.lit(1).alias("place")).limit(0)
+    lists = np.array([r["list"] for r in chosen])
+    points = np.array([r["v"] for r in chosen], dtype=np.float64)
+    names, starts = np.unique(lists, return_index=True)
+    take = min(probes, len(names))
+
+    def run(batches):
+        for pdf in batches:
+            for start in range(0, len(pdf), 1024):
+                part = pdf.iloc[start:start + 1024]
+                near = np.maximum.reduceat(np.vstack(part["v"].to_numpy()) @ points.T, starts, axis=1)
+                order = np.argsort(-near, axis=1, kind="stable")[:, :take]
+                yield pd.DataFrame({"band_id": np.repeat(part["band_id"].to_numpy(dtype=np.int64), take), "list": names[order].ravel().astype(np.int32),
+                                    "place": np.tile(np.arange(1, take + 1, dtype=np.int32), len(part))})
+
+    return u.mapInPandas(run, "band_id bigint, list int, place int")
+
+
+def knn_ivf(vectors: DataFrame, assignment: DataFrame, k: int = 10, probes: int = 1, block_rows: int = 2048) -> DataFrame:
+    """Approximate top-k: each query searches only its ``probes`` nearest lists
+    (all-zero vectors, list -1, are searched only when every list is probed).
+
+    Both the members of a list and the queries that probe it are split into blocks
+    of ``block_rows`` by that list's own counts, so a popular list is many tiles of
+    bounded size. Returned cosines are exact for their pairs.
+    """
+    u = unit_vectors(vectors)
+    n_lists = assignment.filter("list >= 0").select("list").distinct().count()
+    q = list_order(vectors, assignment, probes).select("band_id", "list")
     if probes >= n_lists:
         q = q.union(u.select("band_id", F.lit(-1).cast("int").alias("list")))
-    n_rows = u.count()
-    nqb = _block_count(int(n_rows * min(probes, max(n_lists, 1)) / max(n_lists, 1)), block_rows)
-    qb = F.pmod(F.xxhash64("band_id"), F.lit(nqb)).cast("int")
-    qside = q.join(u, "band_id").select(
-        F.col("list").alias("qb_list"), qb.alias("qb"), F.col("band_id").alias("band_id"), F.col("v").alias("v"))
-    cside = corpus.select(F.col("list").alias("qb_list"), F.explode(F.sequence(F.lit(0), F.lit(nqb - 1))).alias("qb"),
-                          (F.col("band_id") + F.lit(0)).alias("band_id"), F.transform("v", lambda x: x).alias("v"))
-    tiles = (qside.groupBy("qb_list", "qb").cogroup(cside.groupBy("qb_list", "qb"))
-             .applyInPandas(_tile_top_k(k, True), _TILE_SCHEMA))
+    q = materialize(q, "ivf-probes")
+    blocks = F.ceil(F.count("*") / F.lit(block_rows)).cast("int")
+    # One row per list, of which there are as many as the caller asked for.
+    plan = F.broadcast(q.groupBy("list").agg(blocks.alias("nq")).join(assignment.groupBy("list").agg(blocks.alias("nc")), "list"))
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        block = F.pmod(F.xxhash64("band_id"), F.col(own)).cast("int").alias(own + "_block")
+        every = F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other + "_block")
+        return rows.join(u, "band_id").join(plan, "list").select("list", block, every, F.col("band_id").alias("band_id"), F.col("v").alias("v"))
+
+    key = ["list", "nq_block", "nc_block"]
+    tiles = dealt(q, "nq", "nc").groupBy(*key).cogroup(dealt(assignment, "nc", "nq").groupBy(*key)).applyInPandas(_tile_top_k(k, True), _TILE_SCHEMA)
     return rank_neighbours(tiles, k)
+
+
+def ivf_recall(vectors: DataFrame, assignment: DataFrame, exact: DataFrame, probes: tuple[int, ...] = (1, 2, 5, 10, 20, 50)) -> DataFrame:
+    """``(probes, recall, compared_share)`` of ``knn_ivf`` against the neighbours in ``exact``.
+
+    A neighbour is found as soon as its list is probed, so one ordering of the lists
+    per band answers every probe count, up to the number of lists. All-zero vectors
+    count as always probed. Fewer than two bands give no rows.
+    """
+    n_lists, n = assignment.filter("list >= 0").select("list").distinct().count(), assignment.count()
+    counts = sorted({p for p in probes if p < n_lists} | {n_lists})
+    if n < 2 or not n_lists:
+        return assignment.sparkSession.createDataFrame([], "probes int, recall double, compared_share double")
+    order = materialize(list_order(vectors, assignment, n_lists), "ivf-order")
+    always = assignment.select("band_id", F.lit(-1).alias("list"), F.lit(0).alias("place"))
+    order = order.union(always)
+    per = F.explode(F.array(*map(F.lit, counts))).alias("probes")
+    found = (exact.select(F.col("source_band_id").alias("band_id"), F.col("predicted_band_id").alias("other"))
+             .join(assignment.select(F.col("band_id").alias("other"), "list"), "other").join(order, ["band_id", "list"]).select("band_id", "place", per)
+             .groupBy("probes", "band_id").agg(F.avg((F.col("place") <= F.col("probes")).cast("double")).alias("recall")))
+    sizes = assignment.groupBy("list").agg(F.count("*").alias("size"))
+    own = assignment.select("band_id", F.col("list").alias("own"))
+    shares = (order.join(F.broadcast(sizes), "list").join(own, "band_id").select("place", (F.col("size") - (F.col("list") == F.col("own")).cast("int")).alias("others"), per)
+              .filter("place <= probes").groupBy("probes").agg((F.sum("others") / F.lit(n * (n - 1))).alias("compared_share")))
+    return found.groupBy("probes").agg((F.sum("recall") / F.lit(n)).alias("recall")).join(shares, "probes").select("probes", "recall", "compared_share")

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,8 +83,7 @@ def export_wide(spark: SparkSession, base: str) -> DataFrame:
     wide = files.to_wide(encode_bands(spark, base), D.band_names(spark, base), EMBED_DIM)
     path = new_scratch(spark, "wide")
     files.write_wide(wide, path)
-    cols = "band_id bigint, band_name string, " + ", ".join(f"emb_{i} float" for i in range(EMBED_DIM))
-    return spark.read.option("header", True).option("escape", '"').schema(cols).csv(path)
+    return files.read_wide_rows(spark, path, EMBED_DIM)
 
 
 def pgvector_script(spark: SparkSession, base: str) -> DataFrame:
@@ -117,7 +117,7 @@ def _examples(spark: SparkSession, base: str, split: str, vectors: DataFrame) ->
 
 
 def trained_encoder(spark: SparkSession, base: str, shards: int = 1, seed: int = 0):
-    """``(params, history, vectors)`` of the encoder trained on the training
+    """``(params, history, vectors, optimizer)`` of the encoder trained on the training
     split with early stopping on the validation split; trained once per
     application and input folder."""
     key = (spark.sparkContext.applicationId, base, shards, seed)
@@ -125,21 +125,37 @@ def trained_encoder(spark: SparkSession, base: str, shards: int = 1, seed: int =
     if got is None:
         vec = D.vectors_and_scaler(spark, base, model_path=True)[0]
         width = _width(vec)
-        params, history = E.fit_encoder(_examples(spark, base, "train", vec), _examples(spark, base, "val", vec),
+        params, history, adam = E.fit_encoder(_examples(spark, base, "train", vec), _examples(spark, base, "val", vec),
                                         width, shards=shards, seed=seed)
-        got = (params, history, vec)
+        got = (params, history, vec, adam)
         _TRAINED[key] = got
     return got
 
 
 def train_band_encoder(spark: SparkSession, base: str) -> DataFrame:
     """Train the two-branch encoder; returns the epoch history."""
-    _, history, _ = trained_encoder(spark, base)
-    return E.history_frame(spark, history)
+    return E.history_frame(spark, trained_encoder(spark, base)[1])
+
+
+def train_band_encoder_history(spark: SparkSession, base: str) -> DataFrame:
+    """The training history, one row per epoch, written beside the trained model and read back."""
+    path = new_scratch(spark, "trained")
+    _save_trained(spark, base, path)
+    return files.load_model(spark, path)[2].withColumnRenamed("lr", "learning_rate")
+
+
+def recommend_similar_bands(spark: SparkSession, base: str) -> DataFrame:
+    """The ten most similar bands for every band by the trained encoder, with both names."""
+    near = N.knn_all(band_embeddings(spark, base).withColumnRenamed("embedding", "features"), 10)
+    names = D.band_names(spark, base)
+    other = names.select(F.col("band_id").alias("similar_band_id"), F.col("band_name").alias("similar_band_name"))
+    named = near.select(F.col("source_band_id").alias("band_id"), "rank", F.col("predicted_band_id").alias("similar_band_id"), "cosine_similarity")
+    return (named.join(names, "band_id", "left").join(other, "similar_band_id", "left")
+            .select("band_id", "band_name", "rank", "similar_band_id", "similar_band_name", F.greatest(F.lit(-1.0), F.least(F.lit(1.0), "cosine_similarity")).alias("cosine_similarity")))
 
 
 def band_embeddings(spark: SparkSession, base: str) -> DataFrame:
-    params, _, vec = trained_encoder(spark, base)
+    params, _, vec, _ = trained_encoder(spark, base)
     return E.encode(vec, params)
 
 
@@ -168,17 +184,24 @@ def export_band_embeddings(spark: SparkSession, base: str) -> DataFrame:
     return wide
 
 
-def model_store_roundtrip(spark: SparkSession, base: str) -> DataFrame:
-    """Save the trained encoder with its metadata and history, load it back with a
-    width check, and return ``(name, n_values, max_abs_diff)`` per stored array."""
-    params, history, vec = trained_encoder(spark, base)
+def _save_trained(spark: SparkSession, base: str, path: str) -> tuple[dict, int]:
+    """Save the trained encoder with its optimizer's moments, so that training can go on from it.
+    Returns the stored arrays and the width of the vectors."""
+    params, history, vec, adam = trained_encoder(spark, base)
     width = _width(vec)
-    meta = {"input_dim": width, "hidden_dim": 64, "embed_dim": EMBED_DIM,
+    meta = {"input_dim": width, "hidden_dim": 64, "embed_dim": EMBED_DIM, "optimizer_steps": adam.get("t", 0),
             "n_audio_dims": E.GENRE_SPLIT if width > E.GENRE_SPLIT else None,
             "feature_names": vocab.vector_dimension_names(width > E.GENRE_SPLIT)}
+    arrays = params | {f"optimizer.{k}": v for k, v in adam.items() if k != "t"}
+    files.save_model(spark, path, arrays, meta, E.history_frame(spark, history))
+    return arrays, width
+
+
+def model_store_roundtrip(spark: SparkSession, base: str) -> DataFrame:
+    """Save the trained encoder with optimizer state, metadata and history, load it back with
+    a width check, and return ``(name, n_values, max_abs_diff)`` per stored array."""
     path = new_scratch(spark, "model")
-    files.save_model(spark, path, params, meta, E.history_frame(spark, history))
+    arrays, width = _save_trained(spark, base, path)
     loaded, _, _ = files.load_model(spark, path, expect_input_dim=width)
-    import numpy as np
-    rows = [(k, int(v.size), float(np.max(np.abs(v - loaded[k]))) if v.size else 0.0) for k, v in sorted(params.items())]
+    rows = [(k, int(v.size), float(np.max(np.abs(v - loaded[k]))) if v.size else 0.0) for k, v in sorted(arrays.items())]
     return spark.createDataFrame(rows, "name string, n_values bigint, max_abs_diff double")

@@ -74,8 +74,12 @@ def fit_ivf_lists(spark: SparkSession, base: str) -> DataFrame:
 
 def knn_ivf(spark: SparkSession, base: str, probes: int = 10) -> DataFrame:
     """Approximate cosine top-10 over inverted lists, ``probes`` lists per query."""
-    assignment, cents = _ivf(spark, base)
-    return N.knn_ivf(D.vectors(spark, base), assignment, cents, 10, probes)
+    return N.knn_ivf(D.vectors(spark, base), _ivf(spark, base)[0], 10, probes)
+
+
+def ivf_recall(spark: SparkSession, base: str) -> DataFrame:
+    """Recall of the approximate search and the share of bands it compares, per number of probed lists."""
+    return N.ivf_recall(D.vectors(spark, base), _ivf(spark, base)[0], D.neighbours(spark, base))
 
 
 # ---------------------------------------------------------------- metrics

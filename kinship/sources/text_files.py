@@ -60,8 +60,9 @@ def scan_dump(spark: SparkSession, path: str, columns: dict[str, int], width: in
 
 
 def read_headered_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A headered CSV with every column as text; doubled quotes escape quotes."""
-    return (spark.read.option("header", True).option("escape", '"').option("inferSchema", False)
+    """A headered CSV with every column as text; doubled quotes escape quotes, and quoted
+    values keep their line breaks and outer white space."""
+    return (spark.read.option("header", True).option("escape", '"').option("inferSchema", False).option("multiLine", True)
             .option("mode", "PERMISSIVE").csv(path))
 
 
@@ -184,8 +185,6 @@ def scan_measurement_csv(spark: SparkSession, path: str, columns: list[str]) ->
 
 def scan_pairs(spark: SparkSession, path: str) -> DataFrame:
     """A label pair CSV as ``(band_id_a, band_id_b, score)`` under either naming
-    scheme; a bad id drops the row, a bad score becomes null."""
-    df = conform_columns(read_headered_csv(spark, path), PAIR_ALIASES, ["band_id_a", "band_id_b"])
-    if "score" not in df.columns:
-        df = df.withColumn("score", F.lit(None).cast("string"))
+    scheme; a bad id drops the row, a bad score becomes null, and a missing column is an error."""
+    df = conform_columns(read_headered_csv(spark, path), PAIR_ALIASES, ["band_id_a", "band_id_b", "score"])
     return coerce_numeric(df, ["band_id_a", "band_id_b"], ["score"]).select("band_id_a", "band_id_b", "score")

@@ -145,7 +145,7 @@ def test_training_lowers_validation_loss(spark):
 
     train, val = make(96, 0), make(32, 5000)
     for shards in (1, 3):
-        params, history = E.fit_encoder(train, val, 24, split=20, hidden=16, embed=8, batch_size=16,
+        params, history, _ = E.fit_encoder(train, val, 24, split=20, hidden=16, embed=8, batch_size=16,
                                         max_epochs=6, patience=3, shards=shards, seed=1)
         losses = [h[3] for h in history]
         assert min(losses[1:]) < losses[0]
@@ -157,3 +157,26 @@ def test_empty_validation_is_an_error(spark):
     empty = train.limit(0)
     with pytest.raises(ValueError):
         E.fit_encoder(train, empty, 3, split=None, hidden=4, embed=2, batch_size=4, max_epochs=1)
+
+
+def test_few_pairs_train_too(spark):
+    rng = np.random.default_rng(3)
+
+    def pairs(n, first):
+        rows = [(first + i, first + i + 500, rng.normal(size=6).tolist(), rng.normal(size=6).tolist()) for i in range(n)]
+        return spark.createDataFrame(rows, "band_id_a bigint, band_id_b bigint, anchor array<double>, positive array<double>")
+
+    params, history, _ = E.fit_encoder(pairs(100, 0), pairs(20, 1000), 6, max_epochs=2, hidden=8, embed=4)
+    start = mlp.init_params(6, None, 8, 4, 0)
+    assert all(h[2] is not None and h[2] > 0 for h in history)
+    assert any(np.abs(params[k] - start[k]).max() > 1e-6 for k in start)
+    with pytest.raises(ValueError):
+        E.fit_encoder(pairs(1, 0), pairs(20, 1000), 6, max_epochs=1)
+
+
+def test_batches_are_whole_across_frames():
+    import pandas as pd
+    rows = pd.DataFrame({"shard": [0] * 7 + [2] * 5, "batch": [0] * 4 + [3] * 3 + [2] * 5, "x": range(12)})
+    for size in (1, 3, 5, 12):
+        frames = (rows.iloc[i:i + size] for i in range(0, 12, size))
+        assert [(s, b["x"].tolist()) for s, b in E._whole_batches(frames)] == [(0, [0, 1, 2, 3]), (0, [4, 5, 6]), (2, [7, 8, 9, 10, 11])]

@@ -147,3 +147,23 @@ def test_filter_min_score(spark):
                                   "band_id_a bigint, band_id_b bigint, score double")
     assert L.filter_min_score(pairs, 0).count() == 4
     assert sorted(r["band_id_b"] for r in L.filter_min_score(pairs, 50).collect()) == [4]
+
+
+def _listing(href, more=""):
+    return f'<table id="artist_list"><tbody><tr><td><a href="{href}">Name</a></td><td></td><td></td><td>7</td></tr></tbody></table>{more}'
+
+
+def test_odd_pages_do_not_stop_the_job(spark):
+    link = "https://www.metal-archives.example/bands/Name/"
+    rows = [(1, 10, 200, _listing(link + "5", "<![odd section]]>")), (2, 11, 200, "<![if x]>" + _listing(link + "6")), (3, 12, 200, _listing(link + "9" * 20))]
+    got = L.html_edges(spark.createDataFrame(rows, "fetch_id bigint, band_id bigint, status int, body string")).collect()
+    assert sorted((r["fetch_id"], r["similar_band_id"], r["score"]) for r in got) == [(1, 5, 7), (2, 6, 7)]
+
+
+def test_api_errors_scalars_and_repeated_keys(spark):
+    one = '{"name": "Kept", "match": 1}'
+    rows = [(1, 404, '{"error": 29}', "retry"), (2, 200, '{"similarartists": {"artist": "no"}}', "ok"), (3, 200, '{"similarartists": {"artist": 0}}', "ok"),
+            (4, 200, '{"similarartists": {"artist": ""}}', "empty"), (5, 200, '{"x": 1, "x": 2, "similarartists": {"artist": [' + one + "]}}", "ok"), (6, 404, '{"error": 6}', "not_found")]
+    df = spark.createDataFrame([(i, i, s, b) for i, s, b, _ in rows], "fetch_id bigint, band_id bigint, status int, body string")
+    assert {r["fetch_id"]: r["class"] for r in L.triage_api(df).collect()} == {i: c for i, _, _, c in rows}
+    assert [(r["fetch_id"], r["name"]) for r in L.json_edges(df).collect()] == [(5, "Kept")]

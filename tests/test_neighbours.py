@@ -88,11 +88,51 @@ def test_ivf_fixed_point_and_exact_when_probing_all(spark):
             assert sims[lists[b]] >= sims.max() - 1e-12
     exact = {(r["source_band_id"], r["rank"]): r["predicted_band_id"] for r in N.knn_all(df, 10).collect()}
     approx = {(r["source_band_id"], r["rank"]): r["predicted_band_id"]
-              for r in N.knn_ivf(df, assignment, cents, 10, probes=6).collect()}
+              for r in N.knn_ivf(df, assignment, 10, probes=6).collect()}
     assert approx == exact
-    one = N.knn_ivf(df, assignment, cents, 10, probes=1).collect()
+    one = N.knn_ivf(df, assignment, 10, probes=1).collect()
     truth = brute_force(m, ids, 80)
     for r in one:
         assert r["source_band_id"] != r["predicted_band_id"]
         true_cos = dict(truth[r["source_band_id"]])[r["predicted_band_id"]]
         assert abs(true_cos - r["cosine_similarity"]) < 1e-12
+
+
+def test_equal_vectors_stay_within_k_per_tile(spark):
+    sims = np.ones((50, 1500))
+    src, dst, _, _ = N._top_rows(sims, sims, np.arange(50), np.arange(1500)[::-1], 10)
+    assert len(src) == 500 and sorted(set(dst)) == list(range(10))
+    df = spark.createDataFrame([(i, [1.0, 2.0]) for i in range(300)], "band_id bigint, features array<double>")
+    got = {}
+    for r in N.knn_all(df, 3, 64).collect():
+        got.setdefault(r["source_band_id"], []).append(r["predicted_band_id"])
+    assert all(sorted(x) == [j for j in range(4) if j != i][:3] for i, x in got.items()) and len(got) == 300
+
+
+def test_popular_list_is_searched_in_blocks(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    m = np.vstack([rng.normal(size=(400, 4)) * 0.2 + [5, 0, 0, 0], rng.normal(size=(20, 4)) - [5, 0, 0, 0]])
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(m)], "band_id bigint, features array<double>")
+    lists = spark.createDataFrame([(i, int(i >= 400)) for i in range(420)], "band_id bigint, list int")
+    want = brute_force(m, list(range(420)), 5)
+    plain = N._tile_top_k
+
+    def watched(k, exclude_self):
+        def run(q, c):
+            assert len(q) < 3 * 50 and len(c) < 3 * 50
+            return plain(k, exclude_self)(q, c)
+        return run
+
+    monkeypatch.setattr(N, "_tile_top_k", watched)
+    got = {}
+    for r in N.knn_ivf(df, lists, 5, probes=2, block_rows=50).orderBy("rank").collect():
+        got.setdefault(r["source_band_id"], []).append(r["predicted_band_id"])
+    assert got == {q: [j for j, _ in x] for q, x in want.items()}
+
+
+def test_fewer_distinct_vectors_than_lists(spark):
+    df = spark.createDataFrame([(i, [float(i % 6 == j) for j in range(6)]) for i in range(30)], "band_id bigint, features array<double>")
+    assignment, _ = N.fit_ivf(df, lists=10, max_iter=8)
+    assert assignment.select("list").distinct().count() == 6
+    rows = {r["probes"]: r for r in N.ivf_recall(df, assignment, N.knn_all(df, 4)).collect()}
+    assert max(rows) == 6 and rows[6]["recall"] == 1 and abs(rows[6]["compared_share"] - 1) < 1e-12
