@@ -151,5 +151,6 @@ def describe_private_data(spark, base: str) -> DataFrame:
     def written(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
 
-    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}") for k, name in enumerate(KINDS[:-1])]
+    counts = [F.size(F.filter("spans", lambda s: s["kind"] == k)).cast("long").alias(f"n_{name}")
+              for k, name in enumerate(KINDS[:-1])]
     return out.select("doc_id", *counts, F.sha2(written(F.filter("spans", lambda s: s["kind"] < len(PATTERNS))), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))

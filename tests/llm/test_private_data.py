@@ -1,9 +1,10 @@
 """Personal data against Python's regular expressions. All addresses and numbers are made up for the tests."""
 
+import hashlib
 import random
 import re
 
-from kinship.llm.private_data import KINDS, find_private_data, mask_private_data
+from kinship.llm.private_data import KINDS, describe_private_data, find_private_data, mask_private_data
 
 PLAIN = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -56,3 +57,13 @@ def test_revealing_names_are_found_and_removed(spark):
     assert {w for _, w in found} == {"Quillon"} and len(found) == 12
     masked = {r["doc_id"]: r["text"] for r in mask_private_data(df).collect()}
     assert "Quillon" not in masked[0] and "<email>" in masked[0] and "mail.example" not in masked[0] and masked[100] == text[100]
+
+
+def test_description_of_a_table(spark, scratch_dir):
+    rows = [(1, "4111 1111 1111 1111 a@b.example 10.0.0.1 +1 555 010 9999 é c@d.example"), (2, "nothing"), (3, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch_dir}/documents.parquet")
+    for r in describe_private_data(spark, scratch_dir).collect():
+        spans = expected(dict(rows)[r["doc_id"]])
+        text = ",".join(f"{KINDS[k]}:{a}:{b}" for a, k, b in spans)
+        assert [r[f"n_{kind}"] for kind in KINDS[:4]] == [sum(k == n for _, k, _ in spans) for n in range(4)]
+        assert (r["base_sha256"], r["spans"]) == (hashlib.sha256(text.encode()).hexdigest(), text)
