@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from kinship.functions.text import parse_id, strip_space
 from kinship.operators.ordering import global_positions
+from kinship.sources.listing import list_files
 
 # Column positions of the registry dumps the linkage and roll-up read.
 DUMP_COLUMNS = {
@@ -111,14 +112,14 @@ def coerce_numeric(df: DataFrame, ids: list[str], values: list[str]) -> DataFram
 def pick_catalog_file(folder: str) -> str:
     """The catalogue file in ``folder``: ``metal_bands.csv``, then ``bands.csv``,
     then the largest CSV."""
+    files = list_files(folder)
     for name in ("metal_bands.csv", "bands.csv"):
-        p = os.path.join(folder, name)
-        if os.path.exists(p):
-            return p
-    csvs = [os.path.join(folder, f) for f in os.listdir(folder) if f.lower().endswith(".csv")]
+        if name in files:
+            return os.path.join(folder, name)
+    csvs = [f for f in files if f.lower().endswith(".csv")]
     if not csvs:
         raise FileNotFoundError(f"no catalogue CSV in {folder}")
-    return max(csvs, key=os.path.getsize)
+    return os.path.join(folder, max(csvs, key=files.get))
 
 
 def scan_catalog(spark: SparkSession, path: str) -> DataFrame:
@@ -151,7 +152,7 @@ def scan_catalog(spark: SparkSession, path: str) -> DataFrame:
 def find_measurement_files(folder: str, family: str) -> str:
     """The CSV of one measurement family: ``acousticbrainz_<family>.csv``, else the
     first (by name) ``*-<family>.csv``, else the first ``*<family>*.csv``."""
-    files = sorted(f for f in os.listdir(folder) if f.lower().endswith(".csv"))
+    files = sorted(f for f in list_files(folder) if f.lower().endswith(".csv"))
     fixed = f"acousticbrainz_{family}.csv"
     if fixed in files:
         return os.path.join(folder, fixed)

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from kinship.operators import labels as L
 from kinship.sources import batch_table as BT
+from kinship.sources.listing import is_file
 from kinship.sources.tables import schema_ddl
 
 EDGE_DIR = "edges"
@@ -81,7 +82,7 @@ def _run(spark: SparkSession, source: str, table: str, checkpoint: str, process,
     reader = spark.readStream.schema(schema_ddl(table))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isfile(source):
+    if is_file(source):
         # A single Parquet file: watch its folder for files of that name only.
         reader = reader.option("pathGlobFilter", os.path.basename(source))
         source = os.path.dirname(source)
