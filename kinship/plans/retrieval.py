@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from kinship.functions import vocab
 from kinship.operators import catalog as C
-from kinship.operators import features as FE
 from kinship.operators import labels as L
 from kinship.operators import metrics as M
 from kinship.operators import neighbours as N

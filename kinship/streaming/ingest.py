@@ -24,7 +24,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from kinship.operators import labels as L
 from kinship.sources import batch_table as BT
