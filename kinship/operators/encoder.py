@@ -4,7 +4,7 @@
   batches go through the NumPy forward pass in ``mapInPandas``; no shuffle.
 * ``contrastive_loss`` scores batches of pairs: one group per batch, bounded
   by the batch size, so no group grows with the data.
-* ``fit_encoder`` trains by model averaging: each epoch deals whole batches to
+* ``run_epochs`` trains by model averaging: each epoch deals whole batches to
   ``shards`` models; each runs Adam over its batches, one at a time, from the
   same state; the driver averages the returned parameters, moments and batch-norm
   statistics weighted by batch count. One shard is plain sequential training.
@@ -19,13 +19,14 @@ from typing import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinship.functions import mlp
 from kinship.operators.ordering import global_positions
 from kinship.operators.splits import ranked
 from kinship.sources.scratch import materialize
+from kinship.sources.training_state import Progress
 
 GENRE_SPLIT = 20
 
@@ -173,7 +174,7 @@ def model_loss(batched: DataFrame, params: dict, temperature: float = 0.07) -> f
 
 # ---------------------------------------------------------------- training
 
-_STATE_SCHEMA = "shard int, name string, shape array<int>, values array<double>, n_batches bigint"
+_STATE_SCHEMA = "shard int, name string, values array<double>, n_batches bigint"
 
 
 def _whole_batches(frames: Iterator[pd.DataFrame]) -> Iterator[tuple[int, pd.DataFrame]]:
@@ -216,55 +217,55 @@ def _train_shards(params: dict, adam: dict, lr: float, temperature: float, dropo
                 gb = mlp.backward(p, cb, deb)
                 mlp.adam_step(p, {k: ga[k] + gb[k] for k in ga}, st, lr)
                 batches += 1
-            rows = [(shard, k, list(v.shape), v.ravel().tolist(), batches) for k, v in p.items()]
-            rows += [(shard, "adam." + k, list(v.shape), v.ravel().tolist(), batches) for k, v in st.items() if k != "t"]
-            rows.append((shard, "adam.t", [], [float(st.get("t", 0))], batches))
-            rows.append((shard, "metric.train_loss", [], [loss_sum / batches], batches))
-            yield pd.DataFrame(rows, columns=["shard", "name", "shape", "values", "n_batches"])
+            rows = [(shard, k, v.ravel(), batches) for k, v in p.items()]
+            rows += [(shard, "adam." + k, v.ravel(), batches) for k, v in st.items() if k != "t"]
+            rows.append((shard, "adam.t", [float(st.get("t", 0))], batches))
+            rows.append((shard, "metric.train_loss", [loss_sum / batches], batches))
+            yield pd.DataFrame(rows, columns=["shard", "name", "values", "n_batches"])
     return run
 
 
-def average_states(states: DataFrame) -> tuple[dict, dict, dict]:
+def average_states(states: DataFrame, before: dict) -> tuple[dict, dict, dict]:
     """Batch-weighted mean of the shards' parameters, moments and batch-norm
     statistics, reduced by a Spark aggregate per array element; one copy of the
     model reaches the driver however many shards there are. The Adam step count
     is the largest of the shards'. Metrics (the mean training loss of the
-    epoch's batches) are averaged the same way."""
-    active = states.filter(F.col("n_batches") > 0)
-    w = F.col("n_batches").cast("double")
-    cells = active.select("name", "shape", w.alias("w"), F.posexplode("values").alias("i", "x"))
-    means = cells.groupBy("name", "i").agg((F.sum(F.col("x") * F.col("w")) / F.sum("w")).alias("x"),
-                                          F.max("x").alias("mx"), F.first("shape").alias("shape"))
+    epoch's batches) are averaged the same way. Arrays take their shapes from the
+    parameters ``before`` the epoch."""
+    cells = states.select("name", F.col("n_batches").cast("double").alias("w"), F.posexplode("values").alias("i", "x"))
+    means = cells.groupBy("name", "i").agg((F.sum(F.col("x") * F.col("w")) / F.sum("w")).alias("x"), F.max("x").alias("mx"))
     params, adam, metrics = {}, {}, {}
     table = means.toArrow().to_pandas().sort_values(["name", "i"])
     for name, grp in table.groupby("name", sort=False):
+        values = grp["x"].to_numpy(dtype=np.float64)
         if name == "adam.t":
             adam["t"] = int(round(float(grp["mx"].iloc[0])))
-            continue
-        if name.startswith("metric."):
-            metrics[name[7:]] = float(grp["x"].iloc[0])
-            continue
-        shape = tuple(int(d) for d in grp["shape"].iloc[0])
-        arr = grp["x"].to_numpy(dtype=np.float64).reshape(shape)
-        if name.startswith("adam."):
-            adam[name[5:]] = arr
+        elif name.startswith("metric."):
+            metrics[name[7:]] = float(values[0])
+        elif name.startswith("adam."):
+            adam[name[5:]] = values.reshape(before[name[7:]].shape)  # adam.m.<parameter>, adam.v.<parameter>
         else:
-            params[name] = arr
+            params[name] = values.reshape(before[name].shape)
     return params, adam, metrics
 
 
-def fit_encoder(train_examples: DataFrame, val_examples: DataFrame, input_dim: int, *,
-                split: int | None = GENRE_SPLIT, hidden: int = 64, embed: int = 32, dropout: float = 0.2,
-                lr: float = 1e-3, batch_size: int = 256, max_epochs: int = 100, patience: int = 10,
-                temperature: float = 0.07, noise: float = 0.01, shards: int = 1, seed: int = 0):
-    """Train the encoder; returns ``(params, history, optimizer)``, all as of the best epoch.
+def run_epochs(train_examples: DataFrame, val_examples: DataFrame, input_dim: int, *,
+               split: int | None = GENRE_SPLIT, hidden: int = 64, embed: int = 32, dropout: float = 0.2,
+               lr: float = 1e-3, batch_size: int = 256, max_epochs: int = 100, patience: int = 10,
+               temperature: float = 0.07, noise: float = 0.01, shards: int = 1, seed: int = 0,
+               progress: Progress | None = None, stop_after: int | None = None) -> Progress:
+    """Train the encoder epoch by epoch and return where it stands at the end.
 
     ``train_examples`` and ``val_examples`` are ``(band_id_a, band_id_b, anchor,
     positive)``. Each epoch: noise, a seeded reshuffle into full batches, one
     job over ``shards`` groups, parameter averaging, then the validation loss
     in inference mode. Only a strictly lower validation loss is progress;
-    ``patience`` epochs without it stop training and the best epoch's weights
-    are returned. An empty validation set is an error.
+    ``patience`` epochs without it stop training. An empty validation set is an error.
+
+    ``progress`` carries on a training that was stopped, with the same data and
+    settings: noise, batches and dropout depend on the seed and the epoch alone, so the
+    outcome is that of a training without a stop. ``stop_after`` ends this run early,
+    after the epoch of that number.
 
     Batches have ``batch_size`` pairs, or all pairs if there are fewer; fewer than
     two training pairs are an error. ``shards`` is the number of models trained side
@@ -274,8 +275,9 @@ def fit_encoder(train_examples: DataFrame, val_examples: DataFrame, input_dim: i
     """
     if split is not None and split >= input_dim:
         split = None
-    params = mlp.init_params(input_dim, split, hidden, embed, seed)
-    adam: dict = {}
+    if progress is None:
+        start = (mlp.init_params(input_dim, split, hidden, embed, seed), {})
+        progress = Progress(latest=start, best=start, history=[])
     train = materialize(with_occurrence(train_examples), "train-examples")
     n_train = train.count()
     if n_train < 2:
@@ -283,33 +285,21 @@ def fit_encoder(train_examples: DataFrame, val_examples: DataFrame, input_dim: i
     val_batched = materialize(assign_batches(val_examples, batch_size, 0, training=False), "val-batches")
     if val_batched.isEmpty():
         raise ValueError("the validation set is empty: training cannot select an epoch")
-    history = []
-    best, best_loss, stale = (params, adam), math.inf, 0
-    for epoch in range(1, max_epochs + 1):
+    last = max_epochs if stop_after is None else min(stop_after, max_epochs)
+    while len(progress.history) < last and progress.stale_epochs < patience:
+        epoch = len(progress.history) + 1
         rate = mlp.cosine_lr(epoch, lr, 1e-6, max_epochs)
-        noisy = add_noise(train, noise, seed, epoch)
-        batched = assign_batches(noisy, min(batch_size, n_train), epoch, training=True, seed=seed, n_rows=n_train)
-        dealt = batched.withColumn("shard", F.pmod(F.col("batch"), F.lit(shards)).cast("int"))
+        batched = assign_batches(train, min(batch_size, n_train), epoch, training=True, seed=seed, n_rows=n_train)
+        dealt = add_noise(batched, noise, seed, epoch).withColumn("shard", F.pmod(F.col("batch"), F.lit(shards)).cast("int"))
         ordered = dealt.repartition(shards, "shard").sortWithinPartitions("shard", "batch", "band_id_a", "band_id_b", "occurrence")
-        states = ordered.mapInPandas(_train_shards(params, adam, rate, temperature, dropout, seed, epoch), _STATE_SCHEMA)
-        new_params, new_adam, metrics = average_states(states)
-        if new_params:
-            params, adam = new_params, new_adam
-        train_loss = metrics.get("train_loss")
+        states = ordered.mapInPandas(_train_shards(*progress.latest, rate, temperature, dropout, seed, epoch), _STATE_SCHEMA)
+        params, adam, metrics = average_states(states, progress.latest[0])
         val_loss = model_loss(val_batched, params, temperature)
-        improved = val_loss is not None and val_loss < best_loss
-        if improved:
-            best, best_loss, stale = (params, adam), val_loss, 0
-        else:
-            stale += 1
-        history.append((epoch, rate, train_loss, val_loss, improved))
-        if stale >= patience:
-            break
-    return best[0], history, best[1]
-
-
-HISTORY_SCHEMA = "epoch int, lr double, train_loss double, val_loss double, improved boolean"
+        progress = progress.after(params, adam, rate, metrics["train_loss"], val_loss)
+    return progress
 
 
-def history_frame(spark: SparkSession, history) -> DataFrame:
-    return spark.createDataFrame(history, HISTORY_SCHEMA)
+def fit_encoder(train_examples: DataFrame, val_examples: DataFrame, input_dim: int, **settings):
+    """``(params, history, optimizer)`` of a whole training, as of its best epoch. Settings as in ``run_epochs``."""
+    done = run_epochs(train_examples, val_examples, input_dim, **settings)
+    return done.best[0], done.history, done.best[1]

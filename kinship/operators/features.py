@@ -87,6 +87,13 @@ def scaler_table(scaler_row: DataFrame, cols: list[str] = vocab.NUMERIC_FEATURES
     return scaler_row.select(F.inline(st))
 
 
+def scaler_from_table(table: DataFrame) -> DataFrame:
+    """The one-row scaler back from the rows of ``scaler_table``."""
+    rows = table.collect()  # one per numeric feature
+    return table.sparkSession.range(1).select(*[F.lit(r[part]).cast("double").alias(f"{r['feature']}__{part}")
+                                                for r in rows for part in ("mean", "scale")])
+
+
 def standardize(complete: DataFrame, scaler_row: DataFrame, key: str = "ma_band_id",
                 cols: list[str] = vocab.NUMERIC_FEATURES, precision: str = "double") -> DataFrame:
     """``(x - mean) / scale`` per column.

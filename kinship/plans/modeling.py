@@ -21,7 +21,8 @@ from kinship.plans import derive as D
 from kinship.plans import labeling as LB
 from kinship.plans import retrieval as RT
 from kinship.sources import files
-from kinship.sources.scratch import new_scratch
+from kinship.sources.scratch import materialize, new_scratch
+from kinship.sources.training_state import history_frame, load_progress, save_progress
 
 EMBED_DIM = 32
 
@@ -116,7 +117,13 @@ def _examples(spark: SparkSession, base: str, split: str, vectors: DataFrame) ->
     return L.pair_features(L.valid_pairs(pairs, vectors), vectors, 0.0)
 
 
-def trained_encoder(spark: SparkSession, base: str, shards: int = 1, seed: int = 0):
+def _training_data(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame, int]:
+    """Training and validation examples and the width of their vectors."""
+    vec = D.vectors_and_scaler(spark, base, model_path=True)[0]
+    return _examples(spark, base, "train", vec), _examples(spark, base, "val", vec), _width(vec)
+
+
+def trained_encoder(spark: SparkSession, base: str, shards: int = 1, seed: int = 42):
     """``(params, history, vectors, optimizer)`` of the encoder trained on the training
     split with early stopping on the validation split; trained once per
     application and input folder."""
@@ -124,9 +131,7 @@ def trained_encoder(spark: SparkSession, base: str, shards: int = 1, seed: int =
     got = _TRAINED.get(key)
     if got is None:
         vec = D.vectors_and_scaler(spark, base, model_path=True)[0]
-        width = _width(vec)
-        params, history, adam = E.fit_encoder(_examples(spark, base, "train", vec), _examples(spark, base, "val", vec),
-                                        width, shards=shards, seed=seed)
+        params, history, adam = E.fit_encoder(*_training_data(spark, base), shards=shards, seed=seed)
         got = (params, history, vec, adam)
         _TRAINED[key] = got
     return got
@@ -134,16 +139,46 @@ def trained_encoder(spark: SparkSession, base: str, shards: int = 1, seed: int =
 
 def train_band_encoder(spark: SparkSession, base: str) -> DataFrame:
     """Train the two-branch encoder; returns the epoch history."""
-    return E.history_frame(spark, trained_encoder(spark, base)[1])
+    return history_frame(spark, trained_encoder(spark, base)[1])
 
 
 def train_band_encoder_history(spark: SparkSession, base: str) -> DataFrame:
     """The training history, one row per epoch, written beside the trained model and read back."""
     path = new_scratch(spark, "trained")
-    _save_trained(spark, base, path)
+    save_trained(spark, base, path)
     return files.load_model(spark, path)[2].withColumnRenamed("lr", "learning_rate")
 
 
+def resume_band_encoder(spark: SparkSession, base: str, seed: int = 42, stop_after: int = 5) -> DataFrame:
+    """Validation losses of a training without a stop beside those of one that ended after
+    ``stop_after`` epochs, was saved, and was carried on from its files."""
+    unbroken = trained_encoder(spark, base, seed=seed)[1]
+    train, val, width = _training_data(spark, base)
+    path = new_scratch(spark, "stopped")
+    save_progress(spark, path, E.run_epochs(train, val, width, seed=seed, stop_after=stop_after), width)
+    resumed = E.run_epochs(train, val, width, seed=seed, progress=load_progress(spark, path, width)).history
+    left = history_frame(spark, unbroken).select("epoch", F.col("lr").alias("learning_rate"), "val_loss")
+    right = history_frame(spark, resumed).select("epoch", F.col("lr").alias("_rate"), F.col("val_loss").alias("resumed_val_loss"))
+    return left.join(right, "epoch", "full").select(
+        "epoch", F.coalesce("learning_rate", "_rate").alias("learning_rate"), "val_loss", "resumed_val_loss")
+
+
+def encoder_stability(spark: SparkSession, base: str) -> DataFrame:
+    """Lowest validation loss of three trainings, and how far their neighbour lists agree with the first one's.
+
+    The second differs from the first in its seed alone, which shows what chance changes;
+    the third trains four shards side by side."""
+    rows, reference = [], None
+    for shards, seed in ((1, 42), (1, 43), (4, 42)):
+        params, history, vec, _ = trained_encoder(spark, base, shards, seed)
+        embedded = E.encode(vec, params).withColumnRenamed("embedding", "features")
+        lists = materialize(N.knn_all(embedded, 10), "encoder-neighbours")
+        reference = lists if reference is None else reference
+        rows.append(M.list_agreement(lists, reference).select(
+            F.lit(shards).alias("shards"), F.lit(seed).alias("seed"), F.lit(min(h[3] for h in history)).alias("val_loss"), "agreement"))
+    return rows[0].union(rows[1]).union(rows[2])
+
+
 def recommend_similar_bands(spark: SparkSession, base: str) -> DataFrame:
     """The ten most similar bands for every band by the trained encoder, with both names."""
     near = N.knn_all(band_embeddings(spark, base).withColumnRenamed("embedding", "features"), 10)
@@ -184,7 +219,7 @@ def export_band_embeddings(spark: SparkSession, base: str) -> DataFrame:
     return wide
 
 
-def _save_trained(spark: SparkSession, base: str, path: str) -> tuple[dict, int]:
+def save_trained(spark: SparkSession, base: str, path: str) -> tuple[dict, int]:
     """Save the trained encoder with its optimizer's moments, so that training can go on from it.
     Returns the stored arrays and the width of the vectors."""
     params, history, vec, adam = trained_encoder(spark, base)
@@ -193,7 +228,7 @@ def _save_trained(spark: SparkSession, base: str, path: str) -> tuple[dict, int]
             "n_audio_dims": E.GENRE_SPLIT if width > E.GENRE_SPLIT else None,
             "feature_names": vocab.vector_dimension_names(width > E.GENRE_SPLIT)}
     arrays = params | {f"optimizer.{k}": v for k, v in adam.items() if k != "t"}
-    files.save_model(spark, path, arrays, meta, E.history_frame(spark, history))
+    files.save_model(spark, path, arrays, meta, history_frame(spark, history))
     return arrays, width
 
 
@@ -201,7 +236,7 @@ def model_store_roundtrip(spark: SparkSession, base: str) -> DataFrame:
     """Save the trained encoder with optimizer state, metadata and history, load it back with
     a width check, and return ``(name, n_values, max_abs_diff)`` per stored array."""
     path = new_scratch(spark, "model")
-    arrays, width = _save_trained(spark, base, path)
+    arrays, width = save_trained(spark, base, path)
     loaded, _, _ = files.load_model(spark, path, expect_input_dim=width)
     rows = [(k, int(v.size), float(np.max(np.abs(v - loaded[k]))) if v.size else 0.0) for k, v in sorted(arrays.items())]
     return spark.createDataFrame(rows, "name string, n_values bigint, max_abs_diff double")

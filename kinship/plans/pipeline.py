@@ -87,13 +87,9 @@ def run_baseline(spark: SparkSession, base: str, out: str) -> dict[str, DataFram
 
 def run_train(spark: SparkSession, base: str, out: str) -> dict[str, DataFrame]:
     """Train the encoder; save it with metadata and history; report its metrics."""
-    params, history, vec = MD.trained_encoder(spark, base)
-    width = vec.select(F.size("features").alias("w")).first()["w"]
-    meta = {"input_dim": width, "hidden_dim": 64, "embed_dim": MD.EMBED_DIM,
-            "n_audio_dims": 20 if width > 20 else None, "feature_names": vocab.vector_dimension_names(width > 20)}
-    hist = MD.E.history_frame(spark, history)
-    files.save_model(spark, os.path.join(out, "model"), params, meta, hist)
-    return {"history": hist, "evaluation": MD.evaluate_band_encoder(spark, base),
+    model = os.path.join(out, "model")
+    MD.save_trained(spark, base, model)
+    return {"history": files.load_model(spark, model)[2], "evaluation": MD.evaluate_band_encoder(spark, base),
             "training_readiness": LB.training_readiness(spark, base)}
 
 

@@ -9,6 +9,7 @@ import pytest
 
 from kinship.functions import mlp
 from kinship.operators import encoder as E
+from kinship.sources.training_state import Progress, load_progress, save_progress
 
 
 def test_parameter_counts():
@@ -174,6 +175,37 @@ def test_few_pairs_train_too(spark):
         E.fit_encoder(pairs(1, 0), pairs(20, 1000), 6, max_epochs=1)
 
 
+def test_stopped_training_carries_on_as_if_it_never_stopped(spark, scratch_dir):
+    rng = np.random.default_rng(5)
+
+    def pairs(n, first):
+        rows = [(first + i, first + i + 500, rng.normal(size=6).tolist(), rng.normal(size=6).tolist()) for i in range(n)]
+        return spark.createDataFrame(rows, "band_id_a bigint, band_id_b bigint, anchor array<double>, positive array<double>")
+
+    train, val = pairs(40, 0), pairs(12, 1000)
+    settings = {"hidden": 8, "embed": 4, "batch_size": 16, "max_epochs": 7, "patience": 2, "seed": 3}
+    whole = E.run_epochs(train, val, 6, **settings)
+    path = f"{scratch_dir}/stopped"
+    save_progress(spark, path, E.run_epochs(train, val, 6, stop_after=2, **settings), 6)
+    resumed = E.run_epochs(train, val, 6, progress=load_progress(spark, path, 6), **settings)
+    assert [(h[0], h[4]) for h in resumed.history] == [(h[0], h[4]) for h in whole.history]
+    assert np.allclose([h[3] for h in resumed.history], [h[3] for h in whole.history], rtol=1e-9)
+    for mine, other in ((resumed.latest, whole.latest), (resumed.best, whole.best)):
+        assert mine[1]["t"] == other[1]["t"]
+        for a, b in zip(mine, other):
+            assert set(a) == set(b) and all(np.allclose(a[k], b[k], rtol=1e-7, atol=1e-10) for k in a)
+    with pytest.raises(ValueError):
+        load_progress(spark, path, 7)
+
+
+def test_progress_counts_epochs_without_improvement():
+    p = Progress(({}, {}), ({}, {}), [])
+    assert p.stale_epochs == 0
+    for number, (loss, stale, best) in enumerate([(3.0, 0, 1), (3.0, 1, 1), (2.5, 0, 3), (2.7, 1, 3), (2.6, 2, 3)], 1):
+        p = p.after({"epoch": number}, {}, 0.1, 1.0, loss)
+        assert (p.stale_epochs, p.best[0]["epoch"], p.latest[0]["epoch"]) == (stale, best, number)
+
+
 def test_batches_are_whole_across_frames():
     import pandas as pd
     rows = pd.DataFrame({"shard": [0] * 7 + [2] * 5, "batch": [0] * 4 + [3] * 3 + [2] * 5, "x": range(12)})
