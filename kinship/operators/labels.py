@@ -287,11 +287,14 @@ def truth_sets(pairs: DataFrame) -> DataFrame:
     return t.select("band_id", "targets", F.size("targets").cast("bigint").alias("n_targets"))
 
 
+def attach_vectors(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
+    """``pairs`` with the vectors of their two ends as ``anchor`` and ``positive``."""
+    v = vectors.select("band_id", "features")
+    return (pairs.join(v.select(F.col("band_id").alias("band_id_a"), F.col("features").alias("anchor")), "band_id_a")
+            .join(v.select(F.col("band_id").alias("band_id_b"), F.col("features").alias("positive")), "band_id_b"))
+
+
 def pair_features(pairs: DataFrame, vectors: DataFrame, min_score: float = 0.0) -> DataFrame:
     """Training examples ``(band_id_a, band_id_b, anchor, positive)`` for each
     pair passing the score filter; the score filters but is not kept."""
-    v = vectors.select("band_id", "features")
-    p = filter_min_score(pairs, min_score)
-    return (p.join(v.select(F.col("band_id").alias("band_id_a"), F.col("features").alias("anchor")), "band_id_a")
-            .join(v.select(F.col("band_id").alias("band_id_b"), F.col("features").alias("positive")), "band_id_b")
-            .select("band_id_a", "band_id_b", "anchor", "positive"))
+    return attach_vectors(filter_min_score(pairs, min_score), vectors).select("band_id_a", "band_id_b", "anchor", "positive")

@@ -19,6 +19,7 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -167,22 +168,31 @@ def knn_queries(query_ids: DataFrame, vectors: DataFrame, k: int = 10, block_row
     return knn_tiled(q, u, k, block_rows)
 
 
-def pairwise_cosine(vectors: DataFrame, block_rows: int = 2048) -> DataFrame:
+def _tile_cosines(a: pa.Table, b: pa.Table) -> pa.Table:
+    """The cosines of every row of ``a`` with every other band of ``b``."""
+    if not len(a) or not len(b):
+        return pa.table({"band_id_a": pa.array([], pa.int64()), "band_id_b": pa.array([], pa.int64()), "cosine": pa.array([], pa.float64())})
+    left, right = a.column("band_id_a").to_numpy(), b.column("band_id_b").to_numpy()
+    va, vb = (t.column("v").combine_chunks().flatten().to_numpy().reshape(len(t), -1) for t in (a, b))
+    cosines = va @ vb.T
+    i, j = np.nonzero(left[:, None] != right[None, :])
+    return pa.table({"band_id_a": left[i], "band_id_b": right[j], "cosine": cosines[i, j]})
+
+
+def pairwise_cosine(vectors: DataFrame, block_rows: int = 1024) -> DataFrame:
     """Cosine of every ordered pair of different bands (0 with a zero vector).
 
     Quadratic by definition. Both sides are hashed into blocks and replicated
-    across the other side's block ids, so the equi-join on (block a, block b)
-    gives every task one bounded tile of ``block_rows`` x ``block_rows`` pairs.
+    across the other side's block ids, so every group is one bounded tile of about
+    ``block_rows`` x ``block_rows`` pairs, computed as one matrix product.
     """
     u = unit_vectors(vectors)
     n = _block_count(u.count(), block_rows)
     blk = F.pmod(F.xxhash64("band_id"), F.lit(n)).cast("int")
     every = F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    a = u.select(blk.alias("ba"), every.alias("bb"), F.col("band_id").alias("band_id_a"), F.col("v").alias("va"))
-    b = u.select(every.alias("ba"), blk.alias("bb"), F.col("band_id").alias("band_id_b"), F.col("v").alias("vb"))
-    j = a.join(b, ["ba", "bb"]).filter(F.col("band_id_a") != F.col("band_id_b"))
-    dot = F.aggregate(F.zip_with("va", "vb", lambda x, y: x * y), F.lit(0.0), lambda s, x: s + x)
-    return j.select("band_id_a", "band_id_b", dot.alias("cosine"))
+    a = u.select(blk.alias("ba"), every.alias("bb"), F.col("band_id").alias("band_id_a"), F.col("v").alias("v")).groupBy("ba", "bb")
+    b = u.select(every.alias("ba"), blk.alias("bb"), F.col("band_id").alias("band_id_b"), F.col("v").alias("v")).groupBy("ba", "bb")
+    return a.cogroup(b).applyInArrow(_tile_cosines, "band_id_a bigint, band_id_b bigint, cosine double")
 
 
 def similarity_stats(cosines: DataFrame, floor: float = -1.0, tol: float = 1e-12) -> DataFrame:

@@ -57,9 +57,9 @@ def assign_batches_training(spark: SparkSession, base: str) -> DataFrame:
 
 def contrastive_loss(spark: SparkSession, base: str, temperature: float = 0.07) -> DataFrame:
     """In-batch InfoNCE over evaluation batches of 256 unit-length pairs."""
-    ex = pair_features(spark, base)
-    batched = E.assign_batches(ex, 256, 0, training=False)
-    return E.contrastive_loss(batched, temperature, normalize=True)
+    # Batches are dealt from ids alone, and vectors join them only then.
+    batched = E.assign_batches(D.valid_pairs(spark, base).select("band_id_a", "band_id_b"), 256, 0, training=False)
+    return E.contrastive_loss(L.attach_vectors(batched, D.vectors(spark, base)), temperature, normalize=True)
 
 
 def standin_params(input_dim: int = 70) -> dict:

@@ -9,7 +9,9 @@ import pytest
 
 from kinship.functions import mlp
 from kinship.operators import encoder as E
+from kinship.plans import modeling
 from kinship.sources.training_state import Progress, load_progress, save_progress
+from tests.conftest import data_dir
 
 
 def test_parameter_counts():
@@ -212,3 +214,10 @@ def test_batches_are_whole_across_frames():
     for size in (1, 3, 5, 12):
         frames = (rows.iloc[i:i + size] for i in range(0, 12, size))
         assert [(s, b["x"].tolist()) for s, b in E._whole_batches(frames)] == [(0, [0, 1, 2, 3]), (0, [4, 5, 6]), (2, [7, 8, 9, 10, 11])]
+
+
+def test_loss_is_the_same_whether_vectors_join_before_or_after_batching(spark):
+    base = data_dir("odd")
+    ready = E.contrastive_loss(E.assign_batches(modeling.pair_features(spark, base), 256), 0.07).first()
+    late = modeling.contrastive_loss(spark, base).first()
+    assert late["n_batches"] == ready["n_batches"] and late["loss"] == pytest.approx(ready["loss"], rel=1e-9)

@@ -57,6 +57,9 @@ def test_pairwise_and_stats(spark):
     df, m = _vectors(spark, n=20)
     pw = N.pairwise_cosine(df)
     assert pw.count() == 20 * 19
+    tiles = {(r["band_id_a"], r["band_id_b"]): r["cosine"] for r in N.pairwise_cosine(df, block_rows=3).collect()}
+    whole = {(r["band_id_a"], r["band_id_b"]): r["cosine"] for r in pw.collect()}
+    assert tiles.keys() == whole.keys() and all(abs(tiles[k] - x) < 1e-12 for k, x in whole.items())
     norms = np.linalg.norm(m, axis=1, keepdims=True)
     u = np.divide(m, norms, out=np.zeros_like(m), where=norms > 0)
     sims = (u @ u.T)[~np.eye(20, dtype=bool)]
