@@ -2,11 +2,11 @@
 
 Rules on the text itself reject documents that are short or repeat themselves.
 Then lines are counted across documents: a line that many documents of one host
-hold beside text of their own is boilerplate. A document that has
-lost most of its words once such lines are gone is depleted, and is rejected.
+hold is boilerplate. A document that has lost most of its words once such lines
+are gone is depleted, and is rejected.
 
-Copies of one document share their lines too, but then most of what they have;
-such lines don't count, and removing copies is left to deduplication.
+Copies of one document share all their lines too. A group of near copies therefore
+counts as one document, and removing copies is left to deduplication.
 """
 
 from __future__ import annotations
@@ -14,7 +14,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kinship.llm.lines import SPACE, WORD, line_key, shared_lines, text_lines, word_count
+from kinship.llm.copies import copy_groups, run_hashes, sketch
+from kinship.llm.lines import SPACE, WORD, line_key, text_lines, word_count
+from kinship.llm.sieve import likely
 from kinship.sources.scratch import materialize
 
 SYMBOL = r"[#*$%&|<>]"
@@ -26,10 +28,8 @@ def _measured(docs: DataFrame, id_col: str, text_col: str, host_col: str) -> Dat
     data = docs.select(F.col(id_col).cast("long").alias("_id"), F.struct(F.col(host_col).cast("string")).alias("host"), text.alias("text"))
     data = data.filter("_id is not null").select("*", F.regexp_extract_all("text", F.lit(WORD), F.lit(0)).alias("words"), text_lines(F.col("text")).alias("lines"))
     worded = F.filter("lines", lambda x: F.btrim(x, F.lit(SPACE)) != "")
-    triples = F.when(F.size("words") >= 3, F.transform(F.sequence(F.lit(0), F.size("words") - 3),
-                     lambda i: F.xxhash64(F.get("words", i), F.get("words", i + 1), F.get("words", i + 2)))).otherwise(F.array().cast("array<long>"))
     data = data.select("_id", "host", "text", F.size("words").cast("long").alias("n_words"), F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
-                       worded.alias("lines"), triples.alias("triples"))
+                       worded.alias("lines"), run_hashes(F.col("words")).alias("triples"))
     # Equal triples lie side by side once sorted; their places then tell how many words they cover.
     repeats = F.size(F.array_distinct("triples")) < F.size("triples")
     data = data.select("*", F.when(repeats, F.sort_array(F.transform("triples", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))).alias("sorted"))
@@ -37,15 +37,31 @@ def _measured(docs: DataFrame, id_col: str, text_col: str, host_col: str) -> Dat
     def twice(x: Column, i: Column) -> Column:
         return (x["h"] == F.get("sorted", i - 1)["h"]) | (x["h"] == F.get("sorted", i + 1)["h"])
 
-    data = data.drop("triples").select("*", F.sort_array(F.transform(F.filter("sorted", lambda x, i: F.coalesce(twice(x, i), F.lit(False))), lambda x: x["i"])).alias("places")).drop("sorted")
+    data = data.withColumn("sketch", sketch(F.col("triples"))).drop("triples").select("*", F.sort_array(F.transform(F.filter("sorted", lambda x, i: F.coalesce(twice(x, i), F.lit(False))), lambda x: x["i"])).alias("places")).drop("sorted")
     start = F.struct(F.lit(0).cast("long").alias("n"), F.lit(-3).alias("last"))
     covered = F.aggregate("places", start, lambda a, p: F.struct((a["n"] + F.least(F.lit(3), p - a["last"])).alias("n"), p.alias("last")), lambda a: a["n"])
-    return data.select("_id", "host", "n_words", "word_chars", F.regexp_count("text", F.lit(SYMBOL)).cast("long").alias("n_symbols"),
+    return data.select("_id", F.monotonically_increasing_id().alias("_row"), "host", "sketch", "n_words", "word_chars", F.regexp_count("text", F.lit(SYMBOL)).cast("long").alias("n_symbols"),
                        (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
                        F.coalesce(covered, F.lit(0)).cast("long").alias("n_repeat_words"),
                        F.transform("lines", lambda x: F.struct(F.xxhash64(line_key(x)).alias("hash"), word_count(x).cast("int").alias("n"))).alias("lines"))
 
 
+def boilerplate(docs: DataFrame, min_docs: int) -> DataFrame:
+    """``(_row, n)``: the size of each line that at least ``min_docs`` documents of its host hold, near copies counted once.
+
+    ``docs`` has a unique ``_row``, ``host``, ``sketch`` and ``lines``, an array of ``{hash, n}`` with each line's size.
+    """
+    counts = docs.select("host", F.explode(F.array_distinct("lines.hash")).alias("hash")).groupBy("host", "hash").agg(F.count("*").alias("docs"))
+    every = docs.select("_row", "host", F.explode("lines").alias("x")).select("_row", "host", "x.hash", "x.n")
+    common = every.join(counts.filter(F.col("docs") >= min_docs).drop("docs"), ["host", "hash"])
+    common = materialize(common.groupBy("_row", "host", "hash").agg(F.sum("n").alias("n")), "common-lines")
+    holders = common.select("_row").distinct()
+    sketches = likely(docs.select("_row", "sketch"), holders, "_row").join(holders, "_row", "left_semi")
+    groups = copy_groups(sketches.withColumnRenamed("_row", "_id")).withColumnRenamed("_id", "_row")
+    held = common.join(groups, "_row").select("host", "hash", "copy_of").distinct().groupBy("host", "hash").agg(F.count("*").alias("docs"))
+    return common.join(held.filter(F.col("docs") >= min_docs), ["host", "hash"]).select("_row", "n")
+
+
 def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source", min_words: int = 50,
                     max_repeated: float = 0.5, line_docs: int = 20, max_depleted: float = 0.5) -> DataFrame:
     """Measures and verdict per document.
@@ -54,19 +70,19 @@ def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ``max_repeated`` of them in three-word runs that the text repeats. ``kept``
     is false for those, and for documents of which more than the share
     ``max_depleted`` is boilerplate: lines that at least ``line_docs``
-    unrelated documents of the same host share (see ``lines.shared_lines``).
+    documents of the same host hold, where near copies count as one.
     ``n_boilerplate_words`` counts the words of such lines.
 
     A null text has no words and is rejected. Documents with a null host form a
-    host of their own. Rows with a null id are left out, a repeated row counts as
-    a document, and an empty table gives no rows. Only the three named columns
+    host of their own. Rows with a null id are left out, repeated rows give repeated
+    results, and an empty table gives no rows. Only the three named columns
     are read, so other columns may have any name.
     """
     measured = materialize(_measured(docs, id_col, text_col, host_col), "measured")
-    lost = shared_lines(measured, line_docs).groupBy("_id").agg(F.sum("n").alias("lost"))
+    lost = boilerplate(measured, line_docs).groupBy("_row").agg(F.sum("n").alias("lost"))
     failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > max_repeated * F.col("n_words"))
     lost_words = F.coalesce("lost", F.lit(0)).cast("long")
-    return (measured.drop("host", "lines").join(lost, "_id", "left")
+    return (measured.drop("host", "lines", "sketch").join(lost, "_row", "left")
             .select(F.col("_id").alias(id_col), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
                     (~failed & (lost_words <= max_depleted * F.col("n_words"))).alias("kept"), lost_words.alias("n_boilerplate_words")))
 

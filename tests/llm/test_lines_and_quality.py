@@ -71,6 +71,28 @@ def test_boilerplate_depletes_but_copies_do_not(spark):
     assert all(kept[i] for i in kept if i >= 100)
 
 
+def test_boilerplate_is_found_however_few_pages_have_text_of_their_own(spark):
+    rng = random.Random(2)
+
+    def fresh(n):
+        return "\n".join(" ".join(f"w{rng.randrange(10**6)}" for _ in range(10)) for _ in range(n))
+
+    notice = "\n".join(f"notice {k} " + "all rights reserved on this page " * 2 for k in range(6))
+    footer = "all about this site and how to reach the people behind it"
+    copied = fresh(8).split(" ")
+    rows = [(i, fresh(3) + "\n" + notice, "depleted") for i in range(60)]
+    rows += [(100 + i, fresh(8) + "\n" + footer, "copies") for i in range(30)]
+    for i in range(90):  # near copies: each has one word of its own
+        words = list(copied)
+        words[rng.randrange(len(words))] = f"changed{i}"
+        rows.append((200 + i, " ".join(words) + "\n" + footer, "copies"))
+    rows.append(rows[0])
+    got = {r["doc_id"]: r for r in judge_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert not any(got[i]["kept"] for i in range(60)) and all(got[i]["kept"] for i in got if i >= 100)
+    assert {got[i]["n_boilerplate_words"] for i in range(60)} == {len(notice.split())}
+    assert {got[i]["n_boilerplate_words"] for i in got if i >= 100} == {len(footer.split())}
+
+
 def test_line_dedup_can_spare_copies(spark):
     rows = [(i, "a copied text\nof two lines") for i in range(30)] + [(100 + i, f"own line {i}\nanother {i}\nshared footer") for i in range(30)]
     out = drop_frequent_lines(spark.createDataFrame(rows, "doc_id long, text string"), spare_copies=True)
