@@ -28,7 +28,7 @@ def reject_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents without lines that ten or more unrelated documents hold. Copies are left to the next stage."""
+    """The documents without lines that ten or more documents hold, near-duplicates counted as one. Copies are left to the next stage."""
     stripped = drop_frequent_lines(docs, spare_copies=True).select("doc_id", F.col("kept_text").alias("text"), F.length("kept_text").cast("long").alias("n_chars"))
     return docs.drop("text", "n_chars").join(stripped, "doc_id").select(docs.columns)
 

@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinship.llm.lines import line_key, shared_lines, text_lines
+from kinship.llm.lines import line_key, text_lines
+from kinship.llm.near_dedup import near_duplicates
+from kinship.sources.scratch import materialize
 
 
 def drop_frequent_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_docs: int = 10,
@@ -21,8 +23,8 @@ def drop_frequent_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     Lines are compared without white space at their ends and with A-Z in lower
     case. A line shorter than ``min_chars`` in that form always stays. Copies of one
     document share all their lines, and would all be emptied; with ``spare_copies``
-    only lines that unrelated documents share are dropped (see ``lines.shared_lines``),
-    which leaves copies to document deduplication. A null or
+    a group of near-duplicates (see ``near_dedup.near_duplicates``) counts as one
+    document, which leaves copies to document deduplication. A null or
     empty text is one empty line. Every row counts as a document, also a repeated
     one; rows with a null id are left out. An empty table gives no rows. Only the
     id and text columns are read, so other columns may have any name.
@@ -31,12 +33,13 @@ def drop_frequent_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     keys = data.select("_id", F.transform(text_lines(F.col("_text")), line_key).alias("keys"))
     hashed = keys.select("_id", F.transform("keys", lambda k: F.when(F.length(k) >= min_chars, F.xxhash64(k))).alias("hashes"))
     places = hashed.select("_id", F.posexplode("hashes").alias("at", "hash")).filter("hash is not null")
+    counts = hashed.select(F.explode(F.array_distinct("hashes")).alias("hash")).filter("hash is not null").groupBy("hash").agg(F.count("*").alias("n"))
+    gone = places.join(counts.filter(F.col("n") >= min_docs).select("hash"), "hash")
     if spare_copies:
-        sized = keys.select("_id", F.lit(0).alias("host"), F.transform(F.filter("keys", lambda k: F.length(k) >= F.lit(max(1, min_chars))), lambda k: F.struct(F.xxhash64(k).alias("hash"), F.length(k).alias("n"))).alias("lines"))
-        gone = places.join(shared_lines(sized, min_docs).select("_id", "hash"), ["_id", "hash"])
-    else:
-        counts = hashed.select(F.explode(F.array_distinct("hashes")).alias("hash")).filter("hash is not null").groupBy("hash").agg(F.count("*").alias("n"))
-        gone = places.join(counts.filter(F.col("n") >= min_docs).select("hash"), "hash")
+        gone = materialize(gone, "common-lines")
+        groups = near_duplicates(data, "_id", "_text").select("_id", "group_id").distinct()
+        held = gone.select("_id", "hash").distinct().join(groups, "_id").select("hash", "group_id").distinct()
+        gone = gone.join(held.groupBy("hash").agg(F.count("*").alias("n")).filter(F.col("n") >= min_docs).select("hash"), "hash")
     gone = gone.groupBy("_id").agg(F.collect_set("at").alias("gone"))
 
     lines = data.join(gone, "_id", "left").select("_id", text_lines(F.col("_text")).alias("lines"),

@@ -97,3 +97,11 @@ def test_line_dedup_can_spare_copies(spark):
     rows = [(i, "a copied text\nof two lines") for i in range(30)] + [(100 + i, f"own line {i}\nanother {i}\nshared footer") for i in range(30)]
     out = drop_frequent_lines(spark.createDataFrame(rows, "doc_id long, text string"), spare_copies=True)
     assert {r["doc_id"]: r["kept_text"] for r in out.collect()} == {i: t.removesuffix("\nshared footer") for i, t in rows}
+
+
+def test_line_dedup_drops_shared_lines_from_copies_too(spark):
+    notice = "a long notice that makes up more than half of every page that it stands on"
+    pages = [(i, f"own words {i} and {i + 1}\n{notice}") for i in range(12)]
+    rows = pages + [(100 + i, f"a much copied page of some length\nwith its own second line here\n{notice}") for i in range(40)]
+    out = drop_frequent_lines(spark.createDataFrame(rows, "doc_id long, text string"), spare_copies=True)
+    assert {r["doc_id"]: r["kept_text"] for r in out.collect()} == {i: t.removesuffix("\n" + notice) for i, t in rows}
