@@ -17,7 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kinship.llm.lines import text_lines
+from kinship.llm.copies import copy_groups, run_hashes, sketch
+from kinship.llm.lines import WORD
 from kinship.llm.sieve import likely
 from kinship.sources.scratch import materialize
 
@@ -72,12 +73,13 @@ def revealing_terms(texts: DataFrame, entities: DataFrame, min_support: int, min
     """``(term)``: lower-case words that disclose a protected entity.
 
     A word next to an entity in at least ``min_support`` documents is a candidate.
-    Documents with the same least line hash count once, as they may be copies, and
-    a candidate's documents must mostly differ in it. Its disclosure is the share of all its documents in
+    Near copies count once, and a candidate's documents must mostly be no copies. Its disclosure is the share of all its documents in
     which that entity stands beside it, and it must raise the entity's probability
     by ``min_bits`` bits (their pointwise mutual information).
     """
-    marked = texts.select("_id", F.array_min(F.transform(text_lines(F.col("_text")), lambda x: F.xxhash64(x))).alias("mark"))
+    worded = texts.select("_id", F.regexp_extract_all("_text", F.lit(WORD), F.lit(0)).alias("words"))
+    sketched = materialize(worded.select("_id", sketch(run_hashes(F.col("words"))).alias("sketch")), "sketches")
+    marked = copy_groups(sketched).withColumnRenamed("copy_of", "mark")
     near = F.array_distinct(F.regexp_extract_all(F.lower(F.concat_ws(" ", "before", "after")), F.lit(_NAME), F.lit(0)))
     beside = entities.select("_id", F.lower("match").alias("entity"), F.explode(near).alias("term")).distinct()
     # Most entities stand in too few documents to be given away by repetition.

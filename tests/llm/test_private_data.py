@@ -59,6 +59,25 @@ def test_revealing_names_are_found_and_removed(spark):
     assert "Quillon" not in masked[0] and "<email>" in masked[0] and "mail.example" not in masked[0] and masked[100] == text[100]
 
 
+def revealed(spark, rows):
+    """The revealing words found in each document."""
+    text, term = dict(rows), KINDS.index("term")
+    spans = find_private_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    return {(r["doc_id"], text[r["doc_id"]][s["start"]:s["end"]]) for r in spans for s in r["spans"] if s["kind"] == term}
+
+
+def some_words(rng, n):
+    return " ".join(rng.choice(["the", "and", "river", "stone", "water", "house", "green", "light"]) for _ in range(n))
+
+
+def test_blank_lines_and_footers_do_not_make_copies(spark):
+    rng = random.Random(4)
+    footers = "\n".join(f"{x} water house" for x in ("the", "and", "river", "stone", "green", "light"))
+    rows = [(i, f"{some_words(rng, 40)}\n\nQuillon q@mail.example\n{footers}") for i in range(12)]  # made-up name and address
+    rows += [(100 + i, some_words(rng, 60)) for i in range(1500)]
+    assert revealed(spark, rows) == {(i, "Quillon") for i in range(12)}
+
+
 def test_description_of_a_table(spark, scratch_dir):
     rows = [(1, "4111 1111 1111 1111 a@b.example 10.0.0.1 +1 555 010 9999 é c@d.example"), (2, "nothing"), (3, None)]
     spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch_dir}/documents.parquet")
