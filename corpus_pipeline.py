@@ -22,15 +22,17 @@ from kinship.sources.scratch import materialize
 
 
 def reject_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that pass the quality rules."""
+    """The documents that pass the quality rules. One without an id gets one made from its source and text."""
+    docs = docs.withColumn("doc_id", F.coalesce("doc_id", F.shiftrightunsigned(F.xxhash64("source", "text"), 1)))
     rejected = materialize(judge_documents(docs).filter("not kept").select("doc_id"), "rejected")
     return without(docs, rejected, "doc_id")
 
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents without lines that ten or more documents hold, near-duplicates counted as one. Copies are left to the next stage."""
-    stripped = drop_frequent_lines(docs, spare_copies=True).select("doc_id", F.col("kept_text").alias("text"), F.length("kept_text").cast("long").alias("n_chars"))
-    return docs.drop("text", "n_chars").join(stripped, "doc_id").select(docs.columns)
+    others = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
+    stripped = drop_frequent_lines(docs, spare_copies=True, beside=others)
+    return stripped.withColumn("text", F.col("kept_text")).withColumn("n_chars", F.length("kept_text").cast("long")).select(docs.columns)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

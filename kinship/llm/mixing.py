@@ -91,5 +91,10 @@ def mix_documents(spark, base: str) -> DataFrame:
 
 def repeat_documents(docs: DataFrame) -> DataFrame:
     """The mixture's documents themselves, each as often as the mixture takes it."""
-    taken = mix_sources(sized_documents(docs), cycling_weights()).filter("taken > 0").select("doc_id", (F.col("taken") / F.col("size")).cast("int").alias("_times"))
-    return docs.join(taken, "doc_id").withColumn("_time", F.explode(F.sequence(F.lit(1), "_times"))).select(docs.columns)
+    times = F.when(F.col("taken") > 0, F.col("taken") / F.col("size")).otherwise(0).cast("int")
+    taken = mix_sources(sized_documents(docs), cycling_weights()).select("doc_id", F.struct("source", times.alias("times")).alias("x"))
+    taken = taken.groupBy("doc_id").agg(F.sort_array(F.collect_list("x")).alias("_taken")).filter(F.exists("_taken", lambda x: x["times"] > 0))
+    # Repeated rows are documents of their own, so each takes its own place in the list.
+    nth = F.row_number().over(Window.partitionBy("doc_id").orderBy("source"))
+    placed = docs.join(taken, "doc_id").withColumn("_times", F.get("_taken", nth - 1)["times"])
+    return placed.filter("_times > 0").withColumn("_time", F.explode(F.sequence(F.lit(1), "_times"))).select(docs.columns)

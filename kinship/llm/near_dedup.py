@@ -140,5 +140,9 @@ def group_documents(spark, base: str) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """The documents without all but the first of each near-duplicate group."""
-    return without(docs, materialize(near_duplicates(docs).filter("not kept").select("doc_id"), "copies"), "doc_id")
+    """The first document of each near-duplicate group, once even if its row is repeated."""
+    rows = near_duplicates(docs).groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
+    copies = materialize(rows.filter("not kept or rows > 1"), "copies")
+    repeated = copies.filter("kept").select("doc_id")
+    once = likely(docs, repeated, "doc_id").join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"])
+    return without(docs, copies, "doc_id").union(once)
