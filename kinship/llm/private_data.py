@@ -2,9 +2,9 @@
 
 E-mail addresses, IP addresses, card numbers and phone numbers are found by
 patterns. They are the protected entities. A second step estimates from the whole
-corpus which ordinary words reveal them: where a word stands next to the same
+corpus which ordinary words reveal them: where a word shares documents with the same
 entity again and again, in documents that are not copies of each other, and
-hardly anywhere else, reading the word tells who is meant. Such words, mostly
+hardly stands anywhere else, reading the word tells who is meant. Such words, mostly
 names, are personal data too, wherever they stand.
 
 Everything is built-in column functions, joins and grouped sums. Patterns use
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from kinship.llm.copies import copy_groups, run_hashes, sketch
 from kinship.llm.lines import WORD
-from kinship.llm.sieve import likely
+from kinship.llm.sieve import likely, without
 from kinship.sources.scratch import materialize
 
 _LOCAL, _HOST = r"[A-Za-z0-9._%+-]", r"[A-Za-z0-9-]"
@@ -57,44 +57,57 @@ def _placed(rows: DataFrame) -> DataFrame:
     """Matches with their ``start`` and ``end`` in characters, from the lengths of all that comes before."""
     before = Window.partitionBy("_id", "kind").orderBy("nth")
     end = F.sum(F.length("gap") + F.coalesce(F.length("match"), F.lit(0))).over(before)
-    return (rows.withColumn("after", F.lead("gap").over(before)).withColumn("end", end.cast("int")).filter("match is not null")
-            .withColumn("start", F.col("end") - F.length("match")))
+    return rows.withColumn("end", end.cast("int")).filter("match is not null").withColumn("start", F.col("end") - F.length("match"))
 
 
 def find_entities(texts: DataFrame) -> DataFrame:
-    """``(_id, kind, start, end, match, before, after)`` for personal data in ``texts(_id, _text)``."""
+    """``(_id, kind, start, end, match)`` for personal data in ``texts(_id, _text)``."""
     each = [F.coalesce(_matches(F.col("_text"), k, p, hint), F.array().cast("array<struct<kind:int,nth:int,gap:string,match:string>>")) for k, (_, p, hint) in enumerate(PATTERNS)]
     rows = texts.select("_id", F.explode(F.concat(*each)).alias("x")).select("_id", "x.*")
-    # Of the text in between only what stands next to a match is of use; lengths are taken first.
-    return _placed(rows).filter(_valid(F.col("kind"), F.col("match"))).select("_id", "kind", "start", "end", "match", F.right("gap", F.lit(60)).alias("before"), F.left("after", F.lit(60)).alias("after"))
+    return _placed(rows).filter(_valid(F.col("kind"), F.col("match"))).select("_id", "kind", "start", "end", "match")
+
+
+def _words(text: Column) -> Column:
+    """The distinct lower-case words of a text outside its addresses; the other entities have no letters."""
+    plain = F.when(text.rlike("@"), F.regexp_replace(text, PATTERNS[0][1], " ")).otherwise(text)
+    return F.array_distinct(F.regexp_extract_all(F.lower(plain), F.lit(_NAME), F.lit(0)))
 
 
 def revealing_terms(texts: DataFrame, entities: DataFrame, min_support: int, min_disclosure: float, min_bits: float) -> DataFrame:
     """``(term)``: lower-case words that disclose a protected entity.
 
-    A word next to an entity in at least ``min_support`` documents is a candidate.
-    Near copies count once, and a candidate's documents must mostly be no copies. Its disclosure is the share of all its documents in
-    which that entity stands beside it, and it must raise the entity's probability
-    by ``min_bits`` bits (their pointwise mutual information).
+    A word that shares at least ``min_support`` documents with an entity is a
+    candidate, wherever in them the two stand. Its disclosure is the share of all its
+    documents that hold the entity, and it must raise the entity's probability by
+    ``min_bits`` bits (their pointwise mutual information). Near copies count as one
+    document throughout.
     """
     worded = texts.select("_id", F.regexp_extract_all("_text", F.lit(WORD), F.lit(0)).alias("words"))
     sketched = materialize(worded.select("_id", sketch(run_hashes(F.col("words"))).alias("sketch")), "sketches")
-    marked = copy_groups(sketched).withColumnRenamed("copy_of", "mark")
-    near = F.array_distinct(F.regexp_extract_all(F.lower(F.concat_ws(" ", "before", "after")), F.lit(_NAME), F.lit(0)))
-    beside = entities.select("_id", F.lower("match").alias("entity"), F.explode(near).alias("term")).distinct()
-    # Most entities stand in too few documents to be given away by repetition.
-    often = entities.select("_id", F.lower("match").alias("entity")).distinct().groupBy("entity").agg(F.count("*").alias("n_entity")).filter(F.col("n_entity") >= min_support)
-    often = materialize(often, "entities")
-    beside = materialize(beside.join(often, "entity"), "beside")
-    pairs = (beside.join(marked, "_id").groupBy("entity", "term", "n_entity", "mark").agg(F.count("*").alias("n")).groupBy("entity", "term", "n_entity")
-             .agg(F.sum("n").alias("n"), F.count("*").alias("marks")).filter((F.col("marks") >= min_support) & (2 * F.col("marks") >= F.col("n"))))
-    pairs = materialize(pairs, "pairs")
-    words = texts.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("_text"), F.lit(_NAME), F.lit(0)))).alias("term"))
-    total = texts.count()
+    groups = materialize(copy_groups(sketched), "groups")
+    total = groups.select("copy_of").distinct().count()
+    held = entities.select("_id", F.lower("match").alias("entity")).distinct().join(groups, "_id")
+    often = held.select("entity", "copy_of").distinct().groupBy("entity").agg(F.count("*").alias("n_entity"))
+    # An entity in fewer documents lacks support; in more, no word can add min_bits.
+    often = often.filter((F.col("n_entity") >= min_support) & (F.log2(F.lit(total) / F.col("n_entity")) >= min_bits))
+    held = materialize(held.join(often, "entity"), "entities")
+    most = held.agg(F.max("n_entity")).first()[0] or 0
+
+    copied = groups.join(groups.groupBy("copy_of").agg(F.count("*").alias("n")).filter("n > 1").select("copy_of"), "copy_of")
+    copied = materialize(copied.select("_id", "copy_of"), "copied")
+    alone = without(texts, copied, "_id").select(F.explode(_words(F.col("_text"))).alias("term"))
+    several = likely(texts, copied, "_id").join(copied, "_id").select("copy_of", F.explode(_words(F.col("_text"))).alias("term")).distinct()
+    counted = alone.union(several.select("term")).groupBy("term").agg(F.count("*").alias("n_term"))
+    # Words in too many documents for any entity go before words and entities are paired.
+    counted = counted.filter((F.col("n_term") >= min_support) & (F.lit(most) / F.col("n_term") >= min_disclosure))
+
+    holders = held.select("_id").distinct()
+    words = likely(texts, holders, "_id").join(holders, "_id").select("_id", F.explode(_words(F.col("_text"))).alias("term")).join(counted, "term")
+    pairs = words.join(held, "_id").filter(F.col("n_entity") / F.col("n_term") >= min_disclosure)
+    pairs = pairs.select("entity", "term", "n_entity", "n_term", "copy_of").distinct().groupBy("entity", "term", "n_entity", "n_term").agg(F.count("*").alias("n"))
     share = F.col("n") / F.col("n_term")
     bits = F.log2(share * total / F.col("n_entity"))
-    counted = words.groupBy("term").agg(F.count("*").alias("n_term"))
-    return pairs.join(counted, "term").filter((share >= min_disclosure) & (bits >= min_bits)).select("term").distinct()
+    return pairs.filter((F.col("n") >= min_support) & (share >= min_disclosure) & (bits >= min_bits)).select("term").distinct()
 
 
 def find_private_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_support: int = 5, min_disclosure: float = 0.8,

@@ -78,6 +78,13 @@ def test_blank_lines_and_footers_do_not_make_copies(spark):
     assert revealed(spark, rows) == {(i, "Quillon") for i in range(12)}
 
 
+def test_names_far_from_the_address_are_found(spark):
+    rng = random.Random(5)
+    rows = [(i, f"Quillon\n{some_words(rng, 60)}\nq.marsh@mail.example") for i in range(12)]  # made-up name and address
+    rows += [(100 + i, some_words(rng, 60)) for i in range(1500)]
+    assert revealed(spark, rows) == {(i, "Quillon") for i in range(12)}
+
+
 def test_description_of_a_table(spark, scratch_dir):
     rows = [(1, "4111 1111 1111 1111 a@b.example 10.0.0.1 +1 555 010 9999 é c@d.example"), (2, "nothing"), (3, None)]
     spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch_dir}/documents.parquet")
