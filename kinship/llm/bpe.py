@@ -23,14 +23,19 @@ from tokenizers import Tokenizer
 
 PRETOKEN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 CACHED = 3 << 17  # words that an encoder remembers
+LONG_SPACE = 1 << 15  # white space that ``tiktoken`` still splits; it fails on runs of about a million characters
+_LONG_SPACE = regex.compile(rf"\s{{{LONG_SPACE}}}")
 
 
 def pretokens(text: str) -> list[str] | None:
-    """The text's pre-tokens, or None where Unicode tables of different age may split it differently."""
-    return None if _unassigned(text) else PRETOKEN.findall(text)
+    """The text's pre-tokens, or None where only the ``tokenizers`` library splits it for certain."""
+    return None if _unusual(text) else PRETOKEN.findall(text)
 
 
-def _unassigned(text: str) -> bool:
+def _unusual(text: str) -> bool:
+    """Whether the text has unassigned characters, which Unicode tables of different age split differently, or very long white space."""
+    if len(text) >= LONG_SPACE and _LONG_SPACE.search(text):
+        return True
     return not text.isascii() and any(unicodedata.category(c) == "Cn" for c in set(text))
 
 
@@ -40,11 +45,15 @@ class Vocabulary:
     ``encode`` gives exactly that library's ids, without special tokens added and
     without truncation or padding. Merges run in ``tiktoken``, which is several
     times faster; that needs ids in the order of the merges, which the constructor
-    makes sure of. Texts with unassigned characters go to ``tokenizers`` itself.
+    makes sure of. Texts with unassigned characters or very long white space go to
+    ``tokenizers`` itself. With ``plain``, a special token's string in a text is
+    ordinary text.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, plain: bool = False):
         self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.encode_special_tokens = plain
+        self.special = set() if plain else "all"
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         model = json.loads(definition)["model"]
@@ -66,16 +75,20 @@ class Vocabulary:
         self.bytes = np.frombuffer(b"".join(pieces), np.uint8)
 
     def encode(self, text: str) -> np.ndarray:
-        if _unassigned(text):
+        if _unusual(text):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
-        return self.merges.encode_to_numpy(text, allowed_special="all")
+        return self.merges.encode_to_numpy(text, allowed_special=self.special, disallowed_special=())
 
-    def decode(self, ids: np.ndarray) -> bytes:
-        """The text of ``ids`` in UTF-8, special tokens included."""
+    def spell(self, ids: np.ndarray) -> np.ndarray:
+        """The bytes that ``ids`` stand for, which may end within a character."""
         size = self.size[ids]
         ends = np.cumsum(size)
         shift = np.repeat(self.start[ids] - (ends - size), size)
-        return self.bytes[np.arange(len(shift)) + shift].tobytes().decode("utf-8", "replace").encode()
+        return self.bytes[np.arange(len(shift)) + shift]
+
+    def decode(self, ids: np.ndarray) -> bytes:
+        """The text of ``ids`` in UTF-8, special tokens included."""
+        return self.spell(ids).tobytes().decode("utf-8", "replace").encode()
 
 
 def compile_lexicon(words: dict[str, list[int]]) -> dict[str, np.ndarray]:

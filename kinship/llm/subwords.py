@@ -51,17 +51,19 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def frequent_words(docs: DataFrame, text_col: str = "text", most: int = LEXICON_WORDS, max_bytes: int = 40) -> list[str]:
-    """Up to ``most`` of the documents' most frequent pre-tokens that aren't longer than ``max_bytes``."""
+    """Up to ``most`` of the documents' most frequent pre-tokens that aren't longer than ``max_bytes``, in alphabetical order where room is short."""
     counts = docs.select(F.col(text_col).alias("_text")).mapInArrow(_count_words, "word string, n long")
     counts = counts.filter(F.octet_length("word") <= max_bytes).groupBy("word").agg(F.sum("n").alias("n"))
     counts = materialize(counts.withColumn("level", F.floor(F.log2("n") * 8).cast("int")), "words")
-    room, least = most, None
+    room, last = most, None
     for level, n in sorted(map(tuple, counts.groupBy("level").count().collect()), reverse=True):  # a few hundred levels at most
-        room -= n
-        if room < 0:
+        if n > room:
+            last = level
             break
-        least = level
-    return [] if least is None else [r["word"] for r in counts.filter(F.col("level") >= least).select("word").collect()]
+        room -= n
+    whole = counts if last is None else counts.filter(F.col("level") > last)
+    rest = counts.filter(F.col("level") == last).orderBy("word").limit(room)
+    return [r["word"] for r in whole.select("word").union(rest.select("word")).collect()]
 
 
 def send_lexicon(spark: SparkSession, definition: str, words: list[str]) -> str:

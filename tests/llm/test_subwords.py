@@ -51,6 +51,28 @@ def test_ids_equal_the_library(definition):
     assert [np.frombuffer(x, "<u4").tolist() for x in words.encode(every)] == want
 
 
+def test_a_million_blanks(spark, definition):
+    texts = [" " * 10**6 + "word", "\n" * 10**6]
+    want, _ = reference(definition, texts)
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [np.frombuffer(r["ids"], "<u4").tolist() for r in subwords.encode_documents(df, definition).orderBy("doc_id").collect()] == want
+    assert Vocabulary(definition).encode(texts[0]).tolist() == want[0]
+
+
+def test_special_strings_as_plain_text(definition):
+    library = Tokenizer.from_str(definition)
+    library.encode_special_tokens = True
+    vocabulary = Vocabulary(definition, plain=True)
+    for text in ODD:
+        ids = vocabulary.encode(text)
+        assert ids.tolist() == library.encode(text, add_special_tokens=False).ids and vocabulary.spell(ids).tobytes() == text.encode()
+
+
+def test_frequent_words_fill_their_room(spark):
+    df = spark.createDataFrame([(1, "b c a d"), (2, "b")], "doc_id long, text string")
+    assert sorted(subwords.frequent_words(df, most=3)) == [" a", " c", "b"] and subwords.frequent_words(df, most=0) == []
+
+
 def test_documents_round_trip(spark, definition):
     rows = [(i, t, "x") for i, t in enumerate(ODD)] + [(90, None, "y"), (3, ODD[3], "x"), (None, "a b", "z")]
     df = spark.createDataFrame(rows, "doc_id long, text string, ids string").repartition(4)
