@@ -19,11 +19,15 @@ def text_lines(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n", -1)
 
 
+def ascii_lower(text: Column) -> Column:
+    """The text with A-Z in lower case and all else as it is."""
+    # For pure ASCII the built-in lower() does the same and is faster.
+    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(F.translate(text, _UPPER, _LOWER))
+
+
 def line_key(line: Column) -> Column:
     """The line without white space at its ends and with A-Z in lower case."""
-    bare = F.btrim(line, F.lit(SPACE))
-    # For pure ASCII the built-in lower() does the same and is faster.
-    return F.when(F.octet_length(bare) == F.length(bare), F.lower(bare)).otherwise(F.translate(bare, _UPPER, _LOWER))
+    return ascii_lower(F.btrim(line, F.lit(SPACE)))
 
 
 def word_count(text: Column) -> Column:
