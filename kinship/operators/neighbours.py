@@ -1,12 +1,13 @@
 """Exact and approximate cosine nearest neighbours over array-column vectors.
 
 Exact top-k is quadratic, so it is tiled: queries and corpus are hashed into
-blocks of at most ``block_rows`` rows, each query block meets each corpus
-block in one ``cogroup().applyInPandas`` task that does a single matrix
-product and keeps k rows per query, and a ranking window merges the tiles.
-No N x N table is ever materialised, no tile holds more than two blocks, and
-nothing passes through the driver. Ranking inside tiles and in the merge uses
-the same total order, so the result equals a brute-force sort.
+blocks, each query block meets each corpus block in one task, and a ranking
+window merges the tiles. Blocks are as large as leaves the cluster enough tiles,
+so a vector is copied no more often than that takes; inside a task a tile is
+multiplied in slices, and only the k best columns of each row are kept. No N x N
+table is ever materialised, and nothing but a few queries passes through the
+driver. Ranking inside tiles and in the merge uses the same total order, so the
+result equals a brute-force sort.
 
 The approximate route partitions the corpus into inverted lists by cosine
 k-means and searches only the probed lists of each query: an equi-join on the
@@ -16,6 +17,7 @@ list id instead of a product over everything.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -31,6 +33,9 @@ _TILE_SCHEMA = "source_band_id bigint, predicted_band_id bigint, cosine_similari
 # Cosines are compared after rounding to this many places, then by id, so that
 # float noise never reorders equal scores.
 RANK_DECIMALS = 9
+BLOCK = 1 << 15  # the most rows of a block: about 20 MB of 70-wide vectors
+SLICE = 1 << 11  # rows of either block that are multiplied at once
+FEW_QUERIES = 1 << 12  # queries that may be sent to every task
 
 
 def unit_vectors(vectors: DataFrame, col: str = "features") -> DataFrame:
@@ -42,21 +47,83 @@ def _block_count(n: int, block_rows: int) -> int:
     return max(1, math.ceil(n / max(1, block_rows)))
 
 
-def _tile_top_k(k: int, exclude_self: bool):
-    def run(q: pd.DataFrame, c: pd.DataFrame) -> pd.DataFrame:
-        if q.empty or c.empty:
-            return pd.DataFrame({"source_band_id": pd.Series([], dtype="int64"),
-                                 "predicted_band_id": pd.Series([], dtype="int64"),
-                                 "cosine_similarity": pd.Series([], dtype="float64"), "rank_score": pd.Series([], dtype="float64")})
-        qids = q["band_id"].to_numpy(dtype=np.int64)
-        cids = c["band_id"].to_numpy(dtype=np.int64)
-        qm = np.vstack(q["v"].to_numpy()).astype(np.float64)
-        cm = np.vstack(c["v"].to_numpy()).astype(np.float64)
-        sims = qm @ cm.T
-        keyed = np.round(sims, RANK_DECIMALS)
-        if exclude_self:
-            keyed[qids[:, None] == cids[None, :]] = -np.inf
-        return _candidates([_top_rows(sims, keyed, qids, cids, k)])
+def best_columns(keyed: np.ndarray, k: int) -> np.ndarray:
+    """The columns of each row's ``k`` highest values, ascending; of equal values the first columns count."""
+    n = keyed.shape[1]
+    if n <= k:
+        return np.broadcast_to(np.arange(n), keyed.shape)
+    picked = np.argpartition(keyed, n - k, axis=1)[:, n - k:]
+    least = np.take_along_axis(keyed, picked[:, :1], axis=1)
+    # Where more columns reach the least value than there is room for, the partition chose among them at random.
+    for row in np.flatnonzero((keyed >= least).sum(axis=1) > k):
+        above, equal = (np.flatnonzero(test) for test in (keyed[row] > least[row], keyed[row] == least[row]))
+        picked[row] = np.concatenate([above, equal[:k - len(above)]])
+    return np.sort(picked, axis=1)
+
+
+class Nearest:
+    """The ``k`` best candidates so far for each of some vectors, by rounded cosine and then by id.
+
+    Each vector meets its candidates in ascending order of id.
+    """
+
+    def __init__(self, ids: np.ndarray, k: int):
+        self.ids, self.k = ids, k
+        self.held = [np.full((len(ids), k), -np.inf), np.zeros((len(ids), k)), np.zeros((len(ids), k), np.int64)]
+
+    def add(self, rows: slice, cosines: np.ndarray, others: np.ndarray) -> None:
+        """Consider the vectors ``others`` for ``rows``, whose cosines with them are given."""
+        keyed = np.round(cosines, RANK_DECIMALS)
+        keyed[self.ids[rows, None] == others[None, :]] = -np.inf
+        best = best_columns(keyed, self.k)
+        new = [np.take_along_axis(keyed, best, axis=1), np.take_along_axis(cosines, best, axis=1), others[best]]
+        both = [np.concatenate([x[rows], y], axis=1) for x, y in zip(self.held, new)]
+        best = best_columns(both[0], self.k)
+        for x, y in zip(self.held, both):
+            x[rows] = np.take_along_axis(y, best, axis=1)
+
+    def joined(self, other: Nearest) -> Nearest:
+        """The best of both for the same vectors, whatever the order of their candidates."""
+        both = [np.concatenate(x, axis=1) for x in zip(self.held, other.held)]
+        order = np.argsort(both[2], axis=1, kind="stable")
+        both = [np.take_along_axis(x, order, axis=1) for x in both]
+        best = best_columns(both[0], self.k)
+        self.held = [np.take_along_axis(x, best, axis=1) for x in both]
+        return self
+
+    def table(self) -> pa.Table:
+        keyed, cosines, others = self.held
+        real = np.isfinite(keyed)
+        return pa.table({"source_band_id": np.repeat(self.ids, real.sum(axis=1)), "predicted_band_id": others[real],
+                         "cosine_similarity": cosines[real], "rank_score": keyed[real]})
+
+
+def _matrix(vectors: pa.ChunkedArray | pa.Array) -> np.ndarray:
+    """Equally long vectors as the rows of a matrix."""
+    flat = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
+    return flat.flatten().to_numpy(zero_copy_only=False).reshape(len(flat), -1) if len(flat) else np.empty((0, 0))
+
+
+def _sorted_block(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of ``rows(band_id, v)`` in ascending order, and their vectors as a matrix."""
+    ids = rows.column("band_id").to_numpy()
+    order = np.argsort(ids, kind="stable")
+    return ids[order], _matrix(rows.column("v"))[order]
+
+
+def _slices(n: int) -> list[slice]:
+    return [slice(start, start + SLICE) for start in range(0, n, SLICE)]
+
+
+def _tile_top_k(k: int):
+    """The ``k`` nearest rows of one block for each row of another."""
+    def run(q: pa.Table, c: pa.Table) -> pa.Table:
+        (qids, qm), (cids, cm) = _sorted_block(q), _sorted_block(c)
+        found = Nearest(qids, k)
+        for rows in _slices(len(qids)):
+            for others in _slices(len(cids)):
+                found.add(rows, qm[rows] @ cm[others].T, cids[others])
+        return found.table()
     return run
 
 
@@ -70,72 +137,50 @@ def rank_neighbours(candidates: DataFrame, k: int) -> DataFrame:
     return ranked.select("source_band_id", "predicted_band_id", F.col("rank").cast("bigint"), "cosine_similarity")
 
 
-def knn_tiled(queries: DataFrame, corpus: DataFrame, k: int = 10, block_rows: int = 2048,
-              exclude_self: bool = True) -> DataFrame:
-    """Exact cosine top-k of each query row against the corpus.
+def _tile_rows(df: DataFrame, n: int, block_rows: int | None) -> int:
+    """How many blocks ``n`` rows are cut into: few, but enough that pairs of blocks occupy every core of the cluster twice."""
+    if block_rows:
+        return _block_count(n, block_rows)
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return max(_block_count(n, BLOCK), min(math.ceil(2 * math.sqrt(cores)), _block_count(n, SLICE)))
+
+
+def knn_tiled(queries: DataFrame, corpus: DataFrame, k: int = 10, block_rows: int | None = None) -> DataFrame:
+    """Exact cosine top-k of each query row against the corpus; a band is no neighbour of itself.
 
     Both inputs are ``(band_id, v)`` with unit-length ``v``. Block counts come
     from two row counts (scalars on the driver); every other step is
     distributed.
     """
-    nq = _block_count(queries.count(), block_rows)
-    nc = _block_count(corpus.count(), block_rows)
+    nq = _tile_rows(queries, queries.count(), block_rows)
+    nc = _tile_rows(corpus, corpus.count(), block_rows)
     qb = F.pmod(F.xxhash64("band_id"), F.lit(nq)).cast("int")
     cb = F.pmod(F.xxhash64("band_id"), F.lit(nc)).cast("int")
     q = queries.select(qb.alias("qb"), F.explode(F.sequence(F.lit(0), F.lit(nc - 1))).alias("cb"),
                        F.col("band_id").alias("band_id"), F.col("v").alias("v"))
     c = corpus.select(F.explode(F.sequence(F.lit(0), F.lit(nq - 1))).alias("qb"), cb.alias("cb"),
                       (F.col("band_id") + F.lit(0)).alias("band_id"), F.transform("v", lambda x: x).alias("v"))
-    tiles = (q.groupBy("qb", "cb").cogroup(c.groupBy("qb", "cb"))
-             .applyInPandas(_tile_top_k(k, exclude_self), _TILE_SCHEMA))
+    tiles = q.groupBy("qb", "cb").cogroup(c.groupBy("qb", "cb")).applyInArrow(_tile_top_k(k), _TILE_SCHEMA)
     return rank_neighbours(tiles, k)
 
 
-def _top_rows(sims: np.ndarray, keyed: np.ndarray, src: np.ndarray, dst: np.ndarray, k: int) -> tuple:
-    """The best ``k`` columns of each row of ``keyed`` by (rounded cosine desc, id asc)."""
-    take = min(k, len(dst))
-    picked, lengths = [], []
-    for row in keyed:
-        cand = np.arange(len(row))
-        if len(row) > 4 * take:
-            cand = np.flatnonzero(row >= np.partition(row, len(row) - take)[len(row) - take])
-        order = cand[np.lexsort((dst[cand], -row[cand]))][:take]
-        picked.append(order[np.isfinite(row[order])])
-        lengths.append(len(picked[-1]))
-    row, col = np.repeat(np.arange(len(src)), lengths), np.concatenate(picked)
-    return src[row], dst[col], sims[row, col], keyed[row, col]
-
-
-def _candidates(parts: list[tuple]) -> pd.DataFrame:
-    columns = ["source_band_id", "predicted_band_id", "cosine_similarity", "rank_score"]
-    return pd.DataFrame(dict(zip(columns, map(np.concatenate, zip(*parts)))))
-
-
 def _symmetric_tile(k: int):
-    def run(key, left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        diagonal = key[0] == key[1]
-        if left.empty or (right.empty and not diagonal):
-            return pd.DataFrame({"source_band_id": pd.Series([], dtype="int64"),
-                                 "predicted_band_id": pd.Series([], dtype="int64"),
-                                 "cosine_similarity": pd.Series([], dtype="float64"), "rank_score": pd.Series([], dtype="float64")})
-        lids = left["band_id"].to_numpy(dtype=np.int64)
-        lm = np.vstack(left["v"].to_numpy()).astype(np.float64)
-        if diagonal:
-            rids, rm = lids, lm
-        else:
-            rids = right["band_id"].to_numpy(dtype=np.int64)
-            rm = np.vstack(right["v"].to_numpy()).astype(np.float64)
-        sims = lm @ rm.T
-        keyed = np.round(sims, RANK_DECIMALS)
-        keyed[lids[:, None] == rids[None, :]] = -np.inf
-        parts = [_top_rows(sims, keyed, lids, rids, k)]
-        if not diagonal:
-            parts.append(_top_rows(sims.T, keyed.T, rids, lids, k))
-        return _candidates(parts)
+    """The nearest rows of two blocks in each other, both ways from one product; equal blocks meet themselves."""
+    def run(key: tuple, left: pa.Table, right: pa.Table) -> pa.Table:
+        if key[0] == key[1]:
+            return _tile_top_k(k)(left, left)
+        (lids, lm), (rids, rm) = _sorted_block(left), _sorted_block(right)
+        ahead, back = Nearest(lids, k), Nearest(rids, k)
+        for rows in _slices(len(lids)):
+            for others in _slices(len(rids)):
+                cosines = lm[rows] @ rm[others].T
+                ahead.add(rows, cosines, rids[others])
+                back.add(others, np.ascontiguousarray(cosines.T), lids[rows])
+        return pa.concat_tables([ahead.table(), back.table()])
     return run
 
 
-def knn_self_tiled(u: DataFrame, k: int = 10, block_rows: int = 2048) -> DataFrame:
+def knn_self_tiled(u: DataFrame, k: int = 10, block_rows: int | None = None) -> DataFrame:
     """Exact top-k of every row of ``u`` against all other rows, with symmetric tiles.
 
     Rows are hashed into ``nb`` blocks; only tiles (i, j) with i <= j are
@@ -143,7 +188,7 @@ def knn_self_tiled(u: DataFrame, k: int = 10, block_rows: int = 2048) -> DataFra
     against i) from one matrix product. A vector is copied to ``nb`` tiles
     instead of ``2 nb``, and the products are computed once per pair of blocks.
     """
-    nb = _block_count(u.count(), block_rows)
+    nb = _tile_rows(u, u.count(), block_rows)
     blk = F.pmod(F.xxhash64("band_id"), F.lit(nb)).cast("int")
     x = u.select("band_id", "v", blk.alias("b"))
     left = x.select(F.col("b").alias("lo"), F.explode(F.sequence(F.col("b"), F.lit(nb - 1))).alias("hi"),
@@ -151,21 +196,44 @@ def knn_self_tiled(u: DataFrame, k: int = 10, block_rows: int = 2048) -> DataFra
     lower = F.when(F.col("b") > 0, F.sequence(F.lit(0), F.col("b") - 1)).otherwise(F.array().cast("array<int>"))
     right = x.select(F.explode(lower).alias("lo"), F.col("b").alias("hi"),
                      (F.col("band_id") + F.lit(0)).alias("band_id"), F.transform("v", lambda t: t).alias("v"))
-    tiles = (left.groupBy("lo", "hi").cogroup(right.groupBy("lo", "hi"))
-             .applyInPandas(_symmetric_tile(k), _TILE_SCHEMA))
+    tiles = left.groupBy("lo", "hi").cogroup(right.groupBy("lo", "hi")).applyInArrow(_symmetric_tile(k), _TILE_SCHEMA)
     return rank_neighbours(tiles, k)
 
 
-def knn_all(vectors: DataFrame, k: int = 10, block_rows: int = 2048) -> DataFrame:
+def knn_all(vectors: DataFrame, k: int = 10, block_rows: int | None = None) -> DataFrame:
     """Top-k neighbours of every band by cosine; a band never lists itself."""
     return knn_self_tiled(unit_vectors(vectors), k, block_rows)
 
 
-def knn_queries(query_ids: DataFrame, vectors: DataFrame, k: int = 10, block_rows: int = 2048) -> DataFrame:
-    """Top-k neighbours of the distinct query ids that have vectors, against all bands."""
+def _knn_few(queries: list, corpus: DataFrame, k: int) -> DataFrame:
+    """Top-k of a few queries: every task compares them with its own share of the corpus and returns ``k`` candidates each."""
+    qids, qm = np.array([r["band_id"] for r in queries], np.int64), np.array([r["v"] for r in queries], np.float64)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = None
+        for batch in batches:
+            (cids, cm), merged = _sorted_block(batch), Nearest(qids, k)
+            for rows in _slices(len(qids)):
+                for others in _slices(len(cids)):
+                    merged.add(rows, qm[rows] @ cm[others].T, cids[others])
+            found = merged if found is None else found.joined(merged)
+        if found is not None:
+            yield from found.table().to_batches()
+
+    return rank_neighbours(corpus.mapInArrow(run, _TILE_SCHEMA), k)
+
+
+def knn_queries(query_ids: DataFrame, vectors: DataFrame, k: int = 10, block_rows: int | None = None) -> DataFrame:
+    """Top-k neighbours of the distinct query ids that have vectors, against all bands.
+
+    Up to ``FEW_QUERIES`` queries are sent to all tasks, and the corpus stays where it is. More of them are searched in tiles.
+    """
     u = unit_vectors(vectors)
-    q = u.join(query_ids.select("band_id").distinct(), "band_id", "left_semi")
-    return knn_tiled(q, u, k, block_rows)
+    q = materialize(u.join(query_ids.select("band_id").distinct(), "band_id", "left_semi"), "queries")
+    few = q.limit(FEW_QUERIES + 1).collect()
+    if not few:
+        return q.sparkSession.createDataFrame([], KNN_SCHEMA)
+    return _knn_few(few, u, k) if len(few) <= FEW_QUERIES else knn_tiled(q, u, k, block_rows)
 
 
 def _tile_cosines(a: pa.Table, b: pa.Table) -> pa.Table:
@@ -173,7 +241,7 @@ def _tile_cosines(a: pa.Table, b: pa.Table) -> pa.Table:
     if not len(a) or not len(b):
         return pa.table({"band_id_a": pa.array([], pa.int64()), "band_id_b": pa.array([], pa.int64()), "cosine": pa.array([], pa.float64())})
     left, right = a.column("band_id_a").to_numpy(), b.column("band_id_b").to_numpy()
-    va, vb = (t.column("v").combine_chunks().flatten().to_numpy().reshape(len(t), -1) for t in (a, b))
+    va, vb = _matrix(a.column("v")), _matrix(b.column("v"))
     cosines = va @ vb.T
     i, j = np.nonzero(left[:, None] != right[None, :])
     return pa.table({"band_id_a": left[i], "band_id_b": right[j], "cosine": cosines[i, j]})
@@ -442,7 +510,7 @@ def knn_ivf(vectors: DataFrame, assignment: DataFrame, k: int = 10, probes: int
         return rows.join(u, "band_id").join(plan, "list").select("list", block, every, F.col("band_id").alias("band_id"), F.col("v").alias("v"))
 
     key = ["list", "nq_block", "nc_block"]
-    tiles = dealt(q, "nq", "nc").groupBy(*key).cogroup(dealt(assignment, "nc", "nq").groupBy(*key)).applyInPandas(_tile_top_k(k, True), _TILE_SCHEMA)
+    tiles = dealt(q, "nq", "nc").groupBy(*key).cogroup(dealt(assignment, "nc", "nq").groupBy(*key)).applyInArrow(_tile_top_k(k), _TILE_SCHEMA)
     return rank_neighbours(tiles, k)
 
 

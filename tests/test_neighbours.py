@@ -102,9 +102,10 @@ def test_ivf_fixed_point_and_exact_when_probing_all(spark):
 
 
 def test_equal_vectors_stay_within_k_per_tile(spark):
-    sims = np.ones((50, 1500))
-    src, dst, _, _ = N._top_rows(sims, sims, np.arange(50), np.arange(1500)[::-1], 10)
-    assert len(src) == 500 and sorted(set(dst)) == list(range(10))
+    found = N.Nearest(np.arange(50), 10)
+    found.add(slice(0, 50), np.ones((50, 1500)), np.arange(1500))
+    got = found.table().to_pydict()
+    assert len(got["source_band_id"]) == 500 and set(got["predicted_band_id"]) == set(range(11))
     df = spark.createDataFrame([(i, [1.0, 2.0]) for i in range(300)], "band_id bigint, features array<double>")
     got = {}
     for r in N.knn_all(df, 3, 64).collect():
@@ -120,10 +121,10 @@ def test_popular_list_is_searched_in_blocks(spark, monkeypatch):
     want = brute_force(m, list(range(420)), 5)
     plain = N._tile_top_k
 
-    def watched(k, exclude_self):
+    def watched(k):
         def run(q, c):
             assert len(q) < 3 * 50 and len(c) < 3 * 50
-            return plain(k, exclude_self)(q, c)
+            return plain(k)(q, c)
         return run
 
     monkeypatch.setattr(N, "_tile_top_k", watched)
@@ -139,3 +140,38 @@ def test_fewer_distinct_vectors_than_lists(spark):
     assert assignment.select("list").distinct().count() == 6
     rows = {r["probes"]: r for r in N.ivf_recall(df, assignment, N.knn_all(df, 4)).collect()}
     assert max(rows) == 6 and rows[6]["recall"] == 1 and abs(rows[6]["compared_share"] - 1) < 1e-12
+
+
+@pytest.mark.parametrize("few", [0, 4096])
+def test_queries_against_all_bands(spark, monkeypatch, few):
+    monkeypatch.setattr(N, "FEW_QUERIES", few)
+    df, m = _vectors(spark, n=90)
+    want = brute_force(m, [1000 + i for i in range(90)], 10)
+    asked = spark.createDataFrame([(1003,), (1007,), (1007,), (1050,), (5,), (None,)], "band_id bigint")
+    got = {}
+    for r in N.knn_queries(asked, df.repartition(5), 10).orderBy("rank").collect():
+        got.setdefault(r["source_band_id"], []).append(r["predicted_band_id"])
+        assert r["rank"] == len(got[r["source_band_id"]])
+    assert got == {q: [j for j, _ in want[q]] for q in (1003, 1007, 1050)}
+    assert N.knn_queries(asked.filter("band_id = 5"), df).count() == 0
+
+
+def test_few_queries_leave_the_corpus_where_it_is(spark):
+    df, _ = _vectors(spark)
+    plan = N.knn_queries(df.select("band_id").limit(3), df)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and plan.index("Exchange") < plan.index("MapInArrow")  # only candidates are shuffled
+
+
+def test_slices_of_a_block(monkeypatch):
+    monkeypatch.setattr(N, "SLICE", 7)
+    rng = np.random.default_rng(2)
+    m = np.round(rng.normal(size=(60, 3)), 0)  # many ties
+    ids = rng.permutation(60).astype(np.int64)
+    block = lambda rows: N.pa.table({"band_id": ids[rows], "v": m[rows].tolist()})
+    both = N._symmetric_tile(4)((0, 1), block(slice(0, 33)), block(slice(33, 60))).to_pylist()
+    got = {}
+    for r in both:
+        got.setdefault(r["source_band_id"], set()).add(r["predicted_band_id"])
+    for i, own in enumerate(ids):
+        others = range(33, 60) if i < 33 else range(33)
+        assert got[own] == set(sorted(ids[list(others)], key=lambda j: (-(m[i] @ m[list(ids).index(j)]), j))[:4])
