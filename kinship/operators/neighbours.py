@@ -455,38 +455,64 @@ def fit_ivf(vectors: DataFrame, lists: int = 100, max_iter: int = 300, seed: int
     return final.select("band_id", "list").union(zero), cents
 
 
-def list_order(vectors: DataFrame, assignment: DataFrame, probes: int, representatives: int = 64) -> DataFrame:
+def _cells(x: np.ndarray, count: int, rounds: int = 8) -> np.ndarray:
+    """``count`` unit vectors, or fewer, that spread over the unit vectors ``x``: a small spherical k-means."""
+    points = np.unique(x, axis=0)
+    if len(points) <= count:
+        return points
+    points = points[np.linspace(0, len(points) - 1, count).astype(int)]
+    for _ in range(rounds):
+        nearest = np.argmax(x @ points.T, axis=1)
+        sums = np.zeros_like(points)
+        np.add.at(sums, nearest, x)
+        length = np.linalg.norm(sums, axis=1, keepdims=True)
+        points = np.where(length > 0, sums / np.where(length > 0, length, 1), points)
+    return points
+
+
+def list_cells(u: DataFrame, assignment: DataFrame, cells: int = 8, sample: int = 512) -> tuple[np.ndarray, np.ndarray]:
+    """``(lists, points)``: for each list up to ``cells`` points that spread over its members, sorted by list.
+
+    They are fitted where the list's vectors lie, on its ``sample`` members with the least hashes.
+    """
+    def fit(key: tuple, members: pa.Table) -> pa.Table:
+        points = _cells(_matrix(members.column("v")), cells)
+        return pa.table({"list": pa.array([key[0].as_py()] * len(points), pa.int32()), "point": pa.array(points.tolist(), pa.list_(pa.float64()))})
+
+    w = Window.partitionBy("list").orderBy(F.xxhash64("band_id"), "band_id")
+    members = u.join(assignment.filter("list >= 0"), "band_id").withColumn("n", F.row_number().over(w)).filter(F.col("n") <= sample)
+    found = members.select("list", "v").groupBy("list").applyInArrow(fit, "list int, point array<double>").toArrow().sort_by("list")
+    return found.column("list").to_numpy(), _matrix(found.column("point"))
+
+
+def list_order(vectors: DataFrame, assignment: DataFrame, probes: int, cells: int = 8) -> DataFrame:
     """``(band_id, list, place)``: the ``probes`` lists each band searches, best first, from place 1.
 
-    A list is as near as the nearest of its representatives, the members with the
-    least hashes. Unlike a centroid they show how far a list reaches, so the lists
-    that hold a band's neighbours come first. At most ``representatives`` vectors per
-    list reach the driver and the tasks.
+    Lists have two levels: a list is as near as the nearest of its ``cells``. They show
+    how far a list reaches, which its centroid alone does not, so the lists that hold a
+    band's neighbours come first. However large the table, a band is compared with
+    ``cells`` points per list to choose its lists, and only they pass through the driver.
     """
     u = unit_vectors(vectors)
-    w = Window.partitionBy("list").orderBy(F.xxhash64("band_id"), "band_id")
-    chosen = (u.join(assignment.filter("list >= 0"), "band_id").withColumn("n", F.row_number().over(w)).filter(F.col("n") <= representatives)
-              .orderBy("list", "n").select("list", "v").collect())
-    if not chosen:
+    lists, points = list_cells(u, assignment, cells)
+    if not len(lists):
         return u.select("band_id", F.lit(0).alias("list"), F.lit(1).alias("place")).limit(0)
-    lists = np.array([r["list"] for r in chosen])
-    points = np.array([r["v"] for r in chosen], dtype=np.float64)
     names, starts = np.unique(lists, return_index=True)
     take = min(probes, len(names))
 
-    def run(batches):
-        for pdf in batches:
-            for start in range(0, len(pdf), 1024):
-                part = pdf.iloc[start:start + 1024]
-                near = np.maximum.reduceat(np.vstack(part["v"].to_numpy()) @ points.T, starts, axis=1)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, SLICE):
+                part = batch.slice(start, SLICE)
+                near = np.maximum.reduceat(_matrix(part.column("v")) @ points.T, starts, axis=1)
                 order = np.argsort(-near, axis=1, kind="stable")[:, :take]
-                yield pd.DataFrame({"band_id": np.repeat(part["band_id"].to_numpy(dtype=np.int64), take), "list": names[order].ravel().astype(np.int32),
-                                    "place": np.tile(np.arange(1, take + 1, dtype=np.int32), len(part))})
+                columns = [np.repeat(part.column("band_id").to_numpy(), take), names[order].ravel(), np.tile(np.arange(1, take + 1, dtype=np.int32), len(order))]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["band_id", "list", "place"])
 
-    return u.mapInPandas(run, "band_id bigint, list int, place int")
+    return u.mapInArrow(run, "band_id bigint, list int, place int")
 
 
-def knn_ivf(vectors: DataFrame, assignment: DataFrame, k: int = 10, probes: int = 1, block_rows: int = 2048) -> DataFrame:
+def knn_ivf(vectors: DataFrame, assignment: DataFrame, k: int = 10, probes: int = 1, block_rows: int = 8192) -> DataFrame:
     """Approximate top-k: each query searches only its ``probes`` nearest lists
     (all-zero vectors, list -1, are searched only when every list is probed).
 
