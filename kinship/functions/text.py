@@ -35,6 +35,12 @@ def name_key(c: Column | str) -> Column:
     return F.lower(strip_space(c))
 
 
+def spaced_name_key(c: Column | str) -> Column:
+    """``name_key`` with each run of white space inside as one space; null for a name without visible characters."""
+    key = F.lower(F.btrim(F.regexp_replace(col_of(c), r"(?U)\s+", " ")))
+    return F.when(key != "", key)
+
+
 def parse_id(c: Column | str) -> Column:
     """Parse a dirty id text as a long.
 

@@ -249,6 +249,11 @@ def average_states(states: DataFrame, before: dict) -> tuple[dict, dict, dict]:
     return params, adam, metrics
 
 
+def deal_shards(rows: DataFrame, shards: int) -> DataFrame:
+    """``rows`` in as many partitions as there are values of ``shard``, each in one of its own."""
+    return rows.repartitionById(shards, F.col("shard"))
+
+
 def run_epochs(train_examples: DataFrame, val_examples: DataFrame, input_dim: int, *,
                split: int | None = GENRE_SPLIT, hidden: int = 64, embed: int = 32, dropout: float = 0.2,
                lr: float = 1e-3, batch_size: int = 256, max_epochs: int = 100, patience: int = 10,
@@ -291,7 +296,7 @@ def run_epochs(train_examples: DataFrame, val_examples: DataFrame, input_dim: in
         rate = mlp.cosine_lr(epoch, lr, 1e-6, max_epochs)
         batched = assign_batches(train, min(batch_size, n_train), epoch, training=True, seed=seed, n_rows=n_train)
         dealt = add_noise(batched, noise, seed, epoch).withColumn("shard", F.pmod(F.col("batch"), F.lit(shards)).cast("int"))
-        ordered = dealt.repartition(shards, "shard").sortWithinPartitions("shard", "batch", "band_id_a", "band_id_b", "occurrence")
+        ordered = deal_shards(dealt, shards).sortWithinPartitions("shard", "batch", "band_id_a", "band_id_b", "occurrence")
         states = ordered.mapInPandas(_train_shards(*progress.latest, rate, temperature, dropout, seed, epoch), _STATE_SCHEMA)
         params, adam, metrics = average_states(states, progress.latest[0])
         val_loss = model_loss(val_batched, params, temperature)

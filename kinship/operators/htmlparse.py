@@ -135,9 +135,9 @@ def page_rows(body: str, link_pattern: str = vocab.PAGE_LINK_PATTERN) -> list[tu
         m = rx.search(link.attrs.get("href", ""))
         if m is None:
             continue
-        band_id, score = int(m.group(1)), _parse_int(cells[3].stripped_text())
-        if band_id <= _LONG:  # a longer number is no id
-            out.append((band_id, link.stripped_text(), score if abs(score) <= _LONG else 0))
+        digits, score = m.group(1).lstrip("0"), _parse_int(cells[3].stripped_text())
+        if len(digits) <= 19 and int(digits or 0) <= _LONG:  # a longer number is no id
+            out.append((int(digits or 0), link.stripped_text(), score if abs(score) <= _LONG else 0))
     return out
 
 

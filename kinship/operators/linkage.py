@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinship.functions import vocab
-from kinship.functions.text import extract_id, name_key
+from kinship.functions.text import extract_id, name_key, spaced_name_key
 
 
 def extract_url_ids(urls: DataFrame, pattern: str = vocab.LINKAGE_URL_PATTERN,
@@ -57,6 +57,44 @@ def link_bands(urls: DataFrame, links: DataFrame, artists: DataFrame, catalog: D
     return chosen.select("ma_band_id", F.col("band_name").alias("ma_name"), "mbid", "mb_name")
 
 
+def match_by_name(catalog: DataFrame, artists: DataFrame, linkage: DataFrame) -> DataFrame:
+    """``(ma_band_id, ma_name, mbid, mb_name, evidence)``: bands and artists that share a name, and neither shares one with anyone else.
+
+    ``evidence`` compares with the links that urls give: ``confirmed`` if the linkage holds
+    the pair, ``contradicted`` if it links either to another, else ``new``.
+
+    A name that several bands or several artists bear rules all of them out, so it is met as one
+    row with its least and greatest bearer; bands and artists are never paired through it.
+    """
+    bands = catalog.select(F.col("band_id").alias("who"), F.col("band_name").alias("name"), spaced_name_key("band_name").alias("key"))
+    acts = artists.select(F.col("mbid").alias("who"), F.col("mb_name").alias("name"), spaced_name_key("mb_name").alias("key"))
+
+    def bearers(rows: DataFrame, side: str) -> DataFrame:
+        return rows.filter("key is not null").groupBy("key").agg(F.min("who").alias(side), F.max("who").alias(f"{side}_last"), F.min("name").alias(f"{side}_name"))
+
+    names = bearers(bands, "band").join(bearers(acts, "act"), "key").withColumn("crowded", (F.col("band") < F.col("band_last")) | (F.col("act") < F.col("act_last")))
+    crowded = names.filter("crowded").select("key")
+    pairs = names.filter("not crowded").groupBy("band", "act").agg(F.min(F.struct("band_name", "act_name")).alias("names"))
+    # Either side has at most as many partners as it has names, which are few.
+    partners = [F.count(F.lit(1)).over(Window.partitionBy(side)) for side in ("band", "act")]
+    pairs = pairs.select("*", partners[0].alias("acts"), partners[1].alias("bands")).filter("acts = 1 and bands = 1")
+    for side, rows in (("band", bands), ("act", acts)):
+        pairs = pairs.join(rows.join(crowded, "key").select(F.col("who").alias(side)), side, "left_anti")
+
+    linked = linkage.select(F.col("ma_band_id").alias("band"), F.col("mbid").alias("linked"))
+    taken = linkage.select(F.col("mbid").alias("act"), F.lit(True).alias("taken")).distinct()
+    evidence = F.when(F.col("linked") == F.col("act"), "confirmed").when(F.col("linked").isNotNull() | F.col("taken").isNotNull(), "contradicted").otherwise("new")
+    return (pairs.join(linked, "band", "left").join(taken, "act", "left")
+            .select(F.col("band").alias("ma_band_id"), F.col("names.band_name").alias("ma_name"), F.col("act").alias("mbid"), F.col("names.act_name").alias("mb_name"), evidence.alias("evidence")))
+
+
+def name_match_precision(matches: DataFrame) -> DataFrame:
+    """``(n_new, confirmed, contradicted, precision)``: how far matches by name can be trusted, judged by those that urls decide."""
+    counts = matches.agg(*[F.count_if(F.col("evidence") == e).alias(n) for n, e in (("n_new", "new"), ("confirmed", "confirmed"), ("contradicted", "contradicted"))])
+    decided = F.col("confirmed") + F.col("contradicted")
+    return counts.withColumn("precision", F.when(decided > 0, F.col("confirmed") / decided))
+
+
 def lookup_names(linkage: DataFrame, probes: DataFrame) -> DataFrame:
     """Per probe name: the lowest linked band id whose catalogue name equals it
     ignoring case, else the lowest whose registry name does, else null."""

@@ -127,14 +127,15 @@ def _tile_top_k(k: int):
     return run
 
 
-def rank_neighbours(candidates: DataFrame, k: int) -> DataFrame:
+def rank_neighbours(candidates: DataFrame, k: int, *beside: str) -> DataFrame:
     """Keep the first ``k`` candidates per source by (rounded cosine desc, id asc),
     with a 1-based rank. Tiles have ranked by the same rounded value, so each needs to
-    return no more than ``k`` candidates, however many tie. A per-source ranking window with a group limit."""
+    return no more than ``k`` candidates, however many tie. Columns named in ``beside`` are kept.
+    A per-source ranking window with a group limit."""
     w = Window.partitionBy("source_band_id").orderBy(
         F.desc("rank_score"), F.asc("predicted_band_id"))
-    ranked = candidates.select("*", F.row_number().over(w).alias("rank")).filter(F.col("rank") <= k)
-    return ranked.select("source_band_id", "predicted_band_id", F.col("rank").cast("bigint"), "cosine_similarity")
+    ranked = candidates.drop("rank").select("*", F.row_number().over(w).alias("rank")).filter(F.col("rank") <= k)
+    return ranked.select("source_band_id", "predicted_band_id", F.col("rank").cast("bigint"), "cosine_similarity", *beside)
 
 
 def _tile_rows(df: DataFrame, n: int, block_rows: int | None) -> int:
@@ -236,6 +237,24 @@ def knn_queries(query_ids: DataFrame, vectors: DataFrame, k: int = 10, block_row
     return _knn_few(few, u, k) if len(few) <= FEW_QUERIES else knn_tiled(q, u, k, block_rows)
 
 
+def changed_lists(served: DataFrame, known: DataFrame, new: DataFrame, k: int = 10) -> DataFrame:
+    """The neighbour lists that the vectors ``new`` add to, or change in, the lists ``served`` for the vectors ``known``.
+
+    A known band's list changes only if a new band is among its ``k`` nearest, which the old list and
+    the nearest new bands decide. So known vectors are compared with new ones alone, not with each other again.
+    """
+    candidates = knn_tiled(unit_vectors(known), unit_vectors(new), k).withColumn("new", F.lit(True)).union(served.select(*_columns(KNN_SCHEMA), F.lit(False)))
+    candidates = candidates.withColumn("rank_score", F.bround("cosine_similarity", RANK_DECIMALS))
+    old = rank_neighbours(candidates, k, "new")
+    touched = old.filter("new").select("source_band_id").distinct()
+    own = knn_queries(new, known.select("band_id", "features").union(new.select("band_id", "features")), k)
+    return old.drop("new").join(touched, "source_band_id", "left_semi").select(*_columns(KNN_SCHEMA)).union(own)
+
+
+def _columns(schema: str) -> list[str]:
+    return [c.split()[0] for c in schema.split(", ")]
+
+
 def _tile_cosines(a: pa.Table, b: pa.Table) -> pa.Table:
     """The cosines of every row of ``a`` with every other band of ``b``."""
     if not len(a) or not len(b):

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinship.functions import vocab
+from kinship.operators.sieve import likely
 
 
 def bridge_recordings(linkage: DataFrame, artists: DataFrame, credits: DataFrame,
@@ -60,9 +61,11 @@ def merge_families(lowlevel: DataFrame, rhythm: DataFrame, tonal: DataFrame,
     for df, fam in ((lowlevel, "lowlevel"), (rhythm, "rhythm"), (tonal, "tonal")):
         cols = vocab.FAMILY_COLUMNS[fam]
         ties = [c for c in df.columns if c not in ("mbid", "submission_offset")]
-        # Reduce to one row per recording first: the partial aggregate combines a
-        # hot recording's rows before any shuffle. Restricting afterwards keeps
-        # the same recordings, since the restriction is per recording.
+        # A bitmap of the wanted recordings drops nearly all others where they are read, and
+        # the partial aggregate combines a hot recording's rows before any shuffle. The
+        # exact restriction may follow, since it is per recording.
+        if keys is not None:
+            df = likely(df, keys.select(F.col("recording_mbid").alias("mbid")), "mbid")
         first = earliest_submission(df, ties).select("mbid", *cols)
         if keys is not None:
             first = restrict_to_keys(first, keys, "mbid", "recording_mbid")

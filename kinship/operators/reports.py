@@ -1,7 +1,7 @@
 """Reports over the pipeline's tables, returned as small DataFrames.
 
 Each report is one aggregation (partial aggregates before any shuffle) or
-several one-row aggregates merged by a union; exact medians use ``median``. Nothing is
+several one-row aggregates merged by a union; exact medians come from sorted value counts. Nothing is
 collected: callers decide whether to show, write or assert on the rows.
 """
 
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinship.functions import vocab
+from kinship.operators.ordering import exact_medians
 
 
 def one_row(*parts: DataFrame) -> DataFrame:
@@ -64,6 +65,24 @@ def coverage_funnel(linkage: DataFrame, band_recordings: DataFrame, recording_fe
                     _pct(wf, F.col("linked")).alias("pct_with_features"), verdict.alias("verdict"))
 
 
+def trace_losses(catalog: DataFrame, steps: dict[str, DataFrame], releases: DataFrame) -> DataFrame:
+    """``(band_id, lost_at, n_releases)`` per distinct band of the catalogue: the first of ``steps`` that lacks it, null if all have it.
+
+    ``steps`` are one-column tables of band ids, in order. Everything meets in one grouping by band, which
+    counts a band's releases and repeated rows before they are shuffled.
+    """
+    def seen(ids: DataFrame, what: str) -> DataFrame:
+        return ids.select(F.col(ids.columns[0]).cast("long").alias("band_id"), F.lit(what).alias("what"))
+
+    rows = seen(catalog.select("band_id"), "_catalog").union(seen(releases.select("band_id"), "_release"))
+    for name, ids in steps.items():
+        rows = rows.union(seen(ids, name))
+    per = rows.groupBy("band_id").agg(F.count_if(F.col("what") == "_release").alias("n_releases"),
+                                      *[F.count_if(F.col("what") == s).alias(s) for s in ("_catalog", *steps)])
+    lost = F.coalesce(*[F.when(F.col(s) == 0, F.lit(s)) for s in steps])
+    return per.filter("_catalog > 0 and band_id is not null").select("band_id", lost.alias("lost_at"), "n_releases")
+
+
 def feature_profile(features: DataFrame, cols: list[str] = vocab.NUMERIC_FEATURES) -> DataFrame:
     """Per numeric feature with a value: n, mean, sample deviation, min, max (NaN as null)."""
     long = features.select(F.inline(F.array(*[
@@ -86,25 +105,21 @@ def vector_profile(vectors: DataFrame, names: list[str]) -> DataFrame:
                       F.col("min").cast("double"), F.col("max").cast("double"))
 
 
-def _degree_stats(pairs: DataFrame, prefix: str = "degree_", sample_std: bool = True) -> list:
+def _degree_stats() -> list:
     d = F.col("d")
-    out = [F.avg(d).alias(prefix + "mean"), F.median(d).cast("double").alias(prefix + "median"),
-           F.min(d).alias(prefix + "min"), F.max(d).alias(prefix + "max")]
-    if sample_std:
-        out.append(F.stddev_samp(d).alias(prefix + "std"))
-    return out
+    return [F.avg(d).alias("degree_mean"), F.min(d).alias("degree_min"), F.max(d).alias("degree_max"), F.stddev_samp(d).alias("degree_std")]
 
 
 def pair_stats(pairs: DataFrame) -> DataFrame:
     """Pairs, distinct sources, targets and bands, out-degree and score statistics."""
     base = pairs.agg(F.count(F.lit(1)).alias("n_pairs"), F.count_distinct("band_id_a").alias("n_sources"),
                      F.count_distinct("band_id_b").alias("n_targets"),
-                     F.avg("score").alias("score_mean"), F.median("score").cast("double").alias("score_median"),
-                     F.min("score").alias("score_min"), F.max("score").alias("score_max"))
+                     F.avg("score").alias("score_mean"), F.min("score").alias("score_min"), F.max("score").alias("score_max"))
     bands = pairs.select(F.col("band_id_a").alias("b")).union(pairs.select(F.col("band_id_b").alias("b"))) \
         .agg(F.count_distinct("b").alias("n_bands"))
-    deg = pairs.groupBy("band_id_a").agg(F.count(F.lit(1)).alias("d")).agg(*_degree_stats(pairs))
-    j = one_row(base, bands, deg)
+    deg = pairs.groupBy("band_id_a").agg(F.count(F.lit(1)).alias("d"))
+    medians = [exact_medians(deg, "d").withColumnRenamed("median", "degree_median"), exact_medians(pairs, "score").withColumnRenamed("median", "score_median")]
+    j = one_row(base, bands, deg.agg(*_degree_stats()), *medians)
     return j.select("n_pairs", "n_sources", "n_targets", "n_bands", "degree_mean", "degree_median",
                     "degree_min", "degree_max", "degree_std", "score_mean", "score_median", "score_min", "score_max")
 
@@ -203,9 +218,9 @@ def split_stats(split_pairs: DataFrame) -> DataFrame:
     base = tagged.groupBy("split").agg(F.count(F.lit(1)).alias("n_pairs"),
                                        F.count_distinct("band_id_a").alias("n_sources"),
                                        F.count_distinct("band_id_b").alias("n_targets"))
-    deg = (tagged.groupBy("split", "band_id_a").agg(F.count(F.lit(1)).alias("d"))
-           .groupBy("split").agg(*_degree_stats(tagged, sample_std=False)))
-    j = base.join(deg, "split")
+    deg = tagged.groupBy("split", "band_id_a").agg(F.count(F.lit(1)).alias("d"))
+    medians = exact_medians(deg, "d", ("split",)).withColumnRenamed("median", "degree_median")
+    j = base.join(deg.groupBy("split").agg(*_degree_stats()), "split").join(medians, "split")
     # At most four rows (three splits and the total): the window sees only them.
     everything = F.max(F.when(F.col("split") == "total", F.col("n_pairs"))).over(Window.partitionBy())
     return j.select("split", "n_pairs", (F.col("n_pairs") / everything).alias("share"), "n_sources", "n_targets",

@@ -15,6 +15,7 @@ from kinship.operators import catalog as C
 from kinship.operators import features as FE
 from kinship.operators import linkage as LK
 from kinship.operators import recordings as R
+from kinship.operators import reports as RP
 from kinship.operators import labels as L
 from kinship.plans import derive as D
 from kinship.sources.tables import read_table, scan_measurements as _scan
@@ -103,6 +104,19 @@ def link_bands_to_registry(spark: SparkSession, base: str) -> DataFrame:
     return D.linkage(spark, base)
 
 
+def link_bands_by_name(spark: SparkSession, base: str) -> DataFrame:
+    """Bands and registry artists with a name that no other band or artist shares, checked against the links by url."""
+    return LK.match_by_name(D.catalog(spark, base), read_table(spark, base, "mb_artist", ["mbid", "mb_name"]), D.linkage(spark, base))
+
+
+def trace_missing_bands(spark: SparkSession, base: str) -> DataFrame:
+    """For every catalogue band the step at which it drops out on the way to recommendations, with its number of releases."""
+    steps = {"band_page": D.url_ids(spark, base).select("ma_band_id"), "registry_link": D.linkage(spark, base).select("ma_band_id"),
+             "recordings": D.band_recordings(spark, base).select("ma_band_id"), "measurements": D.band_features(spark, base).select("ma_band_id"),
+             "complete_features": D.complete_features(spark, base).select("ma_band_id")}
+    return RP.trace_losses(D.catalog(spark, base), steps, read_table(spark, base, "band_releases", ["band_id"]))
+
+
 def bridge_recordings(spark: SparkSession, base: str) -> DataFrame:
     """Distinct (band, recording) pairs through artist and credit."""
     return D.band_recordings(spark, base)

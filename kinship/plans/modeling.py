@@ -110,6 +110,7 @@ def compare_models(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- training
 
 _TRAINED: dict = {}
+SHARDS = 4  # models trained side by side and averaged after each epoch
 
 
 def _examples(spark: SparkSession, base: str, split: str, vectors: DataFrame) -> DataFrame:
@@ -123,7 +124,7 @@ def _training_data(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame
     return _examples(spark, base, "train", vec), _examples(spark, base, "val", vec), _width(vec)
 
 
-def trained_encoder(spark: SparkSession, base: str, shards: int = 1, seed: int = 42):
+def trained_encoder(spark: SparkSession, base: str, shards: int = SHARDS, seed: int = 42):
     """``(params, history, vectors, optimizer)`` of the encoder trained on the training
     split with early stopping on the validation split; trained once per
     application and input folder."""
@@ -155,8 +156,8 @@ def resume_band_encoder(spark: SparkSession, base: str, seed: int = 42, stop_aft
     unbroken = trained_encoder(spark, base, seed=seed)[1]
     train, val, width = _training_data(spark, base)
     path = new_scratch(spark, "stopped")
-    save_progress(spark, path, E.run_epochs(train, val, width, seed=seed, stop_after=stop_after), width)
-    resumed = E.run_epochs(train, val, width, seed=seed, progress=load_progress(spark, path, width)).history
+    save_progress(spark, path, E.run_epochs(train, val, width, shards=SHARDS, seed=seed, stop_after=stop_after), width)
+    resumed = E.run_epochs(train, val, width, shards=SHARDS, seed=seed, progress=load_progress(spark, path, width)).history
     left = history_frame(spark, unbroken).select("epoch", F.col("lr").alias("learning_rate"), "val_loss")
     right = history_frame(spark, resumed).select("epoch", F.col("lr").alias("_rate"), F.col("val_loss").alias("resumed_val_loss"))
     return left.join(right, "epoch", "full").select(

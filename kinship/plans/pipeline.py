@@ -5,7 +5,7 @@ Each ``run_*`` reads the input tables under ``base``, writes its tables under
 
     python -m kinship.plans.pipeline <job> <input folder> <output folder> [checkpoint folder]
 
-with ``job`` one of ``linkage``, ``features``, ``vectors``, ``page_labels``,
+with ``job`` one of ``linkage``, ``name_links``, ``features``, ``vectors``, ``page_labels``,
 ``api_labels``, ``splits``, ``baseline``, ``train``, ``export``.
 """
 
@@ -19,13 +19,16 @@ from pyspark.sql import functions as F
 
 from kinship.functions import vocab
 from kinship.operators import features as FE
+from kinship.operators import linkage as LK
 from kinship.operators import reports as RP
 from kinship.operators import splits as S
+from kinship.plans import build as B
 from kinship.plans import derive as D
 from kinship.plans import labeling as LB
 from kinship.plans import modeling as MD
 from kinship.plans import retrieval as RT
 from kinship.sources import files
+from kinship.sources.scratch import materialize
 from kinship.sources.tables import table_path
 from kinship.streaming import ingest as I
 
@@ -36,6 +39,13 @@ def run_linkage(spark: SparkSession, base: str, out: str) -> dict[str, DataFrame
     return {"linkage_coverage": RT.linkage_coverage(spark, base)}
 
 
+def run_name_links(spark: SparkSession, base: str, out: str) -> dict[str, DataFrame]:
+    """Write links that names propose for bands without one, in the linkage table's columns; report how far names can be trusted."""
+    matches = materialize(B.link_bands_by_name(spark, base), "name-matches")
+    files.write_table(matches.filter("evidence = 'new'").drop("evidence"), os.path.join(out, "name_links"), ["ma_band_id"])
+    return {"name_match_precision": LK.name_match_precision(matches)}
+
+
 def run_features(spark: SparkSession, base: str, out: str) -> dict[str, DataFrame]:
     """Roll recordings up to band features; write them sorted by band id."""
     files.write_table(D.band_features(spark, base), os.path.join(out, "band_features"), ["ma_band_id"])
@@ -108,6 +118,7 @@ def main(argv: list[str]) -> None:
     spark = SparkSession.builder.appName(f"kinship-{job}").getOrCreate()
     runs = {
         "linkage": lambda: run_linkage(spark, base, out),
+        "name_links": lambda: run_name_links(spark, base, out),
         "features": lambda: run_features(spark, base, out),
         "vectors": lambda: run_vectors(spark, base, out),
         "page_labels": lambda: run_page_labels(spark, table_path(base, "similar_pages"), os.path.join(out, "page_labels"),

@@ -14,5 +14,7 @@ def list_files(path: str) -> dict[str, int]:
 
 
 def is_file(path: str) -> bool:
-    """Whether ``path`` is a single file rather than a folder of them."""
-    return list(list_files(path)) == [os.path.basename(path)]
+    """Whether ``path`` is a single file rather than a folder. Asks for its status alone, however many files a folder has."""
+    context = SparkSession.active().sparkContext
+    place = context._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(context._jsc.hadoopConfiguration()).getFileStatus(place).isFile()

@@ -60,10 +60,14 @@ def scan_dump(spark: SparkSession, path: str, columns: dict[str, int], width: in
     return raw.select(*[F.coalesce(F.col(f"_c{pos}"), F.lit("")).alias(name) for name, pos in columns.items()])
 
 
-def read_headered_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_headered_csv(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
     """A headered CSV with every column as text; doubled quotes escape quotes, and quoted
-    values keep their line breaks and outer white space."""
-    return (spark.read.option("header", True).option("escape", '"').option("inferSchema", False).option("multiLine", True)
+    values keep their outer white space and, with ``line_breaks``, their line breaks.
+
+    A file that may have those is read by one task. Without them a line is always a row,
+    so many tasks can share a large file.
+    """
+    return (spark.read.option("header", True).option("escape", '"').option("inferSchema", False).option("multiLine", line_breaks)
             .option("mode", "PERMISSIVE").csv(path))
 
 
@@ -166,8 +170,9 @@ def find_measurement_files(folder: str, family: str) -> str:
 def scan_measurement_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """One measurement family CSV pruned to the recording key, ``submission_offset``
     and ``columns``; the recording key falls back to any header with ``mbid`` or
-    ``recording``. Values are doubles (NaN as null) except key and scale."""
-    raw = read_headered_csv(spark, path)
+    ``recording``. Values are doubles (NaN as null) except key and scale. No value has
+    a line break, so a file of any size is split among the cluster's tasks."""
+    raw = read_headered_csv(spark, path, line_breaks=False)
     aliases = {"mbid": ["mbid", "recording_mbid"], "submission_offset": ["submission_offset"]}
     aliases.update({c: [c] for c in columns})
     df = conform_columns(raw, aliases, ["mbid"] + list(columns), {"mbid": ["mbid", "recording"]})

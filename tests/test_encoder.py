@@ -6,6 +6,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from kinship.functions import mlp
 from kinship.operators import encoder as E
@@ -221,3 +222,9 @@ def test_loss_is_the_same_whether_vectors_join_before_or_after_batching(spark):
     ready = E.contrastive_loss(E.assign_batches(modeling.pair_features(spark, base), 256), 0.07).first()
     late = modeling.contrastive_loss(spark, base).first()
     assert late["n_batches"] == ready["n_batches"] and late["loss"] == pytest.approx(ready["loss"], rel=1e-9)
+
+
+def test_shards_train_in_tasks_of_their_own(spark):
+    dealt = spark.range(400).selectExpr("cast(id % 4 as int) as shard")
+    spread = E.deal_shards(dealt, modeling.SHARDS).select("shard", F.spark_partition_id().alias("task")).distinct().collect()
+    assert len(spread) == len({r["task"] for r in spread}) == modeling.SHARDS == 4

@@ -8,8 +8,10 @@ from __future__ import annotations
 
 import json
 
+from kinship.functions import vocab
 from kinship.operators import catalog as C
 from kinship.operators import labels as L
+from kinship.operators.htmlparse import page_rows
 
 PAGE_SCHEMA = "fetch_id bigint, band_id bigint, status int, body string"
 API_SCHEMA = "fetch_id bigint, band_id bigint, band_name string, status int, body string"
@@ -167,3 +169,10 @@ def test_api_errors_scalars_and_repeated_keys(spark):
     df = spark.createDataFrame([(i, i, s, b) for i, s, b, _ in rows], "fetch_id bigint, band_id bigint, status int, body string")
     assert {r["fetch_id"]: r["class"] for r in L.triage_api(df).collect()} == {i: c for i, _, _, c in rows}
     assert [(r["fetch_id"], r["name"]) for r in L.json_edges(df).collect()] == [(5, "Kept")]
+
+
+def test_a_very_long_id_leaves_the_other_edges():
+    # Made-up page: the second link's id has more digits than Python turns into a number.
+    cell = '<tr><td><a href="https://www.metal-archives.example/bands/{}/{}">{}</a></td><td>x</td><td>y</td><td>{}</td></tr>'
+    body = '<table id="artist_list"><tbody>' + cell.format("A", 7, "A", 5) + cell.format("B", "9" * 5000, "B", 6) + cell.format("C", "0" * 5000 + "8", "C", "1" * 5000) + "</tbody></table>"
+    assert page_rows(body, vocab.PAGE_LINK_PATTERN) == [(7, "A", 5), (8, "C", 0)]

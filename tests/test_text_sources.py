@@ -8,11 +8,13 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from kinship.plans import derive as D
 from kinship.plans import pipeline as P
 from kinship.sources import files
 from kinship.sources import text_files as T
+from kinship.sources.listing import is_file
 from tests.conftest import data_dir
 
 
@@ -85,3 +87,25 @@ def test_pipeline_jobs_write_their_tables(spark, scratch_dir):
         {"train_val": 0, "train_test": 0, "val_test": 0}
     folders = {f for f in os.listdir(os.path.join(out, "pairs")) if f.startswith("split=")}
     assert folders and folders <= {"split=train", "split=val", "split=test"}
+
+
+def test_large_measurement_file_is_shared_among_tasks(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "acousticbrainz_rhythm.csv")
+    with open(path, "w") as f:
+        f.write("mbid,submission_offset,bpm\n")
+        f.writelines(f"m{i},{i % 3},{i / 7}\n" for i in range(60000))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "131072")
+    try:
+        df = T.scan_measurement_csv(spark, path, ["bpm"])
+        assert df.select(F.spark_partition_id()).distinct().count() > 5
+        assert sorted(map(tuple, df.collect())) == sorted((f"m{i}", i % 3, i / 7) for i in range(60000))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_file_or_folder(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "one.parquet")
+    spark.range(3).coalesce(1).write.parquet(path)
+    part = next(f for f in os.listdir(path) if f.startswith("part-"))
+    assert is_file(os.path.join(path, part)) and not is_file(path) and not is_file(f"file:{path}/")
