@@ -23,32 +23,29 @@ BINS = 512
 PRECISION = 1e-4  # the share of a node's bytes by which a split may miss its goal
 
 
-def _split_points(rows: DataFrame, goals: dict[int, tuple[str, float, float, float]]) -> dict[int, tuple[str, float]]:
-    """For each node ``{node: (dimension, low, high, share)}`` the value that leaves ``share`` of its bytes below or at it."""
-    done, open_nodes, below = {}, dict(goals), {n: 0.0 for n in goals}
-    total = {r["node"]: float(r["w"]) for r in rows.filter(F.col("node").isin(*goals)).groupBy("node").agg(F.sum("weight").alias("w")).collect()}
+def _split_points(rows: DataFrame, dimensions: list[str], goals: dict[int, tuple[int, float, float, float]]) -> dict[int, tuple[float, bool]]:
+    """For each node ``{node: (dimension, low, high, goal)}`` the value that leaves about ``goal`` bytes below it, and whether it is one of those itself."""
+    spark, done, open_nodes, below = rows.sparkSession, {}, dict(goals), dict.fromkeys(goals, 0.0)
     while open_nodes:
-        value = F.coalesce(*[F.when(F.col("node") == n, F.col(d)) for n, (d, *_) in open_nodes.items()])
-        low = F.coalesce(*[F.when(F.col("node") == n, F.lit(lo)) for n, (_, lo, _, _) in open_nodes.items()])
-        high = F.coalesce(*[F.when(F.col("node") == n, F.lit(hi)) for n, (_, _, hi, _) in open_nodes.items()])
-        placed = rows.filter(F.col("node").isin(*open_nodes)).select("node", "weight", value.alias("v"), low.alias("low"), high.alias("high"))
-        placed = placed.filter("v >= low and v <= high").withColumn("bin", F.least(F.lit(BINS - 1), F.floor((F.col("v") - F.col("low")) / (F.col("high") - F.col("low")) * BINS)))
-        bins = placed.groupBy("node", "bin").agg(F.sum("weight").alias("w"), F.min("v").alias("first"), F.max("v").alias("last"))
-        so_far = F.sum("w").over(Window.partitionBy("node").orderBy("bin"))
-        start = F.coalesce(*[F.when(F.col("node") == n, F.lit(below[n])) for n in open_nodes])
-        goal = F.coalesce(*[F.when(F.col("node") == n, F.lit(s * total[n])) for n, (*_, s) in open_nodes.items()])
-        crossing = (bins.withColumn("upto", so_far + start).filter(F.col("upto") >= goal - 1e-6).groupBy("node")
+        # One row per node that is still searched.
+        nodes = spark.createDataFrame([(n, d, low, high, below[n], goal) for n, (d, low, high, goal) in open_nodes.items()],
+                                      "node int, d int, low double, high double, below double, goal double")
+        placed = rows.join(F.broadcast(nodes), "node").withColumn("v", F.get(F.array(*dimensions), F.col("d"))).filter("v >= low and v <= high")
+        placed = placed.withColumn("bin", F.least(F.lit(BINS - 1), F.floor((F.col("v") - F.col("low")) / (F.col("high") - F.col("low")) * BINS)))
+        bins = placed.groupBy("node", "bin").agg(F.sum("weight").alias("w"), F.min("v").alias("first"), F.max("v").alias("last"), F.first("below").alias("below"), F.first("goal").alias("goal"))
+        upto = F.col("below") + F.sum("w").over(Window.partitionBy("node").orderBy("bin"))
+        crossing = (bins.withColumn("upto", upto).filter(F.col("upto") >= F.col("goal") - 1e-6).groupBy("node")
                     .agg(F.min(F.struct("bin", "w", "first", "last", "upto")).alias("x")).collect())
         for node, x in ((r["node"], r["x"]) for r in crossing):
-            dimension, _, _, share = open_nodes[node]
-            if x["first"] == x["last"] or x["w"] <= PRECISION * total[node]:
-                done[node] = (dimension, x["last"], x["upto"], x["w"], x["first"], share * total[node])
+            d, _, _, goal = open_nodes[node]
+            if x["first"] == x["last"] or x["w"] <= PRECISION * goal:
+                # The crossing value itself goes to the side that leaves the sizes closer to the goal.
+                done[node] = (x["last"], x["upto"] - goal <= goal - (x["upto"] - x["w"]))
                 del open_nodes[node]
             else:
-                open_nodes[node] = (dimension, x["first"], x["last"], share)
+                open_nodes[node] = (d, x["first"], x["last"], goal)
                 below[node] = float(x["upto"] - x["w"])
-    # The crossing value itself goes to the side that leaves the sizes closer to the goal.
-    return {n: (d, last, upto - goal <= goal - (upto - w)) for n, (d, last, upto, w, _, goal) in done.items()}
+    return done
 
 
 def kd_shards(groups: DataFrame, dimensions: list[str], shards: int) -> DataFrame:
@@ -56,30 +53,33 @@ def kd_shards(groups: DataFrame, dimensions: list[str], shards: int) -> DataFram
 
     ``groups`` has a ``weight`` and double columns ``dimensions``; the last one
     only decides where all others are constant. Values are never null. Rows that
-    agree in every dimension share a shard. The driver holds one row per shard.
+    agree in every dimension share a shard. The driver holds one row per shard. Every level of
+    the tree is written out, so a level costs the same however deep it lies.
     """
     rows = groups.withColumn("node", F.lit(0))
     spans = {0: shards}
     wide = None
     while any(k > 1 for k in spans.values()):
-        ranges = {r["node"]: r for r in rows.groupBy("node").agg(*[f(d).alias(f"{d}_{n}") for d in dimensions for n, f in (("low", F.min), ("high", F.max))]).collect()}
+        ranges = {r["node"]: r for r in rows.groupBy("node").agg(F.sum("weight").alias("weight"), *[f(d).alias(f"{d}_{n}") for d in dimensions for n, f in (("low", F.min), ("high", F.max))]).collect()}
         wide = wide or {d: max((r[f"{d}_high"] - r[f"{d}_low"] for r in ranges.values()), default=0) or 1 for d in dimensions}
         goals = {}
         for node, k in spans.items():
             if k > 1 and node in ranges:
                 r = ranges[node]
-                widths = [((r[f"{d}_high"] - r[f"{d}_low"]) / wide[d], d) for d in dimensions]
-                width, d = max(widths[:-1], key=lambda x: x[0]) if any(w for w, _ in widths[:-1]) else widths[-1]
+                widths = [((r[f"{d}_high"] - r[f"{d}_low"]) / wide[d], i) for i, d in enumerate(dimensions)]
+                width, i = max(widths[:-1], key=lambda x: x[0]) if any(w for w, _ in widths[:-1]) else widths[-1]
                 if width:
-                    goals[node] = (d, float(r[f"{d}_low"]), float(r[f"{d}_high"]), (k // 2) / k)
+                    d = dimensions[i]
+                    goals[node] = (i, float(r[f"{d}_low"]), float(r[f"{d}_high"]), (k // 2) / k * float(r["weight"]))
         if not goals:
             break
-        points = _split_points(rows, goals)
-        moved = F.lit(0)
-        for node, (d, value, included) in points.items():
-            right = F.col(d) > F.lit(value) if included else F.col(d) >= F.lit(value)
-            moved = moved + F.when((F.col("node") == node) & right, F.lit(spans[node] // 2)).otherwise(F.lit(0))
-        rows = rows.withColumn("node", (F.col("node") + moved).cast("int"))
+        points = _split_points(rows, dimensions, goals)
+        moves = rows.sparkSession.createDataFrame([(n, goals[n][0], value, included, spans[n] // 2) for n, (value, included) in points.items()],
+                                                  "node int, d int, value double, included boolean, step int")
+        at = F.get(F.array(*dimensions), F.col("d"))
+        right = F.when(F.col("included"), at > F.col("value")).otherwise(at >= F.col("value"))
+        moved = F.col("node") + F.when(right, F.col("step")).otherwise(0)
+        rows = materialize(rows.join(F.broadcast(moves), "node", "left").select(*groups.columns, moved.cast("int").alias("node")), "tree-level")
         spans = {n: k for node, span in spans.items() for n, k in (((node, span // 2), (node + span // 2, span - span // 2)) if node in points else ((node, 1),))}
     return rows.withColumnRenamed("node", "shard")
 
@@ -103,7 +103,9 @@ def shard_documents(docs: DataFrame, shards: int | None = None, target_bytes: in
     if shards is None:
         shards = max(1, -(-int(data.agg(F.sum("size")).first()[0] or 0) // target_bytes))
     groups = data.groupBy("copy", "size").agg(F.sum("size").alias("weight"), F.coalesce(F.min("_id"), F.lit(0)).cast("double").alias("first"))
-    groups = materialize(groups.withColumn("length", F.log("size")).withColumn("tie", F.col("copy").cast("double")), "groups")
+    # Many texts are equally long. A trace of their hash lets a split run between them.
+    groups = groups.withColumn("tie", F.col("copy").cast("double")).withColumn("length", F.log("size") + F.col("tie") * F.lit(1e-28))
+    groups = materialize(groups, "groups")
     placed = data.join(kd_shards(groups, ["first", "length", "tie"], shards).select("copy", "size", "shard"), ["copy", "size"])
     # Positions over all shards, less where the shard begins.
     ranked = global_positions(placed.drop("copy"), [F.col("shard"), F.col("_id"), F.col("text_crc32")], "pos")

@@ -86,3 +86,11 @@ def test_shards_of_odd_tables(spark):
     same = spark.createDataFrame([(1, "x")] * 5, "doc_id long, text string")
     assert sorted(r["slot"] for r in shard_documents(same, shards=8).collect()) == list(range(5))
     assert shard_documents(df, target_bytes=30_000).select("shard").distinct().count() > 2
+
+
+def test_a_thousand_shards(spark):
+    df = spark.range(20000).select(F.col("id").alias("doc_id"), F.concat(F.lit("made-up text "), F.col("id"), F.repeat(F.lit("x"), (F.col("id") % 40).cast("int"))).alias("text"))
+    got = shard_documents(df, shards=1000).groupBy("shard").agg(F.sum("size").alias("size"), F.count("*").alias("n"), F.max("slot").alias("last")).collect()
+    assert sorted(r["shard"] for r in got) == list(range(1000)) and all(r["last"] == r["n"] - 1 for r in got)
+    mean = sum(r["size"] for r in got) / 1000
+    assert all(abs(r["size"] - mean) < 200 for r in got)  # documents have up to 60 bytes, and ten levels each add part of one
