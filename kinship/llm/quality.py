@@ -6,7 +6,10 @@ hold is boilerplate. A document that has lost most of its words once such lines
 are gone is depleted, and is rejected.
 
 Copies of one document share all their lines too. A group of near copies therefore
-counts as one document, and removing copies is left to deduplication.
+counts as one document, and removing copies is left to deduplication. Pages that are
+nearly all template look like near copies of each other. What tells them apart is what
+is left without the frequent lines: a copy's is an altered line of the document that it
+copies, a page's is text of its own. Pages count one by one.
 """
 
 from __future__ import annotations
@@ -19,6 +22,7 @@ from kinship.llm.lines import SPACE, WORD, line_key, text_lines, word_count
 from kinship.llm.sieve import likely
 from kinship.sources.scratch import materialize
 
+MARKS = 4  # hashes by which an altered line is known
 SYMBOL = r"[#*$%&|<>]"
 
 
@@ -43,13 +47,37 @@ def _measured(docs: DataFrame, id_col: str, text_col: str, host_col: str) -> Dat
     return data.select("_id", F.monotonically_increasing_id().alias("_row"), "host", "sketch", "n_words", "word_chars", F.regexp_count("text", F.lit(SYMBOL)).cast("long").alias("n_symbols"),
                        (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
                        F.coalesce(covered, F.lit(0)).cast("long").alias("n_repeat_words"),
-                       F.transform("lines", lambda x: F.struct(F.xxhash64(line_key(x)).alias("hash"), word_count(x).cast("int").alias("n"))).alias("lines"))
+                       F.transform("lines", lambda x: F.struct(F.xxhash64(line_key(x)).alias("hash"), word_count(x).cast("int").alias("n"), line_marks(x).alias("marks"))).alias("lines"))
+
+
+def line_marks(line: Column) -> Column:
+    """The least few hashes of the line's three-word runs; an altered line keeps some of them."""
+    words = F.array(F.regexp_extract_all(line, F.lit(WORD), F.lit(0)))  # split once, not once per run
+    return F.slice(F.get(F.transform(words, lambda w: sketch(run_hashes(w))), F.lit(0)), 1, MARKS)
+
+
+def pages_of_their_own(docs: DataFrame, common: DataFrame, groups: DataFrame, min_docs: int) -> DataFrame:
+    """``(_row)`` of the members of near-copy ``groups(_row, copy_of)`` that are pages with text of their own on a shared template.
+
+    A line that isn't ``common`` is a member's own if it has no mark of any line of the group's first document. In a group of
+    pages most members consist of own text, common lines aside; in a group of copies few do.
+    """
+    large = groups.groupBy("copy_of").agg(F.count("*").alias("size")).filter(F.col("size") >= min_docs)
+    members = materialize(groups.join(large.select("copy_of"), "copy_of"), "large-groups")
+    lines = likely(docs.select("_row", "lines"), members, "_row").join(members, "_row").select("_row", "copy_of", F.explode("lines").alias("x")).select("_row", "copy_of", "x.*")
+    first = lines.filter(F.col("_row") == F.col("copy_of")).select("copy_of", F.explode("marks").alias("mark")).distinct()
+    rest = materialize(lines.join(common.select("_row", "hash"), ["_row", "hash"], "left_anti"), "other-lines")
+    altered = rest.select("_row", "hash", "copy_of", F.explode("marks").alias("mark")).join(first, ["copy_of", "mark"], "left_semi").select("_row", "hash", F.lit(0).alias("own")).distinct()
+    words = rest.join(altered, ["_row", "hash"], "left").groupBy("_row").agg((F.sum(F.col("n") * F.coalesce("own", F.lit(1))) * 2 > F.sum("n")).alias("own"))
+    judged = materialize(members.join(words, "_row", "left").select("_row", "copy_of", F.coalesce("own", F.lit(False)).alias("own")), "judged")
+    pages = judged.groupBy("copy_of").agg((F.count_if("own") * 2 > F.count("*")).alias("pages")).filter("pages").select("copy_of")
+    return judged.filter("own").join(pages, "copy_of", "left_semi").select("_row")
 
 
 def boilerplate(docs: DataFrame, min_docs: int) -> DataFrame:
     """``(_row, n)``: the size of each line that at least ``min_docs`` documents of its host hold, near copies counted once.
 
-    ``docs`` has a unique ``_row``, ``host``, ``sketch`` and ``lines``, an array of ``{hash, n}`` with each line's size.
+    ``docs`` has a unique ``_row``, ``host``, ``sketch`` and ``lines``, an array of ``{hash, n, marks}`` with each line's size.
     """
     counts = docs.select("host", F.explode(F.array_distinct("lines.hash")).alias("hash")).groupBy("host", "hash").agg(F.count("*").alias("docs"))
     every = docs.select("_row", "host", F.explode("lines").alias("x")).select("_row", "host", "x.hash", "x.n")
@@ -57,7 +85,9 @@ def boilerplate(docs: DataFrame, min_docs: int) -> DataFrame:
     common = materialize(common.groupBy("_row", "host", "hash").agg(F.sum("n").alias("n")), "common-lines")
     holders = common.select("_row").distinct()
     sketches = likely(docs.select("_row", "sketch"), holders, "_row").join(holders, "_row", "left_semi")
-    groups = copy_groups(sketches.withColumnRenamed("_row", "_id")).withColumnRenamed("_id", "_row")
+    groups = materialize(copy_groups(sketches.withColumnRenamed("_row", "_id")).withColumnRenamed("_id", "_row"), "copies")
+    alone = pages_of_their_own(docs, common, groups, min_docs).withColumn("alone", F.lit(True))
+    groups = groups.join(alone, "_row", "left").select("_row", F.when(F.col("alone"), F.col("_row")).otherwise(F.col("copy_of")).alias("copy_of"))
     held = common.join(groups, "_row").select("host", "hash", "copy_of").distinct().groupBy("host", "hash").agg(F.count("*").alias("docs"))
     return common.join(held.filter(F.col("docs") >= min_docs), ["host", "hash"]).select("_row", "n")
 
@@ -70,7 +100,7 @@ def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ``max_repeated`` of them in three-word runs that the text repeats. ``kept``
     is false for those, and for documents of which more than the share
     ``max_depleted`` is boilerplate: lines that at least ``line_docs``
-    documents of the same host hold, where near copies count as one.
+    documents of the same host hold, where near copies count as one, but pages on a shared template do not.
     ``n_boilerplate_words`` counts the words of such lines.
 
     A null text has no words and is rejected. Documents with a null host form a

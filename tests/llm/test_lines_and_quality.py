@@ -105,3 +105,21 @@ def test_line_dedup_drops_shared_lines_from_copies_too(spark):
     rows = pages + [(100 + i, f"a much copied page of some length\nwith its own second line here\n{notice}") for i in range(40)]
     out = drop_frequent_lines(spark.createDataFrame(rows, "doc_id long, text string"), spare_copies=True)
     assert {r["doc_id"]: r["kept_text"] for r in out.collect()} == {i: t.removesuffix("\n" + notice) for i, t in rows}
+
+
+def test_pages_that_are_nearly_all_template(spark):
+    rng = random.Random(9)
+    words = lambda n: " ".join(rng.choice("abcdefgh") + str(rng.randrange(500)) for _ in range(n))
+    rows = []
+    for own in (10, 20, 30, 60, 150):
+        template = [words(20) for _ in range(10)]
+        rows += [(len(rows) + i, "\n".join([*template[:5], words(own), *template[5:]]), f"template {own}") for i in range(60)]
+    good = [words(20) for _ in range(12)]
+    for i in range(60):  # copies of one good page, most with a few words replaced
+        lines = [x.split() for x in good]
+        for _ in range(i % 4):
+            rng.choice(lines)[rng.randrange(20)] = "new"
+        rows.append((len(rows), "\n".join(map(" ".join, lines)), "copies"))
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(5)
+    kept = Counter(r["source"] for r in judge_documents(df).filter("kept").join(df, "doc_id").collect())
+    assert kept == {"copies": 60}
