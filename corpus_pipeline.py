@@ -16,7 +16,7 @@ from kinship.llm.line_dedup import drop_frequent_lines
 from kinship.llm.mixing import repeat_documents
 from kinship.llm.near_dedup import keep_one_of_each
 from kinship.llm.quality import judge_documents
-from kinship.llm.sieve import without
+from kinship.operators.sieve import without
 from kinship.llm.subwords import round_trip
 from kinship.sources.scratch import materialize
 
