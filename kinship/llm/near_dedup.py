@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 
 from kinship.llm.components import connected_components
 from kinship.llm.order_minhash import aligned_similarity, sketches, text_kmers
-from kinship.llm.sieve import likely, without
 from kinship.llm.wordhash import mix, slice_hashes, text_chunks, word_hashes
+from kinship.operators.sieve import likely, without
 from kinship.sources.scratch import materialize
 
 TILE = 256  # texts in a tile

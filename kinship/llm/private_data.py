@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from kinship.llm.copies import copy_groups, run_hashes, sketch
 from kinship.llm.lines import WORD
-from kinship.llm.sieve import likely, without
+from kinship.operators.sieve import likely, without
 from kinship.sources.scratch import materialize
 
 _LOCAL, _HOST = r"[A-Za-z0-9._%+-]", r"[A-Za-z0-9-]"
