@@ -47,7 +47,7 @@ def _measured(docs: DataFrame, id_col: str, text_col: str, host_col: str) -> Dat
     return data.select("_id", F.monotonically_increasing_id().alias("_row"), "host", "sketch", "n_words", "word_chars", F.regexp_count("text", F.lit(SYMBOL)).cast("long").alias("n_symbols"),
                        (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
                        F.coalesce(covered, F.lit(0)).cast("long").alias("n_repeat_words"),
-                       F.transform("lines", lambda x: F.struct(F.xxhash64(line_key(x)).alias("hash"), word_count(x).cast("int").alias("n"), line_marks(x).alias("marks"))).alias("lines"))
+                       F.transform("lines", lambda x: F.struct(F.xxhash64(line_key(x)).alias("hash"), word_count(x).cast("int").alias("n"))).alias("lines"))
 
 
 def line_marks(line: Column) -> Column:
@@ -56,15 +56,17 @@ def line_marks(line: Column) -> Column:
     return F.slice(F.get(F.transform(words, lambda w: sketch(run_hashes(w))), F.lit(0)), 1, MARKS)
 
 
-def pages_of_their_own(docs: DataFrame, common: DataFrame, groups: DataFrame, min_docs: int) -> DataFrame:
-    """``(_row)`` of the members of near-copy ``groups(_row, copy_of)`` that are pages with text of their own on a shared template.
+def pages_of_their_own(texts: DataFrame, common: DataFrame, groups: DataFrame, min_docs: int) -> DataFrame:
+    """``(_row)`` of the members of near-copy ``groups(_row, _id, copy_of)`` that are pages with text of their own on a shared template.
 
     A line that isn't ``common`` is a member's own if it has no mark of any line of the group's first document. In a group of
     pages most members consist of own text, common lines aside; in a group of copies few do.
+    Only the members' ``texts(_id, text)`` are split into lines again.
     """
     large = groups.groupBy("copy_of").agg(F.count("*").alias("size")).filter(F.col("size") >= min_docs)
     members = materialize(groups.join(large.select("copy_of"), "copy_of"), "large-groups")
-    lines = likely(docs.select("_row", "lines"), members, "_row").join(members, "_row").select("_row", "copy_of", F.explode("lines").alias("x")).select("_row", "copy_of", "x.*")
+    lines = likely(texts, members, "_id").join(members, "_id").select("_row", "copy_of", F.explode(text_lines(F.col("text"))).alias("x")).filter(F.btrim("x", F.lit(SPACE)) != "")
+    lines = materialize(lines.select("_row", "copy_of", F.xxhash64(line_key(F.col("x"))).alias("hash"), word_count(F.col("x")).alias("n"), line_marks(F.col("x")).alias("marks")), "marked-lines")
     first = lines.filter(F.col("_row") == F.col("copy_of")).select("copy_of", F.explode("marks").alias("mark")).distinct()
     rest = materialize(lines.join(common.select("_row", "hash"), ["_row", "hash"], "left_anti"), "other-lines")
     altered = rest.select("_row", "hash", "copy_of", F.explode("marks").alias("mark")).join(first, ["copy_of", "mark"], "left_semi").select("_row", "hash", F.lit(0).alias("own")).distinct()
@@ -74,10 +76,10 @@ def pages_of_their_own(docs: DataFrame, common: DataFrame, groups: DataFrame, mi
     return judged.filter("own").join(pages, "copy_of", "left_semi").select("_row")
 
 
-def boilerplate(docs: DataFrame, min_docs: int) -> DataFrame:
+def boilerplate(docs: DataFrame, texts: DataFrame, min_docs: int) -> DataFrame:
     """``(_row, n)``: the size of each line that at least ``min_docs`` documents of its host hold, near copies counted once.
 
-    ``docs`` has a unique ``_row``, ``host``, ``sketch`` and ``lines``, an array of ``{hash, n, marks}`` with each line's size.
+    ``docs`` has a unique ``_row``, ``host``, ``sketch`` and ``lines``, an array of ``{hash, n}`` with each line's size. ``texts(_id, text)`` are the whole documents.
     """
     counts = docs.select("host", F.explode(F.array_distinct("lines.hash")).alias("hash")).groupBy("host", "hash").agg(F.count("*").alias("docs"))
     every = docs.select("_row", "host", F.explode("lines").alias("x")).select("_row", "host", "x.hash", "x.n")
@@ -86,7 +88,7 @@ def boilerplate(docs: DataFrame, min_docs: int) -> DataFrame:
     holders = common.select("_row").distinct()
     sketches = likely(docs.select("_row", "sketch"), holders, "_row").join(holders, "_row", "left_semi")
     groups = materialize(copy_groups(sketches.withColumnRenamed("_row", "_id")).withColumnRenamed("_id", "_row"), "copies")
-    alone = pages_of_their_own(docs, common, groups, min_docs).withColumn("alone", F.lit(True))
+    alone = pages_of_their_own(texts, common, groups.join(docs.select("_row", "_id"), "_row"), min_docs).withColumn("alone", F.lit(True))
     groups = groups.join(alone, "_row", "left").select("_row", F.when(F.col("alone"), F.col("_row")).otherwise(F.col("copy_of")).alias("copy_of"))
     held = common.join(groups, "_row").select("host", "hash", "copy_of").distinct().groupBy("host", "hash").agg(F.count("*").alias("docs"))
     return common.join(held.filter(F.col("docs") >= min_docs), ["host", "hash"]).select("_row", "n")
@@ -109,7 +111,8 @@ def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     are read, so other columns may have any name.
     """
     measured = materialize(_measured(docs, id_col, text_col, host_col), "measured")
-    lost = boilerplate(measured, line_docs).groupBy("_row").agg(F.sum("n").alias("lost"))
+    texts = docs.select(F.col(id_col).cast("long").alias("_id"), F.col(text_col).alias("text")).filter("_id is not null")
+    lost = boilerplate(measured, texts, line_docs).groupBy("_row").agg(F.sum("n").alias("lost"))
     failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > max_repeated * F.col("n_words"))
     lost_words = F.coalesce("lost", F.lit(0)).cast("long")
     return (measured.drop("host", "lines", "sketch").join(lost, "_row", "left")
