@@ -67,10 +67,15 @@ def find_entities(texts: DataFrame) -> DataFrame:
     return _placed(rows).filter(_valid(F.col("kind"), F.col("match"))).select("_id", "kind", "start", "end", "match")
 
 
+def _names(text: Column) -> Column:
+    """The distinct words of a text, in lower case only once they are cut out: that of some letters has two characters."""
+    return F.array_distinct(F.transform(F.array_distinct(F.regexp_extract_all(text, F.lit(_NAME), F.lit(0))), F.lower))
+
+
 def _words(text: Column) -> Column:
     """The distinct lower-case words of a text outside its addresses; the other entities have no letters."""
     plain = F.when(text.rlike("@"), F.regexp_replace(text, PATTERNS[0][1], " ")).otherwise(text)
-    return F.array_distinct(F.regexp_extract_all(F.lower(plain), F.lit(_NAME), F.lit(0)))
+    return _names(plain)
 
 
 def revealing_terms(texts: DataFrame, entities: DataFrame, min_support: int, min_disclosure: float, min_bits: float) -> DataFrame:
@@ -80,7 +85,8 @@ def revealing_terms(texts: DataFrame, entities: DataFrame, min_support: int, min
     candidate, wherever in them the two stand. Its disclosure is the share of all its
     documents that hold the entity, and it must raise the entity's probability by
     ``min_bits`` bits (their pointwise mutual information). Near copies count as one
-    document throughout.
+    document throughout. So a corpus of fewer than ``min_support * 2 ** min_bits``
+    unrelated documents (320 by default) has no such words.
     """
     worded = texts.select("_id", F.regexp_extract_all("_text", F.lit(WORD), F.lit(0)).alias("words"))
     sketched = materialize(worded.select("_id", sketch(run_hashes(F.col("words"))).alias("sketch")), "sketches")
@@ -126,8 +132,7 @@ def find_private_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     terms = materialize(revealing_terms(texts, entities, min_support, min_disclosure, min_bits), "terms")
     spans = entities.select("_id", "start", "kind", "end")
     if not terms.isEmpty():
-        words = F.explode(F.array_distinct(F.regexp_extract_all(F.lower("_text"), F.lit(_NAME), F.lit(0))))
-        holders = materialize(texts.select("_id", words.alias("term")).join(terms, "term").select("_id").distinct(), "holders")
+        holders = materialize(texts.select("_id", F.explode(_names(F.col("_text"))).alias("term")).join(terms, "term").select("_id").distinct(), "holders")
         every = _matches(F.col("_text"), len(PATTERNS), _NAME, ".")
         found = _placed(likely(texts, holders, "_id").join(holders, "_id").select("_id", F.explode(every).alias("x")).select("_id", "x.*"))
         spans = spans.union(found.withColumn("term", F.lower("match")).join(terms, "term").select("_id", "start", "kind", "end"))

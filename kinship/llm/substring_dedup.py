@@ -8,7 +8,12 @@ merge into maximal removal intervals.
 A window costs about ten bytes of shuffle: hashes travel as packed arrays, one
 per chunk of text and hash range. Inside a chunk only the first document's copy
 of a window travels, so a passage found in a third of all documents is reduced
-before the shuffle, and the number of hash ranges follows the size of the text.
+before the shuffle. The number of hash ranges follows the size of the text, and
+chunks grow with it, so that arrays don't shrink to single windows.
+
+Windows are compared by 64 bits of hash, not word by word. Among n different
+windows some n * n / 2**65 pairs look equal by chance: none in a terabyte, and a few
+thousand in many terabytes.
 """
 
 from __future__ import annotations
@@ -20,11 +25,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinship.llm.wordhash import text_chunks, window_hashes, word_hashes
+from kinship.llm.wordhash import CHUNK_BYTES, text_chunks, window_hashes, word_hashes
 
 RANGE_BYTES = 16 << 20  # text bytes whose windows make up one hash range
-_PACKED = "bucket int, chunk long, ids binary, starts binary, steps binary, high binary, low binary"
-_FOUND = "chunk long, ids binary, counts binary, places binary"
+ROW_BYTES = 400  # text bytes of a chunk for each hash range: some 64 windows
+MOST_BYTES = 32 << 20  # text bytes of a chunk at most, to bound a task's memory
+_PLACES = ["ids", "counts", "steps"]
+_PACKED = "bucket int, chunk long, ids binary, counts binary, steps binary, high binary, low binary"
+_FOUND = "chunk long, ids binary, counts binary, steps binary"
 
 
 def _narrow(values: np.ndarray) -> bytes:
@@ -37,6 +45,37 @@ def _wide(packed: bytes) -> np.ndarray:
     return np.frombuffer(packed, f"<u{packed[0]}", offset=1).astype(np.int64)
 
 
+def _pack_places(ids: np.ndarray, at: np.ndarray, chunk: int) -> tuple[bytes, bytes, bytes]:
+    """Windows, in order of document and position, as small differences: documents, windows in each (nothing if all have one), and steps between those."""
+    first = np.flatnonzero(np.r_[True, (ids[1:] != ids[:-1]) | (at[1:] <= at[:-1])])
+    steps = np.diff(at, prepend=0)
+    steps[first] = at[first]
+    counts = np.diff(first, append=len(at)) if len(first) < len(at) else first[:0]
+    return _narrow(np.diff(ids[first], prepend=chunk).astype(np.uint64)), _narrow(counts), _narrow(steps)
+
+
+def _unpack_places(row: dict) -> tuple[np.ndarray, np.ndarray]:
+    """Document and position of each window of a row."""
+    ids, counts, steps = (_wide(row[name]) for name in _PLACES)
+    counts = counts if len(counts) else np.ones_like(ids)
+    first = np.cumsum(counts) - counts
+    at = np.cumsum(steps)
+    return np.repeat(np.cumsum(ids) + row["chunk"], counts), at - np.repeat(at[first] - steps[first], counts)
+
+
+def _chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """Tables of about ``size`` text bytes; a longer text stands alone."""
+    held, total = [], 0
+    for batch in batches:
+        held.append(batch)
+        total += batch.column("_text").nbytes
+        if total >= size:
+            yield from text_chunks(pa.Table.from_batches(held), "_text", size)
+            held, total = [], 0
+    if held:
+        yield from text_chunks(pa.Table.from_batches(held), "_text", size)
+
+
 def _groups(keys: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
     """Distinct keys with the indexes of each, in order."""
     order = np.argsort(keys, kind="stable")
@@ -56,35 +95,35 @@ def _pack(batches: Iterator[pa.RecordBatch], width: int, ranges: int) -> Iterato
     A window that an earlier document of the chunk holds is known to be repeated.
     Such windows make one row without hashes that only passes through.
     """
-    names = ["bucket", "chunk", "ids", "starts", "steps", "high", "low"]
-    for batch in batches:
-        for part in text_chunks(batch, "_text"):
-            ids = part.column("_id").to_numpy(zero_copy_only=False)
-            order = np.argsort(ids, kind="stable")
-            ids = ids[order]
-            words, offsets = word_hashes(part.column("_text").take(pa.array(order)))
-            hashes, at = window_hashes(words, offsets, width)
-            if not len(hashes):
-                continue
-            doc = np.searchsorted(offsets, at, side="right") - 1
-            by_hash = np.argsort(hashes, kind="stable")
-            new = np.r_[True, hashes[by_hash][1:] != hashes[by_hash][:-1]]
-            holder = np.empty(len(hashes), np.int64)  # the first document of the chunk with this window
-            holder[by_hash] = doc[by_hash][np.flatnonzero(new)[np.cumsum(new) - 1]]
-            known = ids[holder] != ids[doc]
-
-            def places(k: np.ndarray) -> tuple[bytes, bytes, bytes]:
-                docs = np.unique(doc[k])
-                return ids[docs].astype("<i8").tobytes(), offsets[docs].astype("<i8").tobytes(), _narrow(np.diff(at[k], prepend=0))
-
-            rows = [(int(ids[0] % ranges), int(ids[0]), *places(np.flatnonzero(known)), None, None)] if known.any() else []
-            sent = np.flatnonzero(~known)
-            for bucket, i in zip(*_groups((hashes[sent] % np.uint64(ranges)).astype(np.int64))):
-                rest = hashes[sent[i]] // np.uint64(ranges)  # 56 bits of it, as the range tells the others
-                high = (rest >> np.uint64(32)).astype("<u4").view(np.uint8).reshape(-1, 4)[:, :3]
-                rows.append((int(bucket), int(ids[0]), *places(sent[i]), high.tobytes(), rest.astype("<u4").tobytes()))
-            for i in range(0, len(rows), 1024):
-                yield _rows(rows[i:i + 1024], names)
+    names = ["bucket", "chunk", *_PLACES, "high", "low"]
+    for part in _chunks(batches, min(max(CHUNK_BYTES, ranges * ROW_BYTES), MOST_BYTES)):
+        ids = part.column("_id").to_numpy()
+        order = np.argsort(ids, kind="stable")
+        ids = ids[order]
+        words, offsets = word_hashes(part.column("_text").take(pa.array(order)))
+        hashes, at = window_hashes(words, offsets, width)
+        if not len(hashes):
+            continue
+        doc = np.searchsorted(offsets, at, side="right") - 1
+        by_hash = np.argsort(hashes, kind="stable")
+        new = np.r_[True, hashes[by_hash][1:] != hashes[by_hash][:-1]]
+        holder = np.empty(len(hashes), np.int64)  # the first document of the chunk with this window
+        holder[by_hash] = doc[by_hash][np.flatnonzero(new)[np.cumsum(new) - 1]]
+        known = ids[holder] != ids[doc]
+        at, holds, chunk = at - offsets[doc], ids[doc], int(ids[0])
+
+        rows = [(chunk % ranges, chunk, *_pack_places(holds[known], at[known], chunk), None, None)] if known.any() else []
+        sent = np.flatnonzero(~known)
+        for bucket, i in zip(*_groups((hashes[sent] % np.uint64(ranges)).astype(np.int64))):
+            k = sent[i]
+            rest = hashes[k] // np.uint64(ranges)  # 56 bits of it, as the range tells the others
+            high = (rest >> np.uint64(32)).astype("<u4").view(np.uint8).reshape(-1, 4)[:, :3]
+            rows.append((int(bucket), chunk, *_pack_places(holds[k], at[k], chunk), high.tobytes(), rest.astype("<u4").tobytes()))
+            if len(rows) == 1024:
+                yield _rows(rows, names)
+                rows = []
+        if rows:
+            yield _rows(rows, names)
 
 
 def _resolve(table: pa.Table) -> pa.Table:
@@ -92,19 +131,16 @@ def _resolve(table: pa.Table) -> pa.Table:
     hashes, ids, at, source, chunks = [], [], [], [], table.column("chunk").to_pylist()
     repeated = []
     for n, row in enumerate(table.to_pylist()):
-        where = np.cumsum(_wide(row["steps"]))
-        starts = np.frombuffer(row["starts"], "<i8")
-        doc = np.searchsorted(starts, where, side="right") - 1
-        found = np.frombuffer(row["ids"], "<i8")[doc], where - starts[doc]
+        found = _unpack_places(row)
         if row["low"] is None:
             repeated.append((n, *found))
             continue
-        high = np.zeros((len(where), 4), np.uint8)
+        high = np.zeros((len(found[0]), 4), np.uint8)
         high[:, :3] = np.frombuffer(row["high"], np.uint8).reshape(-1, 3)
         hashes.append(high.view("<u4")[:, 0].astype(np.uint64) << np.uint64(32) | np.frombuffer(row["low"], "<u4"))
         ids.append(found[0])
         at.append(found[1])
-        source.append(np.full(len(where), n, np.int32))
+        source.append(np.full(len(found[0]), n, np.int32))
     if hashes:
         hashes, ids, at, source = map(np.concatenate, (hashes, ids, at, source))
         order = np.argsort(hashes)
@@ -112,18 +148,13 @@ def _resolve(table: pa.Table) -> pa.Table:
         least = np.minimum.reduceat(ids[order], np.flatnonzero(new))[np.cumsum(new) - 1]
         later = np.sort(order[ids[order] > least])
         repeated += [(n, ids[later[k]], at[later[k]]) for n, k in zip(*_groups(source[later]))]
-    rows = []
-    for n, i, where in repeated:
-        cuts = np.flatnonzero(np.r_[True, i[1:] != i[:-1]])
-        rows.append((chunks[n], i[cuts].astype("<i8").tobytes(), _narrow(np.diff(np.r_[cuts, len(i)])), _narrow(where)))
-    return pa.Table.from_batches([_rows(rows, ["chunk", "ids", "counts", "places"])])
+    rows = [(chunks[n], *_pack_places(i, where, chunks[n])) for n, i, where in repeated]
+    return pa.Table.from_batches([_rows(rows, ["chunk", *_PLACES])])
 
 
 def _gather(table: pa.Table) -> pa.Table:
     """One row per document of a chunk with the places of all its repeated windows."""
-    rows = table.to_pylist()
-    ids = np.concatenate([np.repeat(np.frombuffer(r["ids"], "<i8"), _wide(r["counts"])) for r in rows])
-    places = np.concatenate([_wide(r["places"]) for r in rows])
+    ids, places = map(np.concatenate, zip(*map(_unpack_places, table.to_pylist())))
     found, where = _groups(ids)
     return pa.table({"_id": pa.array(found, pa.int64()), "_at": pa.array([np.sort(places[k]).astype(np.int32) for k in where], pa.list_(pa.int32()))})
 

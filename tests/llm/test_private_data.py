@@ -48,13 +48,14 @@ def test_revealing_names_are_found_and_removed(spark):
         return " ".join(rng.choice(["the", "and", "river", "stone", "water", "house", "green", "light"]) for _ in range(n))
 
     rows = [(i, f"{words(30)}\nriver Quillon at q.marsh@mail.example {words(5)}\n{words(20)} Quillon {words(3)}") for i in range(12)]
+    rows += [(20 + i, f"{words(30)} İpekçi at ip{i % 2}@lake.example {words(9)} ip@lake.example {words(20)}") for i in range(12)]
     rows += [(100 + i, words(60)) for i in range(3000)]
     rows += [(5000 + i, "a copied page about Zebulon z@mail.example") for i in range(50)]  # copies prove nothing
     df = spark.createDataFrame(rows, "doc_id long, text string")
     term = KINDS.index("term")
     text = dict(rows)
     found = {(r["doc_id"], text[r["doc_id"]][s["start"]:s["end"]]) for r in find_private_data(df).collect() for s in r["spans"] if s["kind"] == term}
-    assert {w for _, w in found} == {"Quillon"} and len(found) == 12
+    assert {w for _, w in found} == {"Quillon", "İpekçi"} and len(found) == 24
     masked = {r["doc_id"]: r["text"] for r in mask_private_data(df).collect()}
     assert "Quillon" not in masked[0] and "<email>" in masked[0] and "mail.example" not in masked[0] and masked[100] == text[100]
 

@@ -2,6 +2,9 @@
 
 import random
 
+import pyarrow as pa
+
+from kinship.llm import substring_dedup
 from kinship.llm.substring_dedup import remove_repeated_passages
 
 
@@ -39,5 +42,27 @@ def test_matches_direct_search(spark):
     assert run(df, 4) == expected(rows, 4)
 
 
+def test_many_hash_ranges(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "RANGE_BYTES", 100)
+    rng = random.Random(4)
+    rows = [(rng.choice([-1, 1]) * rng.randrange(1 << 62), " ".join(rng.choice("ab") for _ in range(rng.randrange(30)))) for _ in range(80)]
+    rows += [rows[3], rows[3], rows[9]]
+    assert run(spark.createDataFrame(rows, "doc_id long, text string").repartition(3), 6) == expected(rows, 6)
+
+
+def test_packed_windows_stay_in_proportion():
+    rng = random.Random(5)
+    words = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randrange(2, 9))) for _ in range(5000)]
+    texts = [" ".join(rng.choices(words, k=350)) for _ in range(16000)]
+    batches = [pa.record_batch({"_id": pa.array(range(i, i + 2000)), "_text": texts[i:i + 2000]}) for i in range(0, 16000, 2000)]
+
+    def packed(size):
+        out = substring_dedup._pack(iter(batches), 13, size // substring_dedup.RANGE_BYTES + 1)
+        return sum(b.nbytes for b in out) / sum(map(len, texts))
+
+    small, large = packed(500 << 20), packed(3 << 40)
+    assert large < 1.5 * small, (small, large)
+
+
 def test_empty_table(spark):
     assert run(spark.createDataFrame([], "doc_id long, text string"), 13) == []
