@@ -8,8 +8,9 @@
    k-mers that its texts share and aligns those that can be similar enough.
    A large cluster is first split into tiles that all hold its first text,
    which joins ordinary groups of copies at a cost in proportion to their size.
-   Only if such a cluster still falls apart are its tiles compared with each
-   other, so that no link between two of its texts is missed.
+   Only if such a cluster still falls apart are the holders of each sketch
+   compared with each other, so that no link between two of its texts is missed
+   and texts that chance has chained together cost no more than their number.
 4. The verified links' connected components are the groups.
 """
 
@@ -117,12 +118,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     large = texts.filter("parts > 1")
     if not large.isEmpty():
         joined = large.select("_id", "cluster").join(connected_components(links).withColumnRenamed("id", "_id"), "_id", "left")
-        now = F.coalesce("component", "_id")
-        apart = joined.groupBy("cluster").agg(F.min(now).alias("low"), F.max(now).alias("high")).filter("low < high").select("cluster")
-        pairs = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda x: F.struct(F.least(x, part).alias("i"), F.greatest(x, part).alias("j")))
-        crossed = (large.join(apart, "cluster").select("cluster", "_id", "_text", F.explode(F.filter(pairs, lambda p: p["i"] < p["j"])).alias("p"))
-                   .select(F.col("cluster").alias("t0"), F.col("p.i").alias("t1"), F.col("p.j").alias("t2"), "_id", "_text"))
-        links = links.union(materialize(_verify(crossed, similarity), "links"))
+        members = materialize(joined.select("_id", "cluster", F.coalesce("component", "_id").alias("now")), "members")
+        tiles = _tiles_apart(held, members)
+        links = links.union(materialize(_verify(tiles.join(large.select("_id", "_text"), "_id"), similarity), "links"))
 
     groups = connected_components(links)
     named = firsts.join(groups, F.col("first") == F.col("id"), "left").select("c0", "c1", "c2", F.coalesce("component", "first").alias("group_id"))
@@ -130,6 +128,37 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             .select(F.col("_id").alias(id_col), "group_id", (F.col("_id") == F.col("group_id")).alias("kept")))
 
 
+def _tiles_apart(held: DataFrame, members: DataFrame) -> DataFrame:
+    """``(t0, t1, t2, _id)``: tiles where texts of a cluster meet that may be similar but aren't linked so far.
+
+    ``held(_id, key)`` are the texts' sketches and ``members(_id, cluster, now)`` the
+    clusters with the linked group that each text is in by now. Similar texts share
+    a sketch, so the holders of each sketch are compared if they are of several
+    groups, once for all sketches with the same holders. Where that would copy more
+    texts than comparing everything in the cluster, this is done instead.
+    """
+    ends = F.count("*").alias("n"), F.min("now").alias("low"), F.max("now").alias("high")
+    parts = F.ceil(F.col("n") / TILE).cast("int")
+    copies = F.sum(F.col("n") * F.greatest(F.lit(1), parts - 1))
+    apart = materialize(members.groupBy("cluster").agg(*ends).filter("low < high").select("cluster", "n"), "apart")
+    open_members = members.join(apart.select("cluster"), "cluster")
+    sketched = materialize(likely(held, open_members, "_id").join(open_members, "_id").select("_id", "cluster", "key", "now"), "sketched")
+    shared = sketched.groupBy("cluster", "key").agg(*ends, F.bit_xor(F.xxhash64("_id")).alias("holders")).filter("low < high")
+    shared = materialize(shared.groupBy("cluster", "n", "holders").agg(F.min("key").alias("key")), "shared")
+    cost = shared.groupBy("cluster").agg(copies.alias("by_key")).join(apart.groupBy("cluster").agg(copies.alias("in_full")), "cluster")
+    full = cost.filter("by_key > in_full").select("cluster")
+
+    by_key = sketched.join(shared.join(full, "cluster", "left_anti").select("cluster", "key", "n"), ["cluster", "key"]).select(F.col("key").alias("t0"), "_id", "n")
+    in_full = members.join(apart.join(full, "cluster"), "cluster").select(F.col("cluster").alias("t0"), "_id", "n")
+    met = materialize(by_key.union(in_full).withColumn("parts", parts), "met")
+    bins = int(met.filter("parts = 1").count() // TILE) + 1
+    part = F.pmod(F.xxhash64("_id"), F.col("parts")).cast("int")
+    pairs = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda x: F.struct(F.least(x, part).alias("i"), F.greatest(x, part).alias("j")))
+    small = met.filter("parts = 1").select(F.lit(-1).cast("long").alias("t0"), F.pmod(F.xxhash64("t0"), F.lit(bins)).cast("int").alias("t1"), F.lit(0).alias("t2"), "_id")
+    crossed = met.filter("parts > 1").select("t0", "_id", F.explode(F.filter(pairs, lambda p: p["i"] < p["j"])).alias("p"))
+    return small.distinct().union(crossed.select("t0", "p.i", "p.j", "_id"))
+
+
 def _verify(tiles: DataFrame, similarity: float) -> DataFrame:
     return tiles.groupBy("t0", "t1", "t2").applyInArrow(lambda table: _links(table, similarity), "a long, b long")
 

@@ -3,6 +3,9 @@
 import random
 from collections import Counter
 
+import pytest
+
+from kinship.llm import near_dedup
 from kinship.llm.components import connected_components
 from kinship.llm.near_dedup import near_duplicates
 
@@ -35,7 +38,9 @@ def similar(a, b):
     return n >= 0.8 * (len(a) + len(b) - n)
 
 
-def test_matches_all_pairs(spark):
+@pytest.mark.parametrize("tile", [near_dedup.TILE, 4])
+def test_matches_all_pairs(spark, monkeypatch, tile):
+    monkeypatch.setattr(near_dedup, "TILE", tile)
     rng = random.Random(11)
     vocabulary = [f"w{i}" for i in range(300)]
     rows = []
@@ -70,6 +75,23 @@ def test_large_cluster_is_split(spark):
     assert [tuple(r) for r in got] == [(0, 700)]
 
 
+def test_chained_texts_cost_their_number(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "TILE", 8)
+    rng = random.Random(6)
+    chain = [(i, k) for i in range(1000) for k in (i, i + 1)]  # neighbours share a sketch
+    crowd = [(i, 5000 + k) for i in range(1000, 1100) for k in range(40) if rng.random() < 0.8]  # all share most sketches
+    members = spark.range(1100).selectExpr("id as _id", "if(id < 1000, 0L, 1000L) as cluster", "id as now")
+    tiles = near_dedup._tiles_apart(spark.createDataFrame(chain + crowd, "_id long, key long"), members).collect()
+    assert sum(r["_id"] < 1000 for r in tiles) <= 2 * 1000
+    assert sum(r["_id"] >= 1000 for r in tiles) == 100 * 12  # 13 parts, each text beside the 12 others
+    met = {}
+    for r in tiles:
+        met.setdefault((r["t0"], r["t1"], r["t2"]), set()).add(r["_id"])
+    together = {(a, b) for ids in met.values() for a in ids for b in ids if a < b}
+    assert {(i, i + 1) for i in range(999)} <= together
+    assert {(a, b) for a in range(1000, 1100) for b in range(a + 1, 1100)} <= together
+
+
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
