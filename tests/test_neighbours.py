@@ -175,3 +175,19 @@ def test_slices_of_a_block(monkeypatch):
     for i, own in enumerate(ids):
         others = range(33, 60) if i < 33 else range(33)
         assert got[own] == set(sorted(ids[list(others)], key=lambda j: (-(m[i] @ m[list(ids).index(j)]), j))[:4])
+
+
+def test_cosines_in_full_only_for_close_pairs(spark, monkeypatch):
+    rng = np.random.default_rng(6)
+    m = rng.normal(size=(400, 6))
+    m[200:] = m[:200] + rng.normal(size=(200, 6)) * 1e-7  # single precision can't order these
+    u = m / np.linalg.norm(m, axis=1, keepdims=True)
+    monkeypatch.setattr(N.Nearest, "add", None)  # takes all cosines of a block in full
+    block = lambda a, b: N.pa.table({"band_id": np.arange(a, b), "v": u[a:b].tolist()})
+    got = {}
+    for r in N._symmetric_tile(5)((0, 1), block(0, 200), block(200, 400)).to_pylist():
+        got.setdefault(r["source_band_id"], []).append((-r["rank_score"], r["predicted_band_id"]))
+    cosines = np.round(u @ u.T, 9)
+    for i in range(400):
+        others = range(200, 400) if i < 200 else range(200)
+        assert [j for _, j in sorted(got[i])] == sorted(others, key=lambda j: (-cosines[i, j], j))[:5]
