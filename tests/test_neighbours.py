@@ -191,3 +191,28 @@ def test_cosines_in_full_only_for_close_pairs(spark, monkeypatch):
     for i in range(400):
         others = range(200, 400) if i < 200 else range(200)
         assert [j for _, j in sorted(got[i])] == sorted(others, key=lambda j: (-cosines[i, j], j))[:5]
+
+
+def test_late_rounds_go_over_the_border_alone():
+    rng = np.random.default_rng(8)
+    x = rng.normal(size=(3000, 4))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    cents, room = x[:12], rng.uniform(0.01, 0.05, 12)
+    leads = N._leads(x, cents, room)
+    moved = rng.normal(size=cents.shape)
+    moved = cents + moved / np.linalg.norm(moved, axis=1, keepdims=True) * 2 * room[:, None]
+    safe = leads > 2
+    assert 0 < safe.sum() < 3000
+    assert (np.argmax(x[safe] @ cents.T, axis=1) == np.argmax(x[safe] @ moved.T, axis=1)).all()
+
+
+def test_lists_of_many_vectors_settle_in_few_rounds(spark):
+    x = np.random.default_rng(9).normal(size=(6000, 8))
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "band_id bigint, features array<double>")
+    assignment, cents = N.fit_ivf(df, lists=20, max_iter=25)
+    lists = np.array([r["list"] for r in assignment.orderBy("band_id").collect()])
+    u = x / np.linalg.norm(x, axis=1, keepdims=True)
+    assert (np.argmax(u @ cents.T, axis=1) == lists).all()
+    for l in range(20):
+        mean = u[lists == l].sum(axis=0)
+        assert np.allclose(mean / np.linalg.norm(mean), cents[l], atol=1e-9)
