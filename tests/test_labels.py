@@ -176,3 +176,15 @@ def test_a_very_long_id_leaves_the_other_edges():
     cell = '<tr><td><a href="https://www.metal-archives.example/bands/{}/{}">{}</a></td><td>x</td><td>y</td><td>{}</td></tr>'
     body = '<table id="artist_list"><tbody>' + cell.format("A", 7, "A", 5) + cell.format("B", "9" * 5000, "B", 6) + cell.format("C", "0" * 5000 + "8", "C", "1" * 5000) + "</tbody></table>"
     assert page_rows(body, vocab.PAGE_LINK_PATTERN) == [(7, "A", 5), (8, "C", 0)]
+
+
+def test_pages_are_parsed_a_few_at_a_time():
+    import pyarrow as pa
+    from kinship.operators import htmlparse
+    # Made-up page of one listed band.
+    body = '<table id="artist_list"><tr><td><a href="https://www.metal-archives.example/bands/A/7">A</a></td><td></td><td></td><td>5</td></tr></table>'
+    n = 3 * htmlparse.PAGES + 1
+    pages = pa.RecordBatch.from_pydict({"fetch_id": list(range(n)), "band_id": [1] * n, "body": [body] * n})
+    found = list(htmlparse.batch_parser()(iter([pages])))
+    assert [b.num_rows for b in found] == [htmlparse.PAGES] * 3 + [1]
+    assert found[-1].to_pylist() == [{"fetch_id": n - 1, "band_id": 1, "similar_band_id": 7, "similar_band_name": "A", "score": 5}]
