@@ -216,3 +216,15 @@ def test_lists_of_many_vectors_settle_in_few_rounds(spark):
     for l in range(20):
         mean = u[lists == l].sum(axis=0)
         assert np.allclose(mean / np.linalg.norm(mean), cents[l], atol=1e-9)
+
+
+def test_metrics_search_for_their_queries_alone(spark, monkeypatch):
+    from kinship.plans import derive, retrieval
+    df, _ = _vectors(spark)
+    pairs = spark.createDataFrame([(1007, 1008, 1.0), (1009, 1010, 1.0), (1009, 1003, 1.0)], "band_id_a bigint, band_id_b bigint, score double")
+    monkeypatch.setattr(derive, "vectors", lambda *_: df)
+    monkeypatch.setattr(derive, "valid_pairs", lambda *_: pairs)
+    monkeypatch.setattr(derive, "neighbours", None)  # searches for every band
+    got = {r["k"]: (r["n_sources"], r["recall"]) for r in retrieval.recall_curve(spark, "made-up-metrics").collect()}
+    assert got[1] == (2, 0.75) and set(got) == {1, 5, 10, 20}
+    assert retrieval.recall_capped(spark, "made-up-metrics").first()["n_queries"] == 2
