@@ -119,7 +119,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     if not large.isEmpty():
         joined = large.select("_id", "cluster").join(connected_components(links).withColumnRenamed("id", "_id"), "_id", "left")
         members = materialize(joined.select("_id", "cluster", F.coalesce("component", "_id").alias("now")), "members")
-        tiles = _tiles_apart(held, members)
+        sketched_members = likely(firsts.select(F.col("first").alias("_id"), "keys"), members, "_id").select("_id", F.explode("keys").alias("key"))
+        tiles = _tiles_apart(sketched_members, members)
         links = links.union(materialize(_verify(tiles.join(large.select("_id", "_text"), "_id"), similarity), "links"))
 
     groups = connected_components(links)
@@ -142,7 +143,7 @@ def _tiles_apart(held: DataFrame, members: DataFrame) -> DataFrame:
     copies = F.sum(F.col("n") * F.greatest(F.lit(1), parts - 1))
     apart = materialize(members.groupBy("cluster").agg(*ends).filter("low < high").select("cluster", "n"), "apart")
     open_members = members.join(apart.select("cluster"), "cluster")
-    sketched = materialize(likely(held, open_members, "_id").join(open_members, "_id").select("_id", "cluster", "key", "now"), "sketched")
+    sketched = materialize(held.join(open_members, "_id").select("_id", "cluster", "key", "now"), "sketched")
     shared = sketched.groupBy("cluster", "key").agg(*ends, F.bit_xor(F.xxhash64("_id")).alias("holders")).filter("low < high")
     shared = materialize(shared.groupBy("cluster", "n", "holders").agg(F.min("key").alias("key")), "shared")
     cost = shared.groupBy("cluster").agg(copies.alias("by_key")).join(apart.groupBy("cluster").agg(copies.alias("in_full")), "cluster")
