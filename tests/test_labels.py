@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import json
 
+import pyarrow as pa
+
 from kinship.functions import vocab
 from kinship.operators import catalog as C
 from kinship.operators import labels as L
@@ -188,3 +190,18 @@ def test_pages_are_parsed_a_few_at_a_time():
     found = list(htmlparse.batch_parser()(iter([pages])))
     assert [b.num_rows for b in found] == [htmlparse.PAGES] * 3 + [1]
     assert found[-1].to_pylist() == [{"fetch_id": n - 1, "band_id": 1, "similar_band_id": 7, "similar_band_name": "A", "score": 5}]
+
+
+def test_pages_reach_the_parser_by_bytes(spark, monkeypatch):
+    from kinship.operators import htmlparse
+
+    def sizes(link_pattern):
+        def run(batches):
+            for b in batches:
+                yield pa.RecordBatch.from_pylist([{"fetch_id": 0, "band_id": 0, "similar_band_id": 0, "similar_band_name": "", "score": b.num_rows}])
+        return run
+
+    monkeypatch.setattr(htmlparse, "batch_parser", sizes)
+    pages = spark.range(40, numPartitions=4).selectExpr("id AS fetch_id", "id AS band_id", "200 AS status", "repeat('x', 1 << 20) AS body")
+    found = [r["score"] for r in L.html_edges(pages).collect()]
+    assert sum(found) == 40 and max(found) <= 5  # pages of 1 MB
