@@ -228,3 +228,15 @@ def test_metrics_search_for_their_queries_alone(spark, monkeypatch):
     got = {r["k"]: (r["n_sources"], r["recall"]) for r in retrieval.recall_curve(spark, "made-up-metrics").collect()}
     assert got[1] == (2, 0.75) and set(got) == {1, 5, 10, 20}
     assert retrieval.recall_capped(spark, "made-up-metrics").first()["n_queries"] == 2
+
+
+def test_filter_finds_every_value_above_the_least():
+    rng = np.random.default_rng(3)
+    for shape in ((16, 24), (5, 7)):
+        for values in (rng.random(shape), rng.random(shape).astype(np.float32)):
+            least = values.max(axis=1) - 0.2
+            for cells in (values, np.asfortranarray(values)):
+                i, j = N._above(cells, least.astype(np.float64))
+                found, wanted = set(zip(i.tolist(), j.tolist())), set(zip(*(x.tolist() for x in np.nonzero(values > least[:, None]))))
+                assert wanted <= found and (np.diff(i) >= 0).all()
+                assert all(cells[a, b] >= np.nextafter(least[a], -np.inf, dtype=values.dtype) for a, b in found)
