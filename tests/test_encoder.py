@@ -118,6 +118,30 @@ def test_add_noise_statistics(spark):
     assert again == sorted(tuple(r["anchor"][:3]) for r in a.collect())
 
 
+def test_noise_is_drawn_for_whole_blocks_of_vectors():
+    keys, places = np.repeat(np.arange(3000, dtype=np.uint64), 70), np.tile(np.arange(70, dtype=np.uint64), 3000)
+    draws = E.normal_draws(keys, places)
+    assert np.array_equal(draws[700:1400], E.normal_draws(keys[700:1400], places[700:1400]))
+    assert abs(draws.mean()) < 5 / math.sqrt(draws.size) and abs(draws.std() - 1) < 0.01
+    assert abs((np.abs(draws) > 2).mean() - 0.0455) < 0.003
+    table = draws.reshape(3000, 70)
+    between = np.corrcoef(table, rowvar=False)[np.triu_indices(70, 1)]
+    assert np.abs(between).max() < 0.1 and abs(np.corrcoef(table[:-1].ravel(), table[1:].ravel())[0, 1]) < 0.015
+
+
+def test_noise_depends_on_the_pair_and_leaves_nulls(spark):
+    rows = [(i, i, [0.0] * (i % 4), [1.0, None, 1.0]) for i in range(40)] + [(None, 7, None, []), (3, 3, [0.0] * 3, [1.0, None, 1.0])]
+    ex = spark.createDataFrame(rows, "band_id_a bigint, band_id_b bigint, anchor array<float>, positive array<float>")
+    one, other = (sorted(map(str, E.add_noise(x, 0.01, seed=3, epoch=1).collect())) for x in (ex.coalesce(1), ex.repartition(7)))
+    assert one == other and len(one) == 42
+    got = E.add_noise(ex, 0.01, seed=3, epoch=1).collect()
+    lone = [r for r in got if r["band_id_a"] is None]
+    assert [(r["anchor"], r["positive"]) for r in lone] == [(None, [])]
+    assert all(r["positive"][1] is None and len(r["anchor"]) == r["band_id_a"] % 4 for r in got if r["band_id_a"] is not None)
+    drawn = [x for r in got for x in (r["anchor"] or []) + [y - 1 for y in r["positive"] if y is not None]]
+    assert len({round(x, 12) for x in drawn}) == len(drawn) and 0 < max(map(abs, drawn)) < 0.07
+
+
 def test_contrastive_loss_matches_numpy(spark):
     rng = np.random.default_rng(4)
     rows = [(i, i, rng.normal(size=5).tolist(), rng.normal(size=5).tolist()) for i in range(23)]
