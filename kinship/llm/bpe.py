@@ -15,6 +15,7 @@ import json
 import os
 import unicodedata
 from array import array
+from functools import cached_property
 
 import numpy as np
 import regex
@@ -51,13 +52,10 @@ class Vocabulary:
     """
 
     def __init__(self, definition: str, plain: bool = False):
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = plain
+        self.definition, self.plain = definition, plain
         self.special = set() if plain else "all"
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        model = json.loads(definition)["model"]
-        added = {i: t.content for i, t in self.tokenizer.get_added_tokens_decoder().items()}
+        parts = json.loads(definition)
+        model, added = parts["model"], {t["id"]: t["content"] for t in parts["added_tokens"]}
         # Byte-level vocabularies write bytes that don't print as the characters from 256 on.
         printable = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or 174 <= b]
         other = [b for b in range(256) if b not in set(printable)]
@@ -74,6 +72,15 @@ class Vocabulary:
         self.start = np.cumsum(self.size) - self.size
         self.bytes = np.frombuffer(b"".join(pieces), np.uint8)
 
+    @cached_property
+    def tokenizer(self) -> Tokenizer:
+        """The library's own tokenizer. Few texts need it, so it takes no memory before the first of them."""
+        tokenizer = Tokenizer.from_str(self.definition)
+        tokenizer.encode_special_tokens = self.plain
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
     def encode(self, text: str) -> np.ndarray:
         if _unusual(text):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)

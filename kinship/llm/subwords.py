@@ -75,37 +75,48 @@ def send_lexicon(spark: SparkSession, definition: str, words: list[str]) -> str:
     return os.path.basename(path)
 
 
-def encode_documents(docs: DataFrame, definition: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def _encode(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, lexicon: str) -> Iterator[pa.RecordBatch]:
+    """``(_id, ids)`` for batches of ``(_id, _text)``, with the help of the lexicon file of that name."""
+    encoder = WordEncoder(vocabulary, map_lexicon(SparkFiles.get(lexicon)))
+    for batch in batches:
+        for part in text_chunks(batch, "_text"):
+            ids = encoder.encode(pc.fill_null(part.column("_text"), "").to_pylist())
+            yield pa.RecordBatch.from_arrays([part.column("_id"), pa.array(ids, pa.binary())], ["_id", "ids"])
+
+
+def _decode(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
+    """``(_id, ids, text)`` for batches of ``(_id, ids)``."""
+    for batch in batches:
+        for part in text_chunks(batch, "ids"):
+            texts = [vocabulary.decode(np.frombuffer(x.as_buffer(), "<u4")).decode() for x in part.column("ids")]
+            yield pa.RecordBatch.from_arrays([part.column("_id"), part.column("ids"), pa.array(texts, pa.string())], ["_id", "ids", "text"])
+
+
+def encode_documents(docs: DataFrame, definition: str, id_col: str = "doc_id", text_col: str = "text", decoded: bool = False) -> DataFrame:
     """``(id, ids)``: every text's token ids as little-endian unsigned 32-bit integers.
 
     They are those of the ``tokenizers`` library for the JSON ``definition`` of a
     byte-level BPE, without special tokens added. A null or empty text has no ids.
     Every row gives a row, also a repeated one or one without an id. Only the id and
     text columns are read, so other columns may have any name.
+
+    With ``decoded`` there is also the ``text`` that ``decode_documents`` gives for the
+    ids. The Python process that encodes then decodes too; apart, each task needs two.
     """
     lexicon = send_lexicon(docs.sparkSession, definition, frequent_words(docs, text_col))
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(Vocabulary(definition), map_lexicon(SparkFiles.get(lexicon)))
-        for batch in batches:
-            for part in text_chunks(batch, "_text"):
-                ids = encoder.encode(pc.fill_null(part.column("_text"), "").to_pylist())
-                yield pa.RecordBatch.from_arrays([part.column("_id"), pa.array(ids, pa.binary())], ["_id", "ids"])
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary = Vocabulary(definition)
+        encoded = _encode(batches, vocabulary, lexicon)
+        return _decode(encoded, vocabulary) if decoded else encoded
 
     data = docs.select(F.col(id_col).cast("long").alias("_id"), F.col(text_col).alias("_text"))
-    return data.mapInArrow(encode, "_id long, ids binary").withColumnRenamed("_id", id_col)
+    return data.mapInArrow(run, "_id long, ids binary" + ", text string" * decoded).withColumnRenamed("_id", id_col)
 
 
 def decode_documents(encoded: DataFrame, definition: str, id_col: str = "doc_id") -> DataFrame:
     """``encoded(id, ids)`` with the ``text`` that the ids stand for, special tokens included."""
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = Vocabulary(definition)
-        for batch in batches:
-            for part in text_chunks(batch, "ids"):
-                texts = [vocabulary.decode(np.frombuffer(x.as_buffer(), "<u4")).decode() for x in part.column("ids")]
-                yield pa.RecordBatch.from_arrays([part.column("_id"), part.column("ids"), pa.array(texts, pa.string())], ["_id", "ids", "text"])
-
-    rows = encoded.select(F.col(id_col).alias("_id"), "ids").mapInArrow(decode, "_id long, ids binary, text string")
+    rows = encoded.select(F.col(id_col).alias("_id"), "ids").mapInArrow(lambda batches: _decode(batches, Vocabulary(definition)), "_id long, ids binary, text string")
     return rows.withColumnRenamed("_id", id_col)
 
 
@@ -115,7 +126,7 @@ def round_trip(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
     ``tokenizer_file`` defaults to ``byte_bpe_50k.json`` in the folder TOKENIZER_DIR names.
     """
     definition = read_definition(docs.sparkSession, tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    out = decode_documents(encode_documents(docs, definition), definition)
+    out = encode_documents(docs, definition, decoded=True)
     return out.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
                       F.sha2("text", 256).alias("decoded_sha256"))
 

@@ -51,6 +51,15 @@ def test_ids_equal_the_library(definition):
     assert [np.frombuffer(x, "<u4").tolist() for x in words.encode(every)] == want
 
 
+def test_one_python_process_encodes_and_decodes(spark, definition):
+    df = spark.createDataFrame(list(enumerate([*ODD, None])), "doc_id long, text string")
+    both = subwords.encode_documents(df, definition, decoded=True)
+    apart = subwords.decode_documents(subwords.encode_documents(df, definition), definition)
+    assert sorted(map(tuple, both.collect())) == sorted(map(tuple, apart.collect()))
+    plan = subwords.round_trip(df)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("MapInArrow") == 1
+
+
 def test_a_million_blanks(spark, definition):
     texts = [" " * 10**6 + "word", "\n" * 10**6]
     want, _ = reference(definition, texts)
