@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from kinship.operators import neighbours as N
 
@@ -240,3 +243,36 @@ def test_filter_finds_every_value_above_the_least():
                 found, wanted = set(zip(i.tolist(), j.tolist())), set(zip(*(x.tolist() for x in np.nonzero(values > least[:, None]))))
                 assert wanted <= found and (np.diff(i) >= 0).all()
                 assert all(cells[a, b] >= np.nextafter(least[a], -np.inf, dtype=values.dtype) for a, b in found)
+
+
+def test_floors_dismiss_no_neighbour(spark, monkeypatch):
+    """Vectors are ordered by pivots, as in a large table; copies tie."""
+    monkeypatch.setattr(N, "SLICE", 32)
+    monkeypatch.setattr(N, "FEW_QUERIES", 5)
+    df, m = _vectors(spark, n=300, d=4, seed=5)
+    m[100:130] = m[99]
+    ids = [1000 + i for i in range(len(m))]
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in zip(ids, m)], df.schema)
+    floors = {r["band_id"]: r["floor"] for r in N.with_floor(N.unit_vectors(df), 10, len(m)).collect()}
+    want = brute_force(m, ids, 10)
+    assert set(floors) == set(ids)
+    assert all(floors[q] < want[q][-1][1] for q in ids) and sum(np.isfinite(list(floors.values()))) > 200
+    some = df.filter("band_id % 3 = 0")
+    for rows, queries in ((N.knn_all(df, 10, 90), ids), (N.knn_queries(some, df, 10, 90), ids[2::3])):
+        got = {}
+        for r in sorted(rows.collect(), key=lambda r: r["rank"]):
+            got.setdefault(r["source_band_id"], []).append(r["predicted_band_id"])
+        assert got == {q: [p for p, _ in want[q]] for q in queries}
+
+
+def test_length_is_computed_once_per_vector(spark):
+    """A vector ten times as wide must not take a hundred times as long to scale."""
+    def seconds(width: int) -> float:
+        rows = spark.range(200).select(F.col("id").alias("band_id"), F.transform(F.sequence(F.lit(1), F.lit(width)), lambda x: x.cast("double")).alias("features")).cache()
+        rows.count()
+        start = time.perf_counter()
+        N.unit_vectors(rows).write.format("noop").mode("overwrite").save()
+        return time.perf_counter() - start
+
+    seconds(300)
+    assert seconds(3000) < 30 * max(seconds(300), 0.1)
