@@ -24,7 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from kinship.functions.vectors import l2_normalize
@@ -318,25 +318,26 @@ def _symmetric_tile(k: int):
     return run
 
 
+def _self_tiles(u: DataFrame, nb: int) -> tuple[GroupedData, GroupedData]:
+    """Both sides of the tiles (i, j), i <= j, of ``u`` hashed into ``nb`` blocks by ``band_id``; tiles (i, i) have no right side.
+
+    A vector is copied to ``nb`` tiles, and every pair of blocks meets once.
+    """
+    x = u.withColumn("b", F.pmod(F.xxhash64("band_id"), F.lit(nb)).cast("int"))
+    left = x.select(F.col("b").alias("lo"), F.explode(F.sequence(F.col("b"), F.lit(nb - 1))).alias("hi"), *u.columns)
+    lower = F.when(F.col("b") > 0, F.sequence(F.lit(0), F.col("b") - 1)).otherwise(F.array().cast("array<int>"))
+    right = x.select(F.explode(lower).alias("lo"), F.col("b").alias("hi"), *[F.col(c).alias(c) for c in u.columns])
+    return left.groupBy("lo", "hi"), right.groupBy("lo", "hi")
+
+
 def knn_self_tiled(u: DataFrame, k: int = 10, block_rows: int | None = None) -> DataFrame:
     """Exact top-k of every row of ``u`` against all other rows, with symmetric tiles.
 
-    Rows are hashed into ``nb`` blocks; only tiles (i, j) with i <= j are
-    formed, and each off-diagonal tile ranks both ways (i against j and j
-    against i) from one matrix product. A vector is copied to ``nb`` tiles
-    instead of ``2 nb``, and the products are computed once per pair of blocks.
+    Each tile of two blocks ranks both ways (i against j and j against i) from one matrix product.
     """
     n = u.count()
-    nb = _tile_rows(u, n, block_rows)
-    blk = F.pmod(F.xxhash64("band_id"), F.lit(nb)).cast("int")
-    x = materialize(with_floor(u, k, n), "search-floors").select("band_id", "v", "floor", blk.alias("b"))
-    left = x.select(F.col("b").alias("lo"), F.explode(F.sequence(F.col("b"), F.lit(nb - 1))).alias("hi"),
-                    "band_id", "v", "floor")
-    lower = F.when(F.col("b") > 0, F.sequence(F.lit(0), F.col("b") - 1)).otherwise(F.array().cast("array<int>"))
-    right = x.select(F.explode(lower).alias("lo"), F.col("b").alias("hi"),
-                     F.col("band_id").alias("band_id"), F.col("v").alias("v"), F.col("floor").alias("floor"))
-    tiles = left.groupBy("lo", "hi").cogroup(right.groupBy("lo", "hi")).applyInArrow(_symmetric_tile(k), _TILE_SCHEMA)
-    return rank_neighbours(tiles, k)
+    left, right = _self_tiles(materialize(with_floor(u, k, n), "search-floors"), _tile_rows(u, n, block_rows))
+    return rank_neighbours(left.cogroup(right).applyInArrow(_symmetric_tile(k), _TILE_SCHEMA), k)
 
 
 def knn_all(vectors: DataFrame, k: int = 10, block_rows: int | None = None) -> DataFrame:
@@ -435,46 +436,53 @@ def similarity_stats(cosines: DataFrame, floor: float = -1.0, tol: float = 1e-12
                     F.max("cosine").alias("max"), F.avg("cosine").alias("mean"))
 
 
-def similarity_stats_tiled(vectors: DataFrame, floor: float = -1.0, tol: float = 1e-12,
-                           block_rows: int = 2048) -> DataFrame:
+def _highest(near: np.ndarray, mine: np.ndarray, theirs: np.ndarray) -> float:
+    """The highest cosine of ``mine`` and ``theirs`` in full, found with the help of their cosines ``near`` in single precision."""
+    i, j = np.nonzero(near >= near.max() - 2 * _slack(mine.shape[1]))
+    if len(i) > near.size // 32:  # many equal vectors
+        return float((mine @ theirs.T).max())
+    return float(np.einsum("ij,ij->i", mine[i], theirs[j]).max())
+
+
+def _tile_stats(lo: float):
+    """Count, sum, lowest and highest of the cosines above ``lo`` of different bands in two blocks, both ways; equal blocks meet themselves."""
+    def run(key: tuple, left: pa.Table, right: pa.Table) -> pa.Table:
+        same = key[0] == key[1]
+        a_ids, a, _ = _sorted_block(left)
+        b_ids, b, _ = (a_ids, a, None) if same else _sorted_block(right)
+        n, total, low, high = 0, 0.0, math.inf, -math.inf
+        slack = _slack(a.shape[1])
+        for rows in _slices(len(a)):
+            for others in _slices(len(b)):
+                mine, theirs = a[rows], b[others]
+                near = mine.astype(np.float32) @ theirs.astype(np.float32).T
+                if near.min() > lo + slack and not (same and np.isin(a_ids[rows], b_ids[others]).any()):
+                    # All cosines count, so their sum is the product of the vectors' sums.
+                    n, total = n + near.size, total + float(mine.sum(axis=0) @ theirs.sum(axis=0))
+                    if near.max() > high - slack:
+                        high = max(high, _highest(near, mine, theirs))
+                    if near.min() < low + slack:
+                        low = min(low, -_highest(-near, -mine, theirs))
+                    continue
+                cosines = mine @ theirs.T
+                cosines = cosines[(a_ids[rows, None] != b_ids[others]) & (cosines > lo)]
+                if cosines.size:
+                    n, total, low, high = n + cosines.size, total + float(cosines.sum()), min(low, float(cosines.min())), max(high, float(cosines.max()))
+        times = 1 if same else 2
+        return pa.table({"n": [times * n], "s": [times * total], "mn": [low if n else None], "mx": [high if n else None]},
+                        pa.schema([("n", pa.int64()), ("s", pa.float64()), ("mn", pa.float64()), ("mx", pa.float64())]))
+    return run
+
+
+def similarity_stats_tiled(vectors: DataFrame, floor: float = -1.0, tol: float = 1e-12, block_rows: int | None = None) -> DataFrame:
     """``similarity_stats`` of all off-diagonal cosines, from symmetric tiles:
-    each tile (i, j), i <= j, reduces its block product to (n, sum, min, max)
-    before the shuffle, counting an off-diagonal tile's cosines once for each
-    direction of the ordered pairs."""
-    u = unit_vectors(vectors)
-    nb = _block_count(u.count(), block_rows)
-    blk = F.pmod(F.xxhash64("band_id"), F.lit(nb)).cast("int")
-    x = u.select("band_id", "v", blk.alias("b"))
-    left = x.select(F.col("b").alias("lo"), F.explode(F.sequence(F.col("b"), F.lit(nb - 1))).alias("hi"),
-                    "band_id", "v")
-    lower = F.when(F.col("b") > 0, F.sequence(F.lit(0), F.col("b") - 1)).otherwise(F.array().cast("array<int>"))
-    right = x.select(F.explode(lower).alias("lo"), F.col("b").alias("hi"),
-                     F.col("band_id").alias("band_id"), F.col("v").alias("v"))
-    lo = floor + tol
-    nothing = pd.DataFrame({"n": [0], "s": [0.0], "mn": [np.nan], "mx": [np.nan]})
-
-    def tile(key, a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
-        diagonal = key[0] == key[1]
-        if a.empty or (b.empty and not diagonal):
-            return nothing
-        am = np.vstack(a["v"].to_numpy()).astype(np.float64)
-        bm = am if diagonal else np.vstack(b["v"].to_numpy()).astype(np.float64)
-        ids_b = a["band_id"].to_numpy() if diagonal else b["band_id"].to_numpy()
-        sims = am @ bm.T
-        mask = (a["band_id"].to_numpy()[:, None] != ids_b[None, :]) & (sims > lo)
-        vals = sims[mask]
-        if vals.size == 0:
-            return nothing
-        times = 1 if diagonal else 2
-        return pd.DataFrame({"n": [times * int(vals.size)], "s": [times * float(vals.sum())],
-                             "mn": [float(vals.min())], "mx": [float(vals.max())]})
-
-    parts = left.groupBy("lo", "hi").cogroup(right.groupBy("lo", "hi")).applyInPandas(
-        tile, "n bigint, s double, mn double, mx double")
+    each pair of blocks is reduced to count, sum, lowest and highest before the shuffle,
+    and counted once for each direction of the ordered pairs."""
+    u = materialize(unit_vectors(vectors), "unit-vectors")
+    left, right = _self_tiles(u, _tile_rows(u, u.count(), block_rows))
+    parts = left.cogroup(right).applyInArrow(_tile_stats(floor + tol), "n bigint, s double, mn double, mx double")
     total = F.sum("n")
-    return parts.agg(total.alias("n"), F.min(F.when(F.col("n") > 0, F.col("mn"))).alias("min"),
-                     F.max(F.when(F.col("n") > 0, F.col("mx"))).alias("max"),
-                     F.when(total > 0, F.sum("s") / total).alias("mean"))
+    return parts.agg(total.alias("n"), F.min("mn").alias("min"), F.max("mx").alias("max"), F.when(total > 0, F.sum("s") / total).alias("mean"))
 
 
 # ---------------------------------------------------------------- inverted lists

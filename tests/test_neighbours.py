@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import time
 
 import numpy as np
@@ -276,3 +277,24 @@ def test_length_is_computed_once_per_vector(spark):
 
     seconds(300)
     assert seconds(3000) < 30 * max(seconds(300), 0.1)
+
+
+def test_stats_of_large_blocks_with_copies_and_opposites(spark):
+    """Blocks of several slices; copies reach cosine 1, and opposite vectors -1, which doesn't count."""
+    m = np.random.default_rng(2).normal(size=(2600, 6))
+    m[40:60], m[70] = m[39], -m[71]
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(m)], "band_id bigint, features array<double>")
+    u = m / np.linalg.norm(m, axis=1, keepdims=True)
+    cosines = (u @ u.T)[~np.eye(len(m), dtype=bool)]
+    kept = cosines[cosines > -1 + 1e-12]
+    got = N.similarity_stats_tiled(df, block_rows=1500).first()
+    assert got["n"] == kept.size == cosines.size - 2
+    assert np.allclose([got["min"], got["max"], got["mean"]], [kept.min(), kept.max(), kept.mean()], rtol=0, atol=1e-12)
+
+
+def test_stats_copy_vectors_to_few_tiles(spark):
+    df = spark.range(20000).select(F.col("id").alias("band_id"), F.array(F.lit(1.0), F.col("id").cast("double")).alias("features"))
+    tiles = N.similarity_stats_tiled(df)._jdf.queryExecution().toString()
+    most = 2 * int(np.ceil(np.sqrt(spark.sparkContext.defaultParallelism)) + 1)
+    blocks = [int(x) for x in re.findall(r"pmod\(xxhash64\(band_id#\d+L?, 42\), (\d+)\)", tiles)]
+    assert blocks and max(blocks) <= most
